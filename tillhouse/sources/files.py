@@ -1,0 +1,65 @@
+"""The few file-system calls that the jobs need, on any storage that Spark can reach."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def escape_glob(path: str) -> str:
+    """Make a path match only itself when it is part of a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Files:
+    """Hadoop's file-system API, configured like the session. PySpark has no wrapper for it."""
+
+    def __init__(self, spark: SparkSession):
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._configuration = spark._jsc.hadoopConfiguration()
+
+    def _resolve(self, path: str):
+        resolved = self._path_class(path)
+        return resolved.getFileSystem(self._configuration), resolved
+
+    def exists(self, path: str) -> bool:
+        system, resolved = self._resolve(path)
+        return system.exists(resolved)
+
+    def find(self, folder: str, pattern: str) -> list[str]:
+        """The paths that match a glob ``pattern`` inside ``folder``, relative to it."""
+        system, resolved = self._resolve(f"{escape_glob(folder)}/{pattern}")
+        depth = pattern.count("/") + 1
+        found = [status.getPath().toString() for status in system.globStatus(resolved) or ()]
+        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+
+    def make_folder(self, path: str) -> None:
+        system, resolved = self._resolve(path)
+        system.mkdirs(resolved)
+
+    def make_temporary_folder(self, path: str) -> None:
+        """Create a folder that must not exist yet, and have it removed when the application ends."""
+        system, resolved = self._resolve(path)
+        if system.exists(resolved):
+            raise FileExistsError(path)
+        system.mkdirs(resolved)
+        system.deleteOnExit(resolved)
+
+    def touch(self, path: str) -> None:
+        """Create an empty file that must not exist yet."""
+        system, resolved = self._resolve(path)
+        system.create(resolved, False).close()
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file or folder to a ``target`` on the same file system that must not exist yet."""
+        system, resolved = self._resolve(source)
+        self._utilities.copy(system, resolved, system, self._path_class(target), False, False, self._configuration)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename ``source`` to a ``target`` that must not exist yet."""
+        system, resolved = self._resolve(target)
+        if system.exists(resolved):
+            raise FileExistsError(target)
+        system.mkdirs(resolved.getParent())
+        if not system.rename(self._path_class(source), resolved):
+            raise OSError(f"could not move {source} to {target}")
