@@ -1,0 +1,162 @@
+"""Upkeep: compacting the event table, replaying repaired quarantine rows and rehearsing a crash."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.rules import FAILED_RULES
+from tillhouse.plans.retail import open_retail
+from tillhouse.plans.runs import last_delivery
+from tillhouse.plans.silver import conform_events
+from tillhouse.session import materialize
+from tillhouse.sources.feeds import CLICKSTREAM, ORDER_ITEMS
+from tillhouse.sources.files import Files
+from tillhouse.sources.tables import VersionedTable
+from tillhouse.sources.warehouse import ScratchWarehouse, Warehouse
+from tillhouse.streaming import bronze
+
+ROWS_PER_FILE = 4_000_000
+
+
+class CompactionError(RuntimeError):
+    """The rewritten table does not hold the rows of the old one."""
+
+
+def _profile(rows: DataFrame, partition: str, columns: list[str]) -> DataFrame:
+    return rows.groupBy(partition).agg(
+        F.count("*").alias("row_count"),
+        F.sum(F.xxhash64(*columns).cast("decimal(28,0)")).alias("checksum"),
+        F.count_distinct("_file").alias("files"),
+    )
+
+
+def compact(table: VersionedTable, partition: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rewrite an append-only table into few files per ``partition`` value, and count its rows and files.
+
+    A large value is spread over as many files as it needs, but never over more than it had. The table
+    switches over only once every value has its old row count and checksum.
+    """
+    columns = list(table.definition.stored_columns)
+    rows = table.read_located()
+    before = materialize(_profile(rows, partition, columns))
+    wanted = before.select(partition, F.least("files", F.ceil(F.col("row_count") / rows_per_file)).alias("wanted"))
+    # A row's place in its old file spreads even identical rows, and is the same when a task is retried.
+    share = F.pmod(F.xxhash64("_file", "_row"), F.col("wanted"))
+    grouped = lookup(rows, wanted, [partition], match_nulls=True).repartition(partition, share)
+
+    profiles = {}
+
+    def verify(written: DataFrame) -> None:
+        located = written.withColumn("_file", F.col("_metadata.file_path"))
+        profiles["after"] = materialize(_profile(located, partition, columns))
+        both = union_all([before, profiles["after"]]).groupBy(partition, "row_count", "checksum").count()
+        if unmatched := both.where(F.col("count") != 2).first():
+            raise CompactionError(f"the rows of {partition} {unmatched[partition]} changed in the rewrite")
+
+    table.rewrite(grouped, [partition], verify)
+    files_before = before.select(partition, F.col("files").alias("files_before"))
+    return lookup(profiles["after"], files_before, [partition], match_nulls=True).select(
+        partition, "row_count", "files_before", F.col("files").alias("files_after")
+    )
+
+
+def compact_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite an event table with separate files per delivery into few files per day, rows unchanged."""
+    table = ScratchWarehouse(spark).table("silver_clickstream")
+    table.replace(conform_events(open_retail(spark, data_dir).raw(CLICKSTREAM)), partition_by=["batch_no"])
+    report = compact(table, "event_date")
+    events = table.read().groupBy("event_date").agg(F.count_distinct("event_id").alias("event_count"))
+    return lookup(report, events, ["event_date"], match_nulls=True).select(
+        "event_date", "row_count", "event_count", "files_before", "files_after"
+    )
+
+
+def repair_lines(quarantined: DataFrame, products: DataFrame) -> DataFrame:
+    """The quarantined lines that lack only a product id, with the ``outcome`` of looking up their SKU.
+
+    It is repaired if exactly one product has the SKU, ambiguous if several do, and unknown otherwise.
+    """
+    by_sku = products.groupBy("sku").agg(F.count("*").alias("_matches"), F.min("product_id").alias("_match"))
+    is_unique = F.col("_matches") == 1
+    outcome = F.when(is_unique, "repaired").when(F.col("_matches") > 1, "ambiguous").otherwise("unknown")
+    return (
+        lookup(quarantined.where(F.col(FAILED_RULES) == "valid_product_ref"), by_sku, ["sku"])
+        .withColumns({"product_id": F.when(is_unique, F.col("_match")), "outcome": outcome})
+        .drop("_matches", "_match")
+    )
+
+
+def replay_quarantine(warehouse: Warehouse, products: DataFrame) -> DataFrame:
+    """Land the repairable order lines as a new drop of files, ingest them, and return all outcomes.
+
+    The quarantine is never edited. A ledger records each line before it is sent, so no line goes out
+    twice, while one that cannot be repaired yet is tried again next time. A line keeps the ``batch_no``
+    it first came with, so that its repair cannot outrank a correction that was delivered later.
+    """
+    ledger = warehouse.table("replayed_order_items")
+    outcomes = repair_lines(warehouse.read("bronze_order_items_quarantined"), products)
+    identity = ["_source_file", "order_item_id", "order_id", "sku", "quantity", "unit_price"]
+
+    def send(number: int) -> None:
+        lines = ledger.read().where(F.col("replay_no") == number)
+        warehouse.landing.deliver(ORDER_ITEMS, lines, subfolder=f"replay-{number}")
+
+    replay_no = ledger.next_step()
+    if replay_no:
+        # The last replay may have stopped between recording its lines and landing them.
+        send(replay_no - 1)
+    repaired = outcomes.where(F.col("outcome") == "repaired").withColumn("replay_no", F.lit(replay_no))
+    sent = ledger.read().select(*identity).distinct()
+    ledger.write(replay_no, lookup(repaired, sent, identity, "left_anti", match_nulls=True))
+    send(replay_no)
+    bronze.ingest_feed(warehouse, ORDER_ITEMS)
+    return outcomes
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair quarantined order lines that lack only their product id, and send them through again."""
+    warehouse, data = ScratchWarehouse(spark), open_retail(spark, data_dir)
+    warehouse.landing.deliver(ORDER_ITEMS, data.raw(ORDER_ITEMS))
+    bronze.append_new_files(warehouse, ORDER_ITEMS)
+    return replay_quarantine(warehouse, data.products()).select(*ORDER_ITEMS.columns, "batch_no", "outcome")
+
+
+def _copy_as_interrupted(files: Files, progress_folder: str, copy: str) -> None:
+    """Copy a stream's progress without its last commit: the state that a crash just before it leaves."""
+    commits = sorted(files.find(progress_folder, "commits/[0-9]*"), key=lambda path: int(path.split("/")[1]))
+    for path in (*files.find(progress_folder, "{metadata,offsets,sources}"), *commits[:-1]):
+        files.copy(f"{progress_folder}/{path}", f"{copy}/{path}")
+
+
+def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse recovery: show that each event file is ingested once across idle runs and a crash.
+
+    The four runs take the backlog, nothing, the newest delivery, and that same delivery once more because
+    its run is made to look unfinished. Runs 2 and 4 must add no rows.
+    """
+    warehouse, data = ScratchWarehouse(spark), open_retail(spark, data_dir)
+    events = data.raw(CLICKSTREAM)
+    is_newest = F.col("batch_no") == last_delivery(data, CLICKSTREAM)
+    progress, interrupted = warehouse.progress_folder("rehearsal"), warehouse.progress_folder("interrupted")
+    runs = []
+
+    def ingest(progress_folder: str) -> None:
+        before = warehouse.read("bronze_clickstream").selectExpr("-1 AS added", "0 AS held")
+        bronze.append_new_files(warehouse, CLICKSTREAM, progress_folder)
+        after = warehouse.read("bronze_clickstream").selectExpr("1 AS added", "1 AS held")
+        runs.append(
+            before.union(after).agg(
+                F.lit(len(runs) + 1).alias("run_no"),
+                F.zeroifnull(F.sum("added")).alias("added_rows"),
+                F.zeroifnull(F.sum("held")).alias("total_rows"),
+            )
+        )
+
+    warehouse.landing.deliver(CLICKSTREAM, events.where(~is_newest))
+    ingest(progress)
+    ingest(progress)
+    warehouse.landing.deliver(CLICKSTREAM, events.where(is_newest))
+    ingest(progress)
+    _copy_as_interrupted(Files(spark), progress, interrupted)
+    ingest(interrupted)
+    return union_all(runs)

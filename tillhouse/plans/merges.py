@@ -1,0 +1,65 @@
+"""What the newest delivery changes when it is merged into a stored silver table."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.operators.joins import with_keys_of
+from tillhouse.plans.retail import RetailData, open_retail
+from tillhouse.plans.runs import last_delivery
+from tillhouse.plans.silver import CUSTOMER_HISTORY, product_changes
+from tillhouse.sources.catalog import CUSTOMER
+from tillhouse.sources.feeds import CUSTOMERS, PRODUCTS, Feed
+from tillhouse.sources.warehouse import ScratchWarehouse
+from tillhouse.streaming.silver import store_changes
+
+
+def _split_off_newest(data: RetailData, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    is_newest = F.col("batch_no") == last_delivery(data, feed)
+    return data.raw(feed).where(~is_newest), data.raw(feed).where(is_newest)
+
+
+def compare_catalogs(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each product of ``new`` with its ``action`` (insert, update or unchanged) and its old price."""
+    before = old.select("product_id", F.struct(*PRODUCTS.columns).alias("old"))
+    action = (
+        F.when(F.isnull("old"), "insert")
+        .when(F.col("old") == F.struct(*PRODUCTS.columns), "unchanged")
+        .otherwise("update")
+    )
+    return new.join(before, "product_id", "left").select(
+        *PRODUCTS.columns, action.alias("action"), F.col("old.price_usd").alias("old_price_usd")
+    )
+
+
+def compare_histories(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The customer versions of ``new`` that differ from ``old``, with their ``action``.
+
+    It is insert for a new version, restate if a field differs and close if only the end does.
+    """
+    fields = F.struct(*CUSTOMER_HISTORY.fields)
+    before = old.select("customer_id", "start_at", fields.alias("old"), F.col("end_at").alias("old_end"))
+    action = (
+        F.when(F.isnull("old"), "insert")
+        .when(F.col("old") != fields, "restate")
+        .when(~F.col("old_end").eqNullSafe(F.col("end_at")), "close")
+    )
+    compared = new.join(before, ["customer_id", "start_at"], "left")
+    return compared.select(*CUSTOMER, "start_at", "end_at", action.alias("action")).where(F.isnotnull("action"))
+
+
+def product_upsert_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the newest catalog delivery into the stored products and report what it inserted or changed."""
+    warehouse = ScratchWarehouse(spark)
+    backlog, newest = _split_off_newest(open_retail(spark, data_dir), PRODUCTS)
+    old = store_changes(warehouse, PRODUCTS, backlog, step=0)
+    store_changes(warehouse, PRODUCTS, newest, step=1)
+    delivered = with_keys_of(warehouse.read("silver_products"), product_changes(newest), ["product_id"])
+    return compare_catalogs(old, delivered)
+
+
+def customer_history_merge_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newest delivery into stored customer history and report versions added, closed or restated."""
+    warehouse = ScratchWarehouse(spark)
+    backlog, newest = _split_off_newest(open_retail(spark, data_dir), CUSTOMERS)
+    old = store_changes(warehouse, CUSTOMERS, backlog, step=0)
+    return compare_histories(old, store_changes(warehouse, CUSTOMERS, newest, step=1))

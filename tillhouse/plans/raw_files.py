@@ -1,0 +1,69 @@
+"""Jobs on archived files that nobody has parsed yet, and that may be partly malformed."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.rules import IS_QUARANTINED
+from tillhouse.sources.feeds import CLICKSTREAM, CUSTOMERS, FEEDS, PRODUCTS, Feed
+from tillhouse.sources.formats import CsvDialect, parse_csv_lines, parse_json_lines
+from tillhouse.sources.landing import archive_id, archive_id_of
+from tillhouse.sources.staging import Staging
+from tillhouse.sources.warehouse import ScratchWarehouse, Warehouse
+from tillhouse.streaming import bronze
+
+
+def parse_archive(archived_lines: DataFrame, feed: Feed) -> DataFrame:
+    """One row per record of the feed's archived files, with its ``file_path``. No gate is applied."""
+    lines = archived_lines.where(F.col("feed") == feed.name)
+    if feed.format == "csv":
+        records = parse_csv_lines(lines.where(F.col("line_no") != 1), "line_text", feed.columns)
+    else:
+        records = parse_json_lines(lines, "line_text", feed.columns)
+    return records.select("file_path", *feed.columns)
+
+
+def read_csv_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read raw catalog CSV by position, surviving quoting, bad numbers and short or long lines."""
+    return parse_archive(Staging(spark, data_dir).archived_lines(), PRODUCTS)
+
+
+def read_json_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read raw event JSON Lines, surviving cut lines and unknown or missing members."""
+    return parse_archive(Staging(spark, data_dir).archived_lines(), CLICKSTREAM)
+
+
+def read_change_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read raw customer changes into envelopes of operation, time and nested before and after images."""
+    return parse_archive(Staging(spark, data_dir).archived_lines(), CUSTOMERS)
+
+
+def _restored(archived_lines: DataFrame) -> Warehouse:
+    warehouse = ScratchWarehouse(archived_lines.sparkSession, csv_dialect=CsvDialect.LINES)
+    warehouse.landing.restore(archived_lines)
+    return warehouse
+
+
+def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the archived files and count the records in every landing folder as of each delivery."""
+    lines = Staging(spark, data_dir).archived_lines()
+    return _restored(lines).landing.audit(deliveries=lines)
+
+
+def ingest_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the archived files of all six feeds and trace valid and quarantined rows back to each file."""
+    lines = Staging(spark, data_dir).archived_lines()
+    warehouse = _restored(lines)
+    bronze.ingest(warehouse)
+
+    verdicts = union_all(
+        warehouse.read(f"bronze_{feed.name}").select(
+            F.lit(feed.name).alias("feed"), archive_id_of("_source_file").alias("archive_id"), IS_QUARANTINED
+        )
+        for feed in FEEDS
+    )
+    files = lines.where(F.col("feed").isin([feed.name for feed in FEEDS])).select("feed", "file_path").distinct()
+    traced = files.withColumn("archive_id", archive_id("file_path")).join(
+        bronze.count_routes(verdicts, "feed", "archive_id"), ["feed", "archive_id"], "left"
+    )
+    return traced.drop("archive_id").fillna(0)

@@ -1,0 +1,167 @@
+"""The warehouse's scheduled runs: ingestion, transformation, and both in one go."""
+
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.rules import flag_failures
+from tillhouse.plans.marts import refresh_marts
+from tillhouse.plans.parameters import DEFAULTS, Parameters
+from tillhouse.plans.retail import RetailData, open_retail
+from tillhouse.plans.star import count_keys
+from tillhouse.session import run_concurrently
+from tillhouse.sources.feeds import FEEDS, Feed
+from tillhouse.sources.formats import UNPARSED
+from tillhouse.sources.warehouse import ScratchWarehouse, Warehouse
+from tillhouse.streaming import bronze, silver
+from tillhouse.streaming.runner import catch_up
+
+# What the transformation publishes, each with the column that names the thing a row is about.
+TRANSFORMED_TABLES = {
+    "silver_customers": "customer_id",
+    "silver_orders": "order_id",
+    "silver_products": "product_id",
+    "silver_order_items": "order_item_id",
+    "silver_order_items_quarantined": "order_item_id",
+    "silver_inventory": "snapshot_id",
+    "silver_clickstream": "event_id",
+    "gold_customer_360": "customer_id",
+    "gold_product_performance": "product_id",
+    "gold_web_conversions": "device_type",
+}
+PUBLISHED_TABLES = (
+    *[f"bronze_{feed.name}{route}" for feed in FEEDS for route in ("", "_valid", "_quarantined")],
+    "silver_order_items_all",
+    *TRANSFORMED_TABLES,
+)
+
+
+def land(warehouse: Warehouse, deliveries: Mapping[Feed, DataFrame]) -> None:
+    """Land the rows of any number of feeds as files. Deliveries that have landed before are skipped."""
+    run_concurrently(warehouse.spark, [partial(warehouse.landing.deliver, *item) for item in deliveries.items()])
+
+
+def transform(warehouse: Warehouse, parameters: Parameters = DEFAULTS) -> None:
+    """Merge the new valid bronze rows into silver, then replace the marts."""
+    run_concurrently(warehouse.spark, [partial(silver.maintain, warehouse, feed, parameters) for feed in FEEDS])
+    refresh_marts(warehouse, parameters)
+
+
+def run(warehouse: Warehouse, parameters: Parameters = DEFAULTS) -> None:
+    """Take all new landed files through bronze, silver and gold. Safe to repeat, and to resume after a stop.
+
+    Feeds do not depend on each other before the marts, so none waits for another on its way to silver.
+    """
+
+    def advance(feed: Feed) -> None:
+        bronze.append_new_files(warehouse, feed)
+        readers = [
+            partial(bronze.record_gate_failures, warehouse, feed),
+            partial(silver.maintain, warehouse, feed, parameters),
+        ]
+        run_concurrently(warehouse.spark, readers)
+
+    run_concurrently(warehouse.spark, [partial(advance, feed) for feed in FEEDS])
+    refresh_marts(warehouse, parameters)
+
+
+def count_rows(warehouse: Warehouse, names: Sequence[str] = PUBLISHED_TABLES) -> DataFrame:
+    """The stored size of each table, 0 if it is empty."""
+    rows = [warehouse.read(name).selectExpr(f"'{name}' AS table_name", "1 AS found") for name in names]
+    listed = warehouse.spark.range(1).select(F.explode(F.lit(list(names))).alias("table_name"))
+    return union_all([*rows, listed]).groupBy("table_name").agg(F.count("found").alias("row_count"))
+
+
+def mart_totals(warehouse: Warehouse) -> DataFrame:
+    """One row of control totals over the three marts as they stand now; later refreshes do not alter it."""
+    marts = union_all(
+        [
+            warehouse.read("gold_customer_360").select("customer_id", "order_count", "lifetime_value_zar"),
+            warehouse.read("gold_product_performance").select("product_id", "units_sold", "stockout_risk"),
+            warehouse.read("gold_web_conversions").select("total_click_events", "successful_purchases"),
+        ]
+    )
+
+    def total(name: str):
+        return F.zeroifnull(F.sum(name)).alias(name)
+
+    return marts.agg(
+        F.count("customer_id").alias("customers"),
+        total("order_count"),
+        total("lifetime_value_zar"),
+        F.count("product_id").alias("products"),
+        total("units_sold"),
+        F.count_if("stockout_risk").alias("products_at_risk"),
+        total("total_click_events"),
+        total("successful_purchases"),
+    )
+
+
+def last_delivery(data: RetailData, *feeds: Feed) -> int:
+    """The greatest ``batch_no`` in the feeds, 0 if they are empty."""
+    numbers = union_all(data.raw(feed).select("batch_no") for feed in feeds)
+    return numbers.agg(F.max("batch_no")).first()[0] or 0
+
+
+def _landed(spark: SparkSession, data_dir: str, root: str | None, environment: str | None) -> Warehouse:
+    warehouse = Warehouse(spark, root, environment) if root else ScratchWarehouse(spark, environment)
+    data = open_retail(spark, data_dir)
+    land(warehouse, {feed: data.raw(feed) for feed in FEEDS})
+    return warehouse
+
+
+def landing_to_gold_run(
+    spark: SparkSession,
+    data_dir: str,
+    parameters: Parameters = DEFAULTS,
+    root: str | None = None,
+    environment: str | None = None,
+) -> DataFrame:
+    """Land all six feeds, take them through bronze, silver and gold, and count every published table.
+
+    With a ``root`` the warehouse is kept there, and a later call adds only the deliveries that are new.
+    """
+    warehouse = _landed(spark, data_dir, root, environment)
+    run(warehouse, parameters)
+    return count_rows(warehouse)
+
+
+def ingestion_run(
+    spark: SparkSession, data_dir: str, root: str | None = None, environment: str | None = None
+) -> DataFrame:
+    """Land and ingest all six feeds, and count each feed's raw, valid and quarantined rows."""
+    warehouse = _landed(spark, data_dir, root, environment)
+    bronze.ingest(warehouse)
+    return bronze.ingestion_summary(warehouse)
+
+
+def transformation_run(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """Build silver and gold from stored valid bronze tables alone, and count each table's rows and keys."""
+    warehouse, data = ScratchWarehouse(spark), open_retail(spark, data_dir)
+
+    def load_bronze(feed: Feed) -> None:
+        name = f"bronze_{feed.name}"
+        checked = flag_failures(data.stream(feed).withColumn(UNPARSED, F.lit(None)), feed.gate)
+        catch_up(warehouse.table(name).writer(checked), warehouse.progress_folder(name))
+
+    run_concurrently(spark, [partial(load_bronze, feed) for feed in FEEDS])
+    transform(warehouse, parameters)
+    return count_keys(warehouse, TRANSFORMED_TABLES)
+
+
+def incremental_run(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """Load the backlog, then the last two deliveries one by one, and total the marts after each run.
+
+    Each run starts from stored state only. The totals show how late rows and corrections revise the marts.
+    """
+    warehouse, data = ScratchWarehouse(spark), open_retail(spark, data_dir)
+    last, delivery = last_delivery(data, *FEEDS), F.col("batch_no")
+    totals = []
+    for run_no, arrived in enumerate((delivery < last - 1, delivery == last - 1, delivery == last), start=1):
+        land(warehouse, {feed: data.raw(feed).where(arrived) for feed in FEEDS})
+        run(warehouse, parameters)
+        totals.append(mart_totals(warehouse).select(F.lit(run_no).alias("run_no"), "*"))
+    return union_all(totals)

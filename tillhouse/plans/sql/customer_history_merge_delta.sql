@@ -1,0 +1,26 @@
+-- uses: silver_customers
+WITH winners AS (
+    SELECT * FROM valid_customer_changes
+    WHERE ts_ms IS NOT NULL AND batch_no < (SELECT max(batch_no) FROM customers_feed)
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id, ts_ms
+        ORDER BY batch_no DESC, email DESC, first_name DESC, last_name DESC, registration_date DESC,
+                 loyalty_tier DESC, country DESC, is_active DESC, updated_at DESC
+    ) = 1
+), earlier AS (
+    SELECT customer_id,
+           last_value(COLUMNS(* EXCLUDE (customer_id, op, ts_ms, batch_no)) IGNORE NULLS) OVER so_far,
+           ts_ms AS start_at,
+           lead(ts_ms) OVER so_far AS end_at
+    FROM winners
+    WINDOW so_far AS (PARTITION BY customer_id ORDER BY ts_ms)
+), restated AS (
+    SELECT * EXCLUDE (end_at) FROM earlier EXCEPT SELECT * EXCLUDE (end_at) FROM silver_customers
+)
+SELECT changed.*,
+       CASE WHEN earlier.start_at IS NULL THEN 'insert'
+            WHEN restated.start_at IS NULL THEN 'close'
+            ELSE 'restate' END AS "action"
+FROM (SELECT * FROM silver_customers EXCEPT SELECT * FROM earlier) changed
+LEFT JOIN earlier USING (customer_id, start_at)
+LEFT JOIN restated USING (customer_id, start_at)

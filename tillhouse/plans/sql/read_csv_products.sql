@@ -1,0 +1,5 @@
+-- uses: archived_records
+SELECT file_path, fields[1] AS product_id, fields[2] AS sku, fields[3] AS name, fields[4] AS category,
+       try_cast(fields[5] AS double) AS weight_kg, try_cast(fields[6] AS double) AS price_usd
+FROM archived_records
+WHERE feed = 'products'
