@@ -58,6 +58,7 @@ class Timeline:
     keys: Sequence[str]
     order: Sequence[str]
     cuts: DataFrame | None = None
+    cut_count: int = 0
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
@@ -77,9 +78,9 @@ class Timeline:
         sample = rows.select(*keys, *order).sample(fraction, seed=2).withColumn("_rank", rank)
         points = sample.where(F.col("_rank") % samples_per_slice == 0).drop("_rank").limit(MAX_CUTS)
         # Fixed as literal rows, so that every use of the plan and every retried task sees the same cuts.
-        fixed = spark.createDataFrame(points.toArrow(), points.schema)
-        cuts = fixed.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        return cls(keys, order, cuts)
+        fixed = points.toArrow()
+        ascending = F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")
+        return cls(keys, order, spark.createDataFrame(fixed, points.schema).groupBy(*keys).agg(ascending), len(fixed))
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Prepare the fitted rows for an aggregation within keys that precedes a scan.
@@ -114,10 +115,9 @@ class Timeline:
                 {name: scan.combine(scan.along(name, window), F.lit(None)) for name, scan in scans.items()}
             )
 
-        sliced = self._with_slice(rows)
         slice_keys = [*self.keys, "_slice"]
         summaries = (
-            sliced.where(F.isnotnull("_slice"))
+            self._with_slice(rows, "inner")
             .groupBy(*slice_keys)
             .agg(*[scan.summarise(name, F.struct(*self.order)).alias(name) for name, scan in scans.items()])
         )
@@ -126,16 +126,19 @@ class Timeline:
         edges = summaries.select(*slice_keys, carried.alias("_carried"))
 
         within = Window.partitionBy(*slice_keys).orderBy(*self.order)
+        sliced = self._with_slice(rows, "left")
         scanned = sliced.withColumns({name: scan.along(name, within) for name, scan in scans.items()})
         repairs = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
         repaired = lookup(scanned, F.broadcast(edges), slice_keys, match_nulls=True).withColumns(repairs)
         return repaired.drop("_slice", "_carried")
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by binary search in its key's cuts; null for a key that is not cut."""
-        rows = lookup(rows, F.broadcast(self.cuts), self.keys, match_nulls=True)
-        rows = rows.withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
-        for bit in reversed(range(MAX_CUTS.bit_length())):
+    def _with_slice(self, rows: DataFrame, how: str) -> DataFrame:
+        """Number each row's slice by binary search in its key's cuts. An inner join keeps the cut keys only.
+
+        Do not filter on the number: the optimizer would inline every step into the next, exponentially.
+        """
+        rows = lookup(rows, F.broadcast(self.cuts), self.keys, how, match_nulls=True).withColumn("_slice", F.lit(0))
+        for bit in reversed(range(self.cut_count.bit_length())):
             further = F.col("_slice") + (1 << bit)
             reached = F.get("_cuts", further - 1) <= F.struct(*self.order)
             rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
