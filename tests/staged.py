@@ -103,7 +103,7 @@ class Awkward:
 
     def order_items(self) -> dict:
         return {
-            "order_item_id": self.key("l", 900),
+            "order_item_id": self.key("l", 2_000),
             "order_id": self.key("o", 95),
             "product_id": self.key("p", 9),
             "sku": self.key("s", 12),
@@ -176,7 +176,7 @@ class Awkward:
         ]
 
     def tables(self) -> dict[str, list[dict]]:
-        sizes = {"customers": 250, "orders": 250, "order_items": 900, "products": 70, "inventory": 300}
+        sizes = {"customers": 250, "orders": 250, "order_items": 2_000, "products": 70, "inventory": 300}
         tables = {"landing_lines": self.landing_lines()}
         for feed in FEEDS:
             rows = [getattr(self, feed.name)() for _ in range(sizes.get(feed.name, 900))]

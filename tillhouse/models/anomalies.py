@@ -41,26 +41,32 @@ def describe_sessions(events: DataFrame) -> DataFrame:
     )
 
 
-def _signals() -> dict[str, Column]:
-    """Each grows as a session gets more robot-like. Timing says nothing about a short session."""
-    is_long = F.col("event_count") >= _MIN_EVENTS_FOR_TIMING
+def _signals() -> dict[str, tuple[Column, Column]]:
+    """Each signal, which grows as a session gets more robot-like, with the error of measuring it.
+
+    Counts are exact. Timing is the less certain the fewer pauses it rests on, and says nothing at all about
+    a short session.
+    """
+    pauses = F.when(F.col("event_count") >= _MIN_EVENTS_FOR_TIMING, F.col("event_count") - 1)
     return {
-        "many_events": F.log(F.col("event_count") / (F.col("purchase_count") + 1)),
-        "many_products": F.log1p("product_count"),
-        "fast_pace": F.when(is_long, -F.col("pause_level")),
-        "even_pace": F.when(is_long, -F.log(F.col("pause_spread") + 0.01)),
+        "many_events": (F.log(F.col("event_count") / (F.col("purchase_count") + 1)), F.lit(0)),
+        "many_products": (F.log1p("product_count"), F.lit(0)),
+        "fast_pace": (F.when(pauses > 0, -F.col("pause_level")), F.col("pause_spread") / F.sqrt(pauses)),
+        "even_pace": (F.when(pauses > 0, -F.log(F.col("pause_spread") + 0.01)), 1 / F.sqrt(2 * (pauses - 1))),
     }
 
 
 def score_sessions(sessions: DataFrame, threshold: float) -> DataFrame:
     """Add ``anomaly_score``, ``is_unusual`` and, for the unusual ones, the signal that is the ``reason``."""
     signals = _signals()
-    quartiles = sessions.agg(*[F.percentile_approx(signal, [0.25, 0.5, 0.75]) for signal in signals.values()]).first()
+    quartiles = [F.percentile_approx(signal, [0.25, 0.5, 0.75]).alias(name) for name, (signal, _) in signals.items()]
+    normal = sessions.agg(*quartiles).first()
     excesses = []
-    for (name, signal), learned in zip(signals.items(), quartiles):
-        low, median, high = learned or (0.0, 0.0, 0.0)
+    for name, (signal, error) in signals.items():
+        low, median, high = normal[name] or (0.0, 0.0, 0.0)
         spread = max((high - low) / _QUARTILE_SPAN_IN_DEVIATIONS, _MIN_SPREAD)
-        excesses.append(F.struct(((signal - median) / spread).alias("score"), F.lit(name).alias("reason")))
+        excess = (signal - median) / F.hypot(F.lit(spread), error)
+        excesses.append(F.struct(excess.alias("score"), F.lit(name).alias("reason")))
     worst = F.greatest(*excesses)
     is_unusual = worst["score"] > threshold
     return sessions.withColumns(

@@ -18,13 +18,23 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Without this, Spark leaves a hot join key in one task whenever splitting it would cost another shuffle.
 _DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+_STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Micro-batches and iterations run the same plans again and again. These two let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a call site for every column expression doubles the traffic between Python and the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a UTC session. Leave ``master`` out to use the one that ``spark-submit`` was given."""
-    builder = SparkSession.builder.appName("tillhouse").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("tillhouse").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.config(map=dict(settings or {})).getOrCreate())
+    return apply_defaults(builder.getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

@@ -81,7 +81,10 @@ class LandingZone:
             *[F.when(F.col("feed") == name, names) for name, names in declared.items()],
         )
         headers = lines.where(is_csv).groupBy(*piece_keys).agg(header.alias("line_text"))
-        body = lines.where(~is_header).select(*piece_keys, "line_no", "line_text")
+        # A line of tabs is a record, but Spark's CSV reader would pass over it as blank unless it is quoted.
+        looks_blank = is_csv & F.col("line_text").rlike(r"^[\x00-\x20]+$") & ~is_blank("line_text")
+        text = F.when(looks_blank, F.format_string('"%s"', "line_text")).otherwise(F.col("line_text"))
+        body = lines.where(~is_header).select(*piece_keys, "line_no", text.alias("line_text"))
         pieces = union_all([headers, body]).repartition(*piece_keys).sortWithinPartitions(*piece_keys, "line_no")
         self._land(pieces.drop("line_no").write.format("text").partitionBy(*piece_keys))
 

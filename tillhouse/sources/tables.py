@@ -67,7 +67,7 @@ def _typed(rows: DataFrame, columns: Columns) -> DataFrame:
 
 def _empty(spark: SparkSession, columns: Columns) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions that use it."""
-    return spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) `{name}`" for name, kind in columns.items()]).limit(0)
+    return spark.createDataFrame([], ddl(columns)).limit(0)
 
 
 class SinkTable:

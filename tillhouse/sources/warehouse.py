@@ -64,6 +64,11 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(name)
         return names
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table reads any more. The warehouse itself never removes what it has stored."""
+        tables = [table for table in map(self.table, TABLES) if isinstance(table, VersionedTable)]
+        return [folder for table in tables for folder in table.superseded_folders()]
+
     def _define_view(self, name: str, body: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.environment}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.environment}.{name} {body}")
