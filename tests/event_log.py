@@ -33,7 +33,7 @@ class Activity:
         """The names of the physical operators in all plans, those of writes and micro-batches included."""
         return {name for event in self._events("SQLExecutionStart") for name in _operators(event["sparkPlanInfo"])}
 
-    def most_rows_in_one_task(self) -> int:
-        """The greatest number of shuffled rows that any single task had to take."""
+    def shuffled_rows_per_task(self) -> list[int]:
+        """For every task, the number of rows that it read from a shuffle."""
         metrics = [event["Task Metrics"] for event in self._events("TaskEnd") if "Task Metrics" in event]
-        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in metrics)
+        return [task["Shuffle Read Metrics"]["Total Records Read"] for task in metrics]

@@ -2,11 +2,19 @@
 
 from datetime import date, datetime
 
-from tests.support import assert_same
+import pytest
+
+from tests.support import assert_same, settings
 from tillhouse.functions.numbers import exchange_rate, percentage
 from tillhouse.functions.times import parse_date, parse_time, utc_date, utc_week
 
 
+@pytest.fixture(params=["UTC", "America/St_Johns"], autouse=True)
+def session_zone(spark, request):
+    with settings(spark, {"spark.sql.session.timeZone": request.param}):
+        yield
+
+
 def check_on_text(spark, cases, *expressions):
     texts = spark.createDataFrame([case[:1] for case in cases], "text string")
     assert_same(texts.select("text", *expressions), cases)

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same
+from tillhouse.plans.monitoring import row_accounting
 from tillhouse.sources.feeds import CLICKSTREAM, FEEDS, ORDERS, PRODUCTS, change_envelope
 from tillhouse.sources.formats import UNPARSED, CsvDialect, parse_json_lines
 from tillhouse.sources.staging import Staging
@@ -51,6 +52,12 @@ def test_of_files_without_a_delivery_number_the_newest_wins_and_none_is_too_old(
     assert_same(warehouse.read("silver_products").select("product_id", "price_usd"), [("p1", 5.0), ("p2", 1.0)])
 
 
+def test_the_accounting_notices_that_silver_lags_behind(spark, warehouse):
+    drop_file(warehouse, PRODUCTS, "batch_no=1/a.csv", PRODUCT_HEADER, "p1,s1", "p1,s2", "p2,s3", "p3")
+    bronze.ingest(warehouse, [PRODUCTS])
+    assert_same(row_accounting(spark, warehouse.folder).where("raw_rows > 0"), [("products", 4, 1, 0, 1, 0, 2)])
+
+
 def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), csv_dialect=CsvDialect.LINES)
     lines = 'p1,s1,"Tent,Camping,1,2', "", 'p2,s2,"Pot, 9""",Camping,"1,5",2,extra', "p3,s3,Mat,Camping,1,2"

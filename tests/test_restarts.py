@@ -75,7 +75,9 @@ def test_a_run_without_new_files_changes_nothing(spark, lived_in, awkward):
     assert_same(runs.count_rows(lived_in), run_sql(awkward, SQL["landing_to_gold_run"]))
 
 
-@pytest.mark.parametrize("name", ["silver_expectations", "revenue_cube", "stream_quality_monitor", "customers_as_of"])
+@pytest.mark.parametrize(
+    "name", ["silver_expectations", "row_accounting", "revenue_cube", "stream_quality_monitor", "customers_as_of"]
+)
 def test_reports_read_a_warehouse_as_they_read_a_staging_folder(spark, lived_in, awkward, name):
     assert_same(all_queries()[name](spark, lived_in.folder), run_sql(awkward, SQL[name]))
 
@@ -105,14 +107,14 @@ def test_a_step_that_stopped_between_two_tables_is_completed(spark, warehouse, a
         silver.maintain(warehouse, ORDER_ITEMS, rows=open_retail(spark, folder).stream(ORDER_ITEMS))
         return folder
 
-    def fail_on_clean_lines(files, path, touch=Files.touch):
+    def fail_on_clean_lines(files, path, text, create=Files.create):
         if "/silver_order_items/" in path:
             raise OSError("storage is gone")
-        touch(files, path)
+        create(files, path, text)
 
     load(awkward_tables["order_items"][::2])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is gone"):
-        patch.setattr(Files, "touch", fail_on_clean_lines)
+        patch.setattr(Files, "create", fail_on_clean_lines)
         load(awkward_tables["order_items"][1::2])
     for superseded in warehouse.superseded_folders():
         shutil.rmtree(superseded)

@@ -61,7 +61,8 @@ def test_a_primary_key_must_be_complete_and_unique(lines):
 def test_redelivery_is_told_apart_from_conflict(spark):
     rows = [("once", 1.0), ("again", 0.0), ("again", -0.0), ("clash", 1.0), ("clash", None), (None, 1.0)]
     violations = key_violations(spark.createDataFrame(rows, "id string, price double"), "id")
-    assert_same(violations, [("again", "repeated_key", 2, 1), ("clash", "repeated_key", 2, 2), (None, "null_key", 1, 1)])
+    expected = [("again", "repeated_key", 2, 1), ("clash", "repeated_key", 2, 2), (None, "null_key", 1, 1)]
+    assert_same(violations, expected)
 
 
 def test_a_null_foreign_key_is_no_orphan(spark, lines):

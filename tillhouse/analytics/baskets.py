@@ -27,7 +27,9 @@ def find_pairs(lines: DataFrame, min_baskets: int) -> DataFrame:
         pairs = lookup(pairs, popularity.toDF(f"product_{side}", f"with_{side}"), [f"product_{side}"])
     confidence = F.col("baskets") / F.col("with_a")
     return pairs.select(
-        *("product_a", "product_b", "baskets"),
+        "product_a",
+        "product_b",
+        "baskets",
         confidence.alias("confidence_a_b"),
         (F.col("baskets") / F.col("with_b")).alias("confidence_b_a"),
         (confidence * basket_count / F.col("with_b")).alias("lift"),

@@ -1,9 +1,13 @@
-"""Figures from sketches of fixed size, where an exact answer would shuffle every distinct value."""
+"""Figures from sketches of fixed size, where an exact answer would shuffle every distinct value.
+
+Distinct values enter a sketch as fingerprints, because sketches skip empty text and take few types.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.numbers import fingerprint
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.parameters import DEFAULTS, Parameters
 from tillhouse.plans.retail import open_retail
@@ -24,7 +28,7 @@ def estimate_visitors(events: DataFrame) -> DataFrame:
     ids = {"sessions": "session_id", "customers": "customer_id"}
     days = events.groupBy(F.col("event_date").alias("day")).agg(
         F.count("*").alias("event_count"),
-        *[F.theta_sketch_agg(_hashed(column), SKETCH_BITS).alias(name) for name, column in ids.items()],
+        *[F.theta_sketch_agg(fingerprint(column), SKETCH_BITS).alias(name) for name, column in ids.items()],
     )
     is_own_day = F.col("age") == 0
 
@@ -43,11 +47,6 @@ def estimate_visitors(events: DataFrame) -> DataFrame:
     )
 
 
-def _hashed(column: str) -> Column:
-    """Sketches skip empty text and take few types; a hash stands for any value but null."""
-    return F.when(F.isnotnull(column), F.xxhash64(column))
-
-
 def approx_rolling_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct sessions and customers per day and over the trailing week."""
     return estimate_visitors(open_retail(spark, data_dir).timed_events())
@@ -104,7 +103,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(name)).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(_hashed(name), SKETCH_BITS)).alias("distinct_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint(name), SKETCH_BITS)).alias("distinct_estimate"),
         )
         for name in _leaf_columns(rows.schema)
     ]

@@ -27,9 +27,11 @@ def attribute_orders(sold_orders: DataFrame, touches: DataFrame, lookback: timed
         F.struct(F.lit(model).alias("model"), at.alias("at"), F.lit(side).alias("side"))
         for model, at, side in (("first_touch", ordered_at - span, -1), ("last_touch", ordered_at, 1))
     ]
-    orders = materialize(sold_orders.select("customer_id", "timestamp", "total_zar", F.hash("order_id").alias("spread")))
+    # The hash lets the timeline be cut between orders of one customer and instant.
+    spread = F.hash("order_id").alias("spread")
+    orders = materialize(sold_orders.select("customer_id", "timestamp", "total_zar", spread))
     markers = orders.select("customer_id", "total_zar", "spread", F.inline(F.array(*ends)))
-    touches = touches.select("customer_id", F.unix_micros("event_timestamp").alias("at"), F.lit(0).alias("side"), "referrer")
+    touches = touches.selectExpr("customer_id", "unix_micros(event_timestamp) AS at", "0 AS side", "referrer")
     timeline = Timeline.fit(union_all([markers, touches]), ["customer_id"], ["at", "side", "spread"])
 
     moments = touches.groupBy("customer_id", "at", "side").agg(F.min("referrer").alias("referrer"))

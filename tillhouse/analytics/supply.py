@@ -46,7 +46,9 @@ def find_low_stock(snapshots: DataFrame, threshold: int) -> DataFrame:
     return episodes.selectExpr(
         *PLACE,
         "run_start AS first_date",
-        *("last_date", "report_count", "lowest_available"),
+        "last_date",
+        "report_count",
+        "lowest_available",
         "next_start AS recovered_on",
     )
 
@@ -59,14 +61,21 @@ def low_stock_episodes(spark: SparkSession, data_dir: str, parameters: Parameter
 def position_stock(snapshots: DataFrame, threshold: int) -> DataFrame:
     """Each product's total stock on every day that anything was counted, from its own first count on."""
     dated = snapshots.where(F.isnotnull("snapshot_date"))
-    # The calendar bounds this list, whatever the number of counts.
-    stock_days = dated.agg(F.sort_array(F.collect_set("snapshot_date"))).scalar()
-    next_count = F.lead("snapshot_date").over(Window.partitionBy("product_id").orderBy("snapshot_date"))
-    levels = running_stock(dated, "snapshot_date").withColumn("until", next_count).withColumn("days", stock_days)
-    in_force = F.expr("filter(days, day -> day >= snapshot_date AND (until IS NULL OR day < until))")
-    fresh = F.when(F.col("stock_date") == F.col("snapshot_date"), F.col("reporting_count")).otherwise(0)
-    return levels.withColumn("stock_date", F.explode(in_force)).select(
-        *("product_id", "stock_date", "available", "warehouse_count"),
+    # The stock days are numbered. The calendar bounds them, whatever the number of counts.
+    days = dated.agg(F.sort_array(F.collect_set("snapshot_date")).alias("days"))
+    calendar = days.select(F.posexplode("days").alias("day_no", "stock_date"), F.size("days").alias("day_count"))
+    counted_on = calendar.toDF("counted_no", "snapshot_date", "day_count")
+    levels = running_stock(dated, "snapshot_date").join(F.broadcast(counted_on), "snapshot_date")
+
+    next_count = F.lead("counted_no").over(Window.partitionBy("product_id").orderBy("snapshot_date"))
+    spans = levels.withColumn("last_no", F.coalesce(next_count, "day_count") - 1)
+    carried = spans.withColumn("day_no", F.explode(F.sequence("counted_no", "last_no")))
+    fresh = F.when(F.col("day_no") == F.col("counted_no"), F.col("reporting_count")).otherwise(0)
+    return carried.join(F.broadcast(calendar.drop("day_count")), "day_no").select(
+        "product_id",
+        "stock_date",
+        "available",
+        "warehouse_count",
         (F.col("warehouse_count") - fresh).alias("carried_count"),
         (F.col("available") < threshold).alias("stockout_risk"),
     )

@@ -1,4 +1,4 @@
-"""Money, ratios and percentages."""
+"""Money, percentages and fingerprints."""
 
 from collections.abc import Mapping
 
@@ -26,3 +26,8 @@ def percentage(part: str, whole: str) -> Column:
 def comparable_amount(amount: Column | str) -> Column:
     """An amount without the noise that the order of summation leaves, so that equal sums rank as ties."""
     return F.round(amount, _COMPARED_DECIMALS)
+
+
+def fingerprint(column: str) -> Column:
+    """A number that stands for a value of any type when values are only told apart. Null stays null."""
+    return F.when(F.isnotnull(column), F.xxhash64(column))

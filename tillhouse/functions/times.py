@@ -15,7 +15,9 @@ def parse_time(column: str) -> Column:
     text = F.col(column)
     has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
     suffix = F.when(F.octet_length(text) == 10, "T00:00:00Z").when(has_offset, "").otherwise("Z")
-    return F.when(_starts_with_date(text), F.concat(text, suffix).try_cast("timestamp"))
+    # Spelling out the zone doubles the cost. The optimizer settles once whether this session needs it.
+    zoned = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(F.concat(text, suffix))
+    return F.when(_starts_with_date(text), zoned.try_cast("timestamp"))
 
 
 def parse_date(column: str) -> Column:

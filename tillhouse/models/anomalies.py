@@ -7,6 +7,7 @@ themselves hardly shift them. A session is scored by the signal in which it exce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import fingerprint
 from tillhouse.functions.times import MICROS_PER_SECOND
 from tillhouse.operators.timeline import Timeline
 from tillhouse.plans.retail import open_retail
@@ -23,7 +24,15 @@ _MIN_EVENTS_FOR_TIMING = 8
 
 def describe_sessions(events: DataFrame) -> DataFrame:
     """Per session, without redelivered events: its size, and the level and spread of its pauses."""
-    timeline = Timeline.fit(events, ["session_id"], ["event_timestamp", "event_id", "event_type", "product_id"])
+    # Ids are only told apart here, so their hashes are shuffled and sorted in their place.
+    events = events.select(
+        "session_id",
+        "event_timestamp",
+        F.xxhash64("event_id", "event_type").alias("event"),
+        fingerprint("product_id").alias("product"),
+        is_event("purchase").alias("is_purchase"),
+    )
+    timeline = Timeline.fit(events, ["session_id"], events.columns[1:])
     seconds = F.unix_micros("event_timestamp") / MICROS_PER_SECOND
     pause = F.log1p(seconds - F.col("seconds_before"))
     return (
@@ -33,8 +42,8 @@ def describe_sessions(events: DataFrame) -> DataFrame:
             F.min("event_timestamp").alias("started_at"),
             (F.max(seconds) - F.min(seconds)).alias("duration_seconds"),
             F.count("*").alias("event_count"),
-            F.count_distinct("product_id").alias("product_count"),
-            F.count_if(is_event("purchase")).alias("purchase_count"),
+            F.count_distinct("product").alias("product_count"),
+            F.count_if("is_purchase").alias("purchase_count"),
             F.avg(pause).alias("pause_level"),
             F.stddev_pop(pause).alias("pause_spread"),
         )

@@ -27,7 +27,7 @@ def train(examples: DataFrame, features: Sequence[str], label: str, model_folder
     """
     counted = examples.groupBy(*features, F.col(label).cast("double").alias("label")).count()
     smoothing = examples.sparkSession.range(0, 2, 1, 1).selectExpr("CAST(id AS double) AS label", "0.5D AS count")
-    regression = LogisticRegression(weightCol="count", regParam=1e-3)
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
     regression.fit(_encode(materialize(union_all([counted, smoothing])), features)).save(model_folder)
 
 

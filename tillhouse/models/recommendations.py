@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import midnight
@@ -23,25 +23,43 @@ from tillhouse.sources.warehouse import ScratchWarehouse
 
 DEFAULT_CUTOFF = date(2025, 5, 12)
 TASTES = 16
-# The topic model sees products hashed into at most this many slots, which bounds it and each buyer's row.
+# The topic model sees products hashed into at most this many slots, which bounds its size.
 MAX_PRODUCT_SLOTS = 1 << 17
 # A taste's ranking leans on overall popularity as if it had this many more members of average habits.
 _PRIOR_MEMBERS = 10
+_PRODUCTS_PER_BAG = 64
 _RANKS_PER_ROW = 1_024
+_LEARNING_STEPS = 12
+_MIN_BAGS_PER_STEP = 10_000
+
+
+def _pack_bags(purchases: DataFrame) -> DataFrame:
+    """The products of each buyer in one bag, or in as many as it takes to keep every bag small."""
+    sizes = purchases.groupBy("customer_id").agg(F.ceil(F.count("*") / _PRODUCTS_PER_BAG).alias("bags"))
+    bag = F.pmod(F.xxhash64("product_id"), F.col("bags")).alias("bag")
+    packed = lookup(purchases, sizes, ["customer_id"], "inner").groupBy("customer_id", bag)
+    return packed.agg(F.collect_list("product_id").alias("products"))
 
 
 def assign_tastes(purchases: DataFrame, product_count: int) -> DataFrame:
-    """Each buyer's main ``taste`` and the number of products that they have ``bought``."""
-    slots = min(MAX_PRODUCT_SLOTS, 1 << (4 * product_count).bit_length())
-    buyers = purchases.groupBy("customer_id").agg(
-        F.collect_set(F.pmod(F.hash("product_id"), F.lit(MAX_PRODUCT_SLOTS))).alias("slots"),
-        F.count("*").alias("bought"),
+    """Each buyer's main ``taste``, over all their bags, and the number of products that they have ``bought``."""
+    bags = materialize(_pack_bags(purchases))
+    # The model learns in steps. With many bags, all steps together come to one pass over them.
+    step_share = min(1.0, max(1 / _LEARNING_STEPS, _MIN_BAGS_PER_STEP / bags.count()))
+    topics = LDA(
+        k=TASTES, maxIter=_LEARNING_STEPS, subsamplingRate=step_share, learningOffset=1.0, learningDecay=0.51, seed=1
     )
-    encoded = HashingTF(inputCol="slots", outputCol="features", numFeatures=slots).transform(materialize(buyers))
-    model = LDA(k=TASTES, maxIter=12, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.51, seed=1).fit(encoded)
-    shares = vector_to_array("topicDistribution")
-    taste = F.array_position(shares, F.array_max(shares)).cast("int") - 1
-    return model.transform(encoded).select("customer_id", "bought", taste.alias("taste"))
+    # A bag costs far more time than bytes, so the bags are dealt out by cores and not by file size.
+    cores = purchases.sparkSession.sparkContext.defaultParallelism
+    dealt = bags.repartition(cores, "customer_id", "bag").sortWithinPartitions("customer_id", "bag")
+    slots = min(MAX_PRODUCT_SLOTS, 1 << (4 * product_count).bit_length())
+    encoded = HashingTF(inputCol="products", outputCol="features", numFeatures=slots).transform(dealt)
+    mixed = topics.fit(encoded).transform(encoded).withColumn("mix", vector_to_array("topicDistribution"))
+
+    size = F.size("products")
+    weights = F.array(*[F.sum(F.col("mix")[taste] * size) for taste in range(TASTES)])
+    main_taste = F.array_position(weights, F.array_max(weights)).cast("int") - 1
+    return mixed.groupBy("customer_id").agg(F.sum(size).alias("bought"), main_taste.alias("taste"))
 
 
 def rank_catalog(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -49,12 +67,13 @@ def rank_catalog(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     members = dict(buyers.groupBy("taste").count().collect())
     everyone = sum(members.values())
 
-    def liking(taste: int):
+    def liking(taste: int) -> Column:
         buying = F.count_if(F.col("taste") == taste) + _PRIOR_MEMBERS * F.count("*") / everyone
         return F.struct(F.lit(taste).alias("taste"), (buying / (members[taste] + _PRIOR_MEMBERS)).alias("score"))
 
-    likings = lookup(purchases, buyers, ["customer_id"]).groupBy("product_id").agg(F.array(*map(liking, members)).alias("all"))
-    scores = materialize(likings.select("product_id", F.inline("all"))).withColumn("worse", -F.col("score"))
+    by_product = lookup(purchases, buyers, ["customer_id"]).groupBy("product_id")
+    likings = by_product.agg(F.array(*map(liking, members)).alias("likings"))
+    scores = materialize(likings.select("product_id", F.inline("likings"))).withColumn("worse", -F.col("score"))
     ranked = Timeline.fit(scores, ["taste"], ["worse", "product_id"]).scan(scores, total_before={"rank": F.lit(1)})
     return ranked.drop("worse")
 
@@ -68,14 +87,15 @@ def recommend(sold_lines: DataFrame, count: int) -> DataFrame:
     buyers = materialize(assign_tastes(purchases, product_count))
 
     # Whoever owns n products finds enough new ones in the first n + count ranks. They are listed in
-    # stretches, so that no row grows with a buyer.
+    # stretches, so that no row or task grows with a buyer.
     last = F.col("bought") + count - 1
     stretches = buyers.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, last))
-    wanted = stretches.select("customer_id", "taste", F.explode(ranks).alias("rank"))
+    wanted = stretches.repartition("customer_id", "first").withColumn("rank", F.explode(ranks))
     offered = lookup(wanted, rank_catalog(purchases, buyers), ["taste", "rank"], "inner")
     unowned = offered.join(purchases, ["customer_id", "product_id"], "left_anti")
-    return top_per_key(unowned, ["customer_id"], ["rank"], count).select("customer_id", "position", "product_id", "score")
+    best = top_per_key(unowned, ["customer_id"], ["rank"], count)
+    return best.select("customer_id", "position", "product_id", "score")
 
 
 def product_recommendations(

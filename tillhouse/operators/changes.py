@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, with_keys_of
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import greatest_per_key, least_per_key
 from tillhouse.operators.timeline import Timeline
+from tillhouse.session import materialize
 
 # Per field, whether the change that opened a version left it out. A late change may alter such a field.
 OMITTED = "_omitted"
@@ -26,19 +27,27 @@ class CurrentState:
     order: Sequence[str]
     keep_least: bool = False
 
+    @property
+    def grain(self) -> list[str]:
+        """The columns of a change that name the row it competes for."""
+        return list(self.keys)
+
     def build(self, changes: DataFrame) -> DataFrame:
         """The table after all ``changes``."""
         return self._winners(changes, self.order)
 
     def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """The changes that add a key to ``stored`` or beat its row. A mere repeat beats nothing."""
-        holder = not self.keep_least
-        rivals = with_keys_of(stored, changes, self.keys).withColumn("_tie", F.lit(holder))
-        contest = changes.select(*stored.columns).withColumn("_tie", F.lit(not holder)).unionByName(rivals)
-        return self._winners(contest, [*self.order, "_tie"]).where(F.col("_tie") != holder).drop("_tie")
+        favoured = not self.keep_least
+        arrived = changes.select(*stored.columns).withColumn("_tie", F.lit(not favoured))
+        contest = arrived.unionByName(stored.withColumn("_tie", F.lit(favoured)))
+        return self._winners(contest, [*self.order, "_tie"]).where(F.col("_tie") != favoured).drop("_tie")
 
     def _winners(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        return (least_per_key if self.keep_least else greatest_per_key)(rows, self.keys, order)
+        # Spark sorts by the first eight bytes of the first key, which numbered ids have in common.
+        hashed = rows.withColumn("_hash", F.xxhash64(*self.keys))
+        pick = least_per_key if self.keep_least else greatest_per_key
+        return pick(hashed, ["_hash", *self.keys], order).drop("_hash")
 
 
 @dataclass(frozen=True)
@@ -55,9 +64,14 @@ class History:
     precedence: Sequence[str] = ()
     inherit_nulls: bool = True
 
+    @property
+    def grain(self) -> list[str]:
+        """The columns of a change that name the version it competes for."""
+        return [*self.keys, self.sequence]
+
     def winners(self, changes: DataFrame) -> DataFrame:
         """The one change that counts for each key and sequence value, with nothing inherited yet."""
-        return greatest_per_key(changes, [*self.keys, self.sequence], [*self.precedence, *self.fields])
+        return greatest_per_key(changes, self.grain, [*self.precedence, *self.fields])
 
     def build(self, changes: DataFrame, deleted: str | None = None) -> DataFrame:
         """All versions after ``changes``.
@@ -94,7 +108,7 @@ class History:
         columns = [name for name in stored.columns if name not in ("start_at", "end_at")]
         # The flag settles full ties before the lineage columns do, so a repeat keeps the stored lineage.
         arrived = self._note_omissions(changes).select(F.lit(False).alias("_stored"), *columns)
-        known = affected.withColumns(as_sent).select(F.lit(True).alias("_stored"), *columns)
+        known = materialize(affected.withColumns(as_sent).select(F.lit(True).alias("_stored"), *columns))
         return self._versions(arrived.unionByName(known), deleted=None).drop("_stored")
 
     def _note_omissions(self, changes: DataFrame) -> DataFrame:
@@ -103,7 +117,7 @@ class History:
     def _versions(self, changes: DataFrame, deleted: str | None) -> DataFrame:
         timeline = Timeline.fit(changes, self.keys, [self.sequence])
         ties = [*([deleted] if deleted else []), *self.precedence, *self.fields]
-        winners = greatest_per_key(timeline.gather(changes), [*self.keys, self.sequence], ties)
+        winners = greatest_per_key(timeline.gather(changes), self.grain, ties)
 
         is_delete = F.col(deleted) if deleted else F.lit(False)
         earlier = {name: f"_earlier_{name}" for name in self.fields if self.inherit_nulls}

@@ -21,9 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(_simple(edges))
     for iteration in itertools.count():
-        ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")), F.expr("(b AS node, a AS other)"))
+        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
         best = F.min(F.least(_priority("node", iteration), _priority("other", iteration)))
-        leaders = materialize(edges.select(F.inline(ends)).groupBy("node").agg(best["id"].alias("component")))
+        leaders = materialize(both_ways.groupBy("node").agg(best["id"].alias("component")))
         merges.append(leaders)
         edges = materialize(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
         if edges.isEmpty():
@@ -55,18 +55,13 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     """The weighted PageRank ``score`` of each ``node`` of links (``source``, ``target``, ``weight``).
 
     A link with a null end merely declares its other end as a node. Nodes without outgoing links spread
-    their score evenly. Iteration ends when no score moves by more than ``tolerance`` of its value.
+    their score evenly. Movement shrinks by ``damping`` with every step, and iteration ends when all that
+    is left of it comes to less than ``tolerance`` of each score.
     """
     links = materialize(links)
-    real = links.dropna()
-    ends = links.select(F.explode(F.array("source", "target")).alias("source")).dropna()
-    totals = union_all([ends, real]).groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup(real, totals, ["source"]).select("source", "target", F.expr("weight / total AS share"))
-    # An empty link from each node to itself keeps every node in the sums, and tells which are dead ends.
-    own = totals.selectExpr("source", "source AS target", "0D AS share", "total IS NULL AS dead_end")
-    shares = materialize(union_all([shares, own]))
-
-    scores = shares.where(F.isnotnull("dead_end")).selectExpr("source", "dead_end", "1D AS score", "0D AS old")
+    nodes = materialize(_number_nodes(links))
+    shares = materialize(_link_shares(links, nodes))
+    scores = nodes.selectExpr("id", "outflow IS NULL AS dead_end", "1D AS score", "0D AS old")
     while True:
         state = scores.agg(
             F.count("*").alias("nodes"),
@@ -74,24 +69,43 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
             F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)).alias("stranded"),
             F.max(F.abs(1 - F.col("old") / F.col("score"))).alias("movement"),
         ).first()
-        if not state.nodes or state.movement <= tolerance:
-            return scores.select(F.col("source").alias("node"), (F.col("score") / (state.total or 1)).alias("score"))
+        if not state.nodes or state.movement * damping / (1 - damping) <= tolerance:
+            return nodes.join(scores, "id").select("node", (F.col("score") / (state.total or 1)).alias("score"))
 
-        # The even share is held fixed for a few steps, so that they run as one job. The fixed point is the same.
+        # The even share is held fixed for a few steps, so that they run as one query. The fixed point is the same.
         even_share = ((1 - damping) * state.total + damping * state.stranded) / state.nodes
-        scores = scores.withColumn("old", F.col("score"))
         for _ in range(_STEPS_PER_WRITE):
-            scores = _spread(shares, scores.drop("dead_end"), damping, even_share)
+            scores = _spread(shares, scores.select("id", "score"), damping, even_share)
         scores = materialize(scores)
 
 
+def _number_nodes(links: DataFrame) -> DataFrame:
+    """Each ``node`` with the weight that leaves it and an ``id``, which is cheaper to iterate on than its name."""
+    ends = links.select(F.explode(F.array("source", "target")).alias("node")).dropna()
+    leaving = links.dropna().selectExpr("source AS node", "weight")
+    nodes = union_all([ends, leaving]).groupBy("node").agg(F.sum("weight").alias("outflow"))
+    return nodes.withColumn("id", F.monotonically_increasing_id())
+
+
+def _link_shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each ``id`` passes on ``to`` another.
+
+    An empty link from each node to itself keeps every node in the sums. Only these have ``dead_end`` set.
+    """
+    numbered = lookup(links, nodes.withColumnRenamed("node", "source"), ["source"], "inner")
+    numbered = lookup(numbered, nodes.selectExpr("node AS target", "id AS to"), ["target"], "inner")
+    own = nodes.selectExpr("id", "id AS to", "0D AS share", "outflow IS NULL AS dead_end")
+    return union_all([numbered.selectExpr("id", "to", "weight / outflow AS share"), own])
+
+
 def _spread(shares: DataFrame, scores: DataFrame, damping: float, even_share: float) -> DataFrame:
+    """One step: every node's new ``score`` and its ``old`` one."""
     return (
-        lookup(shares, scores, ["source"], "inner", match_nulls=True)
-        .groupBy(F.col("target").alias("source"))
+        lookup(shares, scores, ["id"], "inner", match_nulls=True)
+        .groupBy(F.col("to").alias("id"))
         .agg(
             F.max("dead_end").alias("dead_end"),
             (even_share + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
-            F.max(F.when(F.isnotnull("dead_end"), F.col("old"))).alias("old"),
+            F.max(F.when(F.isnotnull("dead_end"), F.col("score"))).alias("old"),
         )
     )

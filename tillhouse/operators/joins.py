@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The size of the Bloom filter in 64-bit words. With ten million keys it still stops nine other rows in ten.
+FILTER_WORDS = 1 << 20
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
@@ -29,6 +32,21 @@ def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
+def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of ``keys`` in all its columns, and some others, without shuffling ``rows``.
+
+    The keys are folded into a Bloom filter of at most ``FILTER_WORDS`` rows, which is safe to broadcast
+    however many keys there are. More keys merely let more other rows through. Null matches null.
+    """
+    word = F.pmod(F.xxhash64(*keys.columns), F.lit(FILTER_WORDS))
+    places = [F.shiftright(F.hash(*keys.columns), offset).bitwiseAND(63) for offset in (0, 6, 12)]
+    first, second, third = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -15,14 +15,14 @@ class PrimaryKeyError(ValueError):
 def require_primary_key(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise ``PrimaryKeyError`` unless every row has a complete key of its own."""
     incomplete = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    broken = rows.groupBy(*keys).count().where(incomplete | (F.col("count") > 1)).first()
-    if broken:
-        raise PrimaryKeyError(f"null or repeated primary key: {broken.asDict()}")
+    broken = rows.groupBy(*keys).count().where(incomplete | (F.col("count") > 1))
+    if worst := broken.orderBy(F.desc("count")).first():
+        raise PrimaryKeyError(f"null or repeated primary key: {worst.asDict()}")
 
 
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
     """The null and the repeated values of ``key``, with their numbers of rows and of different rows."""
-    variants = rows.groupBy(F.col(key).alias("key_value"), _digest(rows)).count()
+    variants = rows.groupBy(F.col(key).alias("key_value"), *_digest(rows)).count()
     counted = variants.groupBy("key_value").agg(
         F.sum("count").alias("row_count"), F.count("*").alias("variant_count")
     )
@@ -31,10 +31,10 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
     return listed.where(F.isnotnull("violation"))
 
 
-def _digest(rows: DataFrame) -> Column:
-    """SHA-256 of a whole row, shuffled in its place. Adding 0.0 makes the two floating-point zeros alike."""
-    values = [(F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in rows.dtypes]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+def _digest(rows: DataFrame) -> list[Column]:
+    """128 bits of hash of a whole row, shuffled in its place. Spark's hashes skip nulls, so those are marked."""
+    content = [*rows.columns, *map(F.isnull, rows.columns)]
+    return [F.xxhash64(F.lit(seed), *content).alias(f"_digest_{seed}") for seed in (0, 1)]
 
 
 def key_counts(rows: DataFrame, key: str) -> DataFrame:

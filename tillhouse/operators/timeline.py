@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
+from tillhouse.session import materialize
 
 SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -170,12 +171,13 @@ def as_of_join(
     ``changes`` has one row per key and time; put its columns in a struct to take a row whole. With
     ``inclusive`` off, a change at the row's own time does not count. The two sides are merged into one
     timeline, so the work is linear where a range join would pair every row of a key with every change.
+    Rows that are equal in every column stay in one task, so reduce such copies first.
     """
     values = [name for name in changes.columns if name not in (*keys, time)]
     offered = changes.dropna(subset=[*keys, time]).withColumnsRenamed({name: f"_{name}" for name in values})
     # The hash lets the cuts fall between rows that share a key and a time.
     asking = rows.withColumns({"_side": F.lit(1 if inclusive else -1), "_spread": F.hash(*rows.columns)})
-    merged = union_all([asking, offered.withColumn("_side", F.lit(0))])
+    merged = materialize(union_all([asking, offered.withColumn("_side", F.lit(0))]))
     timeline = Timeline.fit(merged, keys, [time, "_side", "_spread"])
     answered = timeline.scan(merged, previous={name: F.col(f"_{name}") for name in values})
     return answered.where(F.col("_side") != 0).select(*rows.columns, *values)

@@ -15,7 +15,8 @@ from tillhouse.sources.tables import VersionedTable
 from tillhouse.sources.warehouse import ScratchWarehouse, Warehouse
 from tillhouse.streaming import bronze
 
-ROWS_PER_FILE = 4_000_000
+# About 128 MB of events.
+ROWS_PER_FILE = 1_000_000
 
 
 class CompactionError(RuntimeError):

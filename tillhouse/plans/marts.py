@@ -40,7 +40,10 @@ def summarize_products(
     """Each product's sales and stock. Lines count whether or not their order has arrived."""
     sales = lines.groupBy("product_id").agg(F.sum("quantity").alias("units"), F.sum(line_total()).alias("usd"))
     sold = products.join(sales, "product_id", "left").select(
-        *("product_id", "sku", "name", "category"),
+        "product_id",
+        "sku",
+        "name",
+        "category",
         F.zeroifnull("units").alias("units_sold"),
         F.zeroifnull("usd").alias("revenue_usd"),
     )

@@ -1,0 +1,124 @@
+"""Checks on what the warehouse does without complaint: merging rows away, ignoring columns and guessing rates."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillhouse.functions.numbers import exchange_rate
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.rules import passes
+from tillhouse.plans.parameters import DEFAULTS, Parameters
+from tillhouse.plans.pricing import price_orders
+from tillhouse.plans.retail import RetailData, open_retail
+from tillhouse.sources.feeds import FEEDS, Feed, ddl
+from tillhouse.sources.formats import is_blank, is_well_formed_json
+from tillhouse.sources.staging import Staging
+from tillhouse.streaming.silver import FLOWS
+
+
+def _count_layers(data: RetailData, feed: Feed) -> DataFrame:
+    flow, raw = FLOWS[feed], data.raw(feed)
+    due = F.count_distinct(*flow.kept_as.grain) if flow.kept_as else F.count("*")
+    counts = [
+        raw.agg(F.count("*").alias("raw"), F.count_if(passes(feed.gate)).alias("valid")),
+        flow.conform(raw).agg(F.count("*").alias("usable"), due.alias("due")),
+        data.silver_table(flow.table).agg(F.count("*").alias("stored")),
+    ]
+    return union_all(counts).withColumn("feed", F.lit(feed.name))
+
+
+def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every raw row of each feed, and check that silver holds as many rows as are due.
+
+    A row is quarantined by the gate, unsequenced if it lacks the value that orders changes, superseded by
+    a repeat or correction, or due in silver. ``missing_rows`` is not 0 if silver lags behind or is damaged.
+    """
+    data = open_retail(spark, data_dir)
+    counts = union_all(_count_layers(data, feed) for feed in FEEDS)
+    per_feed = counts.groupBy("feed").agg(*[F.sum(name).alias(name) for name in counts.columns if name != "feed"])
+    return per_feed.selectExpr(
+        "feed",
+        "raw AS raw_rows",
+        "raw - valid AS quarantined_rows",
+        "valid - usable AS unsequenced_rows",
+        "usable - due AS superseded_rows",
+        "stored AS silver_rows",
+        "due - stored AS missing_rows",
+    )
+
+
+def _findings(drift: str, details: Column) -> Column:
+    return F.transform(details, lambda detail: F.struct(F.lit(drift).alias("drift"), detail.alias("detail")))
+
+
+def _csv_drift(feed: Feed) -> list[Column]:
+    line, is_header = F.col("line_text"), F.col("line_no") == 1
+    fields = F.regexp_count(F.regexp_replace(line, '"[^"]*"', ""), F.lit(",")) + 1
+    return [
+        F.when(is_header & (line != ",".join(feed.columns)), _findings("changed_header", F.array(line))),
+        F.when(~is_header & (fields != len(feed.columns)), _findings("field_count", F.array(fields.cast("string")))),
+    ]
+
+
+def _member_drift(document: Column, schema: StructType, prefix: str = "") -> list[Column]:
+    def paths(names: Column) -> Column:
+        return F.transform(names, lambda name: F.concat(F.lit(prefix), name))
+
+    present, declared = F.json_object_keys(document), F.lit(schema.names)
+    found = [
+        _findings("unknown_member", paths(F.array_except(present, declared))),
+        _findings("missing_member", paths(F.array_except(declared, present))),
+    ]
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            member = F.get_json_object(document, f"$.{field.name}")
+            found += _member_drift(member, field.dataType, f"{prefix}{field.name}.")
+    return found
+
+
+def _json_drift(feed: Feed) -> list[Column]:
+    members = _member_drift(F.col("document"), StructType.fromDDL(ddl(feed.columns)))
+    return [F.when(F.isnull("document"), _findings("not_an_object", F.array(F.lit("")))), *members]
+
+
+def find_drift(archived_lines: DataFrame, feed: Feed) -> DataFrame:
+    """One row for each way, a ``drift`` with its ``detail``, in which a line departs from the feed's layout."""
+    lines = archived_lines.where((F.col("feed") == feed.name) & ~is_blank("line_text"))
+    if feed.format == "csv":
+        findings = _csv_drift(feed)
+    else:
+        is_object = F.col("line_text").rlike(r"^\s*\{") & is_well_formed_json("line_text")
+        lines, findings = lines.withColumn("document", F.when(is_object, F.col("line_text"))), _json_drift(feed)
+    return lines.select("feed", "batch_no", "file_path", F.inline(F.flatten(F.array_compact(F.array(*findings)))))
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per delivery, how unparsed files depart from the declared layouts, which the readers pass over."""
+    lines = Staging(spark, data_dir).archived_lines()
+    findings = union_all(find_drift(lines, feed) for feed in FEEDS)
+    return findings.groupBy("feed", "batch_no", "drift", "detail").agg(
+        F.count("*").alias("line_count"), F.min("file_path").alias("example_file")
+    )
+
+
+def fallback_rate_exposure(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
+    """Show how much revenue was priced at the fallback rate because its currency text has no rate.
+
+    Where the text is a known currency but for case or outer spaces, ``restated_zar`` is the value at its rate.
+    """
+    data, known = open_retail(spark, data_dir), list(parameters.rates)
+    unconverted = price_orders(data.lines(), data.orders(), Parameters(rates={}, fallback_rate=1.0))
+    tidied = F.upper(F.trim("currency"))
+    per_currency = (
+        unconverted.where(F.isnull("currency") | ~F.col("currency").isin(known))
+        .groupBy("currency", F.when(tidied.isin(known), tidied).alias("likely_currency"))
+        .agg(F.count("*").alias("order_count"), F.sum("total_zar").alias("amount"))
+    )
+    likely_rate = exchange_rate("likely_currency", parameters.rates, parameters.fallback_rate)
+    return per_currency.select(
+        "currency",
+        "likely_currency",
+        "order_count",
+        (F.col("amount") * parameters.fallback_rate).alias("booked_zar"),
+        F.when(F.isnotnull("likely_currency"), F.col("amount") * likely_rate).alias("restated_zar"),
+    )

@@ -32,16 +32,8 @@ def bronze_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_expectations(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
     """Report and store how many silver rows fail each business rule, without removing any."""
     data = open_retail(spark, data_dir)
-    tables = {
-        "silver_customers": data.customer_history(),
-        "silver_orders": data.order_history(),
-        "silver_order_items_all": data.all_lines(),
-        "silver_products": data.products(),
-        "silver_inventory": data.snapshots(),
-        "silver_clickstream": data.events(),
-    }
     report = union_all(
-        _labelled(rule_report(tables[name], rules), "table_name", name)
+        _labelled(rule_report(data.silver_table(name), rules), "table_name", name)
         for name, rules in business_rules(parameters.as_of).items()
     )
     return ScratchWarehouse(spark).publish("silver_expectations", report)
@@ -88,7 +80,7 @@ def find_chain_breaks(envelopes: DataFrame, changes: DataFrame) -> DataFrame:
         for name in CHAINED_FIELDS
     ]
     return (
-        as_of_join(claims, known, ["customer_id"], "ts_ms", inclusive=False)
+        as_of_join(claims.distinct(), known, ["customer_id"], "ts_ms", inclusive=False)
         .select("customer_id", "ts_ms", F.inline(F.array(*comparisons)))
         .where("before_value IS NOT NULL AND before_value IS DISTINCT FROM stored_value")
         .distinct()
@@ -115,7 +107,8 @@ def measure_lateness(changes: DataFrame) -> DataFrame:
         .withColumn("high_mark", F.max("high_mark").over(earlier))
         .where(F.isnotnull("high_mark"))
     )
-    judged = lookup(sent.withColumn("replayed", F.col("batch_no") > first_sent), high_marks, ["feed", "key", "batch_no"])
+    marked = sent.withColumn("replayed", F.col("batch_no") > first_sent)
+    judged = lookup(marked, high_marks, ["feed", "key", "batch_no"])
     is_late = ~F.col("replayed") & (F.col("high_mark") > F.col("sequence"))
     return judged.groupBy("feed", "batch_no").agg(
         F.sum("count").alias("change_rows"),
@@ -158,7 +151,9 @@ def reconcile_purchases(events: DataFrame, orders: DataFrame) -> DataFrame:
         .otherwise("matched")
     )
     return orders.join(purchases, "order_id", "full").select(
-        *("order_id", "customer_id", "sales_channel"),
+        "order_id",
+        "customer_id",
+        "sales_channel",
         F.zeroifnull("events").alias("purchase_events"),
         status.alias("status"),
     )

@@ -32,6 +32,7 @@ class RetailData:
         return silver.customer_changes(self.raw(CUSTOMERS))
 
     def customer_history(self) -> DataFrame:
+        """Every version of every customer."""
         return silver.CUSTOMER_HISTORY.build(self.customer_changes()).select(*CUSTOMER, "start_at", "end_at")
 
     def customers(self) -> DataFrame:
@@ -39,6 +40,7 @@ class RetailData:
         return silver.CUSTOMER_HISTORY.current(self.customer_changes()).select(*CUSTOMER)
 
     def order_history(self) -> DataFrame:
+        """Every version of every order."""
         history = silver.ORDER_HISTORY.build(silver.order_changes(self.raw(ORDERS)))
         return history.select(*ORDER, "start_at", "end_at")
 
@@ -66,6 +68,18 @@ class RetailData:
         """The valid stock counts, repeats included."""
         return silver.conform_snapshots(self.raw(INVENTORY)).select(*SNAPSHOT)
 
+    def silver_table(self, name: str) -> DataFrame:
+        """The rows of the silver table that a feed is loaded into, by the table's name."""
+        readers = {
+            "silver_customers": self.customer_history,
+            "silver_orders": self.order_history,
+            "silver_order_items_all": self.all_lines,
+            "silver_products": self.products,
+            "silver_inventory": self.snapshots,
+            "silver_clickstream": self.events,
+        }
+        return readers[name]()
+
     def timed_events(self, *required: str) -> DataFrame:
         """The events that have a readable time and a value in each of the ``required`` columns."""
         return self.events().where(" AND ".join(f"{name} IS NOT NULL" for name in (*required, "event_timestamp")))

@@ -46,7 +46,9 @@ def running_stock(snapshots: DataFrame, moment: str) -> DataFrame:
         )
     )
     return changes.select(
-        *("product_id", moment, "reporting_count"),
+        "product_id",
+        moment,
+        "reporting_count",
         F.sum("change").over(by_product).alias("available"),
         F.sum("new_warehouses").over(by_product).alias("warehouse_count"),
     )

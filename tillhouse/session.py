@@ -15,14 +15,19 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Without this, Spark leaves a hot join key in one task whenever splitting it would cost another shuffle.
-_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_DEFAULTS = {
+    # Without this, Spark leaves a hot join key in one task whenever splitting it would cost another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, Spark sorts all ingested rows merely to tell the valid from the quarantined ones.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Micro-batches and iterations run the same plans again and again. These two let them share compiled code.
+    # Micro-batches and iterations run the same plans again and again. These let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression doubles the traffic between Python and the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,6 +1,7 @@
 """The few file-system calls that the jobs need, on any storage that Spark can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -45,10 +46,11 @@ class Files:
         system.mkdirs(resolved)
         system.deleteOnExit(resolved)
 
-    def touch(self, path: str) -> None:
-        """Create an empty file that must not exist yet."""
+    def create(self, path: str, text: str) -> None:
+        """Write a small file that must not exist yet."""
         system, resolved = self._resolve(path)
-        system.create(resolved, False).close()
+        with closing(system.create(resolved, False)) as stream:
+            stream.write(text.encode())
 
     def copy(self, source: str, target: str) -> None:
         """Copy a file or folder to a ``target`` on the same file system that must not exist yet."""

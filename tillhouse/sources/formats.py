@@ -49,6 +49,12 @@ def is_blank(line: str) -> Column:
     return F.ltrim(line).isin("", "\r")
 
 
+def is_well_formed_json(line: str) -> Column:
+    """Whether a line is one whole JSON value. As an array item it is read to its very end, trailing text included."""
+    as_array_item = F.concat(F.lit("["), F.col(line), F.lit(",0]"))
+    return F.json_array_length(as_array_item).eqNullSafe(2)
+
+
 def parse_csv_lines(lines: DataFrame, line: str, columns: Columns) -> DataFrame:
     """Replace the text column ``line`` by its fields. Blank lines are skipped."""
     record = F.from_csv(line, record_schema(columns), CsvDialect.LINES.read_options)
@@ -61,10 +67,8 @@ def parse_json_lines(lines: DataFrame, line: str, columns: Columns) -> DataFrame
     A member of the wrong type is null and leaves the others alone. A line that is not well-formed gives
     nulls throughout: left to itself, Spark keeps the members before a cut and ignores trailing text.
     """
-    as_array_item = F.concat(F.lit("["), F.col(line), F.lit(",0]"))
-    well_formed = F.json_array_length(as_array_item).eqNullSafe(2)
     record = F.when(F.col("_well_formed"), F.from_json(line, record_schema(columns), _JSON_OPTIONS))
-    parsed = _expand(lines.withColumn("_well_formed", well_formed), line, record)
+    parsed = _expand(lines.withColumn("_well_formed", is_well_formed_json(line)), line, record)
     unparsed = F.when(F.col("_well_formed"), F.col(UNPARSED)).otherwise(F.col(line))
     return parsed.withColumn(UNPARSED, unparsed).drop(line, "_well_formed")
 

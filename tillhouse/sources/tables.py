@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup, narrow_to_keys, union_all
 from tillhouse.operators.keys import require_primary_key
 from tillhouse.operators.ranking import greatest_per_key
 from tillhouse.sources.feeds import Columns, ddl
@@ -22,10 +22,12 @@ from tillhouse.sources.staging import stream_reader
 
 # An upserted row with this boolean column set takes its key out of the table.
 WITHDRAWN = "_withdrawn"
+_IS_PRESENT = f"{WITHDRAWN} IS NOT TRUE"
 
 # After this many upserts a table is written whole again, which keeps reads cheap.
 MAX_PENDING_UPSERTS = 8
 
+# The marker holds the table's description, so that it stays with the data whatever catalog is in use.
 _MARKER = "_COMMITTED"
 
 
@@ -138,22 +140,30 @@ class VersionedTable:
         """The table as it is. A table never written is empty."""
         return self.read_state().drop(*self.definition.bookkeeping)
 
-    def read_state(self, before_step: int | None = None) -> DataFrame:
-        """The table with its bookkeeping columns, as it is or as it was before a step."""
+    def read_state(self, touched: DataFrame | None = None, before_step: int | None = None) -> DataFrame:
+        """The table with its bookkeeping columns, as it is or as it was before a step.
+
+        ``touched`` holds the values of some key columns that the caller needs. Most other rows are then
+        dropped as they are scanned, so that a merge shuffles in proportion to its changes, not to the table.
+        """
         live = _live([v for v in self.versions() if before_step is None or v.step < before_step])
         if not live:
             return _empty(self.spark, self.definition.stored_columns)
-        whole, *parts = live
-        rows = self._scan(whole.folder)
+
+        def needed(scan: DataFrame) -> DataFrame:
+            return scan if touched is None else narrow_to_keys(scan, touched)
+
+        (whole, *parts), keys = live, self.definition.keys
+        rows = needed(self._scan(whole.folder))
         if not parts:
             return rows
-        if not self.definition.keys:
-            return rows.unionByName(self._scan(*[part.folder for part in parts]))
-        keys = self.definition.keys
-        upserts = union_all(self._scan_upserts(part).withColumn("_serial", F.lit(part.serial)) for part in parts)
-        newest = greatest_per_key(upserts, keys, ["_serial"]).where(f"{WITHDRAWN} IS NOT TRUE")
-        untouched = lookup(rows, upserts.select(*keys), keys, "left_anti", match_nulls=True)
-        return untouched.unionByName(newest.select(*rows.columns))
+        if not keys:
+            return rows.unionByName(needed(self._scan(*[part.folder for part in parts])))
+        scans = [self._scan_upserts(part).withColumn("_serial", F.lit(part.serial)) for part in parts]
+        upserts = needed(union_all(scans))
+        newest = greatest_per_key(upserts, keys, ["_serial"]) if len(parts) > 1 else upserts
+        kept = lookup(rows, upserts.select(*keys), keys, "left_anti", match_nulls=True)
+        return kept.unionByName(newest.where(_IS_PRESENT).select(*rows.columns))
 
     def read_located(self) -> DataFrame:
         """The rows of an append-only table with their ``_file`` and their ``_row`` number in it."""
@@ -167,28 +177,27 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, in one folder per ``partition_by`` value, and return them as stored."""
-        return self._scan(self._commit(rows, self.next_step(), True, partition_by).folder)
+        return self._scan(self._commit(rows, self.next_step(), is_whole=True, partition_by=partition_by).folder)
 
     def rewrite(
         self,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         verify: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
+    ) -> None:
         """Store the table's own ``rows`` in a new layout, switching over only if ``verify`` does not raise."""
-        step = self.versions()[-1].step
-        return self._scan(self._commit(rows, step, True, partition_by, verify).folder)
+        self._commit(rows, self.versions()[-1].step, is_whole=True, partition_by=partition_by, verify=verify)
 
     def write(self, step: int, rows: DataFrame) -> DataFrame:
         """Append or upsert the rows of one step, unless that step is stored already; see ``merge``."""
         return self._write_once(step, lambda: rows)
 
-    def merge(self, step: int, changed_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Append or upsert ``changed_rows(stored table)`` as one step, and return the rows it wrote.
+    def merge(self, step: int, touched: DataFrame, changed_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Append or upsert ``changed_rows(read_state(touched))`` as one step, and return the rows it wrote.
 
         A step that is replayed after a failure finds its own write and changes nothing.
         """
-        return self._write_once(step, lambda: changed_rows(self.read_state()))
+        return self._write_once(step, lambda: changed_rows(self.read_state(touched)))
 
     def _write_once(self, step: int, make_rows: Callable[[], DataFrame]) -> DataFrame:
         versions = self.versions()
@@ -202,7 +211,7 @@ class VersionedTable:
             written = self._commit(make_rows(), step, is_whole=not versions)
             if self.definition.keys and len(_live(versions)) >= MAX_PENDING_UPSERTS:
                 self.rewrite(self.read_state())
-        return self._scan_upserts(written).where(f"{WITHDRAWN} IS NOT TRUE").drop(WITHDRAWN)
+        return self._scan_upserts(written).where(_IS_PRESENT).drop(WITHDRAWN)
 
     def _commit(
         self,
@@ -215,7 +224,7 @@ class VersionedTable:
         columns = self.definition.stored_columns
         columns |= {name: kind for name, kind in rows.dtypes if name in partition_by and name not in columns}
         if WITHDRAWN in rows.columns and is_whole:
-            rows = rows.where(f"{WITHDRAWN} IS NOT TRUE")
+            rows = rows.where(_IS_PRESENT)
         elif WITHDRAWN in rows.columns:
             columns[WITHDRAWN] = "boolean"
 
@@ -230,7 +239,7 @@ class VersionedTable:
             verify(self._scan(folder))
         if any(version.serial >= serial for version in self.versions()):
             raise RuntimeError(f"another job wrote {self.definition.name} in the meantime")
-        self._files.touch(f"{folder}/{_MARKER}")
+        self._files.create(f"{folder}/{_MARKER}", self.definition.description)
         return Version(serial, step, is_whole, folder)
 
     def _scan(self, *folders: str) -> DataFrame:

@@ -56,7 +56,8 @@ def track_category_traffic(warehouse: Warehouse, data: RetailData) -> DataFrame:
             F.count_if(is_view).alias("views"), F.count_if(is_add).alias("cart_adds")
         )
         increments = lookup(per_product, catalog, ["product_id"]).drop("product_id")
-        table.merge(step, lambda stored: add_to_totals(stored, increments, table.definition.keys))
+        days = events.select("event_date")
+        table.merge(step, days, lambda stored: add_to_totals(stored, increments, table.definition.keys))
 
     events = conform_events(data.stream(CLICKSTREAM)).where((is_view | is_add) & F.isnotnull("event_timestamp"))
     needed = events.select("event_date", "product_id", "event_type")

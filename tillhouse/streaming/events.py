@@ -36,7 +36,7 @@ def keep_unique_events(warehouse: Warehouse, data: RetailData) -> DataFrame:
     table = warehouse.table("live_unique_events")
 
     def merge(events: DataFrame, step: int) -> None:
-        table.merge(step, lambda stored: FIRST_COPIES.merge(stored, events))
+        table.merge(step, events.select("event_id"), lambda stored: FIRST_COPIES.merge(stored, events))
 
     events = conform_events(data.stream(CLICKSTREAM)).select(*table.definition.columns)
     for_each_step(events, warehouse.progress_folder(table.definition.name), merge)
@@ -71,7 +71,7 @@ def track_visits(warehouse: Warehouse, data: RetailData, gap: timedelta = VISIT_
     table = warehouse.table("live_customer_visits")
 
     def merge(events: DataFrame, step: int) -> None:
-        table.merge(step, lambda stored: merge_visits(stored, events, gap))
+        table.merge(step, events.select("customer_id"), lambda stored: merge_visits(stored, events, gap))
 
     events = conform_events(data.stream(CLICKSTREAM)).select("customer_id", "event_timestamp", "event_type")
     for_each_step(events.dropna(), warehouse.progress_folder(table.definition.name), merge)
@@ -90,8 +90,11 @@ def confirm_purchases(warehouse: Warehouse, data: RetailData, within: timedelta
     sightings, confirmed = warehouse.table("live_order_sightings"), warehouse.table("live_confirmed_purchases")
 
     def match(rows: DataFrame, step: int) -> None:
-        new = sightings.merge(step, lambda seen: lookup(rows.distinct(), seen, rows.columns, "left_anti", True))
-        old = sightings.read_state(before_step=step)
+        def unseen(seen: DataFrame) -> DataFrame:
+            return lookup(rows.distinct(), seen, rows.columns, "left_anti", match_nulls=True)
+
+        new = sightings.merge(step, rows, unseen)
+        old = sightings.read_state(new.select("order_id"), before_step=step)
         pairs = [_confirmations(new, new.unionByName(old), within), _confirmations(old, new, within)]
         confirmed.write(step, union_all(pairs))
 

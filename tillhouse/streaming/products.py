@@ -30,7 +30,10 @@ def revise_alerts(alerts: DataFrame, reports: DataFrame, new_reports: DataFrame,
     state = F.when(F.col("available") < threshold, "low").otherwise("ok")
     state_before = F.lag(state, default="ok").over(Window.partitionBy("product_id").orderBy("batch_no"))
     judged = levels.select(
-        *("product_id", "batch_no", state.alias("state"), F.col("available").alias("current_stock")),
+        "product_id",
+        "batch_no",
+        state.alias("state"),
+        F.col("available").alias("current_stock"),
         (state == state_before).alias(WITHDRAWN),
     )
     raised = alerts.select("product_id", "batch_no", F.lit(True).alias("_raised"))
@@ -45,7 +48,9 @@ def watch_stock(warehouse: Warehouse, data: RetailData) -> DataFrame:
 
     def judge(snapshots: DataFrame, step: int) -> None:
         new = reports.write(step, latest_snapshots(snapshots, "batch_no"))
-        alerts.merge(step, lambda stored: revise_alerts(stored, reports.read(), new, threshold))
+        products = new.select("product_id")
+        known = reports.read_state(products)
+        alerts.merge(step, products, lambda stored: revise_alerts(stored, known, new, threshold))
 
     snapshots = conform_snapshots(data.stream(INVENTORY)).select(*reports.definition.columns)
     for_each_step(snapshots, warehouse.progress_folder(alerts.definition.name), judge)
@@ -81,9 +86,11 @@ def track_product_sales(warehouse: Warehouse, data: RetailData) -> DataFrame:
     lines, sales = warehouse.table("live_order_items"), warehouse.table("live_product_sales")
 
     def merge(changes: DataFrame, step: int) -> None:
-        new = lines.merge(step, lambda stored: CURRENT_LINES.merge(stored, changes))
-        replaced = lines.read_state(before_step=step).join(new, "order_item_id", "left_semi")
-        sales.merge(step, lambda stored: revise_sales(stored, new, replaced))
+        new = lines.merge(step, changes.select("order_item_id"), lambda stored: CURRENT_LINES.merge(stored, changes))
+        ids = new.select("order_item_id")
+        replaced = lines.read_state(ids, before_step=step).join(ids, "order_item_id", "left_semi")
+        products = new.unionByName(replaced).select("product_id")
+        sales.merge(step, products, lambda stored: revise_sales(stored, new, replaced))
 
     changes = line_changes(data.stream(ORDER_ITEMS)).select(*lines.definition.columns)
     for_each_step(changes, warehouse.progress_folder(sales.definition.name), merge)

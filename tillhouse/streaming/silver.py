@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import parse_time
 from tillhouse.operators.changes import CurrentState, History
-from tillhouse.operators.joins import union_all, with_keys_of
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.rules import failing_rows, rule_report
 from tillhouse.plans import silver
 from tillhouse.plans.parameters import DEFAULTS, Parameters
@@ -28,12 +28,13 @@ def _publish_clean_lines(warehouse: Warehouse, lines: DataFrame, step: int) -> N
 
 def _quarantine_failing_lines(warehouse: Warehouse, lines: DataFrame, step: int) -> None:
     """A correction that passes the line check releases its line from the quarantine."""
+    clean_ids = lines.where(silver.is_clean_line()).select("order_item_id")
 
     def changes(held: DataFrame) -> DataFrame:
-        mended = with_keys_of(held, lines.where(silver.is_clean_line()), ["order_item_id"])
+        mended = held.join(clean_ids, "order_item_id", "left_semi")
         return union_all([lines.where(~silver.is_clean_line()), mended.withColumn(WITHDRAWN, F.lit(True))])
 
-    warehouse.table("silver_order_items_quarantined").merge(step, changes)
+    warehouse.table("silver_order_items_quarantined").merge(step, clean_ids, changes)
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,9 @@ def store_changes(warehouse: Warehouse, feed: Feed, rows: DataFrame, step: int)
     table, changes = warehouse.table(flow.table), flow.conform(rows)
     if flow.kept_as is None:
         return table.write(step, changes)
-    return table.merge(step, lambda stored: flow.kept_as.merge(stored, changes))
+    if not table.exists():
+        return table.write(step, flow.kept_as.build(changes))
+    return table.merge(step, changes.select(*flow.kept_as.keys), lambda stored: flow.kept_as.merge(stored, changes))
 
 
 def apply_step(warehouse: Warehouse, feed: Feed, parameters: Parameters, rows: DataFrame, step: int) -> None:
@@ -103,8 +106,11 @@ def maintain(
     """Bring a feed's silver tables up to date with its valid bronze table, or with another stream of ``rows``."""
     if rows is None:
         rows = warehouse.table(f"bronze_{feed.name}_valid").stream()
-    progress_folder = warehouse.progress_folder(FLOWS[feed].table)
-    for_each_step(rows.select(*feed.columns, *LINEAGE), progress_folder, partial(apply_step, warehouse, feed, parameters))
+    for_each_step(
+        rows.select(*feed.columns, *LINEAGE),
+        warehouse.progress_folder(FLOWS[feed].table),
+        partial(apply_step, warehouse, feed, parameters),
+    )
 
 
 def _stream_into(spark: SparkSession, data_dir: str, feed: Feed, parameters: Parameters = DEFAULTS) -> Warehouse:
