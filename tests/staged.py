@@ -41,6 +41,7 @@ class Awkward:
     """
 
     TEXTS = ("", " ", "plain", "Plain", ' a, "b" ', "back\\slash\\", "two\nlines\r\n", "#1", "größe", "￮", "😀")
+    TEXTS += ('""', '"', "\t", "lone\rreturn", "null", "\ufeffmarked")
     DAYS = ("03-03", "04-07", "04-14", "04-21", "04-27", "04-28", "05-04", "05-11", "05-19", "05-25", "05-26")
 
     def __init__(self, seed: int):

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same
-from tillhouse.plans.monitoring import row_accounting
+from tillhouse.jobs.monitoring import row_accounting
 from tillhouse.sources.feeds import CLICKSTREAM, FEEDS, ORDERS, PRODUCTS, change_envelope
 from tillhouse.sources.formats import UNPARSED, CsvDialect, parse_json_lines
 from tillhouse.sources.staging import Staging
@@ -75,6 +75,8 @@ def test_an_envelope_takes_any_row_schema_and_survives_bad_lines(spark):
         '{"op": "u", "ts_ms": "soon", "before": {"size": "big", "id": "b"}}': ("u", None, ("b", None), None),
         '{"op": "u", "ts_ms": 3, "after": {"id": "c"': (None, None, None, None),
         '{"op": "u"} and more': (None, None, None, None),
+        '{"op": "u"},{"op": "d"}': (None, None, None, None),
+        '[{"op": "u"}]': (None, None, None, None),
     }
     lines = spark.createDataFrame([(line,) for line in (*cases, "", "   ")], "line string")
     parsed = parse_json_lines(lines, "line", change_envelope({"id": "string", "size": "int"}))

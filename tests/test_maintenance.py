@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.staged import stage
 from tests.support import SQL, assert_same, run_sql
-from tillhouse.plans import maintenance
+from tillhouse.jobs import maintenance
 from tillhouse.sources.feeds import ORDER_ITEMS
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import TableDefinition, VersionedTable

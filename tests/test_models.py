@@ -12,7 +12,7 @@ import pytest
 from tests.staged import stage
 from tests.support import SQL, assert_same, rows_of, run_sql, sample_folder
 from tillhouse.models.anomalies import unusual_sessions
-from tillhouse.models.forecast import demand_forecast
+from tillhouse.models.forecast import demand_forecast, extend_series
 from tillhouse.models.propensity import purchase_propensity
 from tillhouse.models.recommendations import product_recommendations
 from tillhouse.models.retention import repeat_purchase_model
@@ -51,7 +51,18 @@ def sales(folder):
 
 
 def test_propensity_tells_buying_sessions_apart(spark, sample, tmp_path):
-    assert area_under_curve(purchase_propensity(spark, sample, model_folder=f"{tmp_path}/model").collect()) >= 0.72
+    scored = purchase_propensity(spark, sample, model_folder=f"{tmp_path}/model").toArrow()
+    open_sessions = f"""
+        SELECT session_id, first_purchase IS NOT NULL AS purchased
+        FROM (
+            SELECT session_id, min(event_timestamp) AS started_at,
+                   min(event_timestamp) FILTER (event_type = 'purchase') AS first_purchase
+            FROM ({SQL["silver_clickstream"]}) WHERE session_id IS NOT NULL GROUP BY ALL
+        )
+        WHERE started_at >= '2025-05-05' AND coalesce(first_purchase > started_at + INTERVAL 60 SECOND, true)
+    """
+    assert_same(scored.drop_columns("score"), run_sql(sample, open_sessions))
+    assert area_under_curve(rows_of(scored)) >= 0.72
     assert (tmp_path / "model" / "metadata").is_dir()
 
 
@@ -169,6 +180,12 @@ def test_the_forecast_ignores_orders_from_the_cutoff_on(spark, awkward, with_fut
     assert_same(after.drop_columns("actual_units"), before.drop_columns("actual_units"))
 
 
+def test_a_weekly_rhythm_is_continued_despite_a_stray_old_date():
+    week = [10, 20, 30, 40, 50, 60, 0]
+    history = {age: week[-age % 7] for age in range(1, 57)}
+    assert extend_series(history | {20_000: 1}, 14).tolist() == pytest.approx(week * 2)
+
+
 def test_planted_robots_are_flagged_and_shoppers_are_not(spark, tmp_path):
     draw = random.Random(8)
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tests.staged import stage
 from tests.support import SQL, assert_same, run_sql
 from tillhouse.cli import LIVE_JOBS
-from tillhouse.plans import runs
+from tillhouse.files import Files
+from tillhouse.jobs import runs
 from tillhouse.plans.retail import open_retail
 from tillhouse.queries import all_queries
 from tillhouse.sources.feeds import FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS
-from tillhouse.sources.files import Files
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import silver
 

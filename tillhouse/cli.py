@@ -8,7 +8,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans import maintenance, runs, star
+from tillhouse.jobs import maintenance, runs
+from tillhouse.plans import star
 from tillhouse.plans.parameters import DEFAULTS, Parameters
 from tillhouse.plans.retail import StoredRetailData
 from tillhouse.queries import all_queries

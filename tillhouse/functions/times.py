@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
-SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.files import Files
+from tillhouse.jobs.runs import last_delivery
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.rules import FAILED_RULES
 from tillhouse.plans.retail import open_retail
-from tillhouse.plans.runs import last_delivery
 from tillhouse.plans.silver import conform_events
 from tillhouse.session import materialize
 from tillhouse.sources.feeds import CLICKSTREAM, ORDER_ITEMS
-from tillhouse.sources.files import Files
 from tillhouse.sources.tables import VersionedTable
 from tillhouse.sources.warehouse import ScratchWarehouse, Warehouse
 from tillhouse.streaming import bronze

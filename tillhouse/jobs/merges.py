@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.runs import last_delivery
 from tillhouse.operators.joins import with_keys_of
 from tillhouse.plans.retail import RetailData, open_retail
-from tillhouse.plans.runs import last_delivery
 from tillhouse.plans.silver import CUSTOMER_HISTORY, product_changes
 from tillhouse.sources.catalog import CUSTOMER
 from tillhouse.sources.feeds import CUSTOMERS, PRODUCTS, Feed

@@ -6,6 +6,7 @@ from all sales together, and each category gets its recent share of that forecas
 
 from collections.abc import Mapping
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ DEFAULT_CUTOFF = date(2025, 5, 12)
 HALF_LIFE_DAYS = 56
 # With less history than this the forecast is flat.
 _MIN_PATTERN_DAYS = 21
+_MAX_BREAK_DAYS = 28
 
 
 def extend_series(units_by_age: Mapping[int, int], days: int) -> np.ndarray:
@@ -28,7 +30,7 @@ def extend_series(units_by_age: Mapping[int, int], days: int) -> np.ndarray:
 
     Fits a line times a weekday factor. Medians and clipping keep one bulk order from bending either.
     """
-    ages = np.arange(1, max(units_by_age, default=1) + 1)
+    ages = np.arange(1, _days_of_trading(units_by_age) + 1)
     units = np.array([units_by_age.get(age, 0) for age in ages], dtype=float)
     weights = 0.5 ** (ages / HALF_LIFE_DAYS)
     flat = np.full(days, np.average(units, weights=weights))
@@ -45,6 +47,12 @@ def extend_series(units_by_age: Mapping[int, int], days: int) -> np.ndarray:
     return np.maximum(trend(ahead), 0) * rhythm[ahead % 7]
 
 
+def _days_of_trading(units_by_age: Mapping[int, int]) -> int:
+    """How far back the sales go without a long break. A stray old date must not add years of empty days."""
+    ages = sorted(units_by_age) or [1]
+    return next((age for age, older in pairwise(ages) if older - age > _MAX_BREAK_DAYS), ages[-1])
+
+
 def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
     order = np.argsort(values)
     reached = np.cumsum(weights[order])

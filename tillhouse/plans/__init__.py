@@ -1 +1 @@
-"""What the warehouse's layers hold, as DataFrame plans, and the batch jobs that publish and check them."""
+"""What the tables mean, as DataFrame plans: silver rows, marts, the star schema and quality reports."""

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.files import Files
 from tillhouse.operators.changes import open_versions
 from tillhouse.plans import pricing, silver
 from tillhouse.plans.parameters import DEFAULTS, Parameters
 from tillhouse.sources.catalog import CUSTOMER, EVENT, ORDER, SNAPSHOT
 from tillhouse.sources.feeds import CLICKSTREAM, CUSTOMERS, INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
-from tillhouse.sources.files import Files
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.warehouse import Warehouse
 

@@ -9,7 +9,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-_PACKAGES = ("tillhouse.plans", "tillhouse.streaming", "tillhouse.analytics", "tillhouse.models")
+_PACKAGES = ("tillhouse.plans", "tillhouse.streaming", "tillhouse.jobs", "tillhouse.analytics", "tillhouse.models")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

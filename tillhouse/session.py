@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import Files
+from tillhouse.files import Files
 
 T = TypeVar("T")
 

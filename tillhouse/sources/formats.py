@@ -58,21 +58,30 @@ def is_well_formed_json(line: str) -> Column:
 def parse_csv_lines(lines: DataFrame, line: str, columns: Columns) -> DataFrame:
     """Replace the text column ``line`` by its fields. Blank lines are skipped."""
     record = F.from_csv(line, record_schema(columns), CsvDialect.LINES.read_options)
-    return _expand(lines, line, record).drop(line)
+    return _expand(lines.where(~is_blank(line)), record).drop(line)
 
 
 def parse_json_lines(lines: DataFrame, line: str, columns: Columns) -> DataFrame:
     """Replace the text column ``line`` by its members. Blank lines are skipped.
 
     A member of the wrong type is null and leaves the others alone. A line that is not well-formed gives
-    nulls throughout: left to itself, Spark keeps the members before a cut and ignores trailing text.
+    nulls throughout. Left to itself, Spark keeps the members before a cut and ignores trailing text, so a
+    line is parsed inside a wrapper that any such flaw breaks. Only flawed lines are read a second time.
     """
-    record = F.when(F.col("_well_formed"), F.from_json(line, record_schema(columns), _JSON_OPTIONS))
-    parsed = _expand(lines.withColumn("_well_formed", is_well_formed_json(line)), line, record)
-    unparsed = F.when(F.col("_well_formed"), F.col(UNPARSED)).otherwise(F.col(line))
-    return parsed.withColumn(UNPARSED, unparsed).drop(line, "_well_formed")
-
-
-def _expand(lines: DataFrame, line: str, record: Column) -> DataFrame:
+    wrapped = F.concat(F.lit('{"_items":['), F.col(line), F.lit("]}"))
+    attempt = F.from_json(wrapped, record_schema({"_items": f"array<struct<{ddl(columns)}>>"}), _JSON_OPTIONS)
+    is_intact = F.isnull(UNPARSED) & (F.size("_items") == 1)
+    salvaged = F.when(is_well_formed_json(line), F.from_json(line, ddl(columns), _JSON_OPTIONS))
+    judged = _expand(lines.where(~is_blank(line)), attempt).withColumns(
+        {
+            "_record": F.when(is_intact, F.col("_items")[0]).otherwise(salvaged),
+            UNPARSED: F.when(is_intact, None).otherwise(F.col(line)),
+        }
+    )
+    others = [name for name in lines.columns if name != line]
+    return _expand(judged, F.col("_record")).select(*others, *columns, UNPARSED)
+
+
+def _expand(rows: DataFrame, record: Column) -> DataFrame:
     """A generator parses each line once; the optimizer may repeat a projected parser for every field."""
-    return lines.where(~is_blank(line)).select("*", F.inline(F.array(record)))
+    return rows.select("*", F.inline(F.array(record)))

@@ -9,9 +9,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.files import Files
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.feeds import FEEDS, Feed
-from tillhouse.sources.files import Files
 from tillhouse.sources.formats import CSV_WRITE_OPTIONS, CsvDialect, is_blank, parse_json_lines, record_schema
 from tillhouse.sources.staging import stream_reader, with_origin
 

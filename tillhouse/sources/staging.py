@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillhouse.files import Files, escape_glob
 from tillhouse.session import apply_defaults
 from tillhouse.sources.feeds import DELIVERY, Feed, ddl
-from tillhouse.sources.files import Files, escape_glob
 
 BATCH_BYTES_SETTING = "spark.tillhouse.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 1 << 40

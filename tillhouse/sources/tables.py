@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.files import Files
 from tillhouse.operators.joins import lookup, narrow_to_keys, union_all
 from tillhouse.operators.keys import require_primary_key
 from tillhouse.operators.ranking import greatest_per_key
 from tillhouse.sources.feeds import Columns, ddl
-from tillhouse.sources.files import Files
 from tillhouse.sources.staging import stream_reader
 
 # An upserted row with this boolean column set takes its key out of the table.
