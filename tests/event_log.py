@@ -18,7 +18,7 @@ class Activity:
 
     def __init__(self, spark: SparkSession):
         self._listeners = spark.sparkContext._jsc.sc().listenerBus()
-        (self._log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+        (self._log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
         self._listeners.waitUntilEmpty()
         self._start = self._log.stat().st_size
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same
 from tillhouse.jobs.monitoring import row_accounting
-from tillhouse.sources.feeds import CLICKSTREAM, FEEDS, ORDERS, PRODUCTS, change_envelope
+from tillhouse.sources.feeds import CLICKSTREAM, FEEDS, LINEAGE, ORDER_ITEMS, ORDERS, PRODUCTS, change_envelope
 from tillhouse.sources.formats import UNPARSED, CsvDialect, parse_json_lines
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.warehouse import Warehouse
@@ -52,6 +52,24 @@ def test_of_files_without_a_delivery_number_the_newest_wins_and_none_is_too_old(
     assert_same(warehouse.read("silver_products").select("product_id", "price_usd"), [("p1", 5.0), ("p2", 1.0)])
 
 
+def test_a_senders_own_folder_is_read_in_place_windows_line_ends_and_all(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "lake"), feed_folders={"products": str(tmp_path / "inbox")})
+    drop_file(warehouse, PRODUCTS, "export.csv", f"\ufeff{PRODUCT_HEADER}\r", 'p1,s1,"Pot, large",Camping,1.5,20\r')
+    bronze.ingest(warehouse, [PRODUCTS])
+    stored = warehouse.read("bronze_products_valid").selectExpr("name", "price_usd", "_source_file LIKE '%/inbox/%'")
+    assert_same(stored, [("Pot, large", 20.0, True)])
+    with pytest.raises(ValueError, match="no such feed: returns"):
+        Warehouse(spark, str(tmp_path), feed_folders={"returns": "anywhere"})
+
+
+@pytest.mark.parametrize("feed", [ORDER_ITEMS, PRODUCTS], ids=lambda feed: feed.name)
+def test_a_change_feed_is_a_named_stream_that_sql_can_read(spark, awkward, feed):
+    name = silver.offer_change_feed(Staging(spark, awkward).stream(feed), feed)
+    changes = spark.sql(f"SELECT * FROM {name}")
+    assert changes.isStreaming and spark.catalog.getTable(name).isTemporary
+    assert changes.columns == [*feed.columns, *LINEAGE]
+
+
 def test_the_accounting_notices_that_silver_lags_behind(spark, warehouse):
     drop_file(warehouse, PRODUCTS, "batch_no=1/a.csv", PRODUCT_HEADER, "p1,s1", "p1,s2", "p2,s3", "p3")
     bronze.ingest(warehouse, [PRODUCTS])

@@ -125,6 +125,16 @@ def test_a_step_that_stopped_between_two_tables_is_completed(spark, warehouse, a
         assert_same(warehouse.read(name).select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize("name", ["customer_identity_groups", "frequent_product_sets"])
+def test_an_iterated_result_outlives_everything_that_the_executors_held(spark, awkward, name):
+    result = all_queries()[name](spark, awkward)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_same(result, run_sql(awkward, SQL[name]))
+
+
 def test_rows_that_cannot_be_merged_are_kept_with_the_reason(spark, warehouse, tmp_path):
     orders = [
         {"order_id": "good", "customer_id": "c", "timestamp": "2025-03-04T10:00:00"},

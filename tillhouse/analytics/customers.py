@@ -24,8 +24,9 @@ def rank_spenders(customers: DataFrame, count: int) -> DataFrame:
     shown = ["customer_id", "loyalty_tier", "country", "lifetime_value_zar", "order_count"]
     customers = materialize(customers.select(*shown))
     share = F.try_divide(value, customers.agg(F.sum(value)).scalar())
-    position = F.row_number().over(Window.orderBy(*order))
-    return customers.orderBy(*order).limit(count).select(position.alias("position"), "*", share.alias("value_share"))
+    # Each task keeps its own best, so the window sees no more than ``count`` rows.
+    best = customers.orderBy(*order).limit(count)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*", share.alias("value_share"))
 
 
 def top_spenders(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS, count: int = 100) -> DataFrame:

@@ -1,6 +1,7 @@
 """The command line: run the warehouse's jobs, or any report, from a shell or a scheduler."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -38,7 +39,8 @@ def _session(options: Namespace) -> SparkSession:
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(_session(options), options.root, options.environment, CsvDialect(options.csv_dialect))
+    dialect, feed_folders = CsvDialect(options.csv_dialect), dict(options.feed_folder)
+    return Warehouse(_session(options), options.root, options.environment, dialect, feed_folders)
 
 
 def _parameters(options: Namespace) -> Parameters:
@@ -168,6 +170,7 @@ def _parser() -> ArgumentParser:
     place.add_argument("--root", required=True, help="the folder that holds the warehouse's environments")
     place.add_argument("--environment", help="default: the setting spark.tillhouse.environment, or dev")
     place.add_argument("--csv-dialect", choices=[dialect.value for dialect in CsvDialect], default="rfc4180")
+    place.add_argument("--feed-folder", type=_setting, action="append", default=[], metavar="FEED=FOLDER")
 
     business = ArgumentParser(add_help=False)
     business.add_argument("--as-of", type=date.fromisoformat, metavar="YYYY-MM-DD", help="default: today in UTC")
@@ -207,6 +210,8 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print or store its result."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     result = options.action(options)
     if result is None:
         return

@@ -24,6 +24,7 @@ class Files:
         return resolved.getFileSystem(self._configuration), resolved
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         system, resolved = self._resolve(path)
         return system.exists(resolved)
 
@@ -35,6 +36,7 @@ class Files:
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents unless they exist."""
         system, resolved = self._resolve(path)
         system.mkdirs(resolved)
 

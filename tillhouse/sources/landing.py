@@ -5,6 +5,7 @@ counts as a delivery of its own, numbered by its modification time in epoch mill
 """
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,16 +39,30 @@ def _delivery_number() -> Column:
 
 
 class LandingZone:
-    """Lands deliveries, reads them as streams and counts what lies there."""
-
-    def __init__(self, spark: SparkSession, folder: str, csv_dialect: CsvDialect = CsvDialect.RFC4180):
+    """Lands deliveries, reads them as streams and counts what lies there.
+
+    ``feed_folders`` names, per feed, a folder to use instead of its own, such as one a sender already fills.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        csv_dialect: CsvDialect = CsvDialect.RFC4180,
+        feed_folders: Mapping[str, str] | None = None,
+    ):
+        own_folders = {feed.name: f"{folder}/{feed.name}" for feed in FEEDS}
+        if unknown := set(feed_folders or ()) - set(own_folders):
+            raise ValueError(f"no such feed: {', '.join(sorted(unknown))}")
         self.spark = spark
         self.folder = folder
         self.csv_dialect = csv_dialect
+        self._feed_folders = {**own_folders, **(feed_folders or {})}
         self._files = Files(spark)
 
     def folder_of(self, feed: Feed) -> str:
-        return f"{self.folder}/{feed.name}"
+        """Where the feed's files land."""
+        return self._feed_folders[feed.name]
 
     def deliver(self, feed: Feed, rows: DataFrame, subfolder: str = "") -> None:
         """Write ``rows`` as files in the feed's format, one folder per ``batch_no``.
@@ -95,7 +110,7 @@ class LandingZone:
         writer.mode("append").save(incoming)
         for path in self._files.find(incoming, "feed=*/batch_no=*"):
             feed_name, delivery = path.removeprefix("feed=").split("/")
-            target = "/".join(filter(None, (self.folder, feed_name, subfolder, delivery)))
+            target = "/".join(filter(None, (self._feed_folders[feed_name], subfolder, delivery)))
             if not self._files.exists(target):
                 self._files.move(f"{incoming}/{path}", target)
 

@@ -5,6 +5,7 @@ and a folder counts only once it holds a commit marker. Nothing is overwritten,
 a write and a failed job leaves the table as it was.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -20,6 +21,8 @@ from tillhouse.operators.ranking import greatest_per_key
 from tillhouse.sources.feeds import Columns, ddl
 from tillhouse.sources.staging import stream_reader
 
+_log = logging.getLogger(__name__)
+
 # An upserted row with this boolean column set takes its key out of the table.
 WITHDRAWN = "_withdrawn"
 _IS_PRESENT = f"{WITHDRAWN} IS NOT TRUE"
@@ -60,6 +63,7 @@ class TableDefinition:
 
     @property
     def stored_columns(self) -> dict[str, str]:
+        """The columns in the files."""
         return {**self.columns, **self.bookkeeping}
 
 
@@ -81,19 +85,23 @@ class SinkTable:
         self.definition = definition
 
     def exists(self) -> bool:
+        """Whether a stream has ever been started on the table."""
         return Files(self.spark).exists(self.folder)
 
     def read(self) -> DataFrame:
+        """The rows committed so far."""
         if not self.exists():
             return _empty(self.spark, self.definition.columns)
         reader = self.spark.read.schema(ddl(self.definition.columns))
         return reader.parquet(self.folder).where(self.definition.condition)
 
     def stream(self) -> DataFrame:
+        """The rows as they are committed."""
         reader = stream_reader(self.spark).schema(ddl(self.definition.columns))
         return reader.parquet(self.folder).where(self.definition.condition)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer that appends the declared columns of ``stream``."""
         writer = _typed(stream, self.definition.columns).writeStream.format("parquet")
         return writer.partitionBy(*self.definition.partition_by).option("path", self.folder)
 
@@ -127,6 +135,7 @@ class VersionedTable:
         return sorted(found)
 
     def exists(self) -> bool:
+        """Whether any write has been committed."""
         return bool(self.versions())
 
     def superseded_folders(self) -> list[str]:
@@ -173,6 +182,7 @@ class VersionedTable:
         return union_all(scan.withColumns(place) for scan in scans)
 
     def next_step(self) -> int:
+        """The number for a write that does not come from a stream, which numbers its own."""
         return max((version.step + 1 for version in self.versions()), default=0)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -240,6 +250,7 @@ class VersionedTable:
         if any(version.serial >= serial for version in self.versions()):
             raise RuntimeError(f"another job wrote {self.definition.name} in the meantime")
         self._files.create(f"{folder}/{_MARKER}", self.definition.description)
+        _log.info("committed step %d of %s in %s", step, self.definition.name, folder)
         return Version(serial, step, is_whole, folder)
 
     def _scan(self, *folders: str) -> DataFrame:

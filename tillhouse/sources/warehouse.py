@@ -1,6 +1,7 @@
 """One environment of the warehouse: its landing zone, its tables by name and its jobs' progress."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,13 +27,14 @@ class Warehouse:
         root: str,
         environment: str | None = None,
         csv_dialect: CsvDialect = CsvDialect.RFC4180,
+        feed_folders: Mapping[str, str] | None = None,
     ):
         self.spark = apply_defaults(spark)
         self.environment = environment or spark.conf.get(ENVIRONMENT_SETTING, DEFAULT_ENVIRONMENT)
         if not re.fullmatch(r"[A-Za-z]\w*", self.environment, re.ASCII):
             raise ValueError(f"an environment is named like a database, not {self.environment!r}")
         self.folder = f"{str(root).rstrip('/')}/{self.environment}"
-        self.landing = LandingZone(spark, f"{self.folder}/landing", csv_dialect)
+        self.landing = LandingZone(spark, f"{self.folder}/landing", csv_dialect, feed_folders)
 
     def table(self, name: str) -> SinkTable | VersionedTable:
         """A table of the catalog, whether or not it has been written yet."""
@@ -42,6 +44,7 @@ class Warehouse:
         return VersionedTable(self.spark, f"{self.folder}/tables/{name}", definition)
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table as it stands now; none if it has not been written yet."""
         return self.table(name).read()
 
     def progress_folder(self, job: str) -> str:

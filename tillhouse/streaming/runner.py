@@ -1,5 +1,6 @@
 """Running a stream up to the present."""
 
+import logging
 import threading
 from collections.abc import Callable
 
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 # PySpark sets up its callback channel on the first foreachBatch, without a lock of its own.
 _CALLBACK_SETUP = threading.Lock()
 
@@ -19,6 +22,7 @@ def catch_up(writer: DataStreamWriter, progress_folder: str) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+    _log.info("caught up: %s", progress_folder)
 
 
 def for_each_step(
