@@ -64,6 +64,14 @@ def test_a_merge_leaves_earlier_versions_and_other_keys_alone(spark):
     assert_same(versions(merged), [(3, 4, "x", "ZA"), (4, None, "x", "US")])
 
 
+def test_a_merge_writes_only_the_versions_that_differ(spark):
+    sent = changes_of(spark, *[("a", at, "x", None, 0) for at in (10, 20, 30)])
+    stored = HISTORY.build(sent)
+    assert_same(HISTORY.merge(stored, sent), [])
+    merged = HISTORY.merge(stored, changes_of(spark, ("a", 15, "y", None, 1)))
+    assert_same(versions(merged), [(10, 15, "x", None), (15, 20, "y", None)])
+
+
 def test_the_loser_of_a_tie_passes_nothing_on(spark):
     changes = changes_of(spark, ("a", 1, "bronze", "ZA", 0), ("a", 2, "gold", "US", 0), ("a", 2, None, "DE", 1))
     assert_same(HISTORY.current(changes), [("a", "bronze", "DE", 2)])

@@ -8,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.staged import stage
-from tests.support import SQL, assert_same, run_sql
+from tests.support import SQL, assert_same, run_sql, settings
 from tillhouse.cli import LIVE_JOBS
 from tillhouse.files import Files
 from tillhouse.jobs import runs
 from tillhouse.plans.retail import open_retail
 from tillhouse.queries import all_queries
-from tillhouse.sources.feeds import FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.sources.feeds import FEEDS, LINEAGE, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.sources.staging import BATCH_BYTES_SETTING
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import silver
 
@@ -101,6 +102,13 @@ def test_a_live_table_survives_split_deliveries_and_a_crash(spark, warehouse, aw
     assert_same(result, run_sql(folder, SQL[DEFINITION_OF[table]]))
 
 
+def test_a_backlog_is_loaded_in_several_steps(spark, warehouse, awkward):
+    with settings(spark, {BATCH_BYTES_SETTING: 1}):
+        silver.maintain(warehouse, ORDERS, rows=open_retail(spark, awkward).stream(ORDERS))
+    assert warehouse.table("silver_orders").next_step() == 2
+    assert_same(warehouse.read("silver_orders").drop(*LINEAGE), run_sql(awkward, SQL["silver_orders"]))
+
+
 def test_a_step_that_stopped_between_two_tables_is_completed(spark, warehouse, awkward_tables, tmp_path, monkeypatch):
     def load(rows):
         folder = stage(tmp_path / "staging", order_items=rows)

@@ -37,6 +37,8 @@ def compact(table: VersionedTable, partition: str, rows_per_file: int = ROWS_PER
     A large value is spread over as many files as it needs, but never over more than it had. The table
     switches over only once every value has its old row count and checksum.
     """
+    if not table.exists():
+        raise FileNotFoundError(f"{table.definition.name} has not been written yet")
     columns = list(table.definition.stored_columns)
     rows = table.read_located()
     before = materialize(_profile(rows, partition, columns))

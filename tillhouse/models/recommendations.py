@@ -52,7 +52,7 @@ def assign_tastes(purchases: DataFrame, product_count: int) -> DataFrame:
     # A bag costs far more time than bytes, so the bags are dealt out by cores and not by file size.
     cores = purchases.sparkSession.sparkContext.defaultParallelism
     dealt = bags.repartition(cores, "customer_id", "bag").sortWithinPartitions("customer_id", "bag")
-    slots = min(MAX_PRODUCT_SLOTS, 1 << (4 * product_count).bit_length())
+    slots = min(MAX_PRODUCT_SLOTS, 4 * product_count)
     encoded = HashingTF(inputCol="products", outputCol="features", numFeatures=slots).transform(dealt)
     mixed = topics.fit(encoded).transform(encoded).withColumn("mix", vector_to_array("topicDistribution"))
 

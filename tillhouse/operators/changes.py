@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ranking import greatest_per_key, least_per_key
 from tillhouse.operators.timeline import Timeline
 from tillhouse.session import materialize
@@ -92,7 +92,7 @@ class History:
         return self.winners(needed).groupBy(*self.keys).agg(*latest, F.max(sequence).alias(self.sequence))
 
     def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The versions that ``changes`` add to ``stored`` or may alter, to upsert by key and ``start_at``.
+        """The versions that ``changes`` add to ``stored`` or alter, to upsert by key and ``start_at``.
 
         Only the part of a key's history from its earliest new change onward is rebuilt. The version in
         force just before that point keeps its values and seeds the inheritance; later ones are first
@@ -102,14 +102,15 @@ class History:
         affected = lookup(stored, earliest, self.keys, "inner").where("end_at IS NULL OR end_at >= _earliest")
         reopened = F.col("start_at") >= F.col("_earliest")
         as_sent = {
-            name: F.when(~(reopened & F.col(OMITTED)[index]), F.col(name))
-            for index, name in enumerate(self.fields)
+            name: F.when(~(reopened & F.col(OMITTED)[index]), F.col(name)) for index, name in enumerate(self.fields)
         }
         columns = [name for name in stored.columns if name not in ("start_at", "end_at")]
-        # The flag settles full ties before the lineage columns do, so a repeat keeps the stored lineage.
-        arrived = self._note_omissions(changes).select(F.lit(False).alias("_stored"), *columns)
-        known = materialize(affected.withColumns(as_sent).select(F.lit(True).alias("_stored"), *columns))
-        return self._versions(arrived.unionByName(known), deleted=None).drop("_stored")
+        version = F.struct(*self.fields, "end_at")
+        # Coming first, the old version also settles full ties, so a repeat keeps the stored lineage.
+        known = materialize(affected.withColumn("_old", version).withColumns(as_sent).select("_old", *columns))
+        arrived = self._note_omissions(changes).select(*columns)
+        rebuilt = self._versions(union_all([known, arrived]), deleted=None)
+        return rebuilt.where(~F.col("_old").eqNullSafe(version)).drop("_old")
 
     def _note_omissions(self, changes: DataFrame) -> DataFrame:
         return changes.withColumn(OMITTED, F.array(*map(F.isnull, self.fields)))

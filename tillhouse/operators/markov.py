@@ -6,6 +6,7 @@ so removing the state costs its entries times the chance of winning from it with
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +52,7 @@ def _solve_as_matrix(states: DataFrame, moves: DataFrame) -> DataFrame:
         shares[index[source], index[target]] = count / entries[index[source]]
     visits = np.linalg.inv(np.eye(len(names)) - shares)
     wins_lost = entries * (visits @ (np.array(wins) / entries)) / np.diag(visits)
-    schema = states.select("state", F.lit(0.0).alias("wins_lost")).schema
-    return states.sparkSession.createDataFrame(list(zip(names, wins_lost.tolist())), schema)
+    return states.sparkSession.createDataFrame(pa.table({"state": list(names), "wins_lost": wins_lost}))
 
 
 def _solve_by_walking(states: DataFrame, moves: DataFrame) -> DataFrame:

@@ -127,7 +127,7 @@ class LandingZone:
         return parse_json_lines(lines, "value", feed.columns)
 
     def audit(self, deliveries: DataFrame | None = None) -> DataFrame:
-        """Per delivery and feed, the records landed so far. No schema is applied, so bad lines count too.
+        """Per delivery and feed, the records landed so far: every line but headers and blanks, however bad.
 
         A missing or empty folder counts as 0; any other read error is raised. The ``batch_no`` values of
         ``deliveries`` are reported even if nothing landed with them.

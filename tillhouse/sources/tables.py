@@ -139,11 +139,12 @@ class VersionedTable:
         return bool(self.versions())
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current table no longer reads, for the storage's retention policy to expire."""
+        """Folders of old or failed writes that nothing reads, for the storage's retention policy to expire."""
         versions = self.versions()
         # The last step may still be replayed, which reads what it wrote and the table before it.
-        settled = [version for version in versions if version.step < versions[-1].step]
-        return [version.folder for version in settled if version not in _live(settled)]
+        needed = _live([version for version in versions if version.step < versions[-1].step])
+        folders = [f"{self.folder}/{name}" for name in self._files.find(self.folder, "[0-9]*_{whole,part}_*")]
+        return [folder for folder in folders if needed and folder < needed[0].folder]
 
     def read(self) -> DataFrame:
         """The table as it is. A table never written is empty."""
