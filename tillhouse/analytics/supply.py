@@ -41,8 +41,8 @@ def find_low_stock(snapshots: DataFrame, threshold: int) -> DataFrame:
         F.min("quantity_available").alias("lowest_available"),
     ]
     # With one row per day, no place is large enough to need cutting.
-    judged = reports.withColumn("is_low", F.col("quantity_available") < threshold)
-    episodes = Timeline(PLACE, ["snapshot_date"]).runs(judged, "is_low", measures).where("is_low")
+    flagged = reports.withColumn("is_low", F.col("quantity_available") < threshold)
+    episodes = Timeline(PLACE, ["snapshot_date"]).runs(flagged, "is_low", measures).where("is_low")
     return episodes.selectExpr(
         *PLACE,
         "run_start AS first_date",

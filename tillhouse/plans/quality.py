@@ -108,9 +108,9 @@ def measure_lateness(changes: DataFrame) -> DataFrame:
         .where(F.isnotnull("high_mark"))
     )
     marked = sent.withColumn("replayed", F.col("batch_no") > first_sent)
-    judged = lookup(marked, high_marks, ["feed", "key", "batch_no"])
+    compared = lookup(marked, high_marks, ["feed", "key", "batch_no"])
     is_late = ~F.col("replayed") & (F.col("high_mark") > F.col("sequence"))
-    return judged.groupBy("feed", "batch_no").agg(
+    return compared.groupBy("feed", "batch_no").agg(
         F.sum("count").alias("change_rows"),
         F.sum(F.when(F.col("replayed"), F.col("count")).otherwise(0)).alias("replayed_rows"),
         F.sum(F.when(is_late, F.col("count")).otherwise(0)).alias("late_rows"),

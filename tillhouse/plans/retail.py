@@ -1,5 +1,7 @@
 """The retailer's data as the reports see it, whether it lies in a staging folder or in a warehouse."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.files import Files
@@ -12,61 +14,55 @@ from tillhouse.sources.staging import Staging
 from tillhouse.sources.warehouse import Warehouse
 
 
-class RetailData:
-    """Derives the silver tables from a staging folder on demand, reading only what a report needs."""
+class RetailData(ABC):
+    """The feeds, the silver tables and the priced sales, under one set of business ``parameters``."""
 
-    def __init__(self, source: Staging | Warehouse, parameters: Parameters = DEFAULTS):
-        self.source = source
+    def __init__(self, parameters: Parameters):
         self.parameters = parameters
 
+    @abstractmethod
     def raw(self, feed: Feed) -> DataFrame:
         """All rows of a feed, before any check, with their ``batch_no``."""
-        return self.source.read(feed)
 
+    @abstractmethod
     def stream(self, feed: Feed) -> DataFrame:
         """The same rows as a stream, with lineage."""
-        return self.source.stream(feed)
-
-    def customer_changes(self) -> DataFrame:
-        """The usable customer changes, partial and repeated as they were sent."""
-        return silver.customer_changes(self.raw(CUSTOMERS))
 
+    @abstractmethod
     def customer_history(self) -> DataFrame:
         """Every version of every customer."""
-        return silver.CUSTOMER_HISTORY.build(self.customer_changes()).select(*CUSTOMER, "start_at", "end_at")
 
+    @abstractmethod
     def customers(self) -> DataFrame:
         """The current version of every customer."""
-        return silver.CUSTOMER_HISTORY.current(self.customer_changes()).select(*CUSTOMER)
 
+    @abstractmethod
     def order_history(self) -> DataFrame:
         """Every version of every order."""
-        history = silver.ORDER_HISTORY.build(silver.order_changes(self.raw(ORDERS)))
-        return history.select(*ORDER, "start_at", "end_at")
 
+    @abstractmethod
     def orders(self) -> DataFrame:
         """The current version of every order."""
-        return silver.ORDER_HISTORY.current(silver.order_changes(self.raw(ORDERS))).select(*ORDER)
 
+    @abstractmethod
     def products(self) -> DataFrame:
         """The current catalog."""
-        return silver.CURRENT_PRODUCTS.build(silver.product_changes(self.raw(PRODUCTS))).drop("batch_no")
 
+    @abstractmethod
     def all_lines(self) -> DataFrame:
         """The current row of every order line, clean or not, with its ``batch_no``."""
-        return silver.CURRENT_LINES.build(silver.line_changes(self.raw(ORDER_ITEMS)))
 
+    @abstractmethod
     def lines(self) -> DataFrame:
         """The clean order lines."""
-        return self.all_lines().where(silver.is_clean_line()).drop("batch_no")
 
+    @abstractmethod
     def events(self) -> DataFrame:
         """The valid storefront events, repeats included, with their ``event_date``."""
-        return silver.conform_events(self.raw(CLICKSTREAM)).select(*EVENT, "event_date")
 
+    @abstractmethod
     def snapshots(self) -> DataFrame:
         """The valid stock counts, repeats included."""
-        return silver.conform_snapshots(self.raw(INVENTORY)).select(*SNAPSHOT)
 
     def silver_table(self, name: str) -> DataFrame:
         """The rows of the silver table that a feed is loaded into, by the table's name."""
@@ -80,6 +76,10 @@ class RetailData:
         }
         return readers[name]()
 
+    def customer_changes(self) -> DataFrame:
+        """The usable customer changes, partial and repeated as they were sent."""
+        return silver.customer_changes(self.raw(CUSTOMERS))
+
     def timed_events(self, *required: str) -> DataFrame:
         """The events that have a readable time and a value in each of the ``required`` columns."""
         return self.events().where(" AND ".join(f"{name} IS NOT NULL" for name in (*required, "event_timestamp")))
@@ -93,41 +93,87 @@ class RetailData:
         return pricing.price_orders(self.lines(), self.orders(), self.parameters)
 
 
+class StagedRetailData(RetailData):
+    """Derives the silver tables from a staging folder on demand, reading only what a report needs."""
+
+    def __init__(self, staging: Staging, parameters: Parameters = DEFAULTS):
+        super().__init__(parameters)
+        self.staging = staging
+
+    def raw(self, feed: Feed) -> DataFrame:
+        return self.staging.read(feed)
+
+    def stream(self, feed: Feed) -> DataFrame:
+        return self.staging.stream(feed)
+
+    def customer_history(self) -> DataFrame:
+        return silver.CUSTOMER_HISTORY.build(self.customer_changes()).select(*CUSTOMER, "start_at", "end_at")
+
+    def customers(self) -> DataFrame:
+        return silver.CUSTOMER_HISTORY.current(self.customer_changes()).select(*CUSTOMER)
+
+    def order_history(self) -> DataFrame:
+        history = silver.ORDER_HISTORY.build(silver.order_changes(self.raw(ORDERS)))
+        return history.select(*ORDER, "start_at", "end_at")
+
+    def orders(self) -> DataFrame:
+        return silver.ORDER_HISTORY.current(silver.order_changes(self.raw(ORDERS))).select(*ORDER)
+
+    def products(self) -> DataFrame:
+        return silver.CURRENT_PRODUCTS.build(silver.product_changes(self.raw(PRODUCTS))).drop("batch_no")
+
+    def all_lines(self) -> DataFrame:
+        return silver.CURRENT_LINES.build(silver.line_changes(self.raw(ORDER_ITEMS)))
+
+    def lines(self) -> DataFrame:
+        return self.all_lines().where(silver.is_clean_line()).drop("batch_no")
+
+    def events(self) -> DataFrame:
+        return silver.conform_events(self.raw(CLICKSTREAM)).select(*EVENT, "event_date")
+
+    def snapshots(self) -> DataFrame:
+        return silver.conform_snapshots(self.raw(INVENTORY)).select(*SNAPSHOT)
+
+
 class StoredRetailData(RetailData):
     """Reads the bronze and silver tables that the warehouse's jobs keep current."""
 
+    def __init__(self, warehouse: Warehouse, parameters: Parameters = DEFAULTS):
+        super().__init__(parameters)
+        self.warehouse = warehouse
+
     def raw(self, feed: Feed) -> DataFrame:
-        return self.source.read(f"bronze_{feed.name}").select(*feed.columns, "batch_no")
+        return self.warehouse.read(f"bronze_{feed.name}").select(*feed.columns, "batch_no")
 
     def stream(self, feed: Feed) -> DataFrame:
-        return self.source.table(f"bronze_{feed.name}").stream()
+        return self.warehouse.table(f"bronze_{feed.name}").stream()
 
     def customer_history(self) -> DataFrame:
-        return self.source.read("silver_customers")
+        return self.warehouse.read("silver_customers")
 
     def customers(self) -> DataFrame:
         return open_versions(self.customer_history()).select(*CUSTOMER)
 
     def order_history(self) -> DataFrame:
-        return self.source.read("silver_orders").select(*ORDER, "start_at", "end_at")
+        return self.warehouse.read("silver_orders").select(*ORDER, "start_at", "end_at")
 
     def orders(self) -> DataFrame:
         return open_versions(self.order_history()).select(*ORDER)
 
     def products(self) -> DataFrame:
-        return self.source.read("silver_products")
+        return self.warehouse.read("silver_products")
 
     def all_lines(self) -> DataFrame:
-        return self.source.read("silver_order_items_all").select(*ORDER_ITEMS.columns, "batch_no")
+        return self.warehouse.read("silver_order_items_all").select(*ORDER_ITEMS.columns, "batch_no")
 
     def lines(self) -> DataFrame:
-        return self.source.read("silver_order_items")
+        return self.warehouse.read("silver_order_items")
 
     def events(self) -> DataFrame:
-        return self.source.read("silver_clickstream")
+        return self.warehouse.read("silver_clickstream")
 
     def snapshots(self) -> DataFrame:
-        return self.source.read("silver_inventory")
+        return self.warehouse.read("silver_inventory")
 
 
 def open_retail(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> RetailData:
@@ -136,4 +182,4 @@ def open_retail(spark: SparkSession, data_dir: str, parameters: Parameters = DEF
     if Files(spark).find(folder, "tables/bronze_*"):
         root, _, environment = folder.rpartition("/")
         return StoredRetailData(Warehouse(spark, root or ".", environment), parameters)
-    return RetailData(Staging(spark, folder), parameters)
+    return StagedRetailData(Staging(spark, folder), parameters)

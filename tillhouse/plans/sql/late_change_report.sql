@@ -6,7 +6,7 @@ WITH sent AS (
             THEN timezone('UTC', try_cast("timestamp" AS timestamptz))
             ELSE try_cast("timestamp" AS timestamp) END
     ) / 1000)::bigint, batch_no FROM orders_feed
-), judged AS (
+), classified AS (
     SELECT feed, batch_no, coalesce(repeats, false) AS replayed,
            CASE WHEN NOT replayed AND high_mark > moment THEN high_mark - moment END AS lateness
     FROM sent, LATERAL (
@@ -18,5 +18,5 @@ WITH sent AS (
 )
 SELECT feed, batch_no, count(*) AS change_rows, count(*) FILTER (replayed) AS replayed_rows,
        count(lateness) AS late_rows, max(lateness) AS max_lateness_ms
-FROM judged
+FROM classified
 GROUP BY ALL

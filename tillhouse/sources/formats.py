@@ -72,14 +72,14 @@ def parse_json_lines(lines: DataFrame, line: str, columns: Columns) -> DataFrame
     attempt = F.from_json(wrapped, record_schema({"_items": f"array<struct<{ddl(columns)}>>"}), _JSON_OPTIONS)
     is_intact = F.isnull(UNPARSED) & (F.size("_items") == 1)
     salvaged = F.when(is_well_formed_json(line), F.from_json(line, ddl(columns), _JSON_OPTIONS))
-    judged = _expand(lines.where(~is_blank(line)), attempt).withColumns(
+    parsed = _expand(lines.where(~is_blank(line)), attempt).withColumns(
         {
             "_record": F.when(is_intact, F.col("_items")[0]).otherwise(salvaged),
             UNPARSED: F.when(is_intact, None).otherwise(F.col(line)),
         }
     )
     others = [name for name in lines.columns if name != line]
-    return _expand(judged, F.col("_record")).select(*others, *columns, UNPARSED)
+    return _expand(parsed, F.col("_record")).select(*others, *columns, UNPARSED)
 
 
 def _expand(rows: DataFrame, record: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from tillhouse.streaming.runner import for_each_step
 def revise_alerts(alerts: DataFrame, reports: DataFrame, new_reports: DataFrame, threshold: int) -> DataFrame:
     """The alerts to add or withdraw now that ``new_reports`` have joined all ``reports``.
 
-    A product is judged again from its earliest new delivery on; the deliveries before it collapse into an
+    A product is assessed again from its earliest new delivery on; the deliveries before it collapse into an
     opening level. When deliveries come whole and in order, alerts are only ever added. One is withdrawn
     if the rest of its delivery, or an earlier delivery, turns up afterwards and contradicts it.
     """
@@ -29,7 +29,7 @@ def revise_alerts(alerts: DataFrame, reports: DataFrame, new_reports: DataFrame,
 
     state = F.when(F.col("available") < threshold, "low").otherwise("ok")
     state_before = F.lag(state, default="ok").over(Window.partitionBy("product_id").orderBy("batch_no"))
-    judged = levels.select(
+    states = levels.select(
         "product_id",
         "batch_no",
         state.alias("state"),
@@ -37,7 +37,7 @@ def revise_alerts(alerts: DataFrame, reports: DataFrame, new_reports: DataFrame,
         (state == state_before).alias(WITHDRAWN),
     )
     raised = alerts.select("product_id", "batch_no", F.lit(True).alias("_raised"))
-    compared = judged.where(F.isnotnull("batch_no")).join(raised, ["product_id", "batch_no"], "left")
+    compared = states.where(F.isnotnull("batch_no")).join(raised, ["product_id", "batch_no"], "left")
     return compared.where(~F.col(WITHDRAWN) | F.col("_raised"))
 
 
@@ -46,14 +46,14 @@ def watch_stock(warehouse: Warehouse, data: RetailData) -> DataFrame:
     reports, alerts = warehouse.table("live_stock_reports"), warehouse.table("live_stock_alerts")
     threshold = data.parameters.stockout_threshold
 
-    def judge(snapshots: DataFrame, step: int) -> None:
+    def merge(snapshots: DataFrame, step: int) -> None:
         new = reports.write(step, latest_snapshots(snapshots, "batch_no"))
         products = new.select("product_id")
         known = reports.read_state(products)
         alerts.merge(step, products, lambda stored: revise_alerts(stored, known, new, threshold))
 
     snapshots = conform_snapshots(data.stream(INVENTORY)).select(*reports.definition.columns)
-    for_each_step(snapshots, warehouse.progress_folder(alerts.definition.name), judge)
+    for_each_step(snapshots, warehouse.progress_folder(alerts.definition.name), merge)
     return alerts.read()
 
 
