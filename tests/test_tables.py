@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, settings
 from tillhouse.operators.keys import PrimaryKeyError
-from tillhouse.sources.tables import MAX_PENDING_UPSERTS, WITHDRAWN, TableDefinition, VersionedTable
+from tillhouse.sources.tables import MIN_UPSERTS_TO_FOLD, WITHDRAWN, TableDefinition, VersionedTable
 from tillhouse.sources.warehouse import ENVIRONMENT_SETTING, Warehouse
 
 PRICES = TableDefinition("prices", "A price per id.", {"id": "string", "price": "bigint"}, keys=["id"])
@@ -63,17 +63,26 @@ def test_rows_that_break_the_primary_key_are_not_published(spark, tmp_path):
 
 
 def test_many_upserts_are_folded_into_the_table(spark, table):
-    steps = range(MAX_PENDING_UPSERTS + 3)
+    steps = range(MIN_UPSERTS_TO_FOLD + 3)
     for step in steps:
         table.write(step, spark.sql(f"VALUES ('hot', {step}), ('{step}', 0) AS t(id, price)").coalesce(1))
     assert_same(table.read(), [("hot", steps[-1]), *[(str(step), 0) for step in steps]])
 
     in_use = {path.rpartition("/")[0].rpartition("/")[2] for path in table.read().inputFiles()}
     superseded = {folder.rpartition("/")[2] for folder in table.superseded_folders()}
-    assert len(in_use) < MAX_PENDING_UPSERTS
+    assert len(in_use) < MIN_UPSERTS_TO_FOLD
     assert superseded and not superseded & in_use
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, table):
+    table.write(0, spark.range(100_000).selectExpr("CAST(id AS string) AS id", "id AS price"))
+    steps = range(1, MIN_UPSERTS_TO_FOLD + 4)
+    for step in steps:
+        table.write(step, spark.sql(f"SELECT '7' AS id, {-step} AS price"))
+    assert sum(version.is_whole for version in table.versions()) == 1
+    assert_same(table.read().where("id IN ('7', '8')"), [("7", -steps[-1]), ("8", 8)])
+
+
 def test_publishing_replaces_a_table_and_describes_it(spark, warehouse):
     columns = list(warehouse.table("gold_web_conversions").definition.columns)
     first = warehouse.publish("gold_web_conversions", spark.createDataFrame([("kiosk", 1, 0, 0.0)], columns))

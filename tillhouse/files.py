@@ -28,6 +28,11 @@ class Files:
         system, resolved = self._resolve(path)
         return system.exists(resolved)
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        system, resolved = self._resolve(folder)
+        return system.getContentSummary(resolved).getLength()
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths that match a glob ``pattern`` inside ``folder``, relative to it."""
         system, resolved = self._resolve(f"{escape_glob(folder)}/{pattern}")

@@ -27,11 +27,16 @@ _log = logging.getLogger(__name__)
 WITHDRAWN = "_withdrawn"
 _IS_PRESENT = f"{WITHDRAWN} IS NOT TRUE"
 
-# After this many upserts a table is written whole again, which keeps reads cheap.
-MAX_PENDING_UPSERTS = 8
+# Upserts make reads dearer, so a table is written whole again once enough of them have piled up. Short of the
+# upper limit they must also amount to a share of its size, or small deliveries would keep rewriting a huge table.
+MIN_UPSERTS_TO_FOLD = 8
+MAX_UNFOLDED_UPSERTS = 256
+MIN_SHARE_TO_FOLD = 0.25
 
 # The marker holds the table's description, so that it stays with the data whatever catalog is in use.
 _MARKER = "_COMMITTED"
+# A folder's name starts with the serial number of its write, padded so that names sort in order of writing.
+_SERIAL_DIGITS = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -163,14 +168,14 @@ class VersionedTable:
         def needed(scan: DataFrame) -> DataFrame:
             return scan if touched is None else narrow_to_keys(scan, touched)
 
-        (whole, *parts), keys = live, self.definition.keys
-        rows = needed(self._scan(whole.folder))
+        whole, *parts = [version.folder for version in live]
+        rows, keys = needed(self._scan(whole)), self.definition.keys
         if not parts:
             return rows
         if not keys:
-            return rows.unionByName(needed(self._scan(*[part.folder for part in parts])))
-        scans = [self._scan_upserts(part).withColumn("_serial", F.lit(part.serial)) for part in parts]
-        upserts = needed(union_all(scans))
+            return rows.unionByName(needed(self._scan(*parts)))
+        serial = F.left(F.substring_index("_metadata.file_path", "/", -2), F.lit(_SERIAL_DIGITS))
+        upserts = needed(self._scan_upserts(*parts).withColumn("_serial", serial))
         newest = greatest_per_key(upserts, keys, ["_serial"]) if len(parts) > 1 else upserts
         kept = lookup(rows, upserts.select(*keys), keys, "left_anti", match_nulls=True)
         return kept.unionByName(newest.where(_IS_PRESENT).select(*rows.columns))
@@ -220,9 +225,16 @@ class VersionedTable:
         written = next((version for version in versions if version.step == step), None)
         if written is None:
             written = self._commit(make_rows(), step, is_whole=not versions)
-            if self.definition.keys and len(_live(versions)) >= MAX_PENDING_UPSERTS:
+            if self._is_due_for_folding([*versions, written]):
                 self.rewrite(self.read_state())
-        return self._scan_upserts(written).where(_IS_PRESENT).drop(WITHDRAWN)
+        return self._scan_upserts(written.folder).where(_IS_PRESENT).drop(WITHDRAWN)
+
+    def _is_due_for_folding(self, versions: list[Version]) -> bool:
+        whole, *parts = [version.folder for version in _live(versions)]
+        if not self.definition.keys or len(parts) < MIN_UPSERTS_TO_FOLD:
+            return False
+        is_heavy = sum(map(self._files.size, parts)) >= MIN_SHARE_TO_FOLD * self._files.size(whole)
+        return is_heavy or len(parts) > MAX_UNFOLDED_UPSERTS
 
     def _commit(
         self,
@@ -241,7 +253,7 @@ class VersionedTable:
 
         serial = max((version.serial for version in self.versions()), default=-1) + 1
         kind = "whole" if is_whole else "part"
-        folder = f"{self.folder}/{serial:08d}_{kind}_{step}_{uuid.uuid4().hex[:12]}"
+        folder = f"{self.folder}/{serial:0{_SERIAL_DIGITS}d}_{kind}_{step}_{uuid.uuid4().hex[:12]}"
         _typed(rows, columns).write.parquet(folder, partitionBy=list(partition_by) or None)
 
         if self.definition.enforce_keys:
@@ -258,9 +270,9 @@ class VersionedTable:
         columns = self.definition.stored_columns
         return self.spark.read.schema(ddl(columns)).parquet(*folders).selectExpr(*map("`{}`".format, columns))
 
-    def _scan_upserts(self, version: Version) -> DataFrame:
+    def _scan_upserts(self, *folders: str) -> DataFrame:
         schema = ddl({**self.definition.stored_columns, WITHDRAWN: "boolean"})
-        return self.spark.read.schema(schema).parquet(version.folder)
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 def _live(versions: list[Version]) -> list[Version]:

@@ -106,11 +106,10 @@ def maintain(
     """Bring a feed's silver tables up to date with its valid bronze table, or with another stream of ``rows``."""
     if rows is None:
         rows = warehouse.table(f"bronze_{feed.name}_valid").stream()
-    for_each_step(
-        rows.select(*feed.columns, *LINEAGE),
-        warehouse.progress_folder(FLOWS[feed].table),
-        partial(apply_step, warehouse, feed, parameters),
-    )
+    flow = FLOWS[feed]
+    # Spark does not prune the columns of a micro-batch, and appended rows keep no lineage.
+    needed = rows.select(*feed.columns, *(LINEAGE if flow.kept_as else ()))
+    for_each_step(needed, warehouse.progress_folder(flow.table), partial(apply_step, warehouse, feed, parameters))
 
 
 def _stream_into(spark: SparkSession, data_dir: str, feed: Feed, parameters: Parameters = DEFAULTS) -> Warehouse:
