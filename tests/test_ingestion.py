@@ -1,6 +1,7 @@
 """Landed files to bronze. The damaged lines and customer records here are made up for the tests."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -43,6 +44,17 @@ def test_each_file_is_ingested_once_with_its_lineage_and_rule_counts(warehouse):
     assert_same(counts, [("valid_product_id", 3, 0), ("valid_sku", 3, 1)])
 
 
+def test_a_table_whose_progress_is_gone_is_not_written_to(warehouse):
+    drop_file(warehouse, PRODUCTS, "batch_no=1/a.csv", PRODUCT_HEADER, "p1,s1")
+    bronze.append_new_files(warehouse, PRODUCTS)
+    silver.maintain(warehouse, PRODUCTS)
+    restored = Warehouse(warehouse.spark, str(Path(warehouse.folder).parent), "restored")
+    shutil.copytree(warehouse.folder, restored.folder, ignore=shutil.ignore_patterns("progress"))
+    for job in (bronze.append_new_files, silver.maintain):
+        with pytest.raises(RuntimeError, match="progress"):
+            job(restored, PRODUCTS)
+
+
 def test_of_files_without_a_delivery_number_the_newest_wins_and_none_is_too_old(warehouse):
     drop_file(warehouse, PRODUCTS, "a.csv", PRODUCT_HEADER, "p1,s1,Tent,,,5", modified_at=1_700_000_000)
     bronze.ingest(warehouse, [PRODUCTS])

@@ -50,6 +50,18 @@ def test_a_rewrite_that_loses_rows_is_not_switched_to(fragmented, monkeypatch):
     assert fragmented.read().count() == 3_000
 
 
+def test_rows_appended_during_a_compaction_are_not_lost(spark, fragmented, monkeypatch):
+    def read_then_append(read=fragmented.read_located):
+        rows = read()
+        fragmented.write(3, spark.sql("SELECT 'new' AS text, 5 AS day"))
+        return rows
+
+    monkeypatch.setattr(fragmented, "read_located", read_then_append)
+    with pytest.raises(maintenance.CompactionError, match="written to"):
+        maintenance.compact(fragmented, "day")
+    assert fragmented.read().count() == 3_001
+
+
 def test_a_repaired_line_is_sent_once_and_the_quarantine_is_not_edited(spark, warehouse, tmp_path):
     lines = [{"order_item_id": sku, "order_id": "o", "sku": sku, "quantity": 1} for sku in ("A", "A", "B", "shared")]
     warehouse.landing.deliver(ORDER_ITEMS, Staging(spark, stage(tmp_path / "in", order_items=lines)).read(ORDER_ITEMS))

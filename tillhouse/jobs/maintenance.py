@@ -37,7 +37,8 @@ def compact(table: VersionedTable, partition: str, rows_per_file: int = ROWS_PER
     A large value is spread over as many files as it needs, but never over more than it had. The table
     switches over only once every value has its old row count and checksum.
     """
-    if not table.exists():
+    versions = table.versions()
+    if not versions:
         raise FileNotFoundError(f"{table.definition.name} has not been written yet")
     columns = list(table.definition.stored_columns)
     rows = table.read_located()
@@ -50,6 +51,8 @@ def compact(table: VersionedTable, partition: str, rows_per_file: int = ROWS_PER
     profiles = {}
 
     def verify(written: DataFrame) -> None:
+        if table.versions() != versions:
+            raise CompactionError(f"{table.definition.name} was written to during the rewrite")
         located = written.withColumn("_file", F.col("_metadata.file_path"))
         profiles["after"] = materialize(_profile(located, partition, columns))
         both = union_all([before, profiles["after"]]).groupBy(partition, "row_count", "checksum").count()
@@ -140,7 +143,8 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, data = ScratchWarehouse(spark), open_retail(spark, data_dir)
     events = data.raw(CLICKSTREAM)
     is_newest = F.col("batch_no") == last_delivery(data, CLICKSTREAM)
-    progress, interrupted = warehouse.progress_folder("rehearsal"), warehouse.progress_folder("interrupted")
+    progress = warehouse.progress_folder("bronze_clickstream")
+    interrupted = f"{progress}_interrupted"
     runs = []
 
     def ingest(progress_folder: str) -> None:

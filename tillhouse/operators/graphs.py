@@ -61,7 +61,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     links = materialize(links)
     nodes = materialize(_number_nodes(links))
     shares = materialize(_link_shares(links, nodes))
-    scores = nodes.selectExpr("id", "outflow IS NULL AS dead_end", "1D AS score", "0D AS old")
+    # Any start leads to the same scores, but the inflow is already close to them.
+    scores = nodes.selectExpr("id", "outflow IS NULL AS dead_end", "1D + zeroifnull(inflow) AS score", "0D AS old")
     while True:
         state = scores.agg(
             F.count("*").alias("nodes"),
@@ -80,10 +81,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
 
 
 def _number_nodes(links: DataFrame) -> DataFrame:
-    """Each ``node`` with the weight that leaves it and an ``id``, which is cheaper to iterate on than its name."""
-    ends = links.select(F.explode(F.array("source", "target")).alias("node")).dropna()
-    leaving = links.dropna().selectExpr("source AS node", "weight")
-    nodes = union_all([ends, leaving]).groupBy("node").agg(F.sum("weight").alias("outflow"))
+    """Each ``node`` with its ``outflow`` and ``inflow`` of weight, and an ``id`` that is cheaper to iterate on."""
+    links = links.withColumn("weight", F.when(F.isnotnull("source") & F.isnotnull("target"), F.col("weight")))
+    ends = links.selectExpr("stack(2, source, weight, NULL, target, NULL, weight) AS (node, outflow, inflow)")
+    flows = [F.sum(name).alias(name) for name in ("outflow", "inflow")]
+    nodes = ends.where(F.isnotnull("node")).groupBy("node").agg(*flows)
     return nodes.withColumn("id", F.monotonically_increasing_id())
 
 

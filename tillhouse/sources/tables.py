@@ -90,8 +90,8 @@ class SinkTable:
         self.definition = definition
 
     def exists(self) -> bool:
-        """Whether a stream has ever been started on the table."""
-        return Files(self.spark).exists(self.folder)
+        """Whether any micro-batch has been committed."""
+        return bool(Files(self.spark).find(self.folder, "_spark_metadata/[0-9]*"))
 
     def read(self) -> DataFrame:
         """The rows committed so far."""

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.files import Files
 from tillhouse.session import apply_defaults, scratch_folder
 from tillhouse.sources.catalog import TABLES
 from tillhouse.sources.formats import CsvDialect
@@ -47,9 +48,15 @@ class Warehouse:
         """The rows of a table as it stands now; none if it has not been written yet."""
         return self.table(name).read()
 
-    def progress_folder(self, job: str) -> str:
-        """Where a streaming job records how far it has come."""
-        return f"{self.folder}/progress/{job}"
+    def progress_folder(self, name: str) -> str:
+        """Where the stream that feeds a table records how far it has come.
+
+        Without it the stream would number its steps from 0 again, and the table would skip them as replays.
+        """
+        folder = f"{self.folder}/progress/{name}"
+        if not Files(self.spark).exists(folder) and self.table(name).exists():
+            raise RuntimeError(f"{name} has been written to, but its stream's progress is missing from {folder}")
+        return folder
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, switch its described view in Spark's catalog over, and return the stored rows."""
