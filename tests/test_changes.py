@@ -5,9 +5,10 @@ from dataclasses import replace
 
 import pytest
 
-from tests.support import assert_same, settings
+from tests.support import assert_same
 from tillhouse.operators.changes import OMITTED, CurrentState, History, open_versions
 from tillhouse.operators.timeline import SLICE_ROWS_SETTING
+from tillhouse.session import settings
 from tillhouse.sources.feeds import ddl
 from tillhouse.sources.tables import TableDefinition, VersionedTable
 

@@ -4,9 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_same, settings
+from tests.support import assert_same
 from tillhouse.functions.numbers import exchange_rate, percentage
 from tillhouse.functions.times import parse_date, parse_time, utc_date, utc_week
+from tillhouse.session import settings
 
 
 @pytest.fixture(params=["UTC", "America/St_Johns"], autouse=True)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tests.event_log import Activity
 from tests.staged import stage
-from tests.support import SQL, assert_same, run_sql, settings
+from tests.support import SQL, assert_same, run_sql
 from tillhouse.operators import joins
 from tillhouse.operators.timeline import SLICE_ROWS_SETTING
 from tillhouse.queries import all_queries
+from tillhouse.session import settings
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS
 from tillhouse.sources.staging import Staging, with_origin
 from tillhouse.streaming.silver import FLOWS, store_changes

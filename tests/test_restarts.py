@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.staged import stage
-from tests.support import SQL, assert_same, run_sql, settings
+from tests.support import SQL, assert_same, run_sql
 from tillhouse.cli import LIVE_JOBS
 from tillhouse.files import Files
 from tillhouse.jobs import runs
 from tillhouse.plans.retail import open_retail
 from tillhouse.queries import all_queries
+from tillhouse.session import settings
 from tillhouse.sources.feeds import FEEDS, LINEAGE, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.sources.staging import BATCH_BYTES_SETTING
 from tillhouse.sources.warehouse import Warehouse

@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import SQL, assert_same, run_sql, sample_folder, settings
+from tests.support import SQL, assert_same, run_sql, sample_folder
 from tillhouse.operators.timeline import SLICE_ROWS_SETTING
 from tillhouse.queries import all_queries
+from tillhouse.session import settings
 
 QUERIES = all_queries()
 

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, settings
+from tests.support import assert_same
 from tillhouse.operators.keys import PrimaryKeyError
+from tillhouse.session import settings
 from tillhouse.sources.tables import MIN_UPSERTS_TO_FOLD, WITHDRAWN, TableDefinition, VersionedTable
 from tillhouse.sources.warehouse import ENVIRONMENT_SETTING, Warehouse
 

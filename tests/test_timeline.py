@@ -7,10 +7,11 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, settings
+from tests.support import assert_same
 from tillhouse.operators.intervals import band_join, to_spells, with_session_start
 from tillhouse.operators.ranking import quantile_scores
 from tillhouse.operators.timeline import SLICE_ROWS_SETTING, Timeline, as_of_join
+from tillhouse.session import settings
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 

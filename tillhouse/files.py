@@ -1,7 +1,9 @@
 """The few file-system calls that the jobs need, on any storage that Spark can reach."""
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,11 @@ class Files:
         resolved = self._path_class(path)
         return resolved.getFileSystem(self._configuration), resolved
 
+    def qualified(self, path: str) -> str:
+        """``path`` with the scheme and authority of the file system that it lies on."""
+        system, resolved = self._resolve(path)
+        return system.makeQualified(resolved).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         system, resolved = self._resolve(path)
@@ -53,11 +60,22 @@ class Files:
         system.mkdirs(resolved)
         system.deleteOnExit(resolved)
 
-    def create(self, path: str, text: str) -> None:
+    @contextmanager
+    def short_lived_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder with a fresh name under ``parent``, and remove that folder again after the block."""
+        folder = f"{parent}/tillhouse-{uuid.uuid4().hex}"
+        self.make_temporary_folder(folder)
+        system, resolved = self._resolve(folder)
+        try:
+            yield folder
+        finally:
+            system.delete(resolved, True)
+
+    def create(self, path: str, content: str | bytes) -> None:
         """Write a small file that must not exist yet."""
         system, resolved = self._resolve(path)
         with closing(system.create(resolved, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
 
     def copy(self, source: str, target: str) -> None:
         """Copy a file or folder to a ``target`` on the same file system that must not exist yet."""

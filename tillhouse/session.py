@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -75,9 +76,35 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Parquet, unlike an RDD checkpoint, lets later steps prune columns and plan joins by the real size.
     """
-    folder = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def short_lived_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a large table that nothing reads after the block, when its space is given back."""
+    with Files(rows.sparkSession).short_lived_folder(shared_folder(rows.sparkSession)) as folder:
+        yield _stored(rows, folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
