@@ -87,9 +87,10 @@ def test_removal_effects_equal_solving_the_chain_without_each_referrer(spark, aw
     assert_same(referrer_removal_effect(spark, awkward), solve_removal_effects(awkward))
 
 
-def test_a_chain_too_large_for_one_matrix_gives_the_same_effects(spark, awkward):
+def test_a_chain_that_has_not_settled_gives_no_answer(spark, awkward):
     steps = count_journey_steps(open_retail(spark, awkward).timed_events("customer_id", "referrer"))
-    assert_same(removal_effects(steps, max_matrix_states=0), solve_removal_effects(awkward))
+    with pytest.raises(ArithmeticError, match="not settled"):
+        removal_effects(steps, max_steps=1)
 
 
 def test_without_any_purchase_there_is_no_effect_to_state(spark, tmp_path):

@@ -17,6 +17,7 @@ from tillhouse.models.propensity import purchase_propensity
 from tillhouse.models.recommendations import product_recommendations
 from tillhouse.models.retention import repeat_purchase_model
 from tillhouse.models.segments import customer_segments
+from tillhouse.session import settings
 
 MAY_12 = date(2025, 5, 12)
 
@@ -143,13 +144,22 @@ def test_recommendations_beat_the_bestseller_list(spark, sample):
     def hits(offers):
         return sum(bool(offers[customer] & later[customer]) for customer in returning)
 
-    assert hits(lists) > hits(baseline)
+    assert hits(lists) > 1.5 * hits(baseline)
 
 
 def test_lists_are_short_only_when_candidates_run_out(spark, awkward):
     checked_recommendations(spark, awkward)
 
 
+def test_the_lists_do_not_depend_on_how_the_work_is_split(spark):
+    def lists(tasks):
+        split = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with settings(spark, split):
+            return rows_of(product_recommendations(spark, sample_folder("sf0.01")))
+
+    assert lists(2) == lists(5)
+
+
 def checked_forecast(spark, folder):
     """The forecast's rows, after checking that they cover every category and day with the actual units."""
     units = Counter()
@@ -186,6 +196,19 @@ def test_a_weekly_rhythm_is_continued_despite_a_stray_old_date():
     assert extend_series(history | {20_000: 1}, 14).tolist() == pytest.approx(week * 2)
 
 
+def test_a_closure_of_any_length_keeps_the_history_before_it():
+    after = [extend_series({1: 1} | dict.fromkeys(range(1 + gap, 366 + gap), 1_000), 14) for gap in (28, 29, 90)]
+    assert np.allclose(after, 1_000, rtol=0.15) and np.allclose(after[0], after[1], rtol=0.05)
+
+
+def test_one_more_day_of_history_never_switches_the_model():
+    draw = random.Random(3)
+    units = [draw.gauss(1, 0.05) * (200 if age % 7 < 2 else 100) for age in range(1, 41)]
+    forecasts = [extend_series(dict(enumerate(units[:known], 1)), 14) for known in range(1, 41)]
+    assert all(((50 < forecast) & (forecast < 300)).all() for forecast in forecasts)
+    assert np.allclose(forecasts[13:-1], forecasts[14:], rtol=0.1)
+
+
 def test_planted_robots_are_flagged_and_shoppers_are_not(spark, tmp_path):
     draw = random.Random(8)
 
@@ -203,10 +226,11 @@ def test_planted_robots_are_flagged_and_shoppers_are_not(spark, tmp_path):
     ]
     redelivered = session("shopper sent often", [20, 45, 10]) * 200
     robots = [session("crawler", [draw.uniform(5, 90) for _ in range(400)]), session("metronome", [2] * 10)]
+    robots.append(session("rotating", [2] * 7))
     folder = stage(tmp_path, clickstream=[event for events in (*shoppers, redelivered, *robots) for event in events])
     scored = unusual_sessions(spark, folder)
-    assert scored.count() == 303
-    assert_same(scored.where("is_unusual").select("session_id"), [("crawler",), ("metronome",)])
+    assert scored.count() == 304
+    assert_same(scored.where("is_unusual").select("session_id"), [("crawler",), ("metronome",), ("rotating",)])
 
 
 @pytest.mark.parametrize(

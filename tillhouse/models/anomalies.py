@@ -19,7 +19,8 @@ DEFAULT_THRESHOLD = 3.0
 _QUARTILE_SPAN_IN_DEVIATIONS = 1.349
 # The signals are logarithms. However alike the sessions are, a difference of a third is not remarkable.
 _MIN_SPREAD = 0.3
-_MIN_EVENTS_FOR_TIMING = 8
+# How much the logarithms of one shopper's pauses vary, as a standard deviation.
+_USUAL_PAUSE_SPREAD = 1.0
 
 
 def describe_sessions(events: DataFrame) -> DataFrame:
@@ -53,15 +54,16 @@ def describe_sessions(events: DataFrame) -> DataFrame:
 def _signals() -> dict[str, tuple[Column, Column]]:
     """Each signal, which grows as a session gets more robot-like, with the error of measuring it.
 
-    Counts are exact. Timing is the less certain the fewer pauses it rests on, and says nothing at all about
-    a short session.
+    Counts are exact. Timing is the less certain the fewer pauses it rests on, and null where it is undefined. A
+    few pauses are often very alike by chance, so the error of evenness also grows with the evenness itself.
     """
-    pauses = F.when(F.col("event_count") >= _MIN_EVENTS_FOR_TIMING, F.col("event_count") - 1)
+    pauses = F.col("event_count") - 1
+    evenness = F.when(pauses > 1, -F.log(F.col("pause_spread") + 0.01))
     return {
         "many_events": (F.log(F.col("event_count") / (F.col("purchase_count") + 1)), F.lit(0)),
         "many_products": (F.log1p("product_count"), F.lit(0)),
-        "fast_pace": (F.when(pauses > 0, -F.col("pause_level")), F.col("pause_spread") / F.sqrt(pauses)),
-        "even_pace": (F.when(pauses > 0, -F.log(F.col("pause_spread") + 0.01)), 1 / F.sqrt(2 * (pauses - 1))),
+        "fast_pace": (-F.col("pause_level"), F.try_divide(F.lit(_USUAL_PAUSE_SPREAD), F.sqrt(pauses))),
+        "even_pace": (evenness, F.sqrt(F.try_divide(1 + F.greatest(evenness, F.lit(0)), 2 * (pauses - 1)))),
     }
 
 

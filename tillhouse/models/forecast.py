@@ -6,7 +6,6 @@ from all sales together, and each category gets its recent share of that forecas
 
 from collections.abc import Mapping
 from datetime import date, timedelta
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -20,43 +19,60 @@ from tillhouse.session import materialize
 DEFAULT_CUTOFF = date(2025, 5, 12)
 # A day's weight halves with every eight weeks of age.
 HALF_LIFE_DAYS = 56
-# With less history than this the forecast is flat.
-_MIN_PATTERN_DAYS = 21
-_MAX_BREAK_DAYS = 28
+# How far, as a logarithm, a weekday and the trend are taken to move sales before any day has been seen.
+_WEEKDAY_SPREAD, _TREND_SPREAD = 0.3, 0.3
+_FITTING_STEPS = 100
 
 
 def extend_series(units_by_age: Mapping[int, int], days: int) -> np.ndarray:
-    """The next ``days`` of a series given by age in days, 1 being the latest; missing days count as 0.
+    """The next ``days`` of a series given by age in days, 1 being the latest. Days without sales may be left out.
 
-    Fits a line times a weekday factor. Medians and clipping keep one bulk order from bending either.
+    A day's forecast is the chance that its weekday sees any sale, times the usual units of such a day. Every day
+    of the history counts, the older the less.
     """
-    ages = np.arange(1, _days_of_trading(units_by_age) + 1)
-    units = np.array([units_by_age.get(age, 0) for age in ages], dtype=float)
-    weights = 0.5 ** (ages / HALF_LIFE_DAYS)
-    flat = np.full(days, np.average(units, weights=weights))
-    if len(ages) < _MIN_PATTERN_DAYS:
-        return flat
-
-    weekday, ahead = -ages % 7, np.arange(days)
-    rhythm = np.array([_weighted_median(units[weekday == day], weights[weekday == day]) for day in range(7)])
-    trading = rhythm[weekday] > 0
-    if not trading.any():
-        return flat
-    levels = np.minimum(units[trading] / rhythm[weekday][trading], 1.5)
-    trend = np.polynomial.Polynomial.fit(-ages[trading], levels, 1, w=np.sqrt(weights[trading]))
-    return np.maximum(trend(ahead), 0) * rhythm[ahead % 7]
-
-
-def _days_of_trading(units_by_age: Mapping[int, int]) -> int:
-    """How far back the sales go without a long break. A stray old date must not add years of empty days."""
-    ages = sorted(units_by_age) or [1]
-    return next((age for age, older in pairwise(ages) if older - age > _MAX_BREAK_DAYS), ages[-1])
-
-
-def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
-    order = np.argsort(values)
-    reached = np.cumsum(weights[order])
-    return values[order][np.searchsorted(reached, reached[-1] / 2)]
+    ages = np.array(sorted(age for age, units in units_by_age.items() if units > 0))
+    if not len(ages):
+        return np.zeros(days)
+    units, ahead = np.array([units_by_age[age] for age in ages], dtype=float), -np.arange(days)
+
+    def terms(at: np.ndarray) -> np.ndarray:
+        # The trend levels off, so that it stays moderate however far from the sales it is carried.
+        trend = _TREND_SPREAD * np.tanh((np.average(ages, weights=_recency(ages)) - at) / HALF_LIFE_DAYS)
+        return np.column_stack([np.ones(len(at)), trend, _WEEKDAY_SPREAD * np.eye(7)[at % 7]])
+
+    usual = np.exp(terms(ahead) @ _robust_ridge(terms(ages), np.log(units), _recency(ages)))
+    return usual * _trading_chances(ages)[ahead % 7]
+
+
+def _recency(ages: np.ndarray) -> np.ndarray:
+    return 0.5 ** ((ages - ages.min()) / HALF_LIFE_DAYS)
+
+
+def _robust_ridge(terms: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Regression with Student's t errors, so that a bulk order or a nearly empty day loses its pull.
+
+    All terms but the first shrink toward 0, the more the noisier and fewer the days are. The noise is measured by
+    how well each day is predicted from the others.
+    """
+    penalty = np.diag([0.0] + [1.0] * (terms.shape[1] - 1))
+    noise, trust = 1.0, weights
+    for _ in range(_FITTING_STEPS):
+        solver = np.linalg.solve((terms.T * trust) @ terms + noise * penalty, terms.T * trust)
+        coefficients = solver @ values
+        leverage = (terms * solver.T).sum(axis=1)
+        errors = (values - terms @ coefficients) / np.maximum(1 - leverage, 1e-6)
+        noise = max((trust * errors**2).sum() / weights.sum(), 1e-9)
+        trust = weights * 5 / (4 + errors**2 / noise)
+    return coefficients
+
+
+def _trading_chances(ages: np.ndarray) -> np.ndarray:
+    """Per weekday, the share of days with sales. A day counts by the trade on both sides, so a closure says nothing."""
+    days = np.unique(ages[:, None] + np.arange(7))
+    before, after = (np.isin(days[:, None] + side * np.arange(1, 8), ages).sum(axis=1) for side in (1, -1))
+    weights = _recency(days) * np.minimum(before, after)
+    traded, counted = (np.bincount(days % 7, values, 7) + 1e-15 for values in (weights * np.isin(days, ages), weights))
+    return traded / counted
 
 
 def forecast_categories(sold_lines: DataFrame, products: DataFrame, cutoff: date, days: int) -> DataFrame:

@@ -1,15 +1,12 @@
 """Products to recommend to each buyer.
 
-A topic model sorts buyers into a few tastes by what they bought. Each taste ranks the whole catalog, and a
+A mixture model sorts buyers into a few tastes by what they bought. Each taste ranks the whole catalog, and a
 buyer gets the first products of that ranking that they do not own yet. The work is linear in the
 purchases: products are never paired with each other, nor buyers with the whole catalog.
 """
 
 from datetime import date
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,43 +20,51 @@ from tillhouse.sources.warehouse import ScratchWarehouse
 
 DEFAULT_CUTOFF = date(2025, 5, 12)
 TASTES = 16
-# The topic model sees products hashed into at most this many slots, which bounds its size.
-MAX_PRODUCT_SLOTS = 1 << 17
 # A taste's ranking leans on overall popularity as if it had this many more members of average habits.
 _PRIOR_MEMBERS = 10
-_PRODUCTS_PER_BAG = 64
 _RANKS_PER_ROW = 1_024
-_LEARNING_STEPS = 12
-_MIN_BAGS_PER_STEP = 10_000
-
-
-def _pack_bags(purchases: DataFrame) -> DataFrame:
-    """The products of each buyer in one bag, or in as many as it takes to keep every bag small."""
-    sizes = purchases.groupBy("customer_id").agg(F.ceil(F.count("*") / _PRODUCTS_PER_BAG).alias("bags"))
-    bag = F.pmod(F.xxhash64("product_id"), F.col("bags")).alias("bag")
-    packed = lookup(purchases, sizes, ["customer_id"], "inner").groupBy("customer_id", bag)
-    return packed.agg(F.collect_list("product_id").alias("products"))
-
-
-def assign_tastes(purchases: DataFrame, product_count: int) -> DataFrame:
-    """Each buyer's main ``taste``, over all their bags, and the number of products that they have ``bought``."""
-    bags = materialize(_pack_bags(purchases))
-    # The model learns in steps. With many bags, all steps together come to one pass over them.
-    step_share = min(1.0, max(1 / _LEARNING_STEPS, _MIN_BAGS_PER_STEP / bags.count()))
-    topics = LDA(
-        k=TASTES, maxIter=_LEARNING_STEPS, subsamplingRate=step_share, learningOffset=1.0, learningDecay=0.51, seed=1
+_LEARNING_STEPS = 5
+# No single product can rule a taste out: it counts as at least this popular there, relative to the average.
+_LEAST_LIFT = 0.3
+# Weights are summed as whole multiples of this fraction, so that the order of summing cannot change a list.
+_UNITS = 1_000_000
+
+
+def assign_tastes(purchases: DataFrame) -> DataFrame:
+    """Each buyer's main ``taste`` and the number of products that they have ``bought``.
+
+    Buyers start in a taste picked by hash. In every step each of them spreads a vote over the tastes, each product
+    sums the votes of its buyers, and each buyer leans toward the tastes that the *other* buyers of their products
+    voted for. Both sets of weights are DataFrames, and every step covers every purchase.
+    """
+    start = [F.expr(f"double(pmod(xxhash64(customer_id), {TASTES}) = {taste})") for taste in range(TASTES)]
+    buyers = purchases.groupBy("customer_id").agg(F.count("*").alias("bought"), F.array(*start).alias("odds"))
+    for _ in range(_LEARNING_STEPS):
+        buyers = _lean(purchases, materialize(_votes(buyers)))
+    return buyers.selectExpr("customer_id", "bought", "int(array_position(odds, array_max(odds))) - 1 AS taste")
+
+
+def _votes(buyers: DataFrame) -> DataFrame:
+    """Each buyer's ``vote``, which is the smaller the more they buy: a trade account says little about a product."""
+    scaled = buyers.withColumn("scale", F.expr(f"{_UNITS} / sqrt(bought) / aggregate(odds, 0D, (a, b) -> a + b)"))
+    return scaled.selectExpr("customer_id", "transform(odds, part -> bigint(part * scale)) AS vote")
+
+
+def _lean(purchases: DataFrame, votes: DataFrame) -> DataFrame:
+    """Each buyer's new ``odds`` of the tastes."""
+    summed = F.array(*[F.sum(F.col("vote")[taste]) for taste in range(TASTES)])
+    overall = [total + 1 for total in votes.agg(summed).first()[0]]
+    cast = lookup(purchases, votes, ["customer_id"], "inner")
+    tallied = lookup(cast, cast.groupBy("product_id").agg(summed.alias("tally")), ["product_id"], "inner")
+
+    others = [f"(tally[{taste}] - vote[{taste}])" for taste in range(TASTES)]
+    tallied = tallied.withColumn("voters", F.expr(" + ".join(others)) + _UNITS)
+    lifts = [f"({theirs} * {sum(overall) / total}D + {_UNITS}) / voters" for theirs, total in zip(others, overall)]
+    evidence = [f"sum(bigint({_UNITS} * ln({lift} + {_LEAST_LIFT}))) / {_UNITS} / sqrt(count(*))" for lift in lifts]
+    weighed = tallied.groupBy("customer_id").agg(
+        F.count("*").alias("bought"), F.array(*map(F.expr, evidence)).alias("evidence")
     )
-    # A bag costs far more time than bytes, so the bags are dealt out by cores and not by file size.
-    cores = purchases.sparkSession.sparkContext.defaultParallelism
-    dealt = bags.repartition(cores, "customer_id", "bag").sortWithinPartitions("customer_id", "bag")
-    slots = min(MAX_PRODUCT_SLOTS, 4 * product_count)
-    encoded = HashingTF(inputCol="products", outputCol="features", numFeatures=slots).transform(dealt)
-    mixed = topics.fit(encoded).transform(encoded).withColumn("mix", vector_to_array("topicDistribution"))
-
-    size = F.size("products")
-    weights = F.array(*[F.sum(F.col("mix")[taste] * size) for taste in range(TASTES)])
-    main_taste = F.array_position(weights, F.array_max(weights)).cast("int") - 1
-    return mixed.groupBy("customer_id").agg(F.sum(size).alias("bought"), main_taste.alias("taste"))
+    return weighed.withColumn("odds", F.expr("transform(evidence, part -> exp(part - array_max(evidence)))"))
 
 
 def rank_catalog(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -81,10 +86,9 @@ def rank_catalog(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
 def recommend(sold_lines: DataFrame, count: int) -> DataFrame:
     """Each buyer's ``count`` best products among those that someone else has bought and they have not."""
     purchases = materialize(sold_lines.select("customer_id", "product_id").distinct())
-    product_count = purchases.agg(F.count_distinct("product_id")).first()[0]
-    if not product_count:
+    if purchases.isEmpty():
         return purchases.select("customer_id", F.lit(1).alias("position"), "product_id", F.lit(0.0).alias("score"))
-    buyers = materialize(assign_tastes(purchases, product_count))
+    buyers = materialize(assign_tastes(purchases))
 
     # Whoever owns n products finds enough new ones in the first n + count ranks. They are listed in
     # stretches, so that no row or task grows with a buyer.

@@ -5,25 +5,21 @@ into a state is the observed one. A winning walk through a state leaves it for t
 so removing the state costs its entries times the chance of winning from it without coming back.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import materialize
 
-# Up to this many states, the counted steps are at most a million numbers and are solved as one matrix.
-MAX_MATRIX_STATES = 1_000
 _STEPS_PER_WRITE = 8
-_NEGLIGIBLE = 1e-12
 
 
-def removal_effects(steps: DataFrame, max_matrix_states: int = MAX_MATRIX_STATES) -> DataFrame:
+def removal_effects(steps: DataFrame, tolerance: float = 1e-10, max_steps: int = 2_000) -> DataFrame:
     """Per ``state``: ``win_without``, the chance of winning if entering it loses, and its ``removal_effect``.
 
     ``steps`` counts, per ``source`` (null at the start of a journey) and ``target``, the ``steps`` taken
-    and the ``wins`` among them, which end their journey.
+    and the ``wins`` among them, which end their journey. Every effect is right to within ``tolerance``;
+    if ``max_steps`` steps of the chain are too few for that, ``ArithmeticError`` is raised.
     """
     steps = materialize(steps)
     is_move = ~F.col("source").eqNullSafe(F.col("target"))
@@ -32,37 +28,25 @@ def removal_effects(steps: DataFrame, max_matrix_states: int = MAX_MATRIX_STATES
         F.sum(F.when(F.isnull("source"), F.col("steps"))).alias("starts"),
         F.sum("wins").alias("wins"),
     )
-    state_count, journeys, wins = states.agg(F.count("*"), F.sum("starts"), F.sum("wins")).first()
+    journeys, wins = states.agg(F.sum("starts"), F.sum("wins")).first()
     moves = steps.where(F.col("source") != F.col("target")).select(F.col("source").alias("state"), "target", "steps")
 
-    solve = _solve_as_matrix if 0 < state_count <= max_matrix_states else _solve_by_walking
     wins_left = F.greatest(F.lit(wins) - F.col("wins_lost"), F.lit(0.0))
-    return solve(states, moves).select(
+    return _wins_lost(states, moves, tolerance * (wins or 1), max_steps).select(
         "state",
         F.try_divide(wins_left, F.lit(journeys)).alias("win_without"),
         (1 - F.try_divide(wins_left, F.lit(wins))).alias("removal_effect"),
     )
 
 
-def _solve_as_matrix(states: DataFrame, moves: DataFrame) -> DataFrame:
-    names, entries, wins = zip(*states.select("state", "entries", "wins").collect())
-    index = {name: position for position, name in enumerate(names)}
-    entries, shares = np.array(entries, dtype=float), np.zeros((len(names), len(names)))
-    for source, target, count in moves.collect():
-        shares[index[source], index[target]] = count / entries[index[source]]
-    visits = np.linalg.inv(np.eye(len(names)) - shares)
-    wins_lost = entries * (visits @ (np.array(wins) / entries)) / np.diag(visits)
-    return states.sparkSession.createDataFrame(pa.table({"state": list(names), "wins_lost": wins_lost}))
-
-
-def _solve_by_walking(states: DataFrame, moves: DataFrame) -> DataFrame:
+def _wins_lost(states: DataFrame, moves: DataFrame, negligible: float, max_steps: int) -> DataFrame:
     """Send each state's entries on until all have won, lost or come back. The null state stands for won."""
     exits = union_all([moves, states.select("state", F.col("wins").alias("steps"))])
     shares = lookup(exits, states.select("state", "entries"), ["state"])
     shares = materialize(shares.selectExpr("state", "target", "steps / entries AS share"))
 
     walkers = states.selectExpr("state AS origin", "state", "CAST(entries AS double) AS mass")
-    while not walkers.where(F.isnotnull("state") & (F.col("mass") > _NEGLIGIBLE)).isEmpty():
+    for _ in range(0, max_steps, _STEPS_PER_WRITE):
         for _ in range(_STEPS_PER_WRITE):
             walkers = (
                 lookup(walkers, shares, ["state"])
@@ -71,4 +55,7 @@ def _solve_by_walking(states: DataFrame, moves: DataFrame) -> DataFrame:
                 .agg(F.sum(F.col("mass") * F.coalesce("share", F.lit(1.0))).alias("mass"))
             )
         walkers = materialize(walkers)
-    return walkers.where(F.isnull("state")).selectExpr("origin AS state", "mass AS wins_lost")
+        under_way = walkers.where(F.isnotnull("state")).groupBy("origin").agg(F.sum("mass").alias("mass"))
+        if under_way.where(F.col("mass") > negligible).isEmpty():
+            return walkers.where(F.isnull("state")).selectExpr("origin AS state", "mass AS wins_lost")
+    raise ArithmeticError(f"the chain has not settled after {max_steps} steps")
