@@ -7,10 +7,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 
-def _operators(plan: dict) -> Iterator[str]:
-    yield plan["nodeName"]
+def _nodes(plan: dict) -> Iterator[dict]:
+    yield plan
     for child in plan["children"]:
-        yield from _operators(child)
+        yield from _nodes(child)
 
 
 class Activity:
@@ -29,9 +29,16 @@ class Activity:
             whole = [line for line in log if line.startswith(b'{"Event"') and line.endswith(b"\n")]
         return [json.loads(line) for line in whole if kind.encode() in line[:100]]
 
+    def _planned(self) -> list[dict]:
+        return [node for event in self._events("SQLExecutionStart") for node in _nodes(event["sparkPlanInfo"])]
+
+    def scans_of(self, column: str) -> int:
+        """How many file scans in all plans read this column."""
+        return sum(f"{column}:" in node["metadata"].get("ReadSchema", "") for node in self._planned())
+
     def operators(self) -> set[str]:
         """The names of the physical operators in all plans, those of writes and micro-batches included."""
-        return {name for event in self._events("SQLExecutionStart") for name in _operators(event["sparkPlanInfo"])}
+        return {node["nodeName"] for node in self._planned()}
 
     def shuffled_rows_per_task(self) -> list[int]:
         """For every task, the number of rows that it read from a shuffle."""

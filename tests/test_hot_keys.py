@@ -112,6 +112,12 @@ def test_copies_are_combined_before_they_are_shuffled(spark, hot_copies, name):
     check_spread(spark, name, hot_copies)
 
 
+def test_nested_scans_of_a_sliced_key_read_the_feed_once(spark, hot_keys):
+    activity = Activity(spark)
+    check_spread(spark, "loyalty_tier_periods", hot_keys)
+    assert activity.scans_of("batch_no") == 1
+
+
 @pytest.mark.parametrize("feed", [CUSTOMERS, ORDER_ITEMS], ids=lambda feed: feed.name)
 def test_a_merge_shuffles_only_what_it_touches(spark, warehouse, hot_keys, tmp_path, feed):
     def merge(folder, step):

@@ -10,6 +10,7 @@ from tillhouse.operators.ranking import greatest_per_key
 from tillhouse.operators.timeline import Timeline, as_of_join
 from tillhouse.plans.retail import open_retail
 from tillhouse.plans.silver import CURRENT_PRODUCTS, CUSTOMER_HISTORY, customer_changes, product_changes
+from tillhouse.session import materialize
 from tillhouse.sources.catalog import CUSTOMER
 from tillhouse.sources.feeds import CUSTOMERS, PRODUCTS
 
@@ -40,8 +41,8 @@ def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_tier_periods(changes: DataFrame) -> DataFrame:
     """One row per customer and longest run of versions with the same loyalty tier."""
-    timeline = Timeline.fit(changes, ["customer_id"], ["ts_ms"])
-    stated = CUSTOMER_HISTORY.winners(changes).select("customer_id", "ts_ms", "loyalty_tier")
+    stated = materialize(CUSTOMER_HISTORY.winners(changes).select("customer_id", "ts_ms", "loyalty_tier"))
+    timeline = Timeline.fit(stated, ["customer_id"], ["ts_ms"])
     scanned = timeline.scan(stated, previous={"inherited": F.col("loyalty_tier")})
     versions = scanned.withColumn("loyalty_tier", F.coalesce("loyalty_tier", "inherited"))
     return timeline.runs(versions, "loyalty_tier", [F.count("*").alias("version_count")]).selectExpr(

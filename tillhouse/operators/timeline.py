@@ -117,8 +117,10 @@ class Timeline:
             )
 
         slice_keys = [*self.keys, "_slice"]
+        # The rows are needed twice, for the edges and for the scan. Nested scans would multiply that.
+        sliced = materialize(self._with_slice(rows))
         summaries = (
-            self._with_slice(rows, "inner")
+            sliced.where("_is_cut")
             .groupBy(*slice_keys)
             .agg(*[scan.summarise(name, F.struct(*self.order)).alias(name) for name, scan in scans.items()])
         )
@@ -127,23 +129,22 @@ class Timeline:
         edges = summaries.select(*slice_keys, carried.alias("_carried"))
 
         within = Window.partitionBy(*slice_keys).orderBy(*self.order)
-        sliced = self._with_slice(rows, "left")
         scanned = sliced.withColumns({name: scan.along(name, within) for name, scan in scans.items()})
         repairs = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
         repaired = lookup(scanned, F.broadcast(edges), slice_keys, match_nulls=True).withColumns(repairs)
-        return repaired.drop("_slice", "_carried")
+        return repaired.drop("_slice", "_is_cut", "_carried")
 
-    def _with_slice(self, rows: DataFrame, how: str) -> DataFrame:
-        """Number each row's slice by binary search in its key's cuts. An inner join keeps the cut keys only.
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Number each row's slice by binary search in its key's cuts, and note whether there are any.
 
         Do not filter on the number: the optimizer would inline every step into the next, exponentially.
         """
-        rows = lookup(rows, F.broadcast(self.cuts), self.keys, how, match_nulls=True).withColumn("_slice", F.lit(0))
+        rows = lookup(rows, F.broadcast(self.cuts), self.keys, match_nulls=True).withColumn("_slice", F.lit(0))
         for bit in reversed(range(self.cut_count.bit_length())):
             further = F.col("_slice") + (1 << bit)
             reached = F.get("_cuts", further - 1) <= F.struct(*self.order)
             rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-        return rows.drop("_cuts")
+        return rows.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
 
     def runs(self, rows: DataFrame, value: str, measures: Sequence[Column] = ()) -> DataFrame:
         """Collapse each longest run of equal ``value``, null included, along a single order column.
