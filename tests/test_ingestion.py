@@ -9,8 +9,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.staged import stage
 from tests.support import assert_same
+from tillhouse.jobs import raw_files
 from tillhouse.jobs.monitoring import row_accounting
+from tillhouse.session import settings
 from tillhouse.sources.feeds import CLICKSTREAM, FEEDS, LINEAGE, ORDER_ITEMS, ORDERS, PRODUCTS, change_envelope
 from tillhouse.sources.formats import UNPARSED, CsvDialect, parse_json_lines
 from tillhouse.sources.staging import Staging
@@ -85,11 +88,57 @@ def test_a_change_feed_is_a_named_stream_that_sql_can_read(spark, awkward, feed)
 def test_the_accounting_notices_that_silver_lags_behind(spark, warehouse):
     drop_file(warehouse, PRODUCTS, "batch_no=1/a.csv", PRODUCT_HEADER, "p1,s1", "p1,s2", "p2,s3", "p3")
     bronze.ingest(warehouse, [PRODUCTS])
-    assert_same(row_accounting(spark, warehouse.folder).where("raw_rows > 0"), [("products", 4, 1, 0, 1, 0, 2)])
+    assert_same(row_accounting(spark, warehouse.folder).where("raw_rows > 0"), [("products", 4, 1, 0, 1, 0, 2, 0)])
+    silver.maintain(warehouse, PRODUCTS)
+    drop_file(warehouse, PRODUCTS, "batch_no=2/a.csv", PRODUCT_HEADER, "p1,s2,,,,9")
+    bronze.ingest(warehouse, [PRODUCTS])
+    assert_same(row_accounting(spark, warehouse.folder).where("raw_rows > 0"), [("products", 5, 1, 0, 2, 2, 0, 1)])
+
+
+def test_loose_files_and_numbered_deliveries_cannot_be_mixed(warehouse):
+    drop_file(warehouse, PRODUCTS, "loose.csv", PRODUCT_HEADER, "p1,s1,,,,5")
+    drop_file(warehouse, PRODUCTS, "batch_no=99/a.csv", PRODUCT_HEADER, "p1,s1,,,,9")
+    with pytest.raises(ValueError, match="loose.csv"):
+        bronze.ingest(warehouse, [PRODUCTS])
+
+
+def test_a_large_file_is_split_over_tasks_and_a_stray_quote_loses_no_row(spark, warehouse):
+    lines = ['p,s,"Tent', *(f"p{number},s,Mat,Camping,1,2" for number in range(999))]
+    drop_file(warehouse, PRODUCTS, "batch_no=1/a.csv", PRODUCT_HEADER, *lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 8_000}):
+        bronze.ingest(warehouse, [PRODUCTS])
+    rows = warehouse.read("bronze_products")
+    assert rows.count() == 1_000 and len(rows.inputFiles()) == 3
 
 
-def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), csv_dialect=CsvDialect.LINES)
+def test_where_fields_may_span_lines_what_a_stray_quote_swallows_is_quarantined(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), csv_dialect=CsvDialect.RFC4180)
+    drop_file(warehouse, PRODUCTS, "a.csv", PRODUCT_HEADER, 'p1,s,"two\nlines","",5d,2', 'p2,s,"Tent', "p3,s,Mat,,1,2")
+    bronze.ingest(warehouse, [PRODUCTS])
+    valid = warehouse.read("bronze_products_valid").select(*PRODUCTS.columns)
+    assert_same(valid, [("p1", "s", "two\nlines", "", None, 2.0)])
+    assert "p3,s,Mat" in warehouse.read("bronze_products_quarantined").first()[UNPARSED]
+
+
+def test_readers_ingestion_and_audit_agree_on_treacherous_lines(spark, tmp_path):
+    event = '{"event_id":"a","event_type":"b","event_timestamp":"c"'
+    events = [event + end for end in ("}", "}\r", "}]} junk", "},0] junk", ',"z":NaN}', ",'z':1}", '}],"_seal":0}')]
+    products = [PRODUCT_HEADER, "p1,s,,,5d,12f", "p2,s,lone\rreturn,,0x1p3,1e3\r", '\0p3,s,"",\ufdd2,.5,"7"\r']
+    lines = [
+        {"file_path": feed, "line_no": number, "feed": feed, "line_text": text}
+        for feed, texts in (("clickstream", events), ("products", products))
+        for number, text in enumerate(texts, 1)
+    ]
+    folder = stage(tmp_path, landing_lines=lines)
+    assert_same(raw_files.read_json_clickstream(spark, folder).select("event_id"), [("a",)] * 2 + [(None,)] * 5)
+    read = raw_files.read_csv_products(spark, folder).select("name", "weight_kg", "price_usd")
+    assert_same(read, [(None, None, None), ("lone\rreturn", None, 1000.0), (None, 0.5, 7.0)])
+    routes = raw_files.ingest_text_files(spark, folder).drop("file_path")
+    assert_same(routes, [("clickstream", 7, 2, 5), ("products", 3, 3, 0)])
+    assert_same(raw_files.landing_audit(spark, folder).where("row_count > 0").select("row_count"), [(7,), (3,)])
+
+
+def test_a_stray_quote_spoils_only_its_own_line(warehouse):
     lines = 'p1,s1,"Tent,Camping,1,2', "", 'p2,s2,"Pot, 9""",Camping,"1,5",2,extra', "p3,s3,Mat,Camping,1,2"
     drop_file(warehouse, PRODUCTS, "a.csv", "any,header", *lines)
     bronze.ingest(warehouse, [PRODUCTS])
@@ -122,6 +171,15 @@ def test_a_delivery_lands_only_once(spark, warehouse, awkward):
     assert_same(totals, [(feed.name, events.count() if feed is CLICKSTREAM else 0) for feed in FEEDS])
 
 
+def test_a_delivery_that_is_staged_in_parts_is_ingested_whole_and_once(spark, warehouse, tmp_path):
+    first, second = ({"product_id": name, "sku": "", "name": "a\nb \ufdd4n"} for name in ("p1", "p2"))
+    for rows in ([first], [first, second], []):
+        staged = Staging(spark, stage(tmp_path / "in", products=rows)).read(PRODUCTS)
+        warehouse.landing.deliver(PRODUCTS, staged)
+        bronze.append_new_files(warehouse, PRODUCTS)
+        assert_same(warehouse.read("bronze_products").select(staged.columns), staged)
+
+
 def test_the_audit_does_not_mistake_an_unreadable_file_for_an_empty_one(warehouse):
     drop_file(warehouse, ORDERS, "batch_no=1/a.csv.gz", "not compressed at all")
     with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):

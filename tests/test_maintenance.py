@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from tests.staged import stage
 from tests.support import SQL, assert_same, run_sql
 from tillhouse.jobs import maintenance
+from tillhouse.plans.retail import StoredRetailData
 from tillhouse.sources.feeds import ORDER_ITEMS
+from tillhouse.sources.landing import FIRST_REPLAY
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import TableDefinition, VersionedTable
 from tillhouse.streaming import bronze
+from tillhouse.streaming.counters import watch_delivery_quality
 
 
 @pytest.fixture
@@ -65,7 +68,7 @@ def test_rows_appended_during_a_compaction_are_not_lost(spark, fragmented, monke
 def test_a_repaired_line_is_sent_once_and_the_quarantine_is_not_edited(spark, warehouse, tmp_path):
     lines = [{"order_item_id": sku, "order_id": "o", "sku": sku, "quantity": 1} for sku in ("A", "A", "B", "shared")]
     warehouse.landing.deliver(ORDER_ITEMS, Staging(spark, stage(tmp_path / "in", order_items=lines)).read(ORDER_ITEMS))
-    bronze.ingest(warehouse, [ORDER_ITEMS])
+    bronze.ingest(warehouse)
     quarantine = warehouse.read("bronze_order_items_quarantined").toArrow()
     products = spark.createDataFrame([("a", "A"), ("b", "B"), ("c", "shared"), ("d", "shared")], ["product_id", "sku"])
 
@@ -79,3 +82,7 @@ def test_a_repaired_line_is_sent_once_and_the_quarantine_is_not_edited(spark, wa
     for _ in range(2):
         assert_same(replay(products)[1], [("a",), ("a",), ("b",)])
     assert_same(warehouse.read("bronze_order_items_quarantined"), quarantine)
+    audit = warehouse.landing.audit().where("feed = 'order_items'").select("batch_no", "row_count")
+    assert_same(audit, [(1, 4), (FIRST_REPLAY, 6), (FIRST_REPLAY + 1, 7)])
+    quality = watch_delivery_quality(warehouse, StoredRetailData(warehouse)).select("batch_no", "raw_rows")
+    assert_same(quality, [(1, 4), (FIRST_REPLAY, 2), (FIRST_REPLAY + 1, 1)])

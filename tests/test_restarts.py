@@ -103,6 +103,16 @@ def test_a_live_table_survives_split_deliveries_and_a_crash(spark, warehouse, aw
     assert_same(result, run_sql(folder, SQL[DEFINITION_OF[table]]))
 
 
+def test_half_a_delivery_raises_no_alert(spark, warehouse, tmp_path):
+    count = {"product_id": "p", "snapshot_date": "2025-03-04", "quantity_available": 20}
+    folder = stage(tmp_path / "in", 2, inventory=[{**count, "snapshot_id": id_, "warehouse_id": id_} for id_ in "ab"])
+    with settings(spark, {BATCH_BYTES_SETTING: 1}):
+        LIVE_JOBS["live_stock_alerts"](warehouse, open_retail(spark, folder))
+    assert warehouse.table("live_stock_reports").next_step() == 2
+    for step in (1, 2):
+        assert_same(warehouse.table("live_stock_alerts").read_state(before_step=step), [])
+
+
 def test_a_backlog_is_loaded_in_several_steps(spark, warehouse, awkward):
     with settings(spark, {BATCH_BYTES_SETTING: 1}):
         silver.maintain(warehouse, ORDERS, rows=open_retail(spark, awkward).stream(ORDERS))

@@ -53,7 +53,7 @@ def _parameters(options: Namespace) -> Parameters:
 
 
 def _land(options: Namespace) -> DataFrame:
-    """Write the deliveries of a staging folder into the landing zone, skipping those already there."""
+    """Write the deliveries of a staging folder into the landing zone, skipping the rows already there."""
     warehouse = _warehouse(options)
     staging = Staging(warehouse.spark, options.staging)
     wanted = F.lit(True) if options.batch is None else F.col("batch_no") == options.batch
@@ -169,7 +169,7 @@ def _parser() -> ArgumentParser:
     place = ArgumentParser(add_help=False, parents=[spark])
     place.add_argument("--root", required=True, help="the folder that holds the warehouse's environments")
     place.add_argument("--environment", help="default: the setting spark.tillhouse.environment, or dev")
-    place.add_argument("--csv-dialect", choices=[dialect.value for dialect in CsvDialect], default="rfc4180")
+    place.add_argument("--csv-dialect", choices=[dialect.value for dialect in CsvDialect], default="lines")
     place.add_argument("--feed-folder", type=_setting, action="append", default=[], metavar="FEED=FOLDER")
 
     business = ArgumentParser(add_help=False)

@@ -93,11 +93,12 @@ def repair_lines(quarantined: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def replay_quarantine(warehouse: Warehouse, products: DataFrame) -> DataFrame:
-    """Land the repairable order lines as a new drop of files, ingest them, and return all outcomes.
+    """Land the repairable order lines as a new delivery, ingest them, and return all outcomes.
 
     The quarantine is never edited. A ledger records each line before it is sent, so no line goes out
-    twice, while one that cannot be repaired yet is tried again next time. A line keeps the ``batch_no``
-    it first came with, so that its repair cannot outrank a correction that was delivered later.
+    twice, while one that cannot be repaired yet is tried again next time. The audit and the quality
+    monitor count the replay by itself. For ordering, a line keeps the ``batch_no`` that it first came with, so that
+    its repair cannot outrank a correction that was delivered later.
     """
     ledger = warehouse.table("replayed_order_items")
     outcomes = repair_lines(warehouse.read("bronze_order_items_quarantined"), products)
@@ -105,7 +106,7 @@ def replay_quarantine(warehouse: Warehouse, products: DataFrame) -> DataFrame:
 
     def send(number: int) -> None:
         lines = ledger.read().where(F.col("replay_no") == number)
-        warehouse.landing.deliver(ORDER_ITEMS, lines, subfolder=f"replay-{number}")
+        warehouse.landing.deliver(ORDER_ITEMS, lines, replay=number)
 
     replay_no = ledger.next_step()
     if replay_no:

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.numbers import exchange_rate
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.keys import row_digest
 from tillhouse.operators.rules import passes
 from tillhouse.plans.parameters import DEFAULTS, Parameters
 from tillhouse.plans.pricing import price_orders
@@ -18,24 +19,29 @@ from tillhouse.streaming.silver import FLOWS
 
 def _count_layers(data: RetailData, feed: Feed) -> DataFrame:
     flow, raw = FLOWS[feed], data.raw(feed)
-    due = F.count_distinct(*flow.kept_as.grain) if flow.kept_as else F.count("*")
-    counts = [
-        raw.agg(F.count("*").alias("raw"), F.count_if(passes(feed.gate)).alias("valid")),
-        flow.conform(raw).agg(F.count("*").alias("usable"), due.alias("due")),
-        data.silver_table(flow.table).agg(F.count("*").alias("stored")),
-    ]
-    return union_all(counts).withColumn("feed", F.lit(feed.name))
+    is_usable = passes(feed.gate) & (flow.sequence().isNotNull() if flow.sequence else True)
+    routes = raw.agg(F.count("*"), F.count_if(passes(feed.gate)), F.count_if(is_usable)).toDF("raw", "valid", "usable")
+
+    stored = data.silver_table(flow.table)
+    due = flow.kept_as.build(flow.conform(raw)) if flow.kept_as else flow.conform(raw)
+    sides = {"due": due.select(stored.columns), "stored": stored}
+    digests = union_all(rows.select(*row_digest(rows), F.lit(1).alias(side)) for side, rows in sides.items())
+    copies = digests.groupBy(digests.columns[:-2]).agg(*[F.count(side).alias(side) for side in sides])
+    compared = copies.selectExpr("due", "stored", "greatest(due - stored, 0) AS unstored")
+    return union_all([routes, compared]).withColumn("feed", F.lit(feed.name))
 
 
 def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw row of each feed, and check that silver holds as many rows as are due.
+    """Account for every raw row of each feed, and check that silver holds the rows that are due.
 
     A row is quarantined by the gate, unsequenced if it lacks the value that orders changes, superseded by
-    a repeat or correction, or due in silver. ``missing_rows`` is not 0 if silver lags behind or is damaged.
+    a repeat or correction, or due in silver. Where silver lags behind or is damaged, ``missing_rows`` counts
+    the due rows that it has nothing for, and ``stale_rows`` those that it holds with other values.
     """
     data = open_retail(spark, data_dir)
     counts = union_all(_count_layers(data, feed) for feed in FEEDS)
-    per_feed = counts.groupBy("feed").agg(*[F.sum(name).alias(name) for name in counts.columns if name != "feed"])
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns if name != "feed"]
+    per_feed = counts.groupBy("feed").agg(*totals)
     return per_feed.selectExpr(
         "feed",
         "raw AS raw_rows",
@@ -44,6 +50,7 @@ def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
         "usable - due AS superseded_rows",
         "stored AS silver_rows",
         "due - stored AS missing_rows",
+        "unstored - greatest(due - stored, 0) AS stale_rows",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.rules import IS_QUARANTINED
 from tillhouse.sources.feeds import CLICKSTREAM, CUSTOMERS, FEEDS, PRODUCTS, Feed
-from tillhouse.sources.formats import CsvDialect, parse_csv_lines, parse_json_lines
+from tillhouse.sources.formats import parse_csv_lines, parse_json_lines
 from tillhouse.sources.landing import archive_id, archive_id_of
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.warehouse import ScratchWarehouse, Warehouse
@@ -39,7 +39,7 @@ def read_change_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _restored(archived_lines: DataFrame) -> Warehouse:
-    warehouse = ScratchWarehouse(archived_lines.sparkSession, csv_dialect=CsvDialect.LINES)
+    warehouse = ScratchWarehouse(archived_lines.sparkSession)
     warehouse.landing.restore(archived_lines)
     return warehouse
 

@@ -40,7 +40,7 @@ PUBLISHED_TABLES = (
 
 
 def land(warehouse: Warehouse, deliveries: Mapping[Feed, DataFrame]) -> None:
-    """Land the rows of any number of feeds as files. Deliveries that have landed before are skipped."""
+    """Land the rows of any number of feeds as files. Rows that have landed before are skipped."""
     run_concurrently(warehouse.spark, [partial(warehouse.landing.deliver, *item) for item in deliveries.items()])
 
 
@@ -122,7 +122,7 @@ def landing_to_gold_run(
 ) -> DataFrame:
     """Land all six feeds, take them through bronze, silver and gold, and count every published table.
 
-    With a ``root`` the warehouse is kept there, and a later call adds only the deliveries that are new.
+    With a ``root`` the warehouse is kept there, and a later call adds only the rows that are new.
     """
     warehouse = _landed(spark, data_dir, root, environment)
     run(warehouse, parameters)

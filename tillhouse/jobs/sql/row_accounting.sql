@@ -1,7 +1,8 @@
 -- uses: ingestion_run, silver_customers, silver_orders, silver_order_items_all
 -- uses: silver_products, silver_inventory, silver_clickstream
 SELECT feed, raw_rows, quarantined_rows, unsequenced_rows,
-       valid_rows - unsequenced_rows - silver_rows AS superseded_rows, silver_rows, 0::bigint AS missing_rows
+       valid_rows - unsequenced_rows - silver_rows AS superseded_rows, silver_rows,
+       0::bigint AS missing_rows, 0::bigint AS stale_rows
 FROM ingestion_run JOIN (
     SELECT 'customers', count(*), (SELECT count(*) FROM valid_customer_changes WHERE ts_ms IS NULL)
     FROM silver_customers

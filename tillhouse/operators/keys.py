@@ -22,7 +22,7 @@ def require_primary_key(rows: DataFrame, keys: Sequence[str]) -> None:
 
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
     """The null and the repeated values of ``key``, with their numbers of rows and of different rows."""
-    variants = rows.groupBy(F.col(key).alias("key_value"), *_digest(rows)).count()
+    variants = rows.groupBy(F.col(key).alias("key_value"), *row_digest(rows)).count()
     counted = variants.groupBy("key_value").agg(
         F.sum("count").alias("row_count"), F.count("*").alias("variant_count")
     )
@@ -31,7 +31,7 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
     return listed.where(F.isnotnull("violation"))
 
 
-def _digest(rows: DataFrame) -> list[Column]:
+def row_digest(rows: DataFrame) -> list[Column]:
     """128 bits of hash of a whole row, shuffled in its place. Spark's hashes skip nulls, so those are marked."""
     content = [*rows.columns, *map(F.isnull, rows.columns)]
     return [F.xxhash64(F.lit(seed), *content).alias(f"_digest_{seed}") for seed in (0, 1)]

@@ -264,6 +264,7 @@ _LIVE = [
             "snapshot_date": "date",
             **_counts("quantity_available", "batch_no"),
         },
+        bookkeeping={"_step": "bigint"},
     ),
     TableDefinition(
         "live_stock_alerts",

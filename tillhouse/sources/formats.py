@@ -2,8 +2,9 @@
 
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.sources.feeds import Columns, ddl
 
@@ -16,27 +17,74 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": UNPARSED}
+# Spark reads "" as null unless null has another spelling. Noncharacters such as these occur in no real text.
+_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": UNPARSED, "nullValue": "\ufdd0null\ufdd1"}
+# With these, the CSV reader only skips the header, which the text reader cannot, and leaves each line whole.
+_WHOLE_LINE_OPTIONS = {**_CSV_OPTIONS, "sep": "\ufdd2", "quote": "\ufdd3", "escape": "\ufdd3", "lineSep": "\n"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": UNPARSED}
+
+# How the warehouse's own CSV exports spell line breaks within a value, so that every record stays on one line.
+_ESCAPES = {"\ufdd4": "\ufdd4e", "\n": "\ufdd4n", "\r": "\ufdd4r"}
+_DECIMAL = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|-?Inf(inity)?)\s*$"
 
 
 class CsvDialect(Enum):
     """How a sender writes CSV. In both, fields bind by position and a quote inside quotes is doubled.
 
-    ``RFC4180`` carries any value unchanged: quoted fields may span lines, and ``""`` is empty text.
-    ``LINES`` is for files that may be damaged or very large: every line is one record, so a stray quote
-    spoils only its own line and a file can be split over many tasks. Any empty field is null.
+    In ``LINES`` every line is one record, so a stray quote spoils only its own line and a file can be split over
+    many tasks. Any empty field is null. In ``RFC4180`` quoted fields may span lines and ``""`` is empty text, but
+    a file is read by one task, and a stray quote takes the lines after it into the quarantine as one record.
     """
 
-    RFC4180 = "rfc4180"
     LINES = "lines"
+    RFC4180 = "rfc4180"
+
+    def scan(self, reader: DataFrameReader | DataStreamReader, path: str, columns: Columns) -> DataFrame:
+        """The records of the files under ``path``, still as text."""
+        if self is CsvDialect.LINES:
+            return reader.options(**_WHOLE_LINE_OPTIONS).csv(path, record_schema({"value": "string"}), header=True)
+        return reader.options(**_CSV_OPTIONS).csv(path, _csv_schema(columns), header=True, multiLine=True)
+
+    def parse(self, scanned: DataFrame, columns: Columns, is_export: Column) -> DataFrame:
+        """Turn what ``scan`` gave into the declared columns. ``is_export`` marks the rows from ``for_export``."""
+        if self is CsvDialect.LINES:
+            lines = scanned.withColumn("value", F.coalesce(UNPARSED, "value")).drop(UNPARSED)
+            records = parse_csv_lines(lines, "value", columns, keeps_empty=is_export)
+        else:
+            is_whole = F.isnull(UNPARSED) | ~F.col(UNPARSED).rlike(r"\S\s*\n\s*\S")
+            records = scanned.withColumns({name: F.when(is_whole, F.col(name)) for name in columns})
+            records = _with_decimals(records, columns, F.concat_ws(",", *columns))
+        texts = [name for name, kind in columns.items() if kind == "string"]
+        return records.withColumns({name: F.when(is_export, _unescaped(name)).otherwise(F.col(name)) for name in texts})
+
+
+def for_export(rows: DataFrame, columns: Columns) -> DataFrame:
+    """Prepare rows to be written as CSV that carries every value unchanged in either dialect."""
+
+    def escaped(value: Column) -> Column:
+        for plain, escape in _ESCAPES.items():
+            value = F.replace(value, F.lit(plain), F.lit(escape))
+        return value
+
+    return rows.withColumns({name: escaped(F.col(name)) for name, kind in columns.items() if kind == "string"})
+
+
+def _unescaped(value: Column | str) -> Column:
+    for plain, escape in reversed(_ESCAPES.items()):
+        value = F.replace(value, F.lit(escape), F.lit(plain))
+    return value
+
+
+def _csv_schema(columns: Columns) -> str:
+    return record_schema({name: "string" if kind == "double" else kind for name, kind in columns.items()})
+
 
-    @property
-    def read_options(self) -> dict[str, str]:
-        options = {"escape": '"', "columnNameOfCorruptRecord": UNPARSED}
-        if self is CsvDialect.RFC4180:
-            # Spark reads "" as null unless null has another spelling. Noncharacters occur in no real text.
-            options |= {"multiLine": "true", "nullValue": "\ufdd0null\ufdd1"}
-        return options
+def _with_decimals(records: DataFrame, columns: Columns, original: Column) -> DataFrame:
+    """Cast the fields that were read as text because Spark would take Java literals, such as 5d, for numbers."""
+    doubles = [name for name, kind in columns.items() if kind == "double"]
+    numbers = {name: F.when(F.col(name).rlike(_DECIMAL), F.col(name).try_cast("double")) for name in doubles}
+    flaws = [F.when(F.isnotnull(name) & number.isNull(), original) for name, number in numbers.items()]
+    return records.withColumns({**numbers, UNPARSED: F.coalesce(UNPARSED, *flaws)})
 
 
 def record_schema(columns: Columns) -> str:
@@ -51,14 +99,19 @@ def is_blank(line: str) -> Column:
 
 def is_well_formed_json(line: str) -> Column:
     """Whether a line is one whole JSON value. As an array item it is read to its very end, trailing text included."""
-    as_array_item = F.concat(F.lit("["), F.col(line), F.lit(",0]"))
-    return F.json_array_length(as_array_item).eqNullSafe(2)
+    seal = F.xxhash64(line).cast("string")
+    as_array_item = F.concat(F.lit("["), F.col(line), F.lit(","), seal, F.lit("]"))
+    items = F.from_json(as_array_item, "array<string>", _JSON_OPTIONS)
+    return F.slice(items, 2, 2).eqNullSafe(F.array(seal))
 
 
-def parse_csv_lines(lines: DataFrame, line: str, columns: Columns) -> DataFrame:
-    """Replace the text column ``line`` by its fields. Blank lines are skipped."""
-    record = F.from_csv(line, record_schema(columns), CsvDialect.LINES.read_options)
-    return _expand(lines.where(~is_blank(line)), record).drop(line)
+def parse_csv_lines(lines: DataFrame, line: str, columns: Columns, keeps_empty: Column | bool = False) -> DataFrame:
+    """Replace the text column ``line``, less a Windows line end, by its fields. Blank lines are skipped."""
+    text = F.when(F.col(line).endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
+    records = _expand(lines.where(~is_blank(line)), F.from_csv(text, _csv_schema(columns), _CSV_OPTIONS))
+    texts = [name for name, kind in columns.items() if kind == "string"]
+    records = records.withColumns({name: F.when((F.col(name) != "") | keeps_empty, F.col(name)) for name in texts})
+    return _with_decimals(records, columns, text).drop(line)
 
 
 def parse_json_lines(lines: DataFrame, line: str, columns: Columns) -> DataFrame:
@@ -66,11 +119,14 @@ def parse_json_lines(lines: DataFrame, line: str, columns: Columns) -> DataFrame
 
     A member of the wrong type is null and leaves the others alone. A line that is not well-formed gives
     nulls throughout. Left to itself, Spark keeps the members before a cut and ignores trailing text, so a
-    line is parsed inside a wrapper that any such flaw breaks. Only flawed lines are read a second time.
+    line is parsed inside a wrapper that any such flaw breaks. The wrapper ends in a hash of the line, so a
+    line cannot close it early. Only flawed lines are read a second time.
     """
-    wrapped = F.concat(F.lit('{"_items":['), F.col(line), F.lit("]}"))
-    attempt = F.from_json(wrapped, record_schema({"_items": f"array<struct<{ddl(columns)}>>"}), _JSON_OPTIONS)
-    is_intact = F.isnull(UNPARSED) & (F.size("_items") == 1)
+    seal = F.xxhash64(line)
+    wrapped = F.concat(F.lit('{"_items":['), F.col(line), F.lit('],"_seal":'), seal.cast("string"), F.lit("}"))
+    wrapper = {"_items": f"array<struct<{ddl(columns)}>>", "_seal": "bigint"}
+    attempt = F.from_json(wrapped, record_schema(wrapper), _JSON_OPTIONS)
+    is_intact = F.isnull(UNPARSED) & (F.size("_items") == 1) & (F.col("_seal") == seal)
     salvaged = F.when(is_well_formed_json(line), F.from_json(line, ddl(columns), _JSON_OPTIONS))
     parsed = _expand(lines.where(~is_blank(line)), attempt).withColumns(
         {

@@ -1,22 +1,30 @@
 """The landing zone: one growing folder of CSV or JSON Lines files per feed.
 
-A delivery's files lie in ``<feed>/batch_no=<n>/``. A file dropped anywhere else in the feed's folder
-counts as a delivery of its own, numbered by its modification time in epoch milliseconds.
+A delivery's files lie in ``<feed>/batch_no=<n>/``. Where a sender uses no such folders, each file counts as a
+delivery of its own, numbered by its modification time in epoch milliseconds. The two kinds of number cannot be
+compared, so a feed that has both is refused.
 """
 
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.files import Files
+from tillhouse.files import Files, escape_glob
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.feeds import FEEDS, Feed
-from tillhouse.sources.formats import CSV_WRITE_OPTIONS, CsvDialect, is_blank, parse_json_lines, record_schema
+from tillhouse.sources.formats import CSV_WRITE_OPTIONS, CsvDialect, for_export, is_blank, parse_json_lines
 from tillhouse.sources.staging import stream_reader, with_origin
 
 MAX_RECORDS_PER_FILE = 1_000_000
+# Replays are numbered from here, above any number that a sender or a modification time gives a delivery.
+FIRST_REPLAY = 10**15
+
+_EXPORT = "tillhouse-export-"
+# Spark's CSV reader passes over such lines.
+_ONLY_CONTROL_CHARACTERS = r"^[\x00-\x20]*$"
 
 
 def archive_id(file_path: str) -> Column:
@@ -33,9 +41,19 @@ def _folder_value(path: Column, name: str) -> Column:
     return F.substring_index(F.substring_index(path, f"/{name}=", -1), "/", 1)
 
 
+def _folder_number(path: str, name: str) -> Column:
+    return _folder_value(F.col(path), name).try_cast("bigint")
+
+
 def _delivery_number() -> Column:
-    from_folder = _folder_value(F.col("_metadata.file_path"), "batch_no").try_cast("bigint")
-    return F.coalesce(from_folder, F.unix_millis("_metadata.file_modification_time"))
+    from_time = F.unix_millis("_metadata.file_modification_time")
+    return F.coalesce(_folder_number("_metadata.file_path", "batch_no"), from_time)
+
+
+def arrival_number(source_file: str, batch_no: Column | str) -> Column:
+    """The delivery that brought a row. A replayed row keeps its old ``batch_no``, but only for ordering."""
+    replay = F.when(F.col(source_file).contains("/replay="), _folder_number(source_file, "replay"))
+    return F.coalesce(replay + FIRST_REPLAY, batch_no)
 
 
 class LandingZone:
@@ -48,7 +66,7 @@ class LandingZone:
         self,
         spark: SparkSession,
         folder: str,
-        csv_dialect: CsvDialect = CsvDialect.RFC4180,
+        csv_dialect: CsvDialect = CsvDialect.LINES,
         feed_folders: Mapping[str, str] | None = None,
     ):
         own_folders = {feed.name: f"{folder}/{feed.name}" for feed in FEEDS}
@@ -64,19 +82,34 @@ class LandingZone:
         """Where the feed's files land."""
         return self._feed_folders[feed.name]
 
-    def deliver(self, feed: Feed, rows: DataFrame, subfolder: str = "") -> None:
+    def deliver(self, feed: Feed, rows: DataFrame, replay: int | None = None) -> None:
         """Write ``rows`` as files in the feed's format, one folder per ``batch_no``.
 
-        A delivery that has landed before is left as it is, so a repeated call adds nothing. Rows of an
-        old delivery can be sent on purpose under a new ``subfolder``.
+        Only what earlier calls have not landed is written, repeats counted. So a repeated call adds nothing, and
+        a delivery that has grown or was interrupted is completed. Rows of old deliveries can be sent again on
+        purpose under the number of a ``replay``.
         """
-        target = f"{self.folder_of(feed)}/{subfolder}"
-        landed = [int(name.removeprefix("batch_no=")) for name in self._files.find(target, "batch_no=*")]
-        pending = rows.where(~F.col("batch_no").isin(landed)) if landed else rows
-        writer = pending.select(*feed.columns, F.lit(feed.name).alias("feed"), "batch_no").write
-        options = CSV_WRITE_OPTIONS if feed.format == "csv" else {}
+        subfolder = "" if replay is None else f"/replay={replay}"
+        pending = self._not_landed(feed, rows.select(*feed.columns, "batch_no"), self.folder_of(feed) + subfolder)
+        options = {}
+        if feed.format == "csv":
+            pending, options = for_export(pending, feed.columns), CSV_WRITE_OPTIONS
+        writer = pending.withColumn("feed", F.lit(feed.name)).write.partitionBy("feed", "batch_no")
         writer = writer.format(feed.format).options(**options, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-        self._land(writer.partitionBy("feed", "batch_no"), subfolder)
+        self._land(writer, subfolder, f"/{_EXPORT}{uuid.uuid4().hex}")
+
+    def _not_landed(self, feed: Feed, rows: DataFrame, folder: str) -> DataFrame:
+        """Checksums settle most deliveries. Only those that differ from what has landed are compared row by row."""
+        paths = self._files.find(folder, f"batch_no=*/{_EXPORT}*")
+        exported = {int(path.split("/")[0].removeprefix("batch_no=")) for path in paths}
+        offered = _checksums(rows.where(F.col("batch_no").isin(exported))) if exported else {}
+        if not offered:
+            return rows
+        exports = f"{escape_glob(folder)}/batch_no={{{','.join(map(str, offered))}}}/{_EXPORT}*"
+        landed = self._records(self.spark.read, feed, exports).select(rows.columns)
+        complete = [number for number, checksum in _checksums(landed).items() if offered[number] == checksum]
+        rows, landed = (side.where(~F.col("batch_no").isin(complete)) for side in (rows, landed))
+        return rows if len(complete) == len(offered) else rows.exceptAll(landed)
 
     def restore(self, archived_lines: DataFrame) -> None:
         """Turn archived lines back into files, to be read in the ``LINES`` dialect. Unknown feeds are skipped.
@@ -97,34 +130,45 @@ class LandingZone:
         )
         headers = lines.where(is_csv).groupBy(*piece_keys).agg(header.alias("line_text"))
         # A line of tabs is a record, but Spark's CSV reader would pass over it as blank unless it is quoted.
-        looks_blank = is_csv & F.col("line_text").rlike(r"^[\x00-\x20]+$") & ~is_blank("line_text")
+        looks_blank = is_csv & F.col("line_text").rlike(_ONLY_CONTROL_CHARACTERS) & ~is_blank("line_text")
         text = F.when(looks_blank, F.format_string('"%s"', "line_text")).otherwise(F.col("line_text"))
         body = lines.where(~is_header).select(*piece_keys, "line_no", text.alias("line_text"))
         pieces = union_all([headers, body]).repartition(*piece_keys).sortWithinPartitions(*piece_keys, "line_no")
         self._land(pieces.drop("line_no").write.format("text").partitionBy(*piece_keys))
 
-    def _land(self, writer: DataFrameWriter, subfolder: str = "") -> None:
-        """Write out of the readers' sight, then move each delivery into place whole."""
+    def _land(self, writer: DataFrameWriter, above: str = "", below: str = "") -> None:
+        """Write out of the readers' sight, then move each delivery whole to its place between these two subfolders."""
         incoming = f"{self.folder}/_incoming/{uuid.uuid4().hex}"
         self._files.make_temporary_folder(incoming)
         writer.mode("append").save(incoming)
         for path in self._files.find(incoming, "feed=*/batch_no=*"):
             feed_name, delivery = path.removeprefix("feed=").split("/")
-            target = "/".join(filter(None, (self._feed_folders[feed_name], subfolder, delivery)))
-            if not self._files.exists(target):
-                self._files.move(f"{incoming}/{path}", target)
+            self._files.move(f"{incoming}/{path}", f"{self._feed_folders[feed_name]}{above}/{delivery}{below}")
 
     def stream(self, feed: Feed) -> DataFrame:
         """The feed's records as a stream under its declared schema, with lineage and unparsed text."""
         folder = self.folder_of(feed)
         self._files.make_folder(folder)
+        self._refuse_mixed_numbering(folder)
         # By default Spark passes over files that are a week older than the newest one it has seen.
-        reader = stream_reader(self.spark).options(recursiveFileLookup=True, maxFileAge="36500d")
-        if feed.format == "csv":
-            reader = reader.schema(record_schema(feed.columns)).options(**self.csv_dialect.read_options)
-            return with_origin(reader.csv(folder, header=True)).withColumn("batch_no", _delivery_number())
-        lines = with_origin(reader.text(folder, lineSep="\n")).withColumn("batch_no", _delivery_number())
-        return parse_json_lines(lines, "value", feed.columns)
+        return self._records(stream_reader(self.spark).option("maxFileAge", "36500d"), feed, folder)
+
+    def _records(self, reader: DataFrameReader | DataStreamReader, feed: Feed, path: str) -> DataFrame:
+        reader = reader.option("recursiveFileLookup", True)
+        is_csv = feed.format == "csv"
+        scanned = self.csv_dialect.scan(reader, path, feed.columns) if is_csv else reader.text(path, lineSep="\n")
+        scanned = with_origin(scanned).withColumn("batch_no", _delivery_number())
+        if is_csv:
+            return self.csv_dialect.parse(scanned, feed.columns, F.col("_source_file").contains(f"/{_EXPORT}"))
+        return parse_json_lines(scanned, "value", feed.columns)
+
+    def _refuse_mixed_numbering(self, folder: str) -> None:
+        if all(name.startswith(("batch_no=", "replay=")) for name in self._files.find(folder, "[!_.]*")):
+            return
+        files = self.spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+        kinds = files.where(~F.col("path").contains("/replay=")).groupBy(_folder_number("path", "batch_no").isNull())
+        if len(examples := [row[1] for row in kinds.agg(F.min("path")).collect()]) > 1:
+            raise ValueError(f"put all or none of a feed's files in batch_no folders, unlike {' and '.join(examples)}")
 
     def audit(self, deliveries: DataFrame | None = None) -> DataFrame:
         """Per delivery and feed, the records landed so far: every line but headers and blanks, however bad.
@@ -148,10 +192,16 @@ class LandingZone:
 
     def _count_records(self, feed: Feed) -> DataFrame:
         lines = self.spark.read.text(self.folder_of(feed), lineSep="\n", recursiveFileLookup=True)
-        headers = 1 if feed.format == "csv" else 0
+        is_csv = feed.format == "csv"
         return (
-            lines.where(~is_blank("value"))
-            .groupBy(_delivery_number().alias("batch_no"), "_metadata.file_path")
-            .agg((F.count("*") - headers).alias("records"))
+            lines.where(~(F.col("value").rlike(_ONLY_CONTROL_CHARACTERS) if is_csv else is_blank("value")))
+            .groupBy(arrival_number("_metadata.file_path", _delivery_number()).alias("batch_no"), "_metadata.file_path")
+            .agg((F.count("*") - int(is_csv)).alias("records"))
             .select("batch_no", F.lit(feed.name).alias("source"), "records")
         )
+
+
+def _checksums(rows: DataFrame) -> dict[int, object]:
+    """A checksum of each delivery's rows. They are hashed as JSON because Spark's hashes skip nulls."""
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(28,0)"))
+    return dict(rows.groupBy("batch_no").agg(checksum).collect())

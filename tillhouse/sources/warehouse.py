@@ -27,7 +27,7 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         environment: str | None = None,
-        csv_dialect: CsvDialect = CsvDialect.RFC4180,
+        csv_dialect: CsvDialect = CsvDialect.LINES,
         feed_folders: Mapping[str, str] | None = None,
     ):
         self.spark = apply_defaults(spark)
@@ -87,10 +87,8 @@ class Warehouse:
 class ScratchWarehouse(Warehouse):
     """A fresh warehouse in shared storage for a single job. Its files and views go with the application."""
 
-    def __init__(
-        self, spark: SparkSession, environment: str | None = None, csv_dialect: CsvDialect = CsvDialect.RFC4180
-    ):
-        super().__init__(spark, scratch_folder(spark), environment, csv_dialect)
+    def __init__(self, spark: SparkSession, environment: str | None = None):
+        super().__init__(spark, scratch_folder(spark), environment)
 
     def _define_view(self, name: str, body: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW scratch_{self.environment}_{name} {body}")

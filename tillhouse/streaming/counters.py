@@ -14,6 +14,7 @@ from tillhouse.plans.marts import summarize_conversions
 from tillhouse.plans.retail import RetailData, open_retail
 from tillhouse.plans.silver import conform_events, is_event
 from tillhouse.sources.feeds import CLICKSTREAM, FEEDS
+from tillhouse.sources.landing import arrival_number
 from tillhouse.sources.warehouse import ScratchWarehouse, Warehouse
 from tillhouse.streaming.bronze import count_routes
 from tillhouse.streaming.runner import for_each_step, keep_aggregate
@@ -23,8 +24,9 @@ ALERT_PERCENT = 2
 
 def watch_delivery_quality(warehouse: Warehouse, data: RetailData, alert_percent: int = ALERT_PERCENT) -> DataFrame:
     """Bring ``live_delivery_quality`` up to date; a delivery with more bad rows than that raises an alert."""
+    delivery = arrival_number("_source_file", "batch_no").alias("batch_no")
     verdicts = union_all(
-        flag_failures(data.stream(feed), feed.gate).select(F.lit(feed.name).alias("feed"), "batch_no", IS_QUARANTINED)
+        flag_failures(data.stream(feed), feed.gate).select(F.lit(feed.name).alias("feed"), delivery, IS_QUARANTINED)
         for feed in FEEDS
     )
     bad, total = F.col("quarantined_rows"), F.col("raw_rows")

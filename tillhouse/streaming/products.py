@@ -21,7 +21,7 @@ def revise_alerts(alerts: DataFrame, reports: DataFrame, new_reports: DataFrame,
 
     A product is assessed again from its earliest new delivery on; the deliveries before it collapse into an
     opening level. When deliveries come whole and in order, alerts are only ever added. One is withdrawn
-    if the rest of its delivery, or an earlier delivery, turns up afterwards and contradicts it.
+    if the rest of its delivery, or an earlier delivery, turns up in a later run and contradicts it.
     """
     since = new_reports.groupBy("product_id").agg(F.min("batch_no").alias("_since"))
     moment = F.when(F.col("batch_no") >= F.col("_since"), F.col("batch_no"))
@@ -42,18 +42,25 @@ def revise_alerts(alerts: DataFrame, reports: DataFrame, new_reports: DataFrame,
 
 
 def watch_stock(warehouse: Warehouse, data: RetailData) -> DataFrame:
-    """Bring ``live_stock_alerts`` up to date."""
+    """Bring ``live_stock_alerts`` up to date.
+
+    Products are judged only once the stream has caught up, so where it cuts its micro-batches raises no alert.
+    """
     reports, alerts = warehouse.table("live_stock_reports"), warehouse.table("live_stock_alerts")
     threshold = data.parameters.stockout_threshold
 
-    def merge(snapshots: DataFrame, step: int) -> None:
-        new = reports.write(step, latest_snapshots(snapshots, "batch_no"))
-        products = new.select("product_id")
-        known = reports.read_state(products)
-        alerts.merge(step, products, lambda stored: revise_alerts(stored, known, new, threshold))
+    def record(snapshots: DataFrame, step: int) -> None:
+        reports.write(step, latest_snapshots(snapshots, "batch_no").withColumn("_step", F.lit(step)))
 
     snapshots = conform_snapshots(data.stream(INVENTORY)).select(*reports.definition.columns)
-    for_each_step(snapshots, warehouse.progress_folder(alerts.definition.name), merge)
+    for_each_step(snapshots, warehouse.progress_folder(reports.definition.name), record)
+
+    judged, recorded = alerts.next_step(), reports.next_step()
+    if judged < recorded:
+        new = reports.read_state().where(F.col("_step") >= judged)
+        products = new.select("product_id")
+        known = reports.read_state(products).drop("_step")
+        alerts.merge(recorded - 1, products, lambda stored: revise_alerts(stored, known, new, threshold))
     return alerts.read()
 
 
