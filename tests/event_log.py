@@ -44,3 +44,10 @@ class Activity:
         """For every task, the number of rows that it read from a shuffle."""
         metrics = [event["Task Metrics"] for event in self._events("TaskEnd") if "Task Metrics" in event]
         return [task["Shuffle Read Metrics"]["Total Records Read"] for task in metrics]
+
+    def files_read(self) -> int:
+        """How many files the scans were left with after pruning."""
+        metrics = [metric for node in self._planned() for metric in node["metrics"]]
+        counters = {metric["accumulatorId"] for metric in metrics if metric["name"] == "number of files read"}
+        updates = [update for event in self._events("DriverAccumUpdates") for update in event["accumUpdates"]]
+        return sum(value for counter, value in updates if counter in counters)

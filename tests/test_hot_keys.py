@@ -8,11 +8,13 @@ from tests.staged import stage
 from tests.support import SQL, assert_same, run_sql
 from tillhouse.operators import joins
 from tillhouse.operators.timeline import SLICE_ROWS_SETTING
+from tillhouse.plans.retail import open_retail
 from tillhouse.queries import all_queries
 from tillhouse.session import settings
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS
 from tillhouse.sources.staging import Staging, with_origin
-from tillhouse.streaming.silver import FLOWS, store_changes
+from tillhouse.streaming.events import keep_unique_events
+from tillhouse.streaming.silver import FLOWS, maintain, store_changes
 
 ROWS = 18_000
 HOT_ROWS = ROWS // 3
@@ -132,6 +134,35 @@ def test_a_merge_shuffles_only_what_it_touches(spark, warehouse, hot_keys, tmp_p
     assert warehouse.read(FLOWS[feed].table).count() == ROWS + 2
 
 
+def test_buckets_alone_keep_merges_and_reads_from_shuffling_a_table(spark, warehouse, tmp_path, monkeypatch):
+    def catch_up_with(numbers):
+        data = open_retail(spark, staged(tmp_path / "in", numbers))
+        keep_unique_events(warehouse, data)
+        maintain(warehouse, ORDER_ITEMS, rows=data.stream(ORDER_ITEMS))
+
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    catch_up_with(range(ROWS))
+    activity = Activity(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 24}):
+        catch_up_with(range(ROWS - 100, ROWS + 100))
+        tables = warehouse.read("live_unique_events"), spark.table("dev.silver_order_items")
+        assert [len(table.toArrow()) for table in tables] == [ROWS + 100] * 2
+    assert sum(activity.shuffled_rows_per_task()) < 2_000
+
+
+def test_a_hot_key_is_merged_into_stored_history_by_many_tasks(spark, warehouse, hot_keys):
+    changes = with_origin(Staging(spark, hot_keys).read(CUSTOMERS))
+    is_late = F.hash("ts_ms") % 4 == 0
+    with settings(spark, AS_IF_HUGE):
+        store_changes(warehouse, CUSTOMERS, changes.where(~is_late), step=0)
+        merging = Activity(spark)
+        written = store_changes(warehouse, CUSTOMERS, changes.where(is_late), step=1).count()
+        assert max(merging.shuffled_rows_per_task()) < HOT_ROWS * 0.6
+        reading = Activity(spark)
+        assert_same(warehouse.read("silver_customers"), run_sql(hot_keys, SQL["silver_customers"]))
+        assert sum(reading.shuffled_rows_per_task()) == written
+
+
 @pytest.mark.parametrize(("words", "most_kept"), [(1, 10_001), (1_024, 1_100)], ids=["overfull", "roomy"])
 def test_narrowing_never_loses_a_matching_row(spark, monkeypatch, words, most_kept):
     monkeypatch.setattr(joins, "FILTER_WORDS", words)

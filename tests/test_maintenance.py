@@ -3,26 +3,36 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.event_log import Activity
 from tests.staged import stage
 from tests.support import SQL, assert_same, run_sql
 from tillhouse.jobs import maintenance
 from tillhouse.plans.retail import StoredRetailData
 from tillhouse.sources.feeds import ORDER_ITEMS
 from tillhouse.sources.landing import FIRST_REPLAY
+from tillhouse.sources.sinks import APPEND_NO, DailyLog, SinkDefinition
 from tillhouse.sources.staging import Staging
-from tillhouse.sources.tables import TableDefinition, VersionedTable
 from tillhouse.streaming import bronze
 from tillhouse.streaming.counters import watch_delivery_quality
+from tillhouse.streaming.runner import catch_up
+
+
+def append(log, rows):
+    rows.write.mode("append").parquet(f"{log.folder}_inbox")
+    arriving = log.spark.readStream.schema(rows.schema).parquet(f"{log.folder}_inbox")
+    catch_up(log.writer(arriving), f"{log.folder}_progress")
+    return rows
 
 
 @pytest.fixture
 def fragmented(spark, tmp_path):
     """Three appends of four files each. Day 1 holds most of the rows, and they are all alike."""
-    table = VersionedTable(spark, str(tmp_path), TableDefinition("log", "", {"text": "string", "day": "int"}))
-    for step in range(3):
+    definition = SinkDefinition("log", "", {"text": "string", "day": "int"}, "log", ["day", APPEND_NO])
+    log = DailyLog(spark, str(tmp_path / "log"), definition)
+    for _ in range(3):
         day = "CASE id % 10 WHEN 0 THEN NULL WHEN 1 THEN 2 ELSE 1 END AS day"
-        table.write(step, spark.range(0, 1_000, 1, 4).selectExpr("'same' AS text", day))
-    return table
+        append(log, spark.range(0, 1_000, 1, 4).selectExpr("'same' AS text", day))
+    return log
 
 
 def test_compaction_reports_the_events_of_each_day(spark, awkward):
@@ -36,32 +46,58 @@ def test_compaction_reports_the_events_of_each_day(spark, awkward):
     assert max(report["files_before"].to_pylist()) > 1
 
 
-def test_compaction_keeps_the_rows_and_later_appends_go_on(spark, fragmented):
+def test_compaction_keeps_the_rows_and_rewrites_each_of_them_once(spark, fragmented):
     before = fragmented.read()
-    assert_same(maintenance.compact(fragmented, "day"), [(None, 300, 12, 1), (2, 300, 12, 1), (1, 2_400, 12, 1)])
-    assert len(fragmented.read().inputFiles()) == 3
-    added = fragmented.write(3, spark.sql("SELECT 'new' AS text, 5 AS day"))
+    assert_same(maintenance.compact(fragmented), [(None, 300, 12, 1), (2, 300, 12, 1), (1, 2_400, 12, 1)])
+    assert_same(maintenance.compact(fragmented), [])
+    assert len(fragmented.compactions()) == 1
+    added = append(fragmented, spark.sql("SELECT 'new' AS text, 5 AS day"))
+    assert_same(fragmented.read(), before.union(added))
+    assert_same(spark.sql(fragmented.statement()), before.union(added))
+    assert_same(maintenance.compact(fragmented), [(5, 1, 1, 1)])
     assert_same(fragmented.read(), before.union(added))
 
 
+def test_a_filter_on_one_day_opens_only_its_files(spark, fragmented):
+    def files_opened():
+        activity = Activity(spark)
+        assert len(fragmented.read().where("day = 2").collect()) == 300
+        return activity.files_read()
+
+    assert files_opened() == 12
+    maintenance.compact(fragmented)
+    assert files_opened() == 1
+
+
+def test_a_stream_follows_a_log_across_compactions_without_doubling_rows(spark, fragmented, tmp_path):
+    def followed():
+        writer = fragmented.stream().writeStream.format("parquet").option("path", str(tmp_path / "copy"))
+        catch_up(writer, str(tmp_path / "copy_progress"))
+        return spark.read.parquet(str(tmp_path / "copy"))
+
+    assert followed().count() == 3_000
+    append(fragmented, spark.sql("SELECT 'new' AS text, 5 AS day"))
+    maintenance.compact(fragmented)
+    assert_same(followed(), fragmented.read())
+
+
 def test_a_rewrite_that_loses_rows_is_not_switched_to(fragmented, monkeypatch):
-    rewrite, versions = fragmented.rewrite, fragmented.versions()
-    monkeypatch.setattr(fragmented, "rewrite", lambda rows, *more: rewrite(rows.where("day IS NOT NULL"), *more))
+    add = fragmented.add_compaction
+    monkeypatch.setattr(fragmented, "add_compaction", lambda rows, *more: add(rows.where("day IS NOT NULL"), *more))
     with pytest.raises(maintenance.CompactionError):
-        maintenance.compact(fragmented, "day")
-    assert fragmented.versions() == versions
+        maintenance.compact(fragmented)
+    assert fragmented.compactions() == []
     assert fragmented.read().count() == 3_000
 
 
 def test_rows_appended_during_a_compaction_are_not_lost(spark, fragmented, monkeypatch):
-    def read_then_append(read=fragmented.read_located):
+    def read_then_append(read=fragmented.uncompacted):
         rows = read()
-        fragmented.write(3, spark.sql("SELECT 'new' AS text, 5 AS day"))
+        append(fragmented, spark.sql("SELECT 'new' AS text, 1 AS day"))
         return rows
 
-    monkeypatch.setattr(fragmented, "read_located", read_then_append)
-    with pytest.raises(maintenance.CompactionError, match="written to"):
-        maintenance.compact(fragmented, "day")
+    monkeypatch.setattr(fragmented, "uncompacted", read_then_append)
+    assert_same(maintenance.compact(fragmented).groupBy().sum("row_count"), [(3_000,)])
     assert fragmented.read().count() == 3_001
 
 

@@ -59,6 +59,25 @@ def test_a_resumed_warehouse_holds_the_rows_of_one_load(spark, lived_in, awkward
     assert_same(lived_in.read(name).select(*expected.column_names), expected)
 
 
+def test_every_published_table_is_current_under_its_name_in_the_catalog(spark, lived_in):
+    for name in runs.PUBLISHED_TABLES:
+        assert_same(spark.table(f"prod.{name}"), lived_in.read(name))
+
+
+@pytest.mark.parametrize("name", ["bronze_expectations", "dim_products"])
+def test_a_report_given_a_root_is_kept_there(spark, awkward, tmp_path, name):
+    all_queries()[name](spark, awkward, root=str(tmp_path), environment="kept")
+    for stored in (Warehouse(spark, str(tmp_path), "kept").read(name), spark.table(f"kept.{name}")):
+        assert_same(stored, run_sql(awkward, SQL[name]))
+
+
+def test_a_transformation_resumes_in_place_and_never_loads_bronze_twice(spark, lived_in, awkward):
+    place = {"root": str(Path(lived_in.folder).parent), "environment": "prod"}
+    assert_same(runs.transformation_run(spark, lived_in.folder, **place), run_sql(awkward, SQL["transformation_run"]))
+    with pytest.raises(ValueError, match="doubled"):
+        runs.transformation_run(spark, awkward, **place)
+
+
 def test_a_resumed_warehouse_counted_each_rule_failure_once(spark, lived_in, awkward):
     for feed in FEEDS:
         recorded = lived_in.read(f"bronze_{feed.name}_expectations").groupBy("rule")

@@ -96,12 +96,14 @@ def _star(options: Namespace) -> DataFrame:
 def _live(options: Namespace) -> DataFrame:
     """Bring one live table up to date with bronze."""
     warehouse = _warehouse(options)
-    return LIVE_JOBS[options.table](warehouse, StoredRetailData(warehouse, _parameters(options)))
+    rows = LIVE_JOBS[options.table](warehouse, StoredRetailData(warehouse, _parameters(options)))
+    warehouse.announce(options.table)
+    return rows
 
 
 def _compact(options: Namespace) -> DataFrame:
-    """Rewrite the event table into few files per day."""
-    return maintenance.compact(_warehouse(options).table("silver_clickstream"), "event_date")
+    """Rewrite the events appended since the last compaction into few files per day."""
+    return maintenance.compact(_warehouse(options).table("silver_clickstream"))
 
 
 def _replay(options: Namespace) -> DataFrame:
@@ -126,8 +128,11 @@ def _superseded(options: Namespace) -> None:
 def _query(options: Namespace) -> DataFrame:
     """Run one query over a staging folder or over the <root>/<environment> folder of a warehouse."""
     function = all_queries()[options.name]
-    takes_parameters = "parameters" in inspect.signature(function).parameters
-    arguments = {"parameters": _parameters(options)} if takes_parameters else {}
+    accepted = inspect.signature(function).parameters
+    if options.root and "root" not in accepted:
+        raise SystemExit(f"{options.name} publishes no table, so it takes no --root; use --output")
+    offered = {"parameters": _parameters(options), "root": options.root, "environment": options.environment}
+    arguments = {name: value for name, value in offered.items() if name in accepted}
     return function(_session(options), options.data_dir, **arguments)
 
 
@@ -202,6 +207,8 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, spark, business)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("data_dir")
+    query.add_argument("--root", help="keep the tables that the query publishes in the warehouse under this folder")
+    query.add_argument("--environment")
     command("queries", _queries)
     command("tables", _tables)
     return parser

@@ -11,9 +11,10 @@ from tillhouse.plans.retail import open_retail
 from tillhouse.plans.silver import conform_events
 from tillhouse.session import materialize
 from tillhouse.sources.feeds import CLICKSTREAM, ORDER_ITEMS
-from tillhouse.sources.tables import VersionedTable
+from tillhouse.sources.sinks import APPEND_NO, DailyLog
 from tillhouse.sources.warehouse import ScratchWarehouse, Warehouse
 from tillhouse.streaming import bronze
+from tillhouse.streaming.runner import catch_up
 
 # About 128 MB of events.
 ROWS_PER_FILE = 1_000_000
@@ -23,54 +24,55 @@ class CompactionError(RuntimeError):
     """The rewritten table does not hold the rows of the old one."""
 
 
-def _profile(rows: DataFrame, partition: str, columns: list[str]) -> DataFrame:
-    return rows.groupBy(partition).agg(
+def _profile(rows: DataFrame, table: DailyLog) -> DataFrame:
+    return rows.groupBy(table.day).agg(
         F.count("*").alias("row_count"),
-        F.sum(F.xxhash64(*columns).cast("decimal(28,0)")).alias("checksum"),
+        F.sum(F.xxhash64(*table.definition.columns).cast("decimal(28,0)")).alias("checksum"),
         F.count_distinct("_file").alias("files"),
+        F.max(APPEND_NO).alias("last_append"),
     )
 
 
-def compact(table: VersionedTable, partition: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite an append-only table into few files per ``partition`` value, and count its rows and files.
+def compact(table: DailyLog, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rewrite what was appended since the last compaction into few files per day, and count its rows and files.
 
-    A large value is spread over as many files as it needs, but never over more than it had. The table
-    switches over only once every value has its old row count and checksum.
+    So every row is rewritten once, and a second call does nothing. A large day is spread over as many files as it
+    needs, but never over more than it had. The table switches over only once every day has its old row count and
+    checksum. Appends may go on in the meantime.
     """
-    versions = table.versions()
-    if not versions:
+    if not table.exists():
         raise FileNotFoundError(f"{table.definition.name} has not been written yet")
-    columns = list(table.definition.stored_columns)
-    rows = table.read_located()
-    before = materialize(_profile(rows, partition, columns))
-    wanted = before.select(partition, F.least("files", F.ceil(F.col("row_count") / rows_per_file)).alias("wanted"))
+    day, earlier, rows = table.day, table.compactions(), table.uncompacted()
+    before = after = materialize(_profile(rows, table))
+    wanted = before.select(day, F.least("files", F.ceil(F.col("row_count") / rows_per_file)).alias("wanted"))
     # A row's place in its old file spreads even identical rows, and is the same when a task is retried.
     share = F.pmod(F.xxhash64("_file", "_row"), F.col("wanted"))
-    grouped = lookup(rows, wanted, [partition], match_nulls=True).repartition(partition, share)
-
-    profiles = {}
+    grouped = lookup(rows, wanted, [day], match_nulls=True).repartition(day, share)
 
     def verify(written: DataFrame) -> None:
-        if table.versions() != versions:
-            raise CompactionError(f"{table.definition.name} was written to during the rewrite")
-        located = written.withColumn("_file", F.col("_metadata.file_path"))
-        profiles["after"] = materialize(_profile(located, partition, columns))
-        both = union_all([before, profiles["after"]]).groupBy(partition, "row_count", "checksum").count()
+        nonlocal after
+        after = materialize(_profile(written.withColumn("_file", F.col("_metadata.file_path")), table))
+        both = union_all([before, after]).groupBy(day, "row_count", "checksum").count()
         if unmatched := both.where(F.col("count") != 2).first():
-            raise CompactionError(f"the rows of {partition} {unmatched[partition]} changed in the rewrite")
-
-    table.rewrite(grouped, [partition], verify)
-    files_before = before.select(partition, F.col("files").alias("files_before"))
-    return lookup(profiles["after"], files_before, [partition], match_nulls=True).select(
-        partition, "row_count", "files_before", F.col("files").alias("files_after")
+            raise CompactionError(f"the rows of {day} {unmatched[day]} changed in the rewrite")
+        if table.compactions() != earlier:
+            raise CompactionError(f"another job compacted {table.definition.name} in the meantime")
+
+    if (last_append := before.agg(F.max("last_append")).first()[0]) is not None:
+        table.add_compaction(grouped, last_append, verify)
+    files_before = before.select(day, F.col("files").alias("files_before"))
+    return lookup(after, files_before, [day], match_nulls=True).select(
+        day, "row_count", "files_before", F.col("files").alias("files_after")
     )
 
 
 def compact_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite an event table with separate files per delivery into few files per day, rows unchanged."""
-    table = ScratchWarehouse(spark).table("silver_clickstream")
-    table.replace(conform_events(open_retail(spark, data_dir).raw(CLICKSTREAM)), partition_by=["batch_no"])
-    report = compact(table, "event_date")
+    warehouse = ScratchWarehouse(spark)
+    table, delivered = warehouse.table("silver_clickstream"), open_retail(spark, data_dir).stream(CLICKSTREAM)
+    writer = table.writer(conform_events(delivered), append_no=F.col("batch_no"))
+    catch_up(writer, warehouse.progress_folder("silver_clickstream"))
+    report = compact(table)
     events = table.read().groupBy("event_date").agg(F.count_distinct("event_id").alias("event_count"))
     return lookup(report, events, ["event_date"], match_nulls=True).select(
         "event_date", "row_count", "event_count", "files_before", "files_after"

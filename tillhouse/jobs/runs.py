@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.files import Files
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.rules import flag_failures
 from tillhouse.plans.marts import refresh_marts
 from tillhouse.plans.parameters import DEFAULTS, Parameters
 from tillhouse.plans.retail import RetailData, open_retail
@@ -15,9 +15,8 @@ from tillhouse.plans.star import count_keys
 from tillhouse.session import run_concurrently
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.formats import UNPARSED
-from tillhouse.sources.warehouse import ScratchWarehouse, Warehouse
+from tillhouse.sources.warehouse import ScratchWarehouse, Warehouse, destination
 from tillhouse.streaming import bronze, silver
-from tillhouse.streaming.runner import catch_up
 
 # What the transformation publishes, each with the column that names the thing a row is about.
 TRANSFORMED_TABLES = {
@@ -107,8 +106,7 @@ def last_delivery(data: RetailData, *feeds: Feed) -> int:
 
 
 def _landed(spark: SparkSession, data_dir: str, root: str | None, environment: str | None) -> Warehouse:
-    warehouse = Warehouse(spark, root, environment) if root else ScratchWarehouse(spark, environment)
-    data = open_retail(spark, data_dir)
+    warehouse, data = destination(spark, root, environment), open_retail(spark, data_dir)
     land(warehouse, {feed: data.raw(feed) for feed in FEEDS})
     return warehouse
 
@@ -138,16 +136,27 @@ def ingestion_run(
     return bronze.ingestion_summary(warehouse)
 
 
-def transformation_run(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
-    """Build silver and gold from stored valid bronze tables alone, and count each table's rows and keys."""
-    warehouse, data = ScratchWarehouse(spark), open_retail(spark, data_dir)
+def transformation_run(
+    spark: SparkSession,
+    data_dir: str,
+    parameters: Parameters = DEFAULTS,
+    root: str | None = None,
+    environment: str | None = None,
+) -> DataFrame:
+    """Build silver and gold from stored valid bronze tables alone, and count each table's rows and keys.
+
+    Bronze is first brought up to date from ``data_dir``, unless that is the destination's own folder.
+    """
+    warehouse, data = destination(spark, root, environment), open_retail(spark, data_dir)
 
     def load_bronze(feed: Feed) -> None:
-        name = f"bronze_{feed.name}"
-        checked = flag_failures(data.stream(feed).withColumn(UNPARSED, F.lit(None)), feed.gate)
-        catch_up(warehouse.table(name).writer(checked), warehouse.progress_folder(name))
+        bronze.append_records(warehouse, feed, data.stream(feed).withColumn(UNPARSED, F.lit(None)))
 
-    run_concurrently(spark, [partial(load_bronze, feed) for feed in FEEDS])
+    files = Files(spark)
+    if files.qualified(str(data_dir)) != files.qualified(warehouse.folder):
+        if files.exists(warehouse.landing.folder):
+            raise ValueError(f"{warehouse.folder} gets its bronze rows from its landing zone; they would be doubled")
+        run_concurrently(spark, [partial(load_bronze, feed) for feed in FEEDS])
     transform(warehouse, parameters)
     return count_keys(warehouse, TRANSFORMED_TABLES)
 

@@ -16,7 +16,7 @@ from tillhouse.operators.ranking import top_per_key
 from tillhouse.operators.timeline import Timeline
 from tillhouse.plans.retail import open_retail
 from tillhouse.session import materialize
-from tillhouse.sources.warehouse import ScratchWarehouse
+from tillhouse.sources.warehouse import destination
 
 DEFAULT_CUTOFF = date(2025, 5, 12)
 TASTES = 16
@@ -103,8 +103,13 @@ def recommend(sold_lines: DataFrame, count: int) -> DataFrame:
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    count: int = 10,
+    root: str | None = None,
+    environment: str | None = None,
 ) -> DataFrame:
     """Learn from the orders before the cutoff, and publish ten products to recommend to each buyer."""
     known = open_retail(spark, data_dir).sold_lines().where(F.col("timestamp") < midnight(cutoff))
-    return ScratchWarehouse(spark).publish("product_recommendations", recommend(known, count))
+    return destination(spark, root, environment).publish("product_recommendations", recommend(known, count))

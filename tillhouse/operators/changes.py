@@ -44,10 +44,8 @@ class CurrentState:
         return self._winners(contest, [*self.order, "_tie"]).where(F.col("_tie") != favoured).drop("_tie")
 
     def _winners(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        # Spark sorts by the first eight bytes of the first key, which numbered ids have in common.
-        hashed = rows.withColumn("_hash", F.xxhash64(*self.keys))
         pick = least_per_key if self.keep_least else greatest_per_key
-        return pick(hashed, ["_hash", *self.keys], order).drop("_hash")
+        return pick(rows, self.keys, order)
 
 
 @dataclass(frozen=True)

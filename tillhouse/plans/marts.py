@@ -14,7 +14,7 @@ from tillhouse.plans.retail import RetailData, StoredRetailData, open_retail
 from tillhouse.plans.silver import is_event
 from tillhouse.plans.stock import with_current_stock
 from tillhouse.session import run_concurrently
-from tillhouse.sources.warehouse import ScratchWarehouse, Warehouse
+from tillhouse.sources.warehouse import Warehouse, destination
 
 
 def summarize_customers(
@@ -92,18 +92,32 @@ def refresh_marts(warehouse: Warehouse, parameters: Parameters = DEFAULTS) -> No
     run_concurrently(warehouse.spark, [partial(warehouse.publish, name, mart(data)) for name, mart in MARTS.items()])
 
 
-def gold_customer_360(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
+def gold_customer_360(
+    spark: SparkSession,
+    data_dir: str,
+    parameters: Parameters = DEFAULTS,
+    root: str | None = None,
+    environment: str | None = None,
+) -> DataFrame:
     """Publish each current customer's lifetime value in ZAR, number of orders and days since the last."""
     mart = customer_mart(open_retail(spark, data_dir, parameters))
-    return ScratchWarehouse(spark).publish("gold_customer_360", mart)
+    return destination(spark, root, environment).publish("gold_customer_360", mart)
 
 
-def gold_product_performance(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
+def gold_product_performance(
+    spark: SparkSession,
+    data_dir: str,
+    parameters: Parameters = DEFAULTS,
+    root: str | None = None,
+    environment: str | None = None,
+) -> DataFrame:
     """Publish each product's units sold, revenue, stock over all warehouses and stock-out risk."""
     mart = product_mart(open_retail(spark, data_dir, parameters))
-    return ScratchWarehouse(spark).publish("gold_product_performance", mart)
+    return destination(spark, root, environment).publish("gold_product_performance", mart)
 
 
-def gold_web_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_web_conversions(
+    spark: SparkSession, data_dir: str, root: str | None = None, environment: str | None = None
+) -> DataFrame:
     """Publish storefront events, purchases and conversion percentage per device type."""
-    return ScratchWarehouse(spark).publish("gold_web_conversions", web_mart(open_retail(spark, data_dir)))
+    return destination(spark, root, environment).publish("gold_web_conversions", web_mart(open_retail(spark, data_dir)))

@@ -12,7 +12,7 @@ from tillhouse.plans.parameters import DEFAULTS, Parameters
 from tillhouse.plans.retail import open_retail
 from tillhouse.plans.silver import CUSTOMER_HISTORY, business_rules, is_event
 from tillhouse.sources.feeds import CLICKSTREAM, CUSTOMERS, FEEDS, INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS
-from tillhouse.sources.warehouse import ScratchWarehouse
+from tillhouse.sources.warehouse import destination
 
 FEED_KEYS = {PRODUCTS: "product_id", ORDER_ITEMS: "order_item_id", INVENTORY: "snapshot_id", CLICKSTREAM: "event_id"}
 CHAINED_FIELDS = ("email", "loyalty_tier", "country")
@@ -22,21 +22,29 @@ def _labelled(rows: DataFrame, column: str, label: str) -> DataFrame:
     return rows.select(F.lit(label).alias(column), "*")
 
 
-def bronze_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_expectations(
+    spark: SparkSession, data_dir: str, root: str | None = None, environment: str | None = None
+) -> DataFrame:
     """Report and store how many rows of each feed fail each rule of its gate."""
     data = open_retail(spark, data_dir)
     report = union_all(_labelled(rule_report(data.raw(feed), feed.gate), "feed", feed.name) for feed in FEEDS)
-    return ScratchWarehouse(spark).publish("bronze_expectations", report)
+    return destination(spark, root, environment).publish("bronze_expectations", report)
 
 
-def silver_expectations(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
+def silver_expectations(
+    spark: SparkSession,
+    data_dir: str,
+    parameters: Parameters = DEFAULTS,
+    root: str | None = None,
+    environment: str | None = None,
+) -> DataFrame:
     """Report and store how many silver rows fail each business rule, without removing any."""
     data = open_retail(spark, data_dir)
     report = union_all(
         _labelled(rule_report(data.silver_table(name), rules), "table_name", name)
         for name, rules in business_rules(parameters.as_of).items()
     )
-    return ScratchWarehouse(spark).publish("silver_expectations", report)
+    return destination(spark, root, environment).publish("silver_expectations", report)
 
 
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tillhouse.operators.keys import key_counts, orphans
 from tillhouse.plans.parameters import DEFAULTS, Parameters
 from tillhouse.plans.retail import RetailData, open_retail
 from tillhouse.session import run_concurrently
-from tillhouse.sources.warehouse import ScratchWarehouse, Warehouse
+from tillhouse.sources.warehouse import Warehouse, destination
 
 PRIMARY_KEYS = {
     "dim_customers": "customer_id",
@@ -54,34 +54,54 @@ def count_keys(warehouse: Warehouse, keys: Mapping[str, str]) -> DataFrame:
     )
 
 
-def star_schema_publish(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
+def star_schema_publish(
+    spark: SparkSession,
+    data_dir: str,
+    parameters: Parameters = DEFAULTS,
+    root: str | None = None,
+    environment: str | None = None,
+) -> DataFrame:
     """Publish the five tables of the star schema and check their primary keys."""
-    return publish_star(ScratchWarehouse(spark), open_retail(spark, data_dir, parameters))
+    return publish_star(destination(spark, root, environment), open_retail(spark, data_dir, parameters))
 
 
-def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customers(
+    spark: SparkSession, data_dir: str, root: str | None = None, environment: str | None = None
+) -> DataFrame:
     """Publish the customer dimension: every customer's current version, inactive ones included."""
-    return publish_table(ScratchWarehouse(spark), open_retail(spark, data_dir), "dim_customers")
+    return publish_table(destination(spark, root, environment), open_retail(spark, data_dir), "dim_customers")
 
 
-def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_products(
+    spark: SparkSession, data_dir: str, root: str | None = None, environment: str | None = None
+) -> DataFrame:
     """Publish the product dimension: the current catalog."""
-    return publish_table(ScratchWarehouse(spark), open_retail(spark, data_dir), "dim_products")
+    return publish_table(destination(spark, root, environment), open_retail(spark, data_dir), "dim_products")
 
 
-def fact_orders(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> DataFrame:
+def fact_orders(
+    spark: SparkSession,
+    data_dir: str,
+    parameters: Parameters = DEFAULTS,
+    root: str | None = None,
+    environment: str | None = None,
+) -> DataFrame:
     """Publish the sales fact: every clean line with its current order, priced in ZAR."""
-    return publish_table(ScratchWarehouse(spark), open_retail(spark, data_dir, parameters), "fact_orders")
+    return publish_table(destination(spark, root, environment), open_retail(spark, data_dir, parameters), "fact_orders")
 
 
-def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_inventory(
+    spark: SparkSession, data_dir: str, root: str | None = None, environment: str | None = None
+) -> DataFrame:
     """Publish the stock fact: every valid count of a product in a warehouse."""
-    return publish_table(ScratchWarehouse(spark), open_retail(spark, data_dir), "fact_inventory")
+    return publish_table(destination(spark, root, environment), open_retail(spark, data_dir), "fact_inventory")
 
 
-def fact_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_clickstream(
+    spark: SparkSession, data_dir: str, root: str | None = None, environment: str | None = None
+) -> DataFrame:
     """Publish the event fact: every valid storefront event, without its URL."""
-    return publish_table(ScratchWarehouse(spark), open_retail(spark, data_dir), "fact_clickstream")
+    return publish_table(destination(spark, root, environment), open_retail(spark, data_dir), "fact_clickstream")
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

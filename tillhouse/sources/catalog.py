@@ -17,7 +17,8 @@ from tillhouse.sources.feeds import (
     text,
 )
 from tillhouse.sources.formats import UNPARSED
-from tillhouse.sources.tables import SinkDefinition, TableDefinition
+from tillhouse.sources.sinks import APPEND_NO, SinkDefinition
+from tillhouse.sources.tables import TableDefinition
 
 
 def _counts(*names: str) -> dict[str, str]:
@@ -64,6 +65,7 @@ _SILVER = [
         {**CUSTOMER, **_counts("start_at", "end_at")},
         keys=["customer_id", "start_at"],
         bookkeeping={"ts_ms": "bigint", **DELIVERY, OMITTED: "array<boolean>"},
+        bucketed=True,
     ),
     TableDefinition(
         "silver_orders",
@@ -71,12 +73,14 @@ _SILVER = [
         {**ORDER, "start_at": "timestamp", "end_at": "timestamp", **LINEAGE},
         keys=["order_id", "start_at"],
         bookkeeping={OMITTED: "array<boolean>"},
+        bucketed=True,
     ),
     TableDefinition(
         "silver_order_items_all",
         "The current row of every order line, before the check of its total.",
         {**ORDER_ITEMS.columns, **LINEAGE},
         keys=["order_item_id"],
+        bucketed=True,
     ),
     TableDefinition(
         "silver_products",
@@ -84,13 +88,16 @@ _SILVER = [
         PRODUCTS.columns,
         keys=["product_id"],
         enforce_keys=True,
+        bucketed=True,
         bookkeeping=DELIVERY,
     ),
-    TableDefinition("silver_inventory", "Every valid stock count, with a real date.", SNAPSHOT),
-    TableDefinition(
+    SinkDefinition("silver_inventory", "Every valid stock count, with a real date.", SNAPSHOT, "silver_inventory"),
+    SinkDefinition(
         "silver_clickstream",
         "Every valid storefront event, with a real time and its UTC date.",
         {**EVENT, "event_date": "date"},
+        stored_in="silver_clickstream",
+        partition_by=["event_date", APPEND_NO],
     ),
 ]
 
@@ -101,6 +108,7 @@ _CHECKED_LINES = [
         ORDER_ITEMS.columns,
         keys=["order_item_id"],
         enforce_keys=True,
+        bucketed=True,
     ),
     TableDefinition(
         "silver_order_items_quarantined",
@@ -228,6 +236,7 @@ _LIVE = [
         "The first copy of every storefront event.",
         {**EVENT, **DELIVERY},
         keys=["event_id"],
+        bucketed=True,
     ),
     TableDefinition(
         "live_customer_visits",
@@ -239,6 +248,7 @@ _LIVE = [
             **_counts("event_count", "purchase_count"),
         },
         keys=["customer_id", "started_at"],
+        bucketed=True,
     ),
     TableDefinition(
         "live_order_sightings",
@@ -277,6 +287,7 @@ _LIVE = [
         "The order lines that live_product_sales currently stands on.",
         {**ORDER_ITEMS.columns, **DELIVERY},
         keys=["order_item_id"],
+        bucketed=True,
     ),
     TableDefinition(
         "live_product_sales",
@@ -284,6 +295,7 @@ _LIVE = [
         {"product_id": "string", **_counts("line_count", "units_sold"), "revenue_usd": "double"},
         keys=["product_id"],
         bookkeeping={"_fixed_revenue": "decimal(37,12)", "_outsized_revenue": "double"},
+        bucketed=True,
     ),
 ]
 

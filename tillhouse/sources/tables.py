@@ -1,8 +1,7 @@
 """Parquet tables that a job can be stopped in the middle of writing.
 
-Bronze tables are Spark's own streaming file sink. Every other table is a set of folders, one per write,
-and a folder counts only once it holds a commit marker. Nothing is overwritten, so readers never see half
-a write and a failed job leaves the table as it was.
+A table is a set of folders, one per write, and a folder counts only once it holds a commit marker. Nothing is
+overwritten, so readers never see half a write and a failed job leaves the table as it was.
 """
 
 import logging
@@ -12,20 +11,19 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.files import Files
-from tillhouse.operators.joins import lookup, narrow_to_keys, union_all
+from tillhouse.files import Files, escape_glob
+from tillhouse.operators.joins import narrow_to_keys
 from tillhouse.operators.keys import require_primary_key
-from tillhouse.operators.ranking import greatest_per_key
+from tillhouse.sources.buckets import bucket_count, declare_bucketed, read_bucketed, write_bucketed
 from tillhouse.sources.feeds import Columns, ddl
-from tillhouse.sources.staging import stream_reader
 
 _log = logging.getLogger(__name__)
 
 # An upserted row with this boolean column set takes its key out of the table.
 WITHDRAWN = "_withdrawn"
 _IS_PRESENT = f"{WITHDRAWN} IS NOT TRUE"
+_UPSERT_COLUMNS = {WITHDRAWN: "boolean", "_serial": "int"}
 
 # Upserts make reads dearer, so a table is written whole again once enough of them have piled up. Short of the
 # upper limit they must also amount to a share of its size, or small deliveries would keep rewriting a huge table.
@@ -34,29 +32,18 @@ MAX_UNFOLDED_UPSERTS = 256
 MIN_SHARE_TO_FOLD = 0.25
 
 # The marker holds the table's description, so that it stays with the data whatever catalog is in use.
-_MARKER = "_COMMITTED"
+MARKER = "_COMMITTED"
 # A folder's name starts with the serial number of its write, padded so that names sort in order of writing.
 _SERIAL_DIGITS = 8
 
 
-@dataclass(frozen=True, eq=False)
-class SinkDefinition:
-    """An append-only table fed by a stream, or the part of one that meets a ``condition``."""
-
-    name: str
-    description: str
-    columns: Columns
-    stored_in: str
-    partition_by: Sequence[str] = ()
-    condition: str = "true"
-
-
 @dataclass(frozen=True, eq=False)
 class TableDefinition:
     """A table written by batch jobs or micro-batches.
 
     With ``keys``, a new row replaces its key's old one. ``bookkeeping`` columns are stored for the sake of
-    later merges and hidden from readers.
+    later merges and hidden from readers. A table that grows with the business is ``bucketed`` by its keys, which
+    must then never be null, so that neither merging nor reading shuffles it.
     """
 
     name: str
@@ -65,6 +52,7 @@ class TableDefinition:
     keys: Sequence[str] = ()
     enforce_keys: bool = False
     bookkeeping: Columns = field(default_factory=dict)
+    bucketed: bool = False
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -72,43 +60,19 @@ class TableDefinition:
         return {**self.columns, **self.bookkeeping}
 
 
-def _typed(rows: DataFrame, columns: Columns) -> DataFrame:
-    return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()])
-
-
-def _empty(spark: SparkSession, columns: Columns) -> DataFrame:
-    """No rows, in a form that lets the optimizer drop the joins and unions that use it."""
-    return spark.createDataFrame([], ddl(columns)).limit(0)
-
+def casts(columns: Columns) -> list[str]:
+    """SQL expressions that give these columns their declared types."""
+    return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()]
 
-class SinkTable:
-    """A table in Spark's file-sink layout: written exactly once, and readable as a batch or a stream."""
 
-    def __init__(self, spark: SparkSession, folder: str, definition: SinkDefinition):
-        self.spark = spark
-        self.folder = folder
-        self.definition = definition
-
-    def exists(self) -> bool:
-        """Whether any micro-batch has been committed."""
-        return bool(Files(self.spark).find(self.folder, "_spark_metadata/[0-9]*"))
+def no_rows(columns: Columns) -> str:
+    """SQL for an empty table, in a form that lets the optimizer drop the joins and unions that use it."""
+    return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS `{name}`' for name, kind in columns.items())} LIMIT 0"
 
-    def read(self) -> DataFrame:
-        """The rows committed so far."""
-        if not self.exists():
-            return _empty(self.spark, self.definition.columns)
-        reader = self.spark.read.schema(ddl(self.definition.columns))
-        return reader.parquet(self.folder).where(self.definition.condition)
-
-    def stream(self) -> DataFrame:
-        """The rows as they are committed."""
-        reader = stream_reader(self.spark).schema(ddl(self.definition.columns))
-        return reader.parquet(self.folder).where(self.definition.condition)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that appends the declared columns of ``stream``."""
-        writer = _typed(stream, self.definition.columns).writeStream.format("parquet")
-        return writer.partitionBy(*self.definition.partition_by).option("path", self.folder)
+def files_at(path: str) -> str:
+    """What SQL calls the Parquet files at a path."""
+    return f"parquet.`{path.replace('`', '``')}`"
 
 
 @dataclass(frozen=True, order=True)
@@ -118,6 +82,7 @@ class Version:
     serial: int
     step: int
     is_whole: bool
+    buckets: int
     folder: str
 
 
@@ -133,10 +98,10 @@ class VersionedTable:
     def versions(self) -> list[Version]:
         """The committed writes, oldest first."""
         found = []
-        for marker in self._files.find(self.folder, f"*/{_MARKER}"):
-            name = marker.removesuffix(f"/{_MARKER}")
-            serial, kind, step, _ = name.split("_")
-            found.append(Version(int(serial), int(step), kind == "whole", f"{self.folder}/{name}"))
+        for marker in self._files.find(self.folder, f"*/{MARKER}"):
+            name = marker.removesuffix(f"/{MARKER}")
+            serial, kind, step, buckets, _ = name.split("_")
+            found.append(Version(int(serial), int(step), kind == "whole", int(buckets), f"{self.folder}/{name}"))
         return sorted(found)
 
     def exists(self) -> bool:
@@ -158,51 +123,58 @@ class VersionedTable:
     def read_state(self, touched: DataFrame | None = None, before_step: int | None = None) -> DataFrame:
         """The table with its bookkeeping columns, as it is or as it was before a step.
 
-        ``touched`` holds the values of some key columns that the caller needs. Most other rows are then
-        dropped as they are scanned, so that a merge shuffles in proportion to its changes, not to the table.
+        ``touched`` holds the values of some key columns that the caller needs. Most other rows are then dropped
+        before any shuffle: by a join with the buckets if these are all the keys, or else by a Bloom filter.
         """
         live = _live([v for v in self.versions() if before_step is None or v.step < before_step])
         if not live:
-            return _empty(self.spark, self.definition.stored_columns)
+            return self.spark.sql(no_rows(self.definition.stored_columns))
+        keys = list(self.definition.keys)
 
         def needed(scan: DataFrame) -> DataFrame:
+            if touched is not None and live[0].buckets and touched.columns == keys:
+                # If the keys came in more partitions than there are buckets, Spark would move the table to them.
+                return scan.join(touched.distinct().repartition(live[0].buckets, *keys), keys, "left_semi")
             return scan if touched is None else narrow_to_keys(scan, touched)
 
-        whole, *parts = [version.folder for version in live]
-        rows, keys = needed(self._scan(whole)), self.definition.keys
-        if not parts:
-            return rows
-        if not keys:
-            return rows.unionByName(needed(self._scan(*parts)))
-        serial = F.left(F.substring_index("_metadata.file_path", "/", -2), F.lit(_SERIAL_DIGITS))
-        upserts = needed(self._scan_upserts(*parts).withColumn("_serial", serial))
-        newest = greatest_per_key(upserts, keys, ["_serial"]) if len(parts) > 1 else upserts
-        kept = lookup(rows, upserts.select(*keys), keys, "left_anti", match_nulls=True)
-        return kept.unionByName(newest.where(_IS_PRESENT).select(*rows.columns))
-
-    def read_located(self) -> DataFrame:
-        """The rows of an append-only table with their ``_file`` and their ``_row`` number in it."""
-        whole, *parts = _live(self.versions())
-        scans = [self._scan(*[version.folder for version in group]) for group in ([whole], parts) if group]
-        place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-        return union_all(scan.withColumns(place) for scan in scans)
+        whole = needed(self._scan(live[0]))
+        if len(live) == 1:
+            return whole
+        statement = self._combination(self.definition.stored_columns, len(live) - 1)
+        return self.spark.sql(statement, whole=whole, parts=needed(self._scan(*live[1:])))
+
+    def statement(self, database: str) -> str:
+        """SQL for the table as it is, to define a view by. Its buckets are declared in that ``database``."""
+        if not (live := _live(self.versions())):
+            return no_rows(self.definition.columns)
+        whole = files_at(live[0].folder)
+        if live[0].buckets:
+            whole = f"{database}.{self.definition.name}_{live[0].folder.rpartition('_')[2]}"
+            declare_bucketed(self.spark, whole, *self._layout(live[0]))
+        names = [version.folder.rpartition("/")[2] for version in live[1:]]
+        parts = files_at(f"{escape_glob(self.folder)}/{{{','.join(names)}}}")
+        return self._combination(self.definition.columns, len(names)).format(whole=whole, parts=parts)
+
+    def _combination(self, columns: Columns, part_count: int) -> str:
+        """SQL that applies the later ``{parts}`` to the last ``{whole}`` version."""
+        listed, keys = ", ".join(map("`{}`".format, columns)), self.definition.keys
+        kept, added = "{whole} AS whole", "{parts}"
+        if keys and part_count:
+            equals = "=" if self.definition.bucketed else "<=>"
+            kept += " ANTI JOIN {parts} AS part ON " + " AND ".join(f"whole.{key} {equals} part.{key}" for key in keys)
+        if keys and part_count > 1:
+            newest = f"SELECT max_by(struct({listed}, {WITHDRAWN}), _serial) AS newest FROM {added}"
+            added = f"(SELECT newest.* FROM ({newest} GROUP BY {', '.join(keys)}))"
+        sources = [kept, f"{added} WHERE {_IS_PRESENT}"] if part_count else [kept]
+        return " UNION ALL ".join(f"SELECT {listed} FROM {source}" for source in sources)
 
     def next_step(self) -> int:
         """The number for a write that does not come from a stream, which numbers its own."""
         return max((version.step + 1 for version in self.versions()), default=0)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table, in one folder per ``partition_by`` value, and return them as stored."""
-        return self._scan(self._commit(rows, self.next_step(), is_whole=True, partition_by=partition_by).folder)
-
-    def rewrite(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        verify: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Store the table's own ``rows`` in a new layout, switching over only if ``verify`` does not raise."""
-        self._commit(rows, self.versions()[-1].step, is_whole=True, partition_by=partition_by, verify=verify)
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        return self._scan(self._commit(rows, self.next_step(), is_whole=True))
 
     def write(self, step: int, rows: DataFrame) -> DataFrame:
         """Append or upsert the rows of one step, unless that step is stored already; see ``merge``."""
@@ -226,8 +198,9 @@ class VersionedTable:
         if written is None:
             written = self._commit(make_rows(), step, is_whole=not versions)
             if self._is_due_for_folding([*versions, written]):
-                self.rewrite(self.read_state())
-        return self._scan_upserts(written.folder).where(_IS_PRESENT).drop(WITHDRAWN)
+                self._commit(self.read_state(), step, is_whole=True)
+        rows = self._scan(written)
+        return rows if written.is_whole else rows.where(_IS_PRESENT).drop(*_UPSERT_COLUMNS)
 
     def _is_due_for_folding(self, versions: list[Version]) -> bool:
         whole, *parts = [version.folder for version in _live(versions)]
@@ -236,43 +209,39 @@ class VersionedTable:
         is_heavy = sum(map(self._files.size, parts)) >= MIN_SHARE_TO_FOLD * self._files.size(whole)
         return is_heavy or len(parts) > MAX_UNFOLDED_UPSERTS
 
-    def _commit(
-        self,
-        rows: DataFrame,
-        step: int,
-        is_whole: bool,
-        partition_by: Sequence[str] = (),
-        verify: Callable[[DataFrame], None] | None = None,
-    ) -> Version:
-        columns = self.definition.stored_columns
-        columns |= {name: kind for name, kind in rows.dtypes if name in partition_by and name not in columns}
-        if WITHDRAWN in rows.columns and is_whole:
-            rows = rows.where(_IS_PRESENT)
-        elif WITHDRAWN in rows.columns:
-            columns[WITHDRAWN] = "boolean"
-
+    def _commit(self, rows: DataFrame, step: int, is_whole: bool) -> Version:
         serial = max((version.serial for version in self.versions()), default=-1) + 1
-        kind = "whole" if is_whole else "part"
-        folder = f"{self.folder}/{serial:0{_SERIAL_DIGITS}d}_{kind}_{step}_{uuid.uuid4().hex[:12]}"
-        _typed(rows, columns).write.parquet(folder, partitionBy=list(partition_by) or None)
+        buckets = bucket_count(self.spark) if is_whole and self.definition.bucketed else 0
+        name = f"{serial:0{_SERIAL_DIGITS}d}_{'whole' if is_whole else 'part'}_{step}_{buckets}_{uuid.uuid4().hex[:12]}"
+        version = Version(serial, step, is_whole, buckets, f"{self.folder}/{name}")
+
+        rows = rows if WITHDRAWN in rows.columns else rows.withColumn(WITHDRAWN, F.lit(False))
+        rows = rows.where(_IS_PRESENT) if is_whole else rows.withColumn("_serial", F.lit(serial))
+        rows = rows.selectExpr(*casts(self._columns_of(version)))
+        if buckets:
+            write_bucketed(rows, version.folder, self.definition.keys, buckets)
+        else:
+            rows.write.parquet(version.folder)
 
         if self.definition.enforce_keys:
-            require_primary_key(self._scan(folder), self.definition.keys)
-        if verify:
-            verify(self._scan(folder))
-        if any(version.serial >= serial for version in self.versions()):
+            require_primary_key(self._scan(version), self.definition.keys)
+        if any(other.serial >= serial for other in self.versions()):
             raise RuntimeError(f"another job wrote {self.definition.name} in the meantime")
-        self._files.create(f"{folder}/{_MARKER}", self.definition.description)
-        _log.info("committed step %d of %s in %s", step, self.definition.name, folder)
-        return Version(serial, step, is_whole, folder)
+        self._files.create(f"{version.folder}/{MARKER}", self.definition.description)
+        _log.info("committed step %d of %s in %s", step, self.definition.name, version.folder)
+        return version
+
+    def _columns_of(self, version: Version) -> Columns:
+        return self.definition.stored_columns | ({} if version.is_whole else _UPSERT_COLUMNS)
 
-    def _scan(self, *folders: str) -> DataFrame:
-        columns = self.definition.stored_columns
-        return self.spark.read.schema(ddl(columns)).parquet(*folders).selectExpr(*map("`{}`".format, columns))
+    def _layout(self, version: Version) -> tuple[str, Columns, Sequence[str], int]:
+        return version.folder, self._columns_of(version), self.definition.keys, version.buckets
 
-    def _scan_upserts(self, *folders: str) -> DataFrame:
-        schema = ddl({**self.definition.stored_columns, WITHDRAWN: "boolean"})
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _scan(self, first: Version, *others: Version) -> DataFrame:
+        if first.buckets:
+            return read_bucketed(self.spark, *self._layout(first))
+        folders = [version.folder for version in (first, *others)]
+        return self.spark.read.schema(ddl(self._columns_of(first))).parquet(*folders)
 
 
 def _live(versions: list[Version]) -> list[Version]:

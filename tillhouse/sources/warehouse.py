@@ -10,7 +10,8 @@ from tillhouse.session import apply_defaults, scratch_folder
 from tillhouse.sources.catalog import TABLES
 from tillhouse.sources.formats import CsvDialect
 from tillhouse.sources.landing import LandingZone
-from tillhouse.sources.tables import SinkDefinition, SinkTable, VersionedTable
+from tillhouse.sources.sinks import APPEND_NO, DailyLog, SinkDefinition, SinkTable
+from tillhouse.sources.tables import VersionedTable
 
 ENVIRONMENT_SETTING = "spark.tillhouse.environment"
 DEFAULT_ENVIRONMENT = "dev"
@@ -19,7 +20,7 @@ DEFAULT_ENVIRONMENT = "dev"
 class Warehouse:
     """Everything under ``<root>/<environment>``. All state is in those folders, none in this object.
 
-    Published tables also appear in Spark's catalog as ``<environment>.<table>``.
+    The tables that its jobs keep also appear in Spark's catalog as ``<environment>.<table>``.
     """
 
     def __init__(
@@ -41,7 +42,8 @@ class Warehouse:
         """A table of the catalog, whether or not it has been written yet."""
         definition = TABLES[name]
         if isinstance(definition, SinkDefinition):
-            return SinkTable(self.spark, f"{self.folder}/tables/{definition.stored_in}", definition)
+            kind = DailyLog if APPEND_NO in definition.partition_by else SinkTable
+            return kind(self.spark, f"{self.folder}/tables/{definition.stored_in}", definition)
         return VersionedTable(self.spark, f"{self.folder}/tables/{name}", definition)
 
     def read(self, name: str) -> DataFrame:
@@ -60,13 +62,20 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, switch its described view in Spark's catalog over, and return the stored rows."""
-        table = self.table(name)
-        stored = table.replace(rows)
-        description = table.definition.description.replace("'", "\\'")
-        folder = table.versions()[-1].folder.replace("`", "``")
-        self._define_view(name, f"COMMENT '{description}' AS SELECT * FROM parquet.`{folder}`")
+        stored = self.table(name).replace(rows)
+        self.announce(name)
         return stored
 
+    def announce(self, *names: str) -> None:
+        """Make the view ``<environment>.<name>`` of each table show it as it stands now, with its description."""
+        for database in (self.environment, f"{self.environment}_buckets"):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for table in map(self.table, names):
+            rows = table.statement() if isinstance(table, SinkTable) else table.statement(f"{self.environment}_buckets")
+            description = table.definition.description.replace("'", "\\'")
+            view = f"{self.environment}.{table.definition.name}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{description}' AS {rows}")
+
     def register_views(self) -> list[str]:
         """Offer every table written so far to SQL under its plain name, as it stands now."""
         names = [name for name in TABLES if self.table(name).exists()]
@@ -79,16 +88,17 @@ class Warehouse:
         tables = [table for table in map(self.table, TABLES) if isinstance(table, VersionedTable)]
         return [folder for table in tables for folder in table.superseded_folders()]
 
-    def _define_view(self, name: str, body: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.environment}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.environment}.{name} {body}")
-
 
 class ScratchWarehouse(Warehouse):
-    """A fresh warehouse in shared storage for a single job. Its files and views go with the application."""
+    """A fresh warehouse in shared storage for a single job. Its files go with the application."""
 
     def __init__(self, spark: SparkSession, environment: str | None = None):
         super().__init__(spark, scratch_folder(spark), environment)
 
-    def _define_view(self, name: str, body: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW scratch_{self.environment}_{name} {body}")
+    def announce(self, *names: str) -> None:
+        """Scratch tables stay out of the catalog, which may outlive them."""
+
+
+def destination(spark: SparkSession, root: str | None, environment: str | None) -> Warehouse:
+    """Where a job stores its tables: for good under ``root``, or without one in a scratch warehouse."""
+    return Warehouse(spark, root, environment) if root else ScratchWarehouse(spark, environment)

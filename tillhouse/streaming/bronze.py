@@ -21,9 +21,15 @@ def append_new_files(warehouse: Warehouse, feed: Feed, progress_folder: str | No
     The rows are written once, without a shuffle. The flag is the partition column, so the valid and the
     quarantined table are published by the same commit and together always equal the raw table.
     """
+    append_records(warehouse, feed, warehouse.landing.stream(feed), progress_folder)
+
+
+def append_records(warehouse: Warehouse, feed: Feed, records: DataFrame, progress_folder: str | None = None) -> None:
+    """Do the same for any stream of the feed's records."""
     name = f"bronze_{feed.name}"
-    checked = flag_failures(warehouse.landing.stream(feed), feed.gate)
+    checked = flag_failures(records, feed.gate)
     catch_up(warehouse.table(name).writer(checked), progress_folder or warehouse.progress_folder(name))
+    warehouse.announce(name, f"{name}_valid", f"{name}_quarantined")
 
 
 def record_gate_failures(warehouse: Warehouse, feed: Feed) -> None:

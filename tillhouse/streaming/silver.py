@@ -1,7 +1,7 @@
 """Keeping the silver tables current: each micro-batch of valid rows is merged into what is stored."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,17 +16,17 @@ from tillhouse.plans.parameters import DEFAULTS, Parameters
 from tillhouse.plans.retail import open_retail
 from tillhouse.session import run_concurrently, scratch_folder
 from tillhouse.sources.feeds import CLICKSTREAM, CUSTOMERS, INVENTORY, LINEAGE, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
-from tillhouse.sources.tables import WITHDRAWN
+from tillhouse.sources.tables import WITHDRAWN, VersionedTable
 from tillhouse.sources.warehouse import ScratchWarehouse, Warehouse
 from tillhouse.streaming.runner import catch_up, for_each_step
 
 
-def _publish_clean_lines(warehouse: Warehouse, lines: DataFrame, step: int) -> None:
+def _publish_clean_lines(table: VersionedTable, lines: DataFrame, step: int) -> None:
     """A correction that fails the line check takes its line out; no older row takes its place."""
-    warehouse.table("silver_order_items").write(step, lines.withColumn(WITHDRAWN, ~silver.is_clean_line()))
+    table.write(step, lines.withColumn(WITHDRAWN, ~silver.is_clean_line()))
 
 
-def _quarantine_failing_lines(warehouse: Warehouse, lines: DataFrame, step: int) -> None:
+def _quarantine_lines(table: VersionedTable, lines: DataFrame, step: int) -> None:
     """A correction that passes the line check releases its line from the quarantine."""
     clean_ids = lines.where(silver.is_clean_line()).select("order_item_id")
 
@@ -34,22 +34,22 @@ def _quarantine_failing_lines(warehouse: Warehouse, lines: DataFrame, step: int)
         mended = held.join(clean_ids, "order_item_id", "left_semi")
         return union_all([lines.where(~silver.is_clean_line()), mended.withColumn(WITHDRAWN, F.lit(True))])
 
-    warehouse.table("silver_order_items_quarantined").merge(step, clean_ids, changes)
+    table.merge(step, clean_ids, changes)
 
 
 @dataclass(frozen=True)
 class Flow:
     """How a feed reaches its silver ``table``.
 
-    Rows are appended, unless ``kept_as`` merges them by ``sequence``. The ``followers`` are then given
-    the rows that were written.
+    Rows are appended, unless ``kept_as`` merges them by ``sequence``. The rows that a merge wrote are then
+    given to the ``followers``, which are listed by the table that each keeps.
     """
 
     table: str
     conform: Callable[[DataFrame], DataFrame]
     kept_as: CurrentState | History | None = None
     sequence: Callable[[], Column] | None = None
-    followers: tuple[Callable[[Warehouse, DataFrame, int], None], ...] = ()
+    followers: Mapping[str, Callable[[VersionedTable, DataFrame, int], None]] = field(default_factory=dict)
 
 
 FLOWS = {
@@ -60,7 +60,7 @@ FLOWS = {
         silver.line_changes,
         silver.CURRENT_LINES,
         lambda: F.col("sku"),
-        followers=(_publish_clean_lines, _quarantine_failing_lines),
+        followers={"silver_order_items": _publish_clean_lines, "silver_order_items_quarantined": _quarantine_lines},
     ),
     PRODUCTS: Flow("silver_products", silver.product_changes, silver.CURRENT_PRODUCTS, lambda: F.col("batch_no")),
     INVENTORY: Flow("silver_inventory", silver.conform_snapshots),
@@ -69,18 +69,21 @@ FLOWS = {
 
 
 def store_changes(warehouse: Warehouse, feed: Feed, rows: DataFrame, step: int) -> DataFrame:
-    """Append or merge one step's rows into the feed's silver table, and return the rows written."""
+    """Merge one step's rows into the feed's keyed silver table, and return the rows written."""
     flow = FLOWS[feed]
     table, changes = warehouse.table(flow.table), flow.conform(rows)
-    if flow.kept_as is None:
-        return table.write(step, changes)
     if not table.exists():
         return table.write(step, flow.kept_as.build(changes))
     return table.merge(step, changes.select(*flow.kept_as.keys), lambda stored: flow.kept_as.merge(stored, changes))
 
 
+def _report(warehouse: Warehouse, table: str, parameters: Parameters, written: DataFrame, step: int) -> None:
+    failures = rule_report(written, silver.business_rules(parameters.as_of)[table])
+    warehouse.table(f"{table}_expectations").write(step, failures.withColumn("step", F.lit(step)))
+
+
 def apply_step(warehouse: Warehouse, feed: Feed, parameters: Parameters, rows: DataFrame, step: int) -> None:
-    """Everything that one micro-batch of a feed leads to. Every write is skipped if it was made before."""
+    """Everything that one micro-batch of a keyed feed leads to. Every write is skipped if it was made before."""
     flow = FLOWS[feed]
 
     def reject() -> None:
@@ -88,16 +91,12 @@ def apply_step(warehouse: Warehouse, feed: Feed, parameters: Parameters, rows: D
         rejected = failing_rows(rows.withColumn("_sequence", flow.sequence()), rules)
         warehouse.table(f"silver_{feed.name}_rejected").write(step, rejected)
 
-    def report(written: DataFrame) -> None:
-        failures = rule_report(written, silver.business_rules(parameters.as_of)[flow.table])
-        warehouse.table(f"{flow.table}_expectations").write(step, failures.withColumn("step", F.lit(step)))
-
     def accept() -> None:
         written = store_changes(warehouse, feed, rows, step)
-        followers = [partial(follower, warehouse, written, step) for follower in flow.followers]
-        run_concurrently(warehouse.spark, [partial(report, written), *followers])
+        jobs = [partial(follow, warehouse.table(name), written, step) for name, follow in flow.followers.items()]
+        run_concurrently(warehouse.spark, [partial(_report, warehouse, flow.table, parameters, written, step), *jobs])
 
-    run_concurrently(warehouse.spark, [accept, reject] if flow.sequence else [accept])
+    run_concurrently(warehouse.spark, [accept, reject])
 
 
 def maintain(
@@ -107,9 +106,17 @@ def maintain(
     if rows is None:
         rows = warehouse.table(f"bronze_{feed.name}_valid").stream()
     flow = FLOWS[feed]
-    # Spark does not prune the columns of a micro-batch, and appended rows keep no lineage.
-    needed = rows.select(*feed.columns, *(LINEAGE if flow.kept_as else ()))
-    for_each_step(needed, warehouse.progress_folder(flow.table), partial(apply_step, warehouse, feed, parameters))
+    table, progress = warehouse.table(flow.table), warehouse.progress_folder(flow.table)
+    if flow.kept_as:
+        # Spark does not prune the columns of a micro-batch.
+        for_each_step(rows.select(*feed.columns, *LINEAGE), progress, partial(apply_step, warehouse, feed, parameters))
+    else:
+        catch_up(table.writer(flow.conform(rows)), progress)
+        conditions = " ".join(silver.business_rules(parameters.as_of)[flow.table].values())
+        checked = table.stream().select(*[name for name in table.definition.columns if name in conditions])
+        report = partial(_report, warehouse, flow.table, parameters)
+        for_each_step(checked, warehouse.progress_folder(f"{flow.table}_expectations"), report)
+    warehouse.announce(flow.table, *flow.followers)
 
 
 def _stream_into(spark: SparkSession, data_dir: str, feed: Feed, parameters: Parameters = DEFAULTS) -> Warehouse:
