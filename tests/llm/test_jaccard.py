@@ -50,7 +50,7 @@ def families(seed: int) -> list[tuple]:
 
 @pytest.mark.parametrize("n, threshold, cell_sets", [(3, "0.9", 1024), (5, "0.8", 7), (2, "0.5", 1), (1, "1", 16)])
 def test_links_and_components_are_exact(spark, monkeypatch, n, threshold, cell_sets):
-    monkeypatch.setattr(shingles, "SHARD_TEXT_BYTES", 10_000)
+    monkeypatch.setattr(shingles, "PACKET_BYTES", 1_000)
     rows = families(n)
     assert_same(jaccard_components(frame(spark, rows), n, float(threshold), cell_sets), brute_force(rows, n, threshold))
 
@@ -77,3 +77,17 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(5, text), (2, near), (2, near), (None, text), (2, "unrelated"), (None, "nameless"), (8, None), (9, None)]
     kept = drop_near_duplicates(frame(spark, rows))
     assert_same(kept, [(2, near), (2, "unrelated"), (None, "nameless"), (8, None), (9, None)])
+
+
+def test_skipping_connected_sets_keeps_the_same_documents(spark):
+    rows = list(enumerate(text for _, text in families(13)))
+    firsts = {component for *_, component, _ in brute_force(rows, 5, "0.8")}
+    assert_same(drop_near_duplicates(frame(spark, rows), cell_sets=4), [rows[first] for first in firsts])
+
+
+def test_dropping_a_group_that_fills_a_hundred_cells_takes_linear_work(spark):
+    words = prose(random.Random(14), 150)
+    rows = [(at, " ".join([*words[: at % 150], f"own{at}", *words[at % 150 :]])) for at in range(3000)]
+    activity = Activity(spark)
+    assert_same(drop_near_duplicates(frame(spark, rows), cell_sets=30), rows[:1])
+    assert sum(activity.shuffled_rows_per_task()) < 40 * len(rows), "all tiles would take each set a hundred times"

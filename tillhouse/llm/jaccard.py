@@ -7,9 +7,10 @@
 5. Tiles return link counts and a spanning forest, never pairs, and the forests are merged into components.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import free_name, row_key
@@ -33,12 +34,13 @@ def jaccard_components(
     Words are runs of characters other than ASCII white space, with A to Z in lower case. A document's set is its
     distinct runs of ``shingle_words`` words, or its whole sequence if that is shorter. Two documents link when their
     intersection is at least ``threshold`` of their union. ``component_id`` is the least id that links lead to, and
-    ``n_links`` counts the documents linked directly. ``cell_sets`` only sizes the tasks.
+    ``n_links`` counts the documents linked directly. ``cell_sets`` only sizes the tasks. Counting links takes
+    time in the square of a group's different sets, spread over tiles; ``drop_near_duplicates`` avoids that.
 
     A null or empty text has no shingles and links with nothing. Every row is a document, so repeated rows link with
     each other. Null ids take part but name no component. No rows give no rows.
     """
-    found = _components(docs, shingle_words, threshold, cell_sets)
+    found = _components(docs, shingle_words, threshold, cell_sets, all_links=True)
     return found.selectExpr("doc_id", "size AS n_shingles", "first.doc_id AS component_id", "n_links")
 
 
@@ -50,24 +52,28 @@ def drop_near_duplicates(
     Null ids come last, and of rows with the same id and text only one stays.
     """
     key = free_name(docs, "key")
-    found = _components(docs, shingle_words, threshold, cell_sets)
+    found = _components(docs, shingle_words, threshold, cell_sets, all_links=False)
     firsts = found.where("row = first.row").select(F.struct("doc_id", "text_hash").alias(key))
     return docs.withColumn(key, row_key()).dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
 
 
-def _components(docs: DataFrame, shingle_words: int, threshold: float, cell_sets: int) -> DataFrame:
-    """Every document's row with its ``n_links`` and the ``first`` document of its component."""
+def _components(docs: DataFrame, shingle_words: int, threshold: float, cell_sets: int, all_links: bool) -> DataFrame:
+    """Every document's row with the ``first`` document of its component and, given ``all_links``, its ``n_links``."""
     if not (0 < threshold <= 1 and shingle_words > 0):
         raise ValueError("the threshold must be above 0 and at most 1, and shingles need a word")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     itself = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash", "row")
     with settings(docs.sparkSession, _RELEASE_SHUFFLES):
         rows = ranked_sets(docs, shingle_words, ratio)
-        equal = rows.where(F.isnotnull("anchor")).groupBy("fingerprint", "size", "anchor")
+        join = _Join(rows.where(F.isnotnull("anchor")).withColumn("prefix_length", F.size("prefix")), ratio, cell_sets)
+        equal = join.rows.groupBy("fingerprint", "size", "anchor")
         sets = equal.agg(F.min(itself).alias("first"), F.count("*").alias("copies"))
-        sets = materialize(_with_cells(sets, cell_sets))
-        links = materialize(_links(rows, sets, ratio))
-        groups = connected_components(links.selectExpr("row AS a", "root AS b")).withColumnRenamed("node", "row")
+        sets = join.deal(sets.withColumns({"row": F.col("first.row"), "party": F.lit(None).cast("bigint")}))
+        if not all_links:
+            sets = join.connect_large_groups(sets)
+
+        links = join.links(sets, join.tiles(sets))
+        groups = _reachable(links.select("row", "root").union(sets.select("row", "party")))
         degrees = links.groupBy("row").agg(F.sum("n_links").alias("n_links"))
         sets = sets.join(groups, "row", "left").join(degrees, "row", "left")
         sets = materialize(sets.withColumn("component", F.coalesce("component", "row")))
@@ -78,36 +84,69 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float, cell_sets
     return members.withColumns({"first": F.coalesce("first", itself), "n_links": F.zeroifnull("n_links")})
 
 
-def _with_cells(sets: DataFrame, cell_sets: int) -> DataFrame:
-    """Deal the sets of each anchor into cells of about ``cell_sets`` sets or ``CELL_SHINGLES`` shingles at most."""
-    load = F.greatest(F.col("size") / CELL_SHINGLES, F.lit(1 / cell_sets))
-    needed = sets.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("cells"))
-    cell = F.xxhash64("anchor", F.pmod(F.xxhash64("fingerprint"), F.col("cells")))
-    sets = lookup(sets, needed, ["anchor"], "inner")
-    return sets.select("first.row", "fingerprint", "first", "copies", cell.alias("cell"))
-
-
-def _links(rows: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Send every set to the tiles of its cell, and join there."""
-    rows = rows.where(F.isnotnull("anchor")).withColumn("prefix_length", F.size("prefix"))
-    placed = sets.select("row", "cell", "copies")
-    within = placed.groupBy("cell").count().where("count > 1").select(F.array("cell").alias("tile"))
-    between = _cell_pairs(rows.select("row", "size", "prefix", "prefix_length").join(placed, "row"), threshold)
-    wanted = lookup(placed, within.union(between).withColumn("cell", F.explode("tile")), ["cell"], "inner")
-    contents = rows.select("row", "size", "shared", "prefix_length")
-    return contents.join(wanted, "row").groupBy("tile").applyInArrow(lambda tile: join_tile(tile, threshold), LINKS)
-
-
-def _cell_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``tile`` of every two cells that share a prefix n-gram at lengths and positions which allow a link."""
-    postings = sets.select("cell", "size", "prefix_length", F.posexplode("prefix").alias("place", "ngram"))
-    least_overlap = F.expr(f"(size * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}")
-    remaining = least_overlap + F.col("prefix_length") - F.col("place") - 1
-    bounds = F.min("size").alias("shortest"), F.max("size").alias("longest"), F.max(remaining).alias("remaining")
-    postings = materialize(postings.groupBy("ngram", "cell").agg(*bounds))
-
-    above, below = threshold.numerator, threshold.denominator
-    pairs = postings.alias("a").join(postings.alias("b"), "ngram").where("a.cell < b.cell")
-    pairs = pairs.where(f"least(a.longest, b.longest) * {below} >= greatest(a.shortest, b.shortest) * {above}")
-    pairs = pairs.where(f"least(a.remaining, b.remaining) * {above + below} >= (a.shortest + b.shortest) * {above}")
-    return pairs.selectExpr("a.cell AS a", "b.cell AS b").distinct().select(F.array("a", "b").alias("tile"))
+def _reachable(edges: DataFrame) -> DataFrame:
+    return connected_components(edges.toDF("a", "b")).withColumnRenamed("node", "row")
+
+
+@dataclass(frozen=True, eq=False)
+class _Join:
+    """The steps of the join. ``rows`` hold the shingles; ``sets`` are narrow, one for each distinct set.
+
+    A tile is an array of one or two cells. Sets of the same ``party`` are known to be connected, so they need no tile.
+    """
+
+    rows: DataFrame
+    threshold: Fraction
+    cell_sets: int
+
+    def deal(self, sets: DataFrame) -> DataFrame:
+        """Deal the sets of each anchor and party into ``cells`` of about ``cell_sets`` or ``CELL_SHINGLES`` at most."""
+        sets = sets.drop("cells").withColumn("home", F.xxhash64("anchor", "party"))
+        load = F.greatest(F.col("size") / CELL_SHINGLES, F.lit(1 / self.cell_sets))
+        sets = lookup(sets, sets.groupBy("home").agg(F.ceil(F.sum(load)).alias("cells")), ["home"], "inner")
+        return materialize(sets.withColumn("cell", F.xxhash64("home", F.pmod(F.xxhash64("fingerprint"), "cells"))))
+
+    def connect_large_groups(self, sets: DataFrame) -> DataFrame:
+        """Make parties of the groups that fill several cells, in linear time, by joining each cell to the next only."""
+        split = sets.where("cells > 1")
+        if split.isEmpty():
+            return sets
+        following = F.lead("cell").over(Window.partitionBy("ngram").orderBy("cell"))
+        chain = self._postings(split).select("cell", following.alias("next")).dropna().distinct()
+        groups = _reachable(self.links(split, chain.select(F.array("cell", "next").alias("tile"))).drop("n_links"))
+        large = groups.groupBy("component").count().where(F.col("count") > self.cell_sets)
+        parties = lookup(groups, large, ["component"], "inner").selectExpr("row", "component AS party")
+        return self.deal(sets.drop("party").join(parties, "row", "left"))
+
+    def tiles(self, sets: DataFrame) -> DataFrame:
+        """Every cell by itself, and every two that share a prefix n-gram at lengths and positions that allow a link."""
+        postings = materialize(self._postings(sets))
+        # Parties are paired before their cells are, so that no row is made for two cells of one party.
+        units = postings.select("ngram", "unit").distinct()
+        others = lookup(postings, units.withColumnRenamed("unit", "other"), ["ngram"], "inner").where("unit < other")
+        pairs = others.alias("a").join(postings.alias("b"), F.expr("a.ngram = b.ngram AND a.other = b.unit"))
+
+        above, below = self.threshold.numerator, self.threshold.denominator
+        pairs = pairs.where(f"least(a.longest, b.longest) * {below} >= greatest(a.shortest, b.shortest) * {above}")
+        pairs = pairs.where(f"least(a.remaining, b.remaining) * {above + below} >= (a.shortest + b.shortest) * {above}")
+        between = pairs.selectExpr("a.cell AS a", "b.cell AS b").distinct().select(F.array("a", "b").alias("tile"))
+        within = sets.where(F.isnull("party")).groupBy("cell").count().where("count > 1")
+        return between.union(within.select(F.array("cell")))
+
+    def links(self, sets: DataFrame, tiles: DataFrame) -> DataFrame:
+        """Send every set to the tiles of its cell, and join there."""
+        threshold = self.threshold
+        placed = sets.select("row", "cell", "copies")
+        wanted = lookup(placed, tiles.withColumn("cell", F.explode("tile")), ["cell"], "inner")
+        sent = self.rows.select("row", "size", "shared", "prefix_length").join(wanted, "row")
+        return materialize(sent.groupBy("tile").applyInArrow(lambda tile: join_tile(tile, threshold), LINKS))
+
+    def _postings(self, sets: DataFrame) -> DataFrame:
+        """Per prefix n-gram and cell: the least and greatest size of its sets, and the most shingles from there on."""
+        above, below = self.threshold.numerator, self.threshold.denominator
+        placed = sets.select("row", "cell", F.coalesce("party", "cell").alias("unit"))
+        prefixes = self.rows.select("row", "size", "prefix", "prefix_length").join(placed, "row")
+        postings = prefixes.select("*", F.posexplode("prefix").alias("place", "ngram"))
+        remaining = F.expr(f"(size * {above} + {below - 1}) DIV {below} + prefix_length - place - 1")
+        bounds = F.min("size").alias("shortest"), F.max("size").alias("longest"), F.max(remaining).alias("remaining")
+        return postings.groupBy("ngram", "unit", "cell").agg(*bounds)

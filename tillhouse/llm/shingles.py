@@ -2,13 +2,13 @@
 
 A corpus has about one shingle for each word, so a row for each would shuffle several times its size. Documents are
 therefore packed into blocks, and a block exchanges arrays with the shards that count: it sends each shard its own
-counts of that shard's shingles, and gets back one byte for each of them.
+counts of that shard's shingles, and gets back one byte for each of them. Blocks and shards grow with the root of the
+corpus, to about 60 and 240 MB of text at 100 TB, so that the arrays stay long and no shard hears from too many blocks.
 """
 
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,8 +22,10 @@ from tillhouse.llm.corpus import row_key, supply_executors
 from tillhouse.llm.words import Bytes, Runs, hash_sequences, offsets_of, places_within, scramble, slices
 from tillhouse.session import materialize, short_lived_table
 
-BLOCK_BYTES = 2 << 20
-SHARD_TEXT_BYTES = 8 << 20
+PACKET_BYTES = 2 << 20
+BLOCKS_PER_SHARD = 4
+# The bytes of text whose shingles one block should at least have for each shard.
+_BYTES_PER_ARRAY = 128
 
 # A ranked shingle has its level of frequency above this many bits of its hash, so plain order is rare-first order.
 _HASH_BITS = 57
@@ -52,10 +54,14 @@ def ranked_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Dat
     supply_executors(docs.sparkSession)
     keyed = docs.select(row_key().alias("key"), "text").select("key.*", "text")
     packed = keyed.mapInArrow(_pack, "content binary, text_bytes long")
-    with short_lived_table(packed.withColumn("block", F.monotonically_increasing_id())) as blocks:
-        shards = math.ceil((blocks.agg(F.sum("text_bytes")).first()[0] or 1) / SHARD_TEXT_BYTES)
-        tally = partial(_tally, shingle_words=shingle_words, shards=shards)
-        tallies = blocks.mapInArrow(tally, "block long, shard long, keys binary, counts binary")
+    with short_lived_table(packed.withColumn("packet", F.monotonically_increasing_id())) as packets:
+        total = packets.agg(F.sum("text_bytes")).first()[0] or 1
+        per_block = math.ceil(math.sqrt(total * _BYTES_PER_ARRAY / BLOCKS_PER_SHARD) / PACKET_BYTES)
+        shards = math.ceil(total / (BLOCKS_PER_SHARD * per_block * PACKET_BYTES))
+        blocks = packets.selectExpr(f"packet DIV {per_block} AS block", "content")
+        tallies = blocks.groupBy("block").applyInArrow(
+            lambda block: _tally(block, shingle_words, shards), "block long, shard long, keys binary, counts binary"
+        )
         answers = tallies.groupBy("shard").applyInArrow(_total, "block long, shard long, levels binary")
         answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
         sets = answered.applyInArrow(
@@ -87,36 +93,36 @@ def _sorted(runs: Runs) -> Runs:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
-        for part in slices(batch["text"], BLOCK_BYTES):
+        for part in slices(batch["text"], PACKET_BYTES):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
                 writer.write(batch[part])
             yield pa.record_batch({"content": [sink.getvalue().to_pybytes()], "text_bytes": [batch[part].nbytes]})
 
 
-def _unpack(content: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(content.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+def _unpack(block: pa.Table) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    packets = [pa.ipc.open_stream(content, options=options) for content in block["content"].to_pylist()]
+    return pa.concat_batches([packet.read_next_batch() for packet in packets])
 
 
-def _tally(batches: Iterator[pa.RecordBatch], shingle_words: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Count within each block, so that the commonest shingle costs its shard one entry per block.
+def _tally(block: pa.Table, shingle_words: int, shards: int) -> pa.Table:
+    """Count within the block, so that the commonest shingle costs its shard one entry per block.
 
     The upper half of a hash picks the shard and the lower half is the key there. The few shingles that agree in both
     are counted together, which makes them seem commoner and loses nothing.
     """
-    for batch in batches:
-        for block, content in zip(batch["block"].to_pylist(), batch["content"]):
-            found, counts = np.unique(shingle_sets(_unpack(content)["text"], shingle_words).hashes, return_counts=True)
-            shard, firsts = np.unique((found >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), return_index=True)
-            offsets = np.append(firsts, len(found))
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(shard), block),
-                    "shard": shard.view(np.int64),
-                    "keys": _binary(found.astype(np.uint32), offsets),
-                    "counts": _binary(np.minimum(counts, 0xFFFF).astype(np.uint16), offsets),
-                }
-            )
+    found, counts = np.unique(shingle_sets(_unpack(block)["text"], shingle_words).hashes, return_counts=True)
+    shard, firsts = np.unique((found >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), return_index=True)
+    offsets = np.append(firsts, len(found))
+    return pa.table(
+        {
+            "block": pa.repeat(block["block"][0], len(shard)),
+            "shard": shard.view(np.int64),
+            "keys": _binary(found.astype(np.uint32), offsets),
+            "counts": _binary(np.minimum(counts, 0xFFFF).astype(np.uint16), offsets),
+        }
+    )
 
 
 def _total(tallies: pa.Table) -> pa.Table:
@@ -129,7 +135,7 @@ def _total(tallies: pa.Table) -> pa.Table:
 
 
 def _rank(block: pa.Table, answers: pa.Table, shingle_words: int, threshold: Fraction) -> pa.Table:
-    docs = _unpack(block["content"][0])
+    docs = _unpack(block)
     sets = shingle_sets(docs["text"], shingle_words)
     levels, _ = unpack_arrays(answers.sort_by("shard")["levels"], np.uint8)
     levels = levels[np.unique(sets.hashes, return_inverse=True)[1]].astype(np.uint64)

@@ -40,7 +40,9 @@ class ToxicityModel:
         if base_rate in (None, 0, 1):
             return cls()
         model = cls(_learn_insults(examples, base_rate))
-        seen = model.score(examples).select("label", *_features()).toArrow()
+        # Where many texts share a labelled id, there are more examples than labels.
+        seen = model.score(examples).select("label", *_features(), F.xxhash64("text").alias("draw"))
+        seen = seen.orderBy("draw").limit(max_labelled).drop("draw").toArrow()
         outcomes, *features = (column.to_numpy() for column in seen.columns)
         return replace(model, coefficients=_calibrate(np.column_stack(features), outcomes, model.coefficients))
 
