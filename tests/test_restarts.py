@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tests.staged import stage
 from tests.support import SQL, assert_same, run_sql
-from tillhouse.cli import LIVE_JOBS
 from tillhouse.files import Files
 from tillhouse.jobs import runs
 from tillhouse.plans.retail import open_retail
@@ -19,6 +18,7 @@ from tillhouse.sources.feeds import FEEDS, LINEAGE, ORDER_ITEMS, ORDERS, PRODUCT
 from tillhouse.sources.staging import BATCH_BYTES_SETTING
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import silver
+from tillhouse.streaming.live import LIVE_JOBS
 
 DEFINITION_OF = {
     "live_delivery_quality": "stream_quality_monitor",

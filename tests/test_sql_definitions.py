@@ -33,6 +33,7 @@ def test_on_awkward_rows(spark, awkward, name):
         "read_json_clickstream",
         "read_change_envelopes",
         "basket_pairs",
+        "revenue_restatements",
     ],
 )
 def test_on_the_sample_tables(spark, name):
@@ -66,6 +67,8 @@ def test_with_keys_cut_into_slices(spark, awkward, name):
         "silver_expectations",
         "customer_history_merge_delta",
         "quarantine_replay",
+        "stream_silver_consumer",
+        "revenue_restatements",
         "rfm_scores",
         "frequent_product_sets",
         "customer_identity_groups",

@@ -71,7 +71,7 @@ def apply_deletes(envelopes: DataFrame) -> DataFrame:
 
 def customer_history_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep customer history with deletes applied: a deleted customer has no current version until recreated."""
-    return apply_deletes(open_retail(spark, data_dir).raw(CUSTOMERS))
+    return apply_deletes(open_retail(spark, data_dir).judged(CUSTOMERS))
 
 
 def find_price_periods(catalog_rows: DataFrame) -> DataFrame:
@@ -91,4 +91,4 @@ def find_price_periods(catalog_rows: DataFrame) -> DataFrame:
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each product's list price history from successive catalog exports."""
-    return find_price_periods(product_changes(open_retail(spark, data_dir).raw(PRODUCTS)))
+    return find_price_periods(product_changes(open_retail(spark, data_dir).judged(PRODUCTS)))

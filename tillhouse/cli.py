@@ -9,7 +9,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.jobs import maintenance, runs
+from tillhouse.jobs import maintenance, rebuilds, runs, serving
+from tillhouse.operators.joins import union_all
 from tillhouse.plans import star
 from tillhouse.plans.parameters import DEFAULTS, Parameters
 from tillhouse.plans.retail import StoredRetailData
@@ -20,18 +21,8 @@ from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.formats import CsvDialect
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import bronze, counters, events, products
-
-LIVE_JOBS = {
-    "live_delivery_quality": counters.watch_delivery_quality,
-    "live_hourly_conversions": counters.track_hourly_conversions,
-    "live_category_traffic": counters.track_category_traffic,
-    "live_unique_events": events.keep_unique_events,
-    "live_customer_visits": events.track_visits,
-    "live_confirmed_purchases": events.confirm_purchases,
-    "live_stock_alerts": products.watch_stock,
-    "live_product_sales": products.track_product_sales,
-}
+from tillhouse.streaming import bronze
+from tillhouse.streaming.live import LIVE_JOBS
 
 
 def _session(options: Namespace) -> SparkSession:
@@ -84,6 +75,8 @@ def _run(options: Namespace) -> DataFrame:
     """Ingest and transform in one go."""
     warehouse = _warehouse(options)
     runs.run(warehouse, _parameters(options))
+    if options.run_no is not None:
+        serving.record_quality(warehouse, options.run_no, _parameters(options))
     return runs.mart_totals(warehouse)
 
 
@@ -112,6 +105,23 @@ def _replay(options: Namespace) -> DataFrame:
     return maintenance.replay_quarantine(warehouse, warehouse.read("silver_products")).groupBy("outcome").count()
 
 
+def _gate(options: Namespace) -> DataFrame:
+    """Change rules of a feed's gate, for the rows already ingested too."""
+    warehouse = _warehouse(options)
+    (feed,) = (feed for feed in FEEDS if feed.name == options.feed)
+    rules = {name: text for name, text in {**warehouse.gate(feed), **dict(options.rules)}.items() if text}
+    rebuilds.change_gates(warehouse, {feed.name: rules}, _parameters(options))
+    return bronze.ingestion_summary(warehouse)
+
+
+def _erase(options: Namespace) -> DataFrame:
+    """Erase deleted customers from all tables, and list the old files and folders that you must then delete."""
+    warehouse = _warehouse(options)
+    rebuilds.erase_deleted_customers(warehouse, _parameters(options))
+    folders = warehouse.spark.createDataFrame([(folder,) for folder in warehouse.superseded_folders()], "path string")
+    return union_all([folders, *(warehouse.landing.superseded_files(feed).toDF("path") for feed in FEEDS)])
+
+
 def _sql(options: Namespace) -> DataFrame:
     """Run a SQL statement over the warehouse's tables."""
     warehouse = _warehouse(options)
@@ -197,7 +207,12 @@ def _parser() -> ArgumentParser:
     command("audit", _audit, place)
     command("ingest", _ingest, place)
     command("transform", _transform, place, business)
-    command("run", _run, place, business)
+    run = command("run", _run, place, business)
+    run.add_argument("--run-no", type=int, help="add the results of all rules to quality_history under this number")
+    gate = command("gate", _gate, place, business)
+    gate.add_argument("feed", choices=[feed.name for feed in FEEDS])
+    gate.add_argument("rules", type=_setting, nargs="+", metavar="RULE=CONDITION", help="no condition drops the rule")
+    command("erase", _erase, place, business)
     command("star", _star, place, business)
     command("live", _live, place, business).add_argument("table", choices=LIVE_JOBS)
     command("compact", _compact, place)

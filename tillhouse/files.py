@@ -2,8 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -60,23 +59,18 @@ class Files:
         system.mkdirs(resolved)
         system.deleteOnExit(resolved)
 
-    @contextmanager
-    def short_lived_folder(self, parent: str) -> Iterator[str]:
-        """Create a folder with a fresh name under ``parent``, and remove that folder again after the block."""
-        folder = f"{parent}/tillhouse-{uuid.uuid4().hex}"
-        self.make_temporary_folder(folder)
-        system, resolved = self._resolve(folder)
-        try:
-            yield folder
-        finally:
-            system.delete(resolved, True)
-
     def create(self, path: str, content: str | bytes) -> None:
         """Write a small file that must not exist yet."""
         system, resolved = self._resolve(path)
         with closing(system.create(resolved, False)) as stream:
             stream.write(content.encode() if isinstance(content, str) else content)
 
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        system, resolved = self._resolve(path)
+        with closing(system.open(resolved)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def copy(self, source: str, target: str) -> None:
         """Copy a file or folder to a ``target`` on the same file system that must not exist yet."""
         system, resolved = self._resolve(source)
@@ -90,3 +84,19 @@ class Files:
         system.mkdirs(resolved.getParent())
         if not system.rename(self._path_class(source), resolved):
             raise OSError(f"could not move {source} to {target}")
+
+
+class OwnFolder(Files):
+    """A folder with a fresh name that this application makes for itself. Nothing outside one is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark)
+        self.path = f"{parent}/tillhouse-{uuid.uuid4().hex}"
+        self.make_temporary_folder(self.path)
+
+    def remove(self, *subfolders: str) -> None:
+        """Remove the folder that these plain names lead to from here, or without any this folder itself."""
+        if not all(re.fullmatch(r"\w+", name) for name in subfolders):
+            raise ValueError(f"{subfolders} could lead out of {self.path}")
+        system, resolved = self._resolve("/".join([self.path, *subfolders]))
+        system.delete(resolved, True)

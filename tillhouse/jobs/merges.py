@@ -15,7 +15,7 @@ from tillhouse.streaming.silver import store_changes
 
 def _split_off_newest(data: RetailData, feed: Feed) -> tuple[DataFrame, DataFrame]:
     is_newest = F.col("batch_no") == last_delivery(data, feed)
-    return data.raw(feed).where(~is_newest), data.raw(feed).where(is_newest)
+    return data.judged(feed).where(~is_newest), data.judged(feed).where(is_newest)
 
 
 def compare_catalogs(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ from tillhouse.streaming.silver import FLOWS
 
 
 def _count_layers(data: RetailData, feed: Feed) -> DataFrame:
-    flow, raw = FLOWS[feed], data.raw(feed)
-    is_usable = passes(feed.gate) & (flow.sequence().isNotNull() if flow.sequence else True)
-    routes = raw.agg(F.count("*"), F.count_if(passes(feed.gate)), F.count_if(is_usable)).toDF("raw", "valid", "usable")
+    flow, raw, is_valid = FLOWS[feed], data.judged(feed), passes(data.gate(feed))
+    is_usable = is_valid & (flow.sequence().isNotNull() if flow.sequence else True)
+    routes = raw.agg(F.count("*"), F.count_if(is_valid), F.count_if(is_usable)).toDF("raw", "valid", "usable")
 
     stored = data.silver_table(flow.table)
     due = flow.kept_as.build(flow.conform(raw)) if flow.kept_as else flow.conform(raw)

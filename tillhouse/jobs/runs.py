@@ -1,6 +1,6 @@
 """The warehouse's scheduled runs: ingestion, transformation, and both in one go."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +49,12 @@ def transform(warehouse: Warehouse, parameters: Parameters = DEFAULTS) -> None:
     refresh_marts(warehouse, parameters)
 
 
+def follow_bronze(warehouse: Warehouse, feed: Feed, parameters: Parameters = DEFAULTS) -> None:
+    """Bring a feed's rule counts and silver tables up to date with its bronze table."""
+    counting = partial(bronze.record_gate_failures, warehouse, feed)
+    run_concurrently(warehouse.spark, [counting, partial(silver.maintain, warehouse, feed, parameters)])
+
+
 def run(warehouse: Warehouse, parameters: Parameters = DEFAULTS) -> None:
     """Take all new landed files through bronze, silver and gold. Safe to repeat, and to resume after a stop.
 
@@ -57,21 +63,37 @@ def run(warehouse: Warehouse, parameters: Parameters = DEFAULTS) -> None:
 
     def advance(feed: Feed) -> None:
         bronze.append_new_files(warehouse, feed)
-        readers = [
-            partial(bronze.record_gate_failures, warehouse, feed),
-            partial(silver.maintain, warehouse, feed, parameters),
-        ]
-        run_concurrently(warehouse.spark, readers)
+        follow_bronze(warehouse, feed, parameters)
 
     run_concurrently(warehouse.spark, [partial(advance, feed) for feed in FEEDS])
     refresh_marts(warehouse, parameters)
 
 
+def three_runs(warehouse: Warehouse, data: RetailData, parameters: Parameters = DEFAULTS) -> Iterator[int]:
+    """Land and run the backlog, then the last two deliveries one by one, and yield each run's number after it."""
+    last, delivery = last_delivery(data, *FEEDS), F.col("batch_no")
+    for run_no, arrived in enumerate((delivery < last - 1, delivery == last - 1, delivery == last), start=1):
+        land(warehouse, {feed: data.raw(feed).where(arrived) for feed in FEEDS})
+        run(warehouse, parameters)
+        yield run_no
+
+
+def sum_per_table(counts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The sums of all other columns for each of these values of ``table_name``, 0 where it has no rows."""
+    listed = counts.sparkSession.range(1).select(F.explode(F.lit(list(names))).alias("table_name"))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns if name != "table_name"]
+    return union_all([counts, listed]).groupBy("table_name").agg(*sums)
+
+
+def count_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` for each ``table_name``, 0 if it is empty."""
+    ones = union_all(rows.selectExpr(f"'{name}' AS table_name", "1 AS row_count") for name, rows in tables.items())
+    return sum_per_table(ones, list(tables))
+
+
 def count_rows(warehouse: Warehouse, names: Sequence[str] = PUBLISHED_TABLES) -> DataFrame:
-    """The stored size of each table, 0 if it is empty."""
-    rows = [warehouse.read(name).selectExpr(f"'{name}' AS table_name", "1 AS found") for name in names]
-    listed = warehouse.spark.range(1).select(F.explode(F.lit(list(names))).alias("table_name"))
-    return union_all([*rows, listed]).groupBy("table_name").agg(F.count("found").alias("row_count"))
+    """The stored size of each table."""
+    return count_tables({name: warehouse.read(name) for name in names})
 
 
 def mart_totals(warehouse: Warehouse) -> DataFrame:
@@ -105,7 +127,8 @@ def last_delivery(data: RetailData, *feeds: Feed) -> int:
     return numbers.agg(F.max("batch_no")).first()[0] or 0
 
 
-def _landed(spark: SparkSession, data_dir: str, root: str | None, environment: str | None) -> Warehouse:
+def landed(spark: SparkSession, data_dir: str, root: str | None, environment: str | None) -> Warehouse:
+    """The destination warehouse, with all rows of ``data_dir`` landed in it."""
     warehouse, data = destination(spark, root, environment), open_retail(spark, data_dir)
     land(warehouse, {feed: data.raw(feed) for feed in FEEDS})
     return warehouse
@@ -122,7 +145,7 @@ def landing_to_gold_run(
 
     With a ``root`` the warehouse is kept there, and a later call adds only the rows that are new.
     """
-    warehouse = _landed(spark, data_dir, root, environment)
+    warehouse = landed(spark, data_dir, root, environment)
     run(warehouse, parameters)
     return count_rows(warehouse)
 
@@ -131,7 +154,7 @@ def ingestion_run(
     spark: SparkSession, data_dir: str, root: str | None = None, environment: str | None = None
 ) -> DataFrame:
     """Land and ingest all six feeds, and count each feed's raw, valid and quarantined rows."""
-    warehouse = _landed(spark, data_dir, root, environment)
+    warehouse = landed(spark, data_dir, root, environment)
     bronze.ingest(warehouse)
     return bronze.ingestion_summary(warehouse)
 
@@ -166,11 +189,6 @@ def incremental_run(spark: SparkSession, data_dir: str, parameters: Parameters =
 
     Each run starts from stored state only. The totals show how late rows and corrections revise the marts.
     """
-    warehouse, data = ScratchWarehouse(spark), open_retail(spark, data_dir)
-    last, delivery = last_delivery(data, *FEEDS), F.col("batch_no")
-    totals = []
-    for run_no, arrived in enumerate((delivery < last - 1, delivery == last - 1, delivery == last), start=1):
-        land(warehouse, {feed: data.raw(feed).where(arrived) for feed in FEEDS})
-        run(warehouse, parameters)
-        totals.append(mart_totals(warehouse).select(F.lit(run_no).alias("run_no"), "*"))
-    return union_all(totals)
+    warehouse = ScratchWarehouse(spark)
+    finished = three_runs(warehouse, open_retail(spark, data_dir), parameters)
+    return union_all(mart_totals(warehouse).select(F.lit(run_no).alias("run_no"), "*") for run_no in finished)

@@ -16,6 +16,8 @@ IS_QUARANTINED = "is_quarantined"
 def _require(rules: Rules) -> Rules:
     if not rules:
         raise ValueError("a rule set needs at least one rule")
+    if odd := [name for name in rules if not name or set(name) & set(",'\\")]:
+        raise ValueError(f"a rule needs a name without commas, quotes and backslashes, unlike {odd[0]!r}")
     return rules
 
 
@@ -36,11 +38,16 @@ def passes_unbracketed(rules: Rules) -> Column:
     return F.expr(" AND ".join(_require(rules).values()))
 
 
+def verdicts(rules: Rules) -> dict[str, str]:
+    """The SQL of the two columns that ``flag_failures`` adds."""
+    names = [f"if(({condition}) <=> true, NULL, '{name}')" for name, condition in sorted(_require(rules).items())]
+    failed = f"concat_ws(',', {', '.join(names)})"
+    return {FAILED_RULES: failed, IS_QUARANTINED: f"{failed} != ''"}
+
+
 def flag_failures(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add the comma-separated, sorted names of the rules each row fails and a flag that is never null."""
-    names = [F.when(_fails(condition), name) for name, condition in sorted(_require(rules).items())]
-    flagged = rows.withColumn(FAILED_RULES, F.concat_ws(",", *names))
-    return flagged.withColumn(IS_QUARANTINED, F.col(FAILED_RULES) != "")
+    return rows.withColumns({name: F.expr(verdict) for name, verdict in verdicts(rules).items()})
 
 
 def failing_rows(rows: DataFrame, rules: Rules) -> DataFrame:

@@ -27,7 +27,7 @@ def bronze_expectations(
 ) -> DataFrame:
     """Report and store how many rows of each feed fail each rule of its gate."""
     data = open_retail(spark, data_dir)
-    report = union_all(_labelled(rule_report(data.raw(feed), feed.gate), "feed", feed.name) for feed in FEEDS)
+    report = union_all(_labelled(rule_report(data.raw(feed), data.gate(feed)), "feed", feed.name) for feed in FEEDS)
     return destination(spark, root, environment).publish("bronze_expectations", report)
 
 
@@ -51,7 +51,7 @@ def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the quarantine: which combinations of rules reject rows in each feed, and in which deliveries."""
     data = open_retail(spark, data_dir)
     rejected = union_all(
-        _labelled(failing_rows(data.raw(feed), feed.gate).select(FAILED_RULES, "batch_no"), "feed", feed.name)
+        _labelled(failing_rows(data.raw(feed), data.gate(feed)).select(FAILED_RULES, "batch_no"), "feed", feed.name)
         for feed in FEEDS
     )
     return rejected.groupBy("feed", F.col(FAILED_RULES).alias("failed_rules")).agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.files import Files
 from tillhouse.operators.changes import open_versions
+from tillhouse.operators.rules import IS_QUARANTINED, Rules
 from tillhouse.plans import pricing, silver
 from tillhouse.plans.parameters import DEFAULTS, Parameters
 from tillhouse.sources.catalog import CUSTOMER, EVENT, ORDER, SNAPSHOT
@@ -64,6 +65,14 @@ class RetailData(ABC):
     def snapshots(self) -> DataFrame:
         """The valid stock counts, repeats included."""
 
+    def gate(self, feed: Feed) -> Rules:
+        """The rules that the feed's rows must meet."""
+        return feed.gate
+
+    def judged(self, feed: Feed) -> DataFrame:
+        """The ``raw`` rows in the form in which the conforming steps apply that gate to them."""
+        return self.raw(feed)
+
     def silver_table(self, name: str) -> DataFrame:
         """The rows of the silver table that a feed is loaded into, by the table's name."""
         readers = {
@@ -78,7 +87,7 @@ class RetailData(ABC):
 
     def customer_changes(self) -> DataFrame:
         """The usable customer changes, partial and repeated as they were sent."""
-        return silver.customer_changes(self.raw(CUSTOMERS))
+        return silver.customer_changes(self.judged(CUSTOMERS))
 
     def timed_events(self, *required: str) -> DataFrame:
         """The events that have a readable time and a value in each of the ``required`` columns."""
@@ -145,6 +154,12 @@ class StoredRetailData(RetailData):
     def raw(self, feed: Feed) -> DataFrame:
         return self.warehouse.read(f"bronze_{feed.name}").select(*feed.columns, "batch_no")
 
+    def gate(self, feed: Feed) -> Rules:
+        return self.warehouse.gate(feed)
+
+    def judged(self, feed: Feed) -> DataFrame:
+        return self.warehouse.read(f"bronze_{feed.name}").select(*feed.columns, "batch_no", IS_QUARANTINED)
+
     def stream(self, feed: Feed) -> DataFrame:
         return self.warehouse.table(f"bronze_{feed.name}").stream()
 
@@ -179,7 +194,7 @@ class StoredRetailData(RetailData):
 def open_retail(spark: SparkSession, data_dir: str, parameters: Parameters = DEFAULTS) -> RetailData:
     """Open a staging folder, or the ``<root>/<environment>`` folder of a warehouse."""
     folder = str(data_dir).rstrip("/")
-    if Files(spark).find(folder, "tables/bronze_*"):
+    if Files(spark).find(folder, "tables/bronze_*") or Files(spark).find(folder, "revisions/*.json"):
         root, _, environment = folder.rpartition("/")
         return StoredRetailData(Warehouse(spark, root or ".", environment), parameters)
     return StagedRetailData(Staging(spark, folder), parameters)

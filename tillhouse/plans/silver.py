@@ -1,6 +1,7 @@
 """How feed rows become silver rows. The streaming jobs and the batch reports share these definitions.
 
 The functions take a feed's rows as a batch or a stream, apply its gate, and pass lineage columns through.
+Rows that a warehouse has judged already keep its verdict, because its gate may have been changed.
 """
 
 from datetime import date
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import parse_date, parse_time, utc_date
 from tillhouse.operators.changes import CurrentState, History
-from tillhouse.operators.rules import Rules, passes
+from tillhouse.operators.rules import IS_QUARANTINED, Rules, passes
 from tillhouse.sources.feeds import (
     CLICKSTREAM,
     CUSTOMER_IMAGE,
@@ -71,7 +72,8 @@ def business_rules(as_of: date) -> dict[str, Rules]:
 
 
 def _valid(rows: DataFrame, feed: Feed) -> DataFrame:
-    return rows.where(passes(feed.gate)).select(*feed.columns, *_lineage(rows))
+    is_valid = ~F.col(IS_QUARANTINED) if IS_QUARANTINED in rows.columns else passes(feed.gate)
+    return rows.where(is_valid).select(*feed.columns, *_lineage(rows))
 
 
 def _lineage(rows: DataFrame) -> list[str]:

@@ -1,7 +1,6 @@
 """Session defaults, shared scratch space and concurrent job submission."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,7 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.files import Files
+from tillhouse.files import OwnFolder
 
 T = TypeVar("T")
 
@@ -66,9 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a fresh folder in shared storage. It is removed again when the application ends."""
-    folder = f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}"
-    Files(spark).make_temporary_folder(folder)
-    return folder
+    return OwnFolder(spark, shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -82,8 +79,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def short_lived_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for a large table that nothing reads after the block, when its space is given back."""
-    with Files(rows.sparkSession).short_lived_folder(shared_folder(rows.sparkSession)) as folder:
-        yield _stored(rows, folder)
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield _stored(rows, folder.path)
+    finally:
+        folder.remove()
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:

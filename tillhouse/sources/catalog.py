@@ -195,6 +195,11 @@ _REPORTS = [
         "Failures per silver table and business rule, over all rows.",
         {"table_name": "string", **_RULE_COUNTS},
     ),
+    TableDefinition(
+        "quality_history",
+        "Per run, table and rule: failures over all rows so far, and their change since the run before.",
+        {"run_no": "int", "table_name": "string", **_RULE_COUNTS, "failed_change": "bigint"},
+    ),
     TableDefinition(
         "replayed_order_items",
         "The quarantined order lines that were repaired and sent again, with their original lineage.",

@@ -5,24 +5,29 @@ delivery of its own, numbered by its modification time in epoch milliseconds. Th
 compared, so a feed that has both is refused.
 """
 
+import copy
+import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.files import Files, escape_glob
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.formats import CSV_WRITE_OPTIONS, CsvDialect, for_export, is_blank, parse_json_lines
 from tillhouse.sources.staging import stream_reader, with_origin
+from tillhouse.sources.tables import no_rows
 
 MAX_RECORDS_PER_FILE = 1_000_000
 # Replays are numbered from here, above any number that a sender or a modification time gives a delivery.
 FIRST_REPLAY = 10**15
 
 _EXPORT = "tillhouse-export-"
+_FILE_COUNTS = {"batch_no": "bigint", "source": "string", "records": "bigint", "_source_file": "string"}
 # Spark's CSV reader passes over such lines.
 _ONLY_CONTROL_CHARACTERS = r"^[\x00-\x20]*$"
 
@@ -77,6 +82,13 @@ class LandingZone:
         self.csv_dialect = csv_dialect
         self._feed_folders = {**own_folders, **(feed_folders or {})}
         self._files = Files(spark)
+        self._restated: Mapping[str, str] = {}
+
+    def with_restated(self, folders: Mapping[str, str]) -> "LandingZone":
+        """This zone with, per feed, the folder in which ``restate`` keeps what stands in for its old files."""
+        zone = copy.copy(self)
+        zone._restated = folders
+        return zone
 
     def folder_of(self, feed: Feed) -> str:
         """Where the feed's files land."""
@@ -90,7 +102,8 @@ class LandingZone:
         purpose under the number of a ``replay``.
         """
         subfolder = "" if replay is None else f"/replay={replay}"
-        pending = self._not_landed(feed, rows.select(*feed.columns, "batch_no"), self.folder_of(feed) + subfolder)
+        rows = self._not_restated(feed, rows.select(*feed.columns, "batch_no"))
+        pending = self._not_landed(feed, rows, self.folder_of(feed) + subfolder)
         options = {}
         if feed.format == "csv":
             pending, options = for_export(pending, feed.columns), CSV_WRITE_OPTIONS
@@ -111,6 +124,47 @@ class LandingZone:
         rows, landed = (side.where(~F.col("batch_no").isin(complete)) for side in (rows, landed))
         return rows if len(complete) == len(offered) else rows.exceptAll(landed)
 
+    def restate(self, feed: Feed, rows: DataFrame, ingested: DataFrame, before: "LandingZone") -> None:
+        """Let ``rows`` stand in for all files that the ``ingested`` rows came from, in the zone as it was ``before``.
+
+        Those files are passed over from now on. The checksums of their deliveries are kept, so that offering one of
+        them again neither doubles its rows nor brings back what was taken out.
+        """
+        folder = self._restated[feed.name]
+        LandingZone(self.spark, folder).deliver(feed, rows)
+        self._files.make_folder(f"{folder}/{feed.name}")
+        files = ingested.select("_source_file").union(before.superseded_files(feed))
+        files.distinct().write.parquet(f"{folder}/superseded")
+        checksums = _checksums(ingested.select(*feed.columns, "batch_no")) | before._original_checksums(feed)
+        self._files.create(f"{folder}/checksums.json", json.dumps(list(checksums.items())))
+
+    def superseded_files(self, feed: Feed) -> DataFrame:
+        """The ``_source_file`` of every landed file that has been restated, and that nothing reads any more."""
+        if feed.name not in self._restated:
+            return self.spark.sql(no_rows({"_source_file": "string"}))
+        return self.spark.read.schema("_source_file string").parquet(f"{self._restated[feed.name]}/superseded")
+
+    def _original_checksums(self, feed: Feed) -> dict[int, int]:
+        if feed.name not in self._restated:
+            return {}
+        return dict(json.loads(self._files.read_text(f"{self._restated[feed.name]}/checksums.json")))
+
+    def _not_restated(self, feed: Feed, rows: DataFrame) -> DataFrame:
+        if not (originals := self._original_checksums(feed)):
+            return rows
+        is_restated = F.col("batch_no").isin(list(originals))
+        if altered := _checksums(rows.where(is_restated)).items() - originals.items():
+            raise ValueError(f"{feed.name} delivery {min(altered)[0]} has been restated; send new rows in a new one")
+        return rows.where(~is_restated)
+
+    def _in_force(self, feed: Feed, read: Callable[[str], DataFrame]) -> DataFrame:
+        """What ``read`` makes of the feed's folder, with restated files in the place of their originals."""
+        rows = read(self.folder_of(feed))
+        if feed.name not in self._restated:
+            return rows
+        kept = lookup(rows, self.superseded_files(feed), ["_source_file"], "left_anti")
+        return kept.unionByName(read(f"{self._restated[feed.name]}/{feed.name}"))
+
     def restore(self, archived_lines: DataFrame) -> None:
         """Turn archived lines back into files, to be read in the ``LINES`` dialect. Unknown feeds are skipped.
 
@@ -151,7 +205,8 @@ class LandingZone:
         self._files.make_folder(folder)
         self._refuse_mixed_numbering(folder)
         # By default Spark passes over files that are a week older than the newest one it has seen.
-        return self._records(stream_reader(self.spark).option("maxFileAge", "36500d"), feed, folder)
+        reader = stream_reader(self.spark).option("maxFileAge", "36500d")
+        return self._in_force(feed, partial(self._records, reader, feed))
 
     def _records(self, reader: DataFrameReader | DataStreamReader, feed: Feed, path: str) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
@@ -176,13 +231,12 @@ class LandingZone:
         A missing or empty folder counts as 0; any other read error is raised. The ``batch_no`` values of
         ``deliveries`` are reported even if nothing landed with them.
         """
-        counts = [self._count_records(feed) for feed in FEEDS if self._files.exists(self.folder_of(feed))]
+        counts = [self._in_force(feed, partial(self._count_records, feed)) for feed in FEEDS]
         if deliveries is not None:
             counts.append(deliveries.select("batch_no").distinct())
-        nothing = self.spark.createDataFrame([], "batch_no bigint, source string, records bigint").limit(0)
         feeds = [F.struct(F.lit(feed.name).alias("feed"), F.lit(feed.format).alias("format")) for feed in FEEDS]
         added = (
-            union_all([nothing, *counts])
+            union_all(counts)
             .select("*", F.inline(F.array(*feeds)))
             .groupBy("batch_no", "feed", "format")
             .agg(F.sum(F.when(F.col("source") == F.col("feed"), F.col("records")).otherwise(0)).alias("added"))
@@ -190,18 +244,20 @@ class LandingZone:
         so_far = F.sum("added").over(Window.partitionBy("feed").orderBy("batch_no"))
         return added.select("batch_no", "feed", "format", so_far.alias("row_count"))
 
-    def _count_records(self, feed: Feed) -> DataFrame:
-        lines = self.spark.read.text(self.folder_of(feed), lineSep="\n", recursiveFileLookup=True)
+    def _count_records(self, feed: Feed, folder: str) -> DataFrame:
+        if not self._files.exists(folder):
+            return self.spark.sql(no_rows(_FILE_COUNTS))
+        lines = self.spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         is_csv = feed.format == "csv"
         return (
             lines.where(~(F.col("value").rlike(_ONLY_CONTROL_CHARACTERS) if is_csv else is_blank("value")))
             .groupBy(arrival_number("_metadata.file_path", _delivery_number()).alias("batch_no"), "_metadata.file_path")
             .agg((F.count("*") - int(is_csv)).alias("records"))
-            .select("batch_no", F.lit(feed.name).alias("source"), "records")
+            .select("batch_no", F.lit(feed.name).alias("source"), "records", F.col("file_path").alias("_source_file"))
         )
 
 
-def _checksums(rows: DataFrame) -> dict[int, object]:
+def _checksums(rows: DataFrame) -> dict[int, int]:
     """A checksum of each delivery's rows. They are hashed as JSON because Spark's hashes skip nulls."""
     checksum = F.sum(F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(28,0)"))
-    return dict(rows.groupBy("batch_no").agg(checksum).collect())
+    return {number: int(total) for number, total in rows.groupBy("batch_no").agg(checksum).collect()}

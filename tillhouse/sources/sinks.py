@@ -1,8 +1,8 @@
 """Append-only tables kept by Spark's streaming file sink: written exactly once, and read as batch or stream."""
 
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,10 @@ APPEND_NO = "append_no"
 
 @dataclass(frozen=True, eq=False)
 class SinkDefinition:
-    """An append-only table fed by a stream, or the part of one that meets a ``condition``."""
+    """An append-only table fed by a stream, or the part of one that meets a ``condition``.
+
+    ``overruled`` gives SQL for stored columns whose values no longer hold, and that readers compute anew.
+    """
 
     name: str
     description: str
@@ -28,6 +31,12 @@ class SinkDefinition:
     stored_in: str
     partition_by: Sequence[str] = ()
     condition: str = "true"
+    overruled: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def projection(self) -> list[str]:
+        """SQL for the columns as readers see them."""
+        return [f"{self.overruled.get(name, f'`{name}`')} AS `{name}`" for name in self.columns]
 
 
 class SinkTable:
@@ -47,7 +56,7 @@ class SinkTable:
         """The rows committed so far."""
         if not self.exists():
             return self.spark.sql(no_rows(self.definition.columns))
-        scans = [self._scan(*place).select(*self.definition.columns) for place in self._places().items()]
+        scans = [self._scan(*place).selectExpr(*self.definition.projection) for place in self._places().items()]
         return union_all(scans).where(self.definition.condition)
 
     def statement(self) -> str:
@@ -56,12 +65,13 @@ class SinkTable:
         places = [place for place in self._places().items() if self.exists() and not self._scan(*place).isEmpty()]
         scans = [f"SELECT {columns} FROM {files_at(folder)} WHERE {partitions}" for folder, partitions in places]
         rows = " UNION ALL ".join(scans) or no_rows(self.definition.columns)
-        return f"SELECT * FROM ({rows}) WHERE {self.definition.condition}"
+        seen = f"SELECT {', '.join(self.definition.projection)} FROM ({rows})"
+        return f"SELECT * FROM ({seen}) WHERE {self.definition.condition}"
 
     def stream(self) -> DataFrame:
         """The rows as they are committed."""
         rows = stream_reader(self.spark).schema(ddl(self._stored_columns)).parquet(self.folder)
-        return rows.where(self.definition.condition).drop(APPEND_NO)
+        return rows.selectExpr(*self.definition.projection).where(self.definition.condition)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends the declared columns of ``stream``."""

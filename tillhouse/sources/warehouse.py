@@ -1,15 +1,21 @@
 """One environment of the warehouse: its landing zone, its tables by name and its jobs' progress."""
 
+import copy
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.files import Files
-from tillhouse.session import apply_defaults, scratch_folder
+from tillhouse.files import Files, OwnFolder
+from tillhouse.operators.rules import Rules, verdicts
+from tillhouse.session import apply_defaults, shared_folder
 from tillhouse.sources.catalog import TABLES
+from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.formats import CsvDialect
 from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.revisions import Revision
 from tillhouse.sources.sinks import APPEND_NO, DailyLog, SinkDefinition, SinkTable
 from tillhouse.sources.tables import VersionedTable
 
@@ -36,15 +42,31 @@ class Warehouse:
         if not re.fullmatch(r"[A-Za-z]\w*", self.environment, re.ASCII):
             raise ValueError(f"an environment is named like a database, not {self.environment!r}")
         self.folder = f"{str(root).rstrip('/')}/{self.environment}"
-        self.landing = LandingZone(spark, f"{self.folder}/landing", csv_dialect, feed_folders)
+        self._landing = LandingZone(spark, f"{self.folder}/landing", csv_dialect, feed_folders)
+        self._files = Files(spark)
+        self._draft: Revision | None = None
+
+    @property
+    def landing(self) -> LandingZone:
+        """The landing zone."""
+        revision = self._revision()
+        restated = [feed.name for feed in FEEDS if feed.name in revision.homes]
+        return self._landing.with_restated({name: f"{self._home(revision, name)}/landing/{name}" for name in restated})
+
+    def gate(self, feed: Feed) -> Rules:
+        """The rules that the feed's rows must meet here."""
+        return self._revision().gates.get(feed.name, feed.gate)
 
     def table(self, name: str) -> SinkTable | VersionedTable:
         """A table of the catalog, whether or not it has been written yet."""
-        definition = TABLES[name]
-        if isinstance(definition, SinkDefinition):
-            kind = DailyLog if APPEND_NO in definition.partition_by else SinkTable
-            return kind(self.spark, f"{self.folder}/tables/{definition.stored_in}", definition)
-        return VersionedTable(self.spark, f"{self.folder}/tables/{name}", definition)
+        definition, revision = TABLES[name], self._revision()
+        if not isinstance(definition, SinkDefinition):
+            return VersionedTable(self.spark, f"{self._home(revision, name)}/tables/{name}", definition)
+        stored_in = definition.stored_in
+        if (gate := revision.gates.get(stored_in.removeprefix("bronze_"))) is not None:
+            definition = replace(definition, overruled=verdicts(gate))
+        kind = DailyLog if APPEND_NO in definition.partition_by else SinkTable
+        return kind(self.spark, f"{self._home(revision, stored_in)}/tables/{stored_in}", definition)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table as it stands now; none if it has not been written yet."""
@@ -55,8 +77,8 @@ class Warehouse:
 
         Without it the stream would number its steps from 0 again, and the table would skip them as replays.
         """
-        folder = f"{self.folder}/progress/{name}"
-        if not Files(self.spark).exists(folder) and self.table(name).exists():
+        folder = f"{self._home(self._revision(), name)}/progress/{name}"
+        if not self._files.exists(folder) and self.table(name).exists():
             raise RuntimeError(f"{name} has been written to, but its stream's progress is missing from {folder}")
         return folder
 
@@ -68,6 +90,8 @@ class Warehouse:
 
     def announce(self, *names: str) -> None:
         """Make the view ``<environment>.<name>`` of each table show it as it stands now, with its description."""
+        if self._draft:
+            return
         for database in (self.environment, f"{self.environment}_buckets"):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         for table in map(self.table, names):
@@ -83,21 +107,74 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(name)
         return names
 
+    @contextmanager
+    def rebuilding(
+        self, tables: Sequence[str], gates: Mapping[str, Rules] | None = None, restated: Sequence[Feed] = ()
+    ) -> Iterator["Warehouse"]:
+        """A draft of this warehouse in which ``tables`` start out empty, and which takes over if the block succeeds.
+
+        The draft may have other ``gates``, and a fresh place for the ``restated`` feeds' old deliveries.
+        """
+        draft = copy.copy(self)
+        draft._draft = self._revision().following([*tables, *(feed.name for feed in restated)], gates or {})
+        yield draft
+        draft._draft.commit(self._files, self.folder)
+        self.announce(*[name for name in tables if self.table(name).exists()])
+
     def superseded_folders(self) -> list[str]:
-        """The folders that no table reads any more. The warehouse itself never removes what it has stored."""
+        """The folders that no table reads any more."""
         tables = [table for table in map(self.table, TABLES) if isinstance(table, VersionedTable)]
-        return [folder for table in tables for folder in table.superseded_folders()]
+        old_writes = [folder for table in tables for folder in table.superseded_folders()]
+        return [*old_writes, *(f"{self.folder}/{path}" for path in self._rebuilt_away())]
+
+    def discard_superseded(self) -> None:
+        """A lasting warehouse never removes what it has stored. That is left to the storage's retention policy."""
+
+    def _rebuilt_away(self) -> list[str]:
+        """The folders, relative to this one, that a rebuild replaced or that an abandoned draft left."""
+        revision, found = self._revision(), []
+        for path in self._files.find(self.folder, "{tables,progress}/*"):
+            if path.rpartition("/")[2].removesuffix("_compacted") in revision.homes:
+                found.append(path)
+        for path in self._files.find(self.folder, "revisions/[0-9]*_*/{landing,tables,progress}/*"):
+            home, _, name = path.rsplit("/", 2)
+            is_past = int(home.removeprefix("revisions/").partition("_")[0]) <= revision.number
+            if is_past and revision.homes.get(name.removesuffix("_compacted")) != home:
+                found.append(path)
+        return found
+
+    def _revision(self) -> Revision:
+        return self._draft or Revision.latest(self._files, self.folder)
+
+    def _home(self, revision: Revision, name: str) -> str:
+        return f"{self.folder}/{revision.homes[name]}" if name in revision.homes else self.folder
 
 
 class ScratchWarehouse(Warehouse):
     """A fresh warehouse in shared storage for a single job. Its files go with the application."""
 
     def __init__(self, spark: SparkSession, environment: str | None = None):
-        super().__init__(spark, scratch_folder(spark), environment)
+        self._root = OwnFolder(spark, shared_folder(spark))
+        super().__init__(spark, self._root.path, environment)
 
     def announce(self, *names: str) -> None:
         """Scratch tables stay out of the catalog, which may outlive them."""
 
+    def discard_superseded(self) -> None:
+        """Remove what rebuilds have replaced. All of it was written by this application, in a folder of its own."""
+        for path in self._rebuilt_away():
+            self._root.remove(self.environment, *path.split("/"))
+
+    @contextmanager
+    def rebuilding(
+        self, tables: Sequence[str], gates: Mapping[str, Rules] | None = None, restated: Sequence[Feed] = ()
+    ) -> Iterator[Warehouse]:
+        """No sender writes here, so once a feed is restated, all that it had landed can go."""
+        with super().rebuilding(tables, gates, restated) as draft:
+            yield draft
+        for feed in restated:
+            self._root.remove(self.environment, "landing", feed.name)
+
 
 def destination(spark: SparkSession, root: str | None, environment: str | None) -> Warehouse:
     """Where a job stores its tables: for good under ``root``, or without one in a scratch warehouse."""

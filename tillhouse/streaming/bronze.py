@@ -27,17 +27,17 @@ def append_new_files(warehouse: Warehouse, feed: Feed, progress_folder: str | No
 def append_records(warehouse: Warehouse, feed: Feed, records: DataFrame, progress_folder: str | None = None) -> None:
     """Do the same for any stream of the feed's records."""
     name = f"bronze_{feed.name}"
-    checked = flag_failures(records, feed.gate)
+    checked = flag_failures(records, warehouse.gate(feed))
     catch_up(warehouse.table(name).writer(checked), progress_folder or warehouse.progress_folder(name))
     warehouse.announce(name, f"{name}_valid", f"{name}_quarantined")
 
 
 def record_gate_failures(warehouse: Warehouse, feed: Feed) -> None:
     """Count the failures per rule among the bronze rows that have not been counted yet."""
-    name = f"bronze_{feed.name}_expectations"
+    name, rules = f"bronze_{feed.name}_expectations", as_flagged(warehouse.gate(feed))
 
     def record(verdicts: DataFrame, step: int) -> None:
-        warehouse.table(name).write(step, rule_report(verdicts, as_flagged(feed.gate)).withColumn("step", F.lit(step)))
+        warehouse.table(name).write(step, rule_report(verdicts, rules).withColumn("step", F.lit(step)))
 
     verdicts = warehouse.table(f"bronze_{feed.name}").stream().select(FAILED_RULES)
     for_each_step(verdicts, warehouse.progress_folder(name), record)

@@ -26,7 +26,9 @@ def watch_delivery_quality(warehouse: Warehouse, data: RetailData, alert_percent
     """Bring ``live_delivery_quality`` up to date; a delivery with more bad rows than that raises an alert."""
     delivery = arrival_number("_source_file", "batch_no").alias("batch_no")
     verdicts = union_all(
-        flag_failures(data.stream(feed), feed.gate).select(F.lit(feed.name).alias("feed"), delivery, IS_QUARANTINED)
+        flag_failures(data.stream(feed), data.gate(feed)).select(
+            F.lit(feed.name).alias("feed"), delivery, IS_QUARANTINED
+        )
         for feed in FEEDS
     )
     bad, total = F.col("quarantined_rows"), F.col("raw_rows")

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import parse_time
 from tillhouse.operators.changes import CurrentState, History
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.rules import failing_rows, rule_report
+from tillhouse.operators.rules import FAILED_RULES, failing_rows, rule_report
 from tillhouse.plans import silver
 from tillhouse.plans.parameters import DEFAULTS, Parameters
 from tillhouse.plans.retail import open_retail
 from tillhouse.session import run_concurrently, scratch_folder
 from tillhouse.sources.feeds import CLICKSTREAM, CUSTOMERS, INVENTORY, LINEAGE, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
+from tillhouse.sources.formats import UNPARSED
 from tillhouse.sources.tables import WITHDRAWN, VersionedTable
 from tillhouse.sources.warehouse import ScratchWarehouse, Warehouse
 from tillhouse.streaming.runner import catch_up, for_each_step
@@ -87,7 +88,7 @@ def apply_step(warehouse: Warehouse, feed: Feed, parameters: Parameters, rows: D
     flow = FLOWS[feed]
 
     def reject() -> None:
-        rules = {**feed.gate, "valid_sequence": "_sequence IS NOT NULL"}
+        rules = {**warehouse.gate(feed), "valid_sequence": "_sequence IS NOT NULL"}
         rejected = failing_rows(rows.withColumn("_sequence", flow.sequence()), rules)
         warehouse.table(f"silver_{feed.name}_rejected").write(step, rejected)
 
@@ -109,7 +110,7 @@ def maintain(
     table, progress = warehouse.table(flow.table), warehouse.progress_folder(flow.table)
     if flow.kept_as:
         # Spark does not prune the columns of a micro-batch.
-        for_each_step(rows.select(*feed.columns, *LINEAGE), progress, partial(apply_step, warehouse, feed, parameters))
+        for_each_step(rows.drop(UNPARSED, FAILED_RULES), progress, partial(apply_step, warehouse, feed, parameters))
     else:
         catch_up(table.writer(flow.conform(rows)), progress)
         conditions = " ".join(silver.business_rules(parameters.as_of)[flow.table].values())
