@@ -114,6 +114,11 @@ def test_copies_are_combined_before_they_are_shuffled(spark, hot_copies, name):
     check_spread(spark, name, hot_copies)
 
 
+def test_the_events_of_one_busy_day_are_appended_by_many_tasks(spark, tmp_path):
+    events = [{**event(number), "event_timestamp": "2025-04-01"} for number in range(ROWS)]
+    check_spread(spark, "silver_clickstream", stage(tmp_path, parts=8, clickstream=events))
+
+
 def test_nested_scans_of_a_sliced_key_read_the_feed_once(spark, hot_keys):
     activity = Activity(spark)
     check_spread(spark, "loyalty_tier_periods", hot_keys)

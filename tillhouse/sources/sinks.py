@@ -100,8 +100,12 @@ class DailyLog(SinkTable):
         self._compacted = f"{folder}_compacted"
 
     def writer(self, stream: DataFrame, append_no: Column | None = None) -> DataStreamWriter:
-        """A writer that appends ``stream``, numbering each micro-batch by its time unless told otherwise."""
-        return super().writer(stream.withColumn(APPEND_NO, F.unix_millis(F.now()) if append_no is None else append_no))
+        """A writer that appends ``stream``, numbering each micro-batch by its time unless told otherwise.
+
+        Without the rebalancing, which also splits a large day, late rows would make a file per task and day.
+        """
+        append_no = F.unix_millis(F.now()) if append_no is None else append_no
+        return super().writer(stream.hint("rebalance", self.day).withColumn(APPEND_NO, append_no))
 
     def uncompacted(self) -> DataFrame:
         """The rows appended since the last compaction, with ``APPEND_NO``, ``_file`` and their ``_row`` in it."""
