@@ -27,6 +27,10 @@ def test_the_commands_of_a_working_day(spark, awkward, tmp_path, capsys):
     assert_same(result_of("compact").select("files_after").distinct(), [(1,)])
     assert_same(result_of("star"), expected("star_schema_publish"))
     assert_same(result_of("replay").groupBy().sum("count"), [(expected("quarantine_replay").num_rows,)])
+    regated = result_of("gate", "products", "valid_sku=", "priced=price_usd > 0").where("feed = 'products'")
+    priced = run_sql(awkward, "FROM products_feed WHERE product_id IS NOT NULL AND price_usd > 0", "batch_no = 3")
+    assert_same(regated.select("valid_rows"), [(priced.num_rows,)])
+    assert result_of("erase").where("path LIKE '%/qa/tables/silver_products'").count() == 1
 
     main(["audit", "--root", str(tmp_path / "lake"), "--environment", "qa"])
     assert "|clickstream|json" in capsys.readouterr().out

@@ -8,6 +8,7 @@ from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.timeline import Timeline
 from tillhouse.plans.retail import open_retail
 from tillhouse.plans.silver import is_event
+from tillhouse.session import materialize
 
 
 def _time_of(event_type: str) -> Column:
@@ -27,6 +28,7 @@ def measure_funnel(events: DataFrame) -> DataFrame:
         F.max(_time_of("add_to_cart")).alias("last_add"),
         F.max(_time_of("purchase")).alias("last_purchase"),
     )
+    sessions = materialize(sessions)
 
     def leads_to_purchase(add_time: str) -> Column:
         return F.col(add_time).between(F.col("first_view"), F.col("last_purchase"))

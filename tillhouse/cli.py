@@ -125,7 +125,7 @@ def _erase(options: Namespace) -> DataFrame:
 def _sql(options: Namespace) -> DataFrame:
     """Run a SQL statement over the warehouse's tables."""
     warehouse = _warehouse(options)
-    warehouse.register_views()
+    warehouse.announce(*[name for name in warehouse.register_views() if f".{name}" in options.statement])
     return warehouse.spark.sql(options.statement)
 
 

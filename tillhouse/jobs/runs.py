@@ -173,12 +173,10 @@ def transformation_run(
     warehouse, data = destination(spark, root, environment), open_retail(spark, data_dir)
 
     def load_bronze(feed: Feed) -> None:
-        bronze.append_records(warehouse, feed, data.stream(feed).withColumn(UNPARSED, F.lit(None)))
+        bronze.append_records(warehouse, feed, data.stream(feed).withColumn(UNPARSED, F.lit(None)), "staging")
 
     files = Files(spark)
     if files.qualified(str(data_dir)) != files.qualified(warehouse.folder):
-        if files.exists(warehouse.landing.folder):
-            raise ValueError(f"{warehouse.folder} gets its bronze rows from its landing zone; they would be doubled")
         run_concurrently(spark, [partial(load_bronze, feed) for feed in FEEDS])
     transform(warehouse, parameters)
     return count_keys(warehouse, TRANSFORMED_TABLES)

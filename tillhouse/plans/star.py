@@ -10,7 +10,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.operators.keys import key_counts, orphans
 from tillhouse.plans.parameters import DEFAULTS, Parameters
 from tillhouse.plans.retail import RetailData, open_retail
-from tillhouse.session import run_concurrently
+from tillhouse.session import materialize, run_concurrently
 from tillhouse.sources.warehouse import Warehouse, destination
 
 PRIMARY_KEYS = {
@@ -107,7 +107,7 @@ def fact_clickstream(
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customer, product and order ids that the star schema uses but has no row for."""
     data = open_retail(spark, data_dir)
-    sold = data.sold_lines()
+    sold = materialize(data.sold_lines().select("order_id", "customer_id", "product_id"))
     children = {
         "fact_orders": sold.select("customer_id", "product_id"),
         "fact_inventory": data.snapshots().select("product_id"),

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.files import Files
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.rules import FAILED_RULES, IS_QUARANTINED, as_flagged, flag_failures, rule_report
 from tillhouse.plans.retail import open_retail
@@ -21,14 +22,20 @@ def append_new_files(warehouse: Warehouse, feed: Feed, progress_folder: str | No
     The rows are written once, without a shuffle. The flag is the partition column, so the valid and the
     quarantined table are published by the same commit and together always equal the raw table.
     """
-    append_records(warehouse, feed, warehouse.landing.stream(feed), progress_folder)
-
-
-def append_records(warehouse: Warehouse, feed: Feed, records: DataFrame, progress_folder: str | None = None) -> None:
-    """Do the same for any stream of the feed's records."""
-    name = f"bronze_{feed.name}"
-    checked = flag_failures(records, warehouse.gate(feed))
-    catch_up(warehouse.table(name).writer(checked), progress_folder or warehouse.progress_folder(name))
+    append_records(warehouse, feed, warehouse.landing.stream(feed), "landing", progress_folder)
+
+
+def append_records(
+    warehouse: Warehouse, feed: Feed, records: DataFrame, origin: str, progress_folder: str | None = None
+) -> None:
+    """Do the same for any stream of the feed's records. A table sticks to the ``origin`` that it was first fed from."""
+    name, files = f"bronze_{feed.name}", Files(warehouse.spark)
+    progress = progress_folder or warehouse.progress_folder(name)
+    if not (origins := files.find(progress, "from_*")):
+        files.make_folder(f"{progress}/from_{origin}")
+    elif origins != [f"from_{origin}"]:
+        raise ValueError(f"{name} is fed {origins[0].replace('_', ' ')}; rows from {origin} could be doubled")
+    catch_up(warehouse.table(name).writer(flag_failures(records, warehouse.gate(feed))), progress)
     warehouse.announce(name, f"{name}_valid", f"{name}_quarantined")
 
 
