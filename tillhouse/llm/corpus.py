@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -69,7 +70,7 @@ def supply_executors(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark)}/tillhouse-workers.zip"
+    path = f"{scratch_folder(spark)}/tillhouse-{uuid.uuid4().hex}.zip"
     Files(spark).create(path, content.getvalue())
     context.addPyFile(Files(spark).qualified(path))
     _supplied_applications.add(context.applicationId)

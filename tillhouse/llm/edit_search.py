@@ -175,8 +175,10 @@ class ItemIndex:
             item, owner = int(items[first]), owners[first]
             start = max(starts[first] - reach[first], words.offsets[owner])
             end = min(starts[last] + 2 * reach[first], words.offsets[owner + 1])
-            edits = least_edits(self._items[item].tolist(), words.hashes[start:end].tolist())
-            if edits <= matches[owner].get(item, self._allowed[item]):
+            sought, passage = self._items[item].tolist(), words.hashes[start:end].tolist()
+            limit = matches[owner].get(item, self._allowed[item])
+            # Every word that the passage lacks needs an edit, which settles most chance collisions cheaply.
+            if len(set(sought).difference(passage)) <= limit and (edits := least_edits(sought, passage)) <= limit:
                 matches[owner][item] = edits
         return matches
 
