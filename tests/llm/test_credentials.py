@@ -18,7 +18,7 @@ BASE = [
 
 def base_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -28,7 +28,7 @@ def base_spans(text: str | None) -> list[str]:
 
 def test_base_findings_equal_plain_regular_expressions(spark, tmp_path):
     rng = random.Random(5)
-    pieces = "token|API_key|paſſword|Secret|=|: |\"|'| |🙂|\n|AKIA|ABCDEF12|0123456789abcdef|0123456789abcdef".split("|")
+    pieces = "token|API_key|paſſword|Secret|=|: |\"|'| |🙂|\n|AKIA|ABCDEF12".split("|") + ["0123456789abcdef"] * 2
     texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=rng.randint(1, 40))) for _ in range(1500))]
     texts.append("é " * 1_000_000 + "passwd = 'k3J9x0Qm7w'")
     rows = [*enumerate(texts), (None, "token=a1b2c3d4e5"), (None, "token=a1b2c3d4e5")]
@@ -54,3 +54,5 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     assert found[0] == [("assign", 3, 3, "example")]
     assert found[3] == [("assign", 1, 20, "live"), ("url_password", 1, 20, "live")]
     assert found[30] == [("assign", 1, 1, "placeholder")]
+    findings = next(row.findings for row in scanned if row.doc_id == 3)
+    assert [own[f.secret_start : f.secret_end] for f in findings] == ["P0o9I8u7Y6t5", "q1W2e3R4t5"]

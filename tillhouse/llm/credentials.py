@@ -42,7 +42,8 @@ PLACEHOLDER_WORDS = ("example", "sample", "dummy", "changeme", "placeholder", "p
 MIN_BITS_PER_CHARACTER = 2.5
 
 _PATTERNS = [re.compile(detector.pattern, re.ASCII) for detector in DETECTORS]
-_CANDIDATE = "struct<start long, rank int, end long, kind string, is_base boolean, digest binary, random boolean>"
+_PLACE = {"start": "long", "rank": "int", "end": "long", "secret_start": "long", "secret_end": "long"}
+_CANDIDATE = {**_PLACE, "kind": "string", "is_base": "boolean", "digest": "binary", "random": "boolean"}
 
 
 def scan_secrets(
@@ -54,8 +55,9 @@ def scan_secrets(
 ) -> DataFrame:
     """One row for each of ``docs``: its ``doc_id`` and the ``findings`` in its whole text, by start and detector.
 
-    A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points, ``is_base``, the ``n_owners`` and
-    ``n_repositories`` that have the same value anywhere in the corpus, and a ``verdict``:
+    A finding has the ``start`` and exclusive ``end`` of its match in code points, the ``secret_start`` and
+    ``secret_end`` of the value in it, its ``kind``, ``is_base``, the ``n_owners`` and ``n_repositories`` that have the
+    same value anywhere in the corpus, and a ``verdict``:
 
     - ``example``: at least ``example_owners`` owners have it, or several have it in ``example_repositories``.
     - ``placeholder``: it is too regular to be generated, or says that it stands in for a secret.
@@ -65,7 +67,7 @@ def scan_secrets(
     owner or repository counts as one unknown owner or repository. Repeated rows get the same findings without
     raising any count, and no rows give no rows.
     """
-    candidates = over_texts(docs, _scan, f"array<{_CANDIDATE}>")
+    candidates = over_texts(docs, _scan, f"array<struct<{', '.join(map(' '.join, _CANDIDATE.items()))}>>")
     scanned = docs.select("doc_id", repository, owner, candidates).toDF("doc_id", "repository", "owner", "candidates")
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     found = scanned.select("row", "repository", "owner", F.inline("candidates"))
@@ -78,7 +80,7 @@ def scan_secrets(
     is_example = (owners >= example_owners) | ((owners > 1) & (repositories >= example_repositories))
     verdict = F.when(is_example, "example").when(F.col("random"), "live").otherwise("placeholder")
     judged = lookup(found, spread, ["digest"], "inner").withColumn("verdict", verdict)
-    finding = F.struct("start", "rank", "end", "kind", "is_base", "n_owners", "n_repositories", "verdict")
+    finding = F.struct(*_PLACE, "kind", "is_base", "n_owners", "n_repositories", "verdict")
     in_order = F.transform(F.sort_array(F.collect_list(finding)), lambda item: item.dropFields("rank"))
     findings = judged.where("is_base OR verdict = 'live'").groupBy("row").agg(in_order.alias("findings"))
     return scanned.join(findings, "row", "left").select("doc_id", F.coalesce("findings", F.array()).alias("findings"))
@@ -91,7 +93,7 @@ def _scan(texts: pa.Array) -> list[list[tuple]]:
 
 
 def _candidates(text: str) -> Iterator[tuple]:
-    """All base matches, and those of the other detectors that overlap no earlier candidate."""
+    """All base matches, and those of the other detectors whose secret overlaps no earlier one."""
     taken = bytearray(len(text))
     for rank, (detector, pattern) in enumerate(zip(DETECTORS, _PATTERNS)):
         for match in pattern.finditer(text):
@@ -99,7 +101,8 @@ def _candidates(text: str) -> Iterator[tuple]:
             if len(value) >= detector.min_length and (detector.is_base or not any(taken[start:end])):
                 taken[start:end] = b"\1" * len(value)
                 digest = hashlib.sha256(value.encode()).digest()[:16]
-                yield start, rank, end, detector.kind, detector.is_base, digest, _looks_random(value)
+                place = match.start(), rank, match.end(), start, end
+                yield *place, detector.kind, detector.is_base, digest, _looks_random(value)
 
 
 def _looks_random(value: str) -> bool:
