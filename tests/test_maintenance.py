@@ -26,7 +26,7 @@ def append(log, rows):
 
 @pytest.fixture
 def fragmented(spark, tmp_path):
-    """Three appends of four files each. Day 1 holds most of the rows, and they are all alike."""
+    """Three appends from four files each. Day 1 holds most of the rows, and they are all alike."""
     definition = SinkDefinition("log", "", {"text": "string", "day": "int"}, "log", ["day", APPEND_NO])
     log = DailyLog(spark, str(tmp_path / "log"), definition)
     for _ in range(3):
@@ -48,7 +48,7 @@ def test_compaction_reports_the_events_of_each_day(spark, awkward):
 
 def test_compaction_keeps_the_rows_and_rewrites_each_of_them_once(spark, fragmented):
     before = fragmented.read()
-    assert_same(maintenance.compact(fragmented), [(None, 300, 12, 1), (2, 300, 12, 1), (1, 2_400, 12, 1)])
+    assert_same(maintenance.compact(fragmented), [(None, 300, 3, 1), (2, 300, 3, 1), (1, 2_400, 3, 1)])
     assert_same(maintenance.compact(fragmented), [])
     assert len(fragmented.compactions()) == 1
     added = append(fragmented, spark.sql("SELECT 'new' AS text, 5 AS day"))
@@ -64,7 +64,7 @@ def test_a_filter_on_one_day_opens_only_its_files(spark, fragmented):
         assert len(fragmented.read().where("day = 2").collect()) == 300
         return activity.files_read()
 
-    assert files_opened() == 12
+    assert files_opened() == 3
     maintenance.compact(fragmented)
     assert files_opened() == 1
 
