@@ -38,12 +38,12 @@ def load(warehouse, folder, rows="true"):
     runs.run(warehouse)
 
 
-def stop_before_switching(monkeypatch, job):
+def stop_before(monkeypatch, owner, step, job):
     def fail(*_):
         raise OSError("storage is gone")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is gone"):
-        patch.setattr(Revision, "commit", fail)
+        patch.setattr(owner, step, fail)
         job()
 
 
@@ -110,7 +110,7 @@ def test_changed_gates_survive_a_stop_and_hold_for_later_deliveries(spark, wareh
 
     load(warehouse, with_platinum, "batch_no < 4")
     stored, customers = files(), warehouse.read("silver_customers").toArrow()
-    stop_before_switching(monkeypatch, lambda: rebuilds.change_gates(warehouse, rebuilds.REVISED_GATES))
+    stop_before(monkeypatch, Revision, "commit", lambda: rebuilds.change_gates(warehouse, rebuilds.REVISED_GATES))
     assert_same(spark.table("dev.silver_customers"), customers)
     rebuilds.change_gates(warehouse, rebuilds.REVISED_GATES)
     assert files() == stored and not list(Path(warehouse.folder).glob("revisions/*/tables/*_web_*"))
@@ -135,7 +135,7 @@ def test_an_erasure_leaves_no_copy_and_old_deliveries_bring_nobody_back(spark, w
     warehouse = ScratchWarehouse(spark)
     load(warehouse, folder)
     LIVE_JOBS["live_unique_events"](warehouse, StoredRetailData(warehouse))
-    stop_before_switching(monkeypatch, lambda: rebuilds.erase_deleted_customers(warehouse))
+    stop_before(monkeypatch, Revision, "commit", lambda: rebuilds.erase_deleted_customers(warehouse))
     assert files_naming(warehouse, "forget-me")
     assert rebuilds.erase_deleted_customers(warehouse) > 0
     assert rebuilds.erase_deleted_customers(warehouse) == 0
@@ -151,12 +151,14 @@ def test_an_erasure_leaves_no_copy_and_old_deliveries_bring_nobody_back(spark, w
         warehouse.landing.deliver(ORDERS, open_retail(spark, folder).raw(ORDERS).where("order_id = 'o1'"))
 
 
-def test_a_lasting_warehouse_deletes_nothing_but_lists_every_old_copy(spark, warehouse, with_a_delete, tmp_path):
+def test_a_lasting_warehouse_keeps_but_lists_every_old_copy(spark, warehouse, with_a_delete, tmp_path, monkeypatch):
     fresh = stage(tmp_path / "fresh", **edited(with_a_delete))
     load(warehouse, stage(tmp_path / "in", **with_a_delete))
     before = files_naming(warehouse, "forget-me")
+    stop_before(monkeypatch, rebuilds, "_announce", lambda: rebuilds.erase_deleted_customers(warehouse))
     rebuilds.erase_deleted_customers(warehouse)
     assert_fresh(warehouse, fresh)
+    assert spark.table("dev.gold_customer_360").where("customer_id = 'forget-me'").isEmpty()
     landed = [row[0] for feed in FEEDS for row in warehouse.landing.superseded_files(feed).collect()]
     listed = (*warehouse.superseded_folders(), *(unquote(urlparse(uri).path) for uri in landed))
     assert sorted(files_naming(warehouse, "forget-me")) == sorted(before)

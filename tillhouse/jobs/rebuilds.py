@@ -103,14 +103,18 @@ def change_gates(warehouse: Warehouse, gates: Mapping[str, Rules], parameters: P
     """
     if unknown := set(gates) - {feed.name for feed in FEEDS}:
         raise ValueError(f"no such feed: {', '.join(sorted(unknown))}")
-    feeds = [feed for feed in FEEDS if feed.name in gates and gates[feed.name] != warehouse.gate(feed)]
-    if not feeds:
-        return
-    names = _downstream_of(feeds)
-    with warehouse.rebuilding(names, gates={feed.name: gates[feed.name] for feed in feeds}) as draft:
-        run_concurrently(draft.spark, [partial(runs.follow_bronze, draft, feed, parameters) for feed in feeds])
-        _rebuild_beyond_silver(warehouse, draft, names, parameters)
-    warehouse.announce(*_routes_of(feeds))
+    named = [feed for feed in FEEDS if feed.name in gates]
+    if feeds := [feed for feed in named if gates[feed.name] != warehouse.gate(feed)]:
+        names = _downstream_of(feeds)
+        with warehouse.rebuilding(names, gates={feed.name: gates[feed.name] for feed in feeds}) as draft:
+            run_concurrently(draft.spark, [partial(runs.follow_bronze, draft, feed, parameters) for feed in feeds])
+            _rebuild_beyond_silver(warehouse, draft, names, parameters)
+    _announce(warehouse, [*_routes_of(named), *_downstream_of(named)])
+
+
+def _announce(warehouse: Warehouse, names: Sequence[str]) -> None:
+    """Called even if there was nothing to rebuild, since an earlier attempt may have stopped just before this."""
+    warehouse.announce(*[name for name in names if warehouse.table(name).exists()])
 
 
 def compare_tables(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
@@ -180,11 +184,15 @@ def erase_deleted_customers(warehouse: Warehouse, parameters: Parameters = DEFAU
     """
     bronze.ingest(warehouse, _PERSONAL_FEEDS)
     ids = materialize(deleted_customers(warehouse.read("bronze_customers")))
-    if not (count := ids.count()):
-        warehouse.discard_superseded()
-        return 0
     names = [*_routes_of(_PERSONAL_FEEDS), *_downstream_of(_PERSONAL_FEEDS), "product_recommendations"]
+    if count := ids.count():
+        _rebuild_without(warehouse, ids, names, parameters)
+    _announce(warehouse, names)
+    warehouse.discard_superseded()
+    return count
+
 
+def _rebuild_without(warehouse: Warehouse, ids: DataFrame, names: Sequence[str], parameters: Parameters) -> None:
     with warehouse.rebuilding(names, restated=_PERSONAL_FEEDS) as draft:
 
         def reload(feed: Feed) -> None:
@@ -199,8 +207,6 @@ def erase_deleted_customers(warehouse: Warehouse, parameters: Parameters = DEFAU
             offers = warehouse.read("product_recommendations").join(ids, "customer_id", "left_anti")
             draft.publish("product_recommendations", offers)
         _verify_erased(draft, ids)
-    warehouse.discard_superseded()
-    return count
 
 
 def _verify_erased(warehouse: Warehouse, ids: DataFrame) -> None:

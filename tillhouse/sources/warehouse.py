@@ -119,7 +119,6 @@ class Warehouse:
         draft._draft = self._revision().following([*tables, *(feed.name for feed in restated)], gates or {})
         yield draft
         draft._draft.commit(self._files, self.folder)
-        self.announce(*[name for name in tables if self.table(name).exists()])
 
     def superseded_folders(self) -> list[str]:
         """The folders that no table reads any more."""
