@@ -91,3 +91,14 @@ def test_dropping_a_group_that_fills_a_hundred_cells_takes_linear_work(spark):
     activity = Activity(spark)
     assert_same(drop_near_duplicates(frame(spark, rows), cell_sets=30), rows[:1])
     assert sum(activity.shuffled_rows_per_task()) < 40 * len(rows), "all tiles would take each set a hundred times"
+
+
+def test_counting_the_links_of_a_group_that_fills_a_hundred_cells_takes_linear_work(spark):
+    rng = random.Random(15)
+    words = prose(rng, 300)
+    places = rng.sample(list(itertools.combinations(range(300), 2)), 3000)
+    texts = [" ".join("other" if at in changed else word for at, word in enumerate(words)) for changed in places]
+    activity = Activity(spark)
+    result = jaccard_components(frame(spark, list(enumerate(texts))), cell_sets=30)
+    assert_same(result.select("component_id", "n_links").distinct(), [(0, 2999)])
+    assert sum(activity.shuffled_rows_per_task()) < 40 * len(texts), "all tiles would take each set a hundred times"

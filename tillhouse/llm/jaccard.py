@@ -3,8 +3,11 @@
 1. Shingles are ranked by their frequency in the whole corpus (``shingles``). Equal sets collapse into one.
 2. Sets with the same anchor form cells of bounded size, so near copies travel together and a large group is split.
 3. Cells are joined on their prefix n-grams, under the length and positional filters. Each pair of cells is a tile.
-4. A task filters and verifies the pairs of sets in a tile (``tiles``). Every pair lies in exactly one tile.
+4. A task filters and verifies the pairs of sets in a tile (``tiles``). No pair lies in two tiles.
 5. Tiles return link counts and a spanning forest, never pairs, and the forests are merged into components.
+
+A group that fills many cells would need tiles in the square of their number. So before step 3, sets that are proved
+to belong together become a party, within which nothing is joined.
 """
 
 from dataclasses import dataclass
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import free_name, row_key
 from tillhouse.llm.shingles import ranked_sets
-from tillhouse.llm.tiles import LINKS, join_tile
+from tillhouse.llm.tiles import LINKS, clique_around, core_of, join_tile
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize, settings
@@ -34,8 +37,9 @@ def jaccard_components(
     Words are runs of characters other than ASCII white space, with A to Z in lower case. A document's set is its
     distinct runs of ``shingle_words`` words, or its whole sequence if that is shorter. Two documents link when their
     intersection is at least ``threshold`` of their union. ``component_id`` is the least id that links lead to, and
-    ``n_links`` counts the documents linked directly. ``cell_sets`` only sizes the tasks. Counting links takes
-    time in the square of a group's different sets, spread over tiles; ``drop_near_duplicates`` avoids that.
+    ``n_links`` counts the documents linked directly. ``cell_sets`` only sizes the tasks. The links among close
+    variants of one text are counted in linear time. Each looser variant is verified against its whole group, spread
+    over tiles; ``drop_near_duplicates`` avoids that too.
 
     A null or empty text has no shingles and links with nothing. Every row is a document, so repeated rows link with
     each other. Null ids take part but name no component. No rows give no rows.
@@ -69,8 +73,8 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float, cell_sets
         equal = join.rows.groupBy("fingerprint", "size", "anchor")
         sets = equal.agg(F.min(itself).alias("first"), F.count("*").alias("copies"))
         sets = join.deal(sets.withColumns({"row": F.col("first.row"), "party": F.lit(None).cast("bigint")}))
-        if not all_links:
-            sets = join.connect_large_groups(sets)
+        if not sets.where("cells > 1").isEmpty():
+            sets = join.regroup(sets, join.cliques(sets) if all_links else join.chains(sets))
 
         links = join.links(sets, join.tiles(sets))
         groups = _reachable(links.select("row", "root").union(sets.select("row", "party")))
@@ -79,7 +83,9 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float, cell_sets
         sets = materialize(sets.withColumn("component", F.coalesce("component", "row")))
 
     firsts = sets.groupBy("component").agg(F.min("first").alias("first"))
-    sets = sets.select("fingerprint", "component", (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"))
+    sets = sets.withColumn("party", F.coalesce("party", "row"))
+    sets = lookup(sets, sets.groupBy("party").agg(F.sum("copies").alias("members")), ["party"], "inner")
+    sets = sets.select("fingerprint", "component", (F.zeroifnull("n_links") + F.col("members") - 1).alias("n_links"))
     members = lookup(rows, lookup(sets, firsts, ["component"], "inner"), ["fingerprint"])
     return members.withColumns({"first": F.coalesce("first", itself), "n_links": F.zeroifnull("n_links")})
 
@@ -106,17 +112,38 @@ class _Join:
         sets = lookup(sets, sets.groupBy("home").agg(F.ceil(F.sum(load)).alias("cells")), ["home"], "inner")
         return materialize(sets.withColumn("cell", F.xxhash64("home", F.pmod(F.xxhash64("fingerprint"), "cells"))))
 
-    def connect_large_groups(self, sets: DataFrame) -> DataFrame:
-        """Make parties of the groups that fill several cells, in linear time, by joining each cell to the next only."""
+    def regroup(self, sets: DataFrame, parties: DataFrame) -> DataFrame:
+        """Deal the sets again, so that no cell mixes the ``parties`` (``row``, ``party``)."""
+        return self.deal(sets.drop("party").join(parties, "row", "left"))
+
+    def cliques(self, sets: DataFrame) -> DataFrame:
+        """Parties whose members all link with each other, found by comparing each set with one core at most.
+
+        One cell of each split group supplies its core, and every cell tries the largest group that its prefixes meet.
+        Any core gives exact results. A poor one only leaves more to the tiles.
+        """
+        threshold = self.threshold
+        models = sets.where("cells > 1").groupBy("home", "cells").agg(F.min("cell").alias("cell"))
+        cores = self._send(sets, models).groupBy("cell").applyInArrow(core_of, "model long, core binary")
+
+        postings = materialize(self._postings(sets).select("ngram", "cell"))
+        largest = postings.join(models, "cell").groupBy("ngram").agg(F.max(F.struct("cells", "cell")).alias("group"))
+        met = lookup(postings, largest, ["ngram"], "inner").groupBy("cell").agg(F.max("group")["cell"].alias("model"))
+        trials = materialize(lookup(met, cores, ["model"], "inner").withColumnRenamed("cell", "tried"))
+
+        cells = self._send(sets, trials.selectExpr("tried AS cell")).groupBy("cell").cogroup(trials.groupBy("tried"))
+        near = cells.applyInArrow(lambda cell, trial: clique_around(cell, trial, threshold), "row long, model long")
+        near = materialize(near)
+        return lookup(near, near.groupBy("model").agg(F.min("row").alias("party")), ["model"]).drop("model")
+
+    def chains(self, sets: DataFrame) -> DataFrame:
+        """Parties whose members are connected, found by joining each cell of a split group to the next only."""
         split = sets.where("cells > 1")
-        if split.isEmpty():
-            return sets
         following = F.lead("cell").over(Window.partitionBy("ngram").orderBy("cell"))
         chain = self._postings(split).select("cell", following.alias("next")).dropna().distinct()
         groups = _reachable(self.links(split, chain.select(F.array("cell", "next").alias("tile"))).drop("n_links"))
         large = groups.groupBy("component").count().where(F.col("count") > self.cell_sets)
-        parties = lookup(groups, large, ["component"], "inner").selectExpr("row", "component AS party")
-        return self.deal(sets.drop("party").join(parties, "row", "left"))
+        return lookup(groups, large, ["component"], "inner").selectExpr("row", "component AS party")
 
     def tiles(self, sets: DataFrame) -> DataFrame:
         """Every cell by itself, and every two that share a prefix n-gram at lengths and positions that allow a link."""
@@ -136,11 +163,14 @@ class _Join:
     def links(self, sets: DataFrame, tiles: DataFrame) -> DataFrame:
         """Send every set to the tiles of its cell, and join there."""
         threshold = self.threshold
-        placed = sets.select("row", "cell", "copies")
-        wanted = lookup(placed, tiles.withColumn("cell", F.explode("tile")), ["cell"], "inner")
-        sent = self.rows.select("row", "size", "shared", "prefix_length").join(wanted, "row")
+        sent = self._send(sets, tiles.withColumn("cell", F.explode("tile")))
         return materialize(sent.groupBy("tile").applyInArrow(lambda tile: join_tile(tile, threshold), LINKS))
 
+    def _send(self, sets: DataFrame, requests: DataFrame) -> DataFrame:
+        """Each of the ``requests`` once for every set of its ``cell``, with that set's shingles."""
+        wanted = lookup(sets.select("row", "cell", "copies"), requests, ["cell"], "inner")
+        return self.rows.select("row", "size", "shared", "prefix_length").join(wanted, "row")
+
     def _postings(self, sets: DataFrame) -> DataFrame:
         """Per prefix n-gram and cell: the least and greatest size of its sets, and the most shingles from there on."""
         above, below = self.threshold.numerator, self.threshold.denominator

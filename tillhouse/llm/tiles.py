@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from tillhouse.llm.shingles import unpack_arrays
-from tillhouse.llm.words import offsets_of, places_within
+from tillhouse.llm.words import Runs, offsets_of, places_within
 
 LINKS = "row long, n_links long, root long"
 
@@ -44,6 +44,26 @@ def join_tile(sets: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table(_where(links > 0, rows, links, rows[_roots(a, b, len(rows))]), ["row", "n_links", "root"])
 
 
+def core_of(cell: pa.Table) -> pa.Table:
+    """The shingles that most sets of a cell have. Among near copies, that is the text which they were made from."""
+    shingles, holders = np.unique(unpack_arrays(cell["shared"], np.int64)[0], return_counts=True)
+    return pa.table({"model": cell["cell"][:1], "core": [shingles[2 * holders > len(cell)].tobytes()]})
+
+
+def clique_around(cell: pa.Table, trial: pa.Table, threshold: Fraction) -> pa.Table:
+    """The sets of a cell that are so near the trial's core that any two such sets link, whatever their cells.
+
+    Sets that have x and y of a core's n shingles overlap by at least (x - n/2) + (y - n/2), and they link if that is
+    t / (1 + t) of their sizes' sum. Each set can answer for its own half of this condition.
+    """
+    shingles, counts = unpack_arrays(cell["shared"], np.int64)
+    core, _ = unpack_arrays(trial["core"], np.int64)
+    held = Runs(shingles, offsets_of(counts)).sum(np.isin(shingles, core))
+    above, below = threshold.numerator, threshold.denominator
+    near = cell.select(["row"]).filter((2 * held - len(core)) * (above + below) >= 2 * above * cell["size"].to_numpy())
+    return near.append_column("model", pa.repeat(trial["model"][0], len(near)))
+
+
 def _where(kept: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
     return [array[kept] for array in arrays]
 
