@@ -1,6 +1,7 @@
 """Benchmark decontamination against the full edit-distance table. The items are made up for the test."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from tests.support import assert_same, sample_folder
 from tillhouse.llm.decontamination import flag_contamination
 from tillhouse.llm.edit_search import ItemIndex, least_edits
 from tillhouse.llm.queries import benchmark_contamination
+from tillhouse.session import SHARED_FOLDER_SETTING
 
 
 def edits_by_table(item: list, text: list) -> int:
@@ -67,6 +69,21 @@ def test_blocks_formatting_and_odd_rows(spark):
     assert_same(matches, [(100, 1, 20, 0), (100, 1, 20, 0), (101, 1, 20, 0), (101, 2, 30, 1), (101, None, 30, 1)])
 
 
+def test_passes_over_several_blocks_store_no_copy_of_the_corpus(spark):
+    rng = random.Random(17)
+    items = [" ".join(prose(rng, 20)) for _ in range(8)]
+    rows = [(at, " ".join([*prose(rng, 5_000), items[at % 8], items[(at + 1) % 8]])) for at in range(80)]
+    docs = frame(spark, rows).selectExpr("*", "'mine' AS key", "'mine' AS more")
+    benchmark = spark.createDataFrame(table("benchmark", list(enumerate(items))))
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.rglob("*.parquet"))
+    flagged = flag_contamination(docs, benchmark, block_bytes=400).collect()
+    found = {row.doc_id: ([match.item_id for match in row.matches], row.key, row.more) for row in flagged}
+    assert found == {at: (sorted([at % 8, (at + 1) % 8]), "mine", "mine") for at in range(80)}
+    written = sum(file.stat().st_size for file in set(shared.rglob("*.parquet")) - before)
+    assert written < sum(len(text) for _, text in rows) / 50
+
+
 def test_the_query_finds_every_verbatim_passage_and_little_else(spark):
     folder = sample_folder("sf0.01")
     items = [row["text"] for row in stored(folder, "benchmark")]

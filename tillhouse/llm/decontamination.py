@@ -5,11 +5,12 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import over_texts
+from tillhouse.llm.corpus import free_name, over_texts, row_key
 from tillhouse.llm.edit_search import ItemIndex
+from tillhouse.operators.joins import union_all
 from tillhouse.session import materialize
 
 _MATCHES = "array<struct<item_id long, item_words int, edits int>>"
@@ -31,8 +32,9 @@ def flag_contamination(
     exact least number of ``edits``. About ``recall`` of the passages at the very limit are found, and more of the
     closer ones. Items with fewer than ``min_words`` words would occur by chance and match nothing.
 
-    The corpus is never shuffled. The benchmark is indexed and broadcast in blocks of about ``block_bytes`` of text,
-    with one pass over the corpus for each block.
+    The benchmark is indexed and broadcast in blocks of about ``block_bytes`` of text, with one pass over the corpus
+    for each block, so no task holds two indexes. All passes but the last store only their matches, which one join
+    brings back to the documents. The corpus is never copied, and with a single block never shuffled.
 
     Null and empty texts and items match nothing. Repeated items count once, items with equal texts are all listed,
     and every row of ``docs`` is judged on its own. No rows give no rows, and an empty benchmark flags nothing.
@@ -41,16 +43,27 @@ def flag_contamination(
         raise ValueError("max_edit_share must be from 0 to below 1, and recall above 0 and at most 1")
     items = materialize(benchmark.select("item_id", "text").where(F.isnotnull("text")).distinct())
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-    docs = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for number in range(blocks):
+
+    def search(number: int) -> Column:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
         block = block.sort_by([("text", "ascending"), ("item_id", "ascending")])
         index = ItemIndex(block["text"].combine_chunks(), max_edit_share, min_words, recall, seed)
         shared = docs.sparkSession.sparkContext.broadcast((index, block["item_id"].to_pylist()))
-        # Storing each pass keeps a task from holding the indexes of several blocks at once.
-        docs = materialize(docs) if number else docs
-        docs = docs.withColumn("matches", F.concat("matches", over_texts(docs, partial(_search, shared), _MATCHES)))
-    return docs.withColumns({"matches": F.sort_array("matches"), "contaminated": F.size("matches") > 0})
+        return over_texts(docs, partial(_search, shared), _MATCHES)
+
+    passes = (docs.select(row_key(), F.explode(search(number))).toDF("key", "match") for number in range(1, blocks))
+    stored = [materialize(matches) for matches in passes]
+    found = docs.withColumn("matches", search(0))
+    if stored:
+        found = _add_matches(found, union_all(stored))
+    return found.withColumns({"matches": F.sort_array("matches"), "contaminated": F.size("matches") > 0})
+
+
+def _add_matches(docs: DataFrame, others: DataFrame) -> DataFrame:
+    key, more = free_name(docs, "key"), free_name(docs, "more")
+    per_document = others.groupBy("key").agg(F.collect_set("match")).toDF(key, more)
+    docs = docs.join(per_document, row_key().eqNullSafe(F.col(key)), "left")
+    return docs.withColumn("matches", F.concat("matches", F.coalesce(more, F.array()))).drop(key, more)
 
 
 def _search(shared: Broadcast, texts: pa.Array) -> list[list[tuple]]:
