@@ -8,6 +8,7 @@ import pytest
 from tests.event_log import Activity
 from tests.llm.support import ODD_TEXTS, frame, prose, stored, words_of
 from tests.support import sample_folder
+from tillhouse.llm import mixing
 from tillhouse.llm.mixing import DomainClassifier, draw_copies, mix_domains
 from tillhouse.llm.queries import LANGUAGE_WEIGHTS, domain_mix
 
@@ -50,6 +51,14 @@ def test_unreachable_targets_give_the_least_squares_optimum_within_the_bounds(sp
     assert np.allclose((tokens * (rates - best)) @ posterior / tokens.sum(), 0, atol=0.01)
 
 
+def test_a_fit_that_cannot_settle_is_an_error(spark, blend, monkeypatch):
+    with pytest.raises(ValueError, match="max_rate"):
+        mix_domains(*blend, {"north": 1, "south": 0}, max_rate=0)
+    monkeypatch.setattr(mixing, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        mix_domains(*blend, {"north": 1, "south": 3})
+
+
 def test_the_query_recognises_unlabelled_documents_without_python(spark):
     folder = sample_folder("sf0.01")
     activity = Activity(spark)

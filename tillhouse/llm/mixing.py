@@ -4,6 +4,7 @@ Only built-in functions run on the executors, and no text is shuffled.
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from tillhouse.session import materialize
 
 WORD_BUCKETS = 2048
 MAX_DOMAINS = 64
+MAX_STEPS = 1000
 
 _STEPS = "array<struct<momentum double, shortfalls array<double>>>"
 
@@ -84,13 +86,16 @@ def mix_domains(
 
     The mix is to hold ``token_share`` of the corpus's tokens, divided among the domains by ``weights``. Rates from 0
     to ``max_rate`` are fitted so that every domain's expected tokens, the sum of rate times tokens times posterior,
-    come as near to that as they can in the least-squares sense. A domain that is too small stays short.
+    come as near to that as they can in the least-squares sense. A domain that is too small stays short. If the
+    rates have not settled after ``MAX_STEPS`` steps, ``ArithmeticError`` is raised.
 
     Copies are the rate rounded up or down by a hash of ``seed``, id and text, so reruns and repeated rows agree. Null
     and empty texts have no tokens, and take the rate of a text about which nothing is known. No rows give no rows.
     """
     if set(weights) != set(classifier.domains) or min(weights.values()) < 0 or not any(weights.values()):
         raise ValueError("give each domain of the classifier a weight of at least 0, and one of them more")
+    if not (0 <= token_share < math.inf and 0 < max_rate and 0 < tolerance):
+        raise ValueError("token_share must be finite and at least 0, and max_rate and tolerance above 0")
     classified = materialize(classifier.classify(docs))
     shares = np.array([weights[domain] for domain in classifier.domains]) / sum(weights.values())
     rated = classified.withColumn("rate", _fit_rates(classified, shares, token_share, max_rate, tolerance))
@@ -134,7 +139,7 @@ def _fit_rates(rows: DataFrame, shares: np.ndarray, token_share: float, max_rate
     start = float(min(token_share, max_rate))
     totals = before = start * available
     steps, streak = [], 0
-    while True:
+    while len(steps) < MAX_STEPS:
         momentum = max(streak - 1, 0) / (streak + 2)
         shortfalls = (targets - totals - momentum * (totals - before)) / sizes
         steps.append({"momentum": momentum, "shortfalls": shortfalls.tolist()})
@@ -143,6 +148,7 @@ def _fit_rates(rows: DataFrame, shares: np.ndarray, token_share: float, max_rate
         if np.abs(totals - before).sum() <= tolerance * available.sum():
             return rate
         streak = streak + 1 if (((targets - totals) ** 2 - (targets - before) ** 2) / sizes).sum() < 0 else 0
+    raise ArithmeticError(f"the rates have not settled after {MAX_STEPS} steps; allow a greater tolerance")
 
 
 def _word_buckets() -> Column:
