@@ -1,5 +1,6 @@
 """Session defaults, shared scratch space and concurrent job submission."""
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -33,10 +34,20 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library, which PySpark lacks, Hadoop starts a process for every local file or folder that it makes,
+# and its newer file API several more for every rename. These make that cheaper and rarer.
+_SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a UTC session. Leave ``master`` out to use the one that ``spark-submit`` was given."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    local = _SINGLE_MACHINE_SETTINGS if master and _is_single_machine(master) else {}
+    builder = SparkSession.builder.appName("tillhouse").config(map={**_STARTUP_SETTINGS, **local, **(settings or {})})
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())
@@ -45,7 +56,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give the session the settings that the jobs count on. Anything set explicitly is left alone."""
     defaults = dict(_DEFAULTS)
-    if _is_single_machine(spark):
+    if _is_single_machine(spark.sparkContext.master):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
@@ -58,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not _is_single_machine(spark):
+    if not _is_single_machine(spark.sparkContext.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return tempfile.gettempdir()
 
@@ -115,5 +126,5 @@ def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> li
     return [future.result() for future in futures]
 
 
-def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+def _is_single_machine(master: str) -> bool:
+    return master.partition("[")[0] == "local"
