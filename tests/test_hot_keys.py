@@ -11,7 +11,7 @@ from tillhouse.operators.timeline import SLICE_ROWS_SETTING
 from tillhouse.plans.retail import open_retail
 from tillhouse.queries import all_queries
 from tillhouse.session import settings
-from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS
+from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.sources.staging import Staging, with_origin
 from tillhouse.streaming.events import keep_unique_events
 from tillhouse.streaming.silver import FLOWS, maintain, store_changes
@@ -155,6 +155,22 @@ def test_buckets_alone_keep_merges_and_reads_from_shuffling_a_table(spark, wareh
     assert sum(activity.shuffled_rows_per_task()) < 2_000
 
 
+@pytest.mark.parametrize("feed", [CUSTOMERS, ORDERS], ids=lambda feed: feed.name)
+def test_buckets_alone_merge_timely_changes_into_a_history(spark, warehouse, hot_keys, tmp_path, monkeypatch, feed):
+    numbers = range(ROWS - 100, ROWS + 100)
+    customers = [{**customer_change(number), "ts_ms": 1_800_000_000_000 + number} for number in numbers]
+    orders = [{**order(number), "timestamp": "2025-05-01"} for number in numbers]
+    delivery = stage(tmp_path / "in", customers=customers, orders=orders)
+
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    store_changes(warehouse, feed, with_origin(Staging(spark, hot_keys).read(feed)), step=0)
+    activity = Activity(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 24}):
+        store_changes(warehouse, feed, with_origin(Staging(spark, delivery).read(feed)), step=1)
+        assert len(warehouse.read(FLOWS[feed].table).toArrow()) == ROWS + 200
+    assert sum(activity.shuffled_rows_per_task()) < 3_000
+
+
 def test_a_hot_key_is_merged_into_stored_history_by_many_tasks(spark, warehouse, hot_keys):
     changes = with_origin(Staging(spark, hot_keys).read(CUSTOMERS))
     is_late = F.hash("ts_ms") % 4 == 0

@@ -17,6 +17,8 @@ from tillhouse.session import materialize
 
 # Per field, whether the change that opened a version left it out. A late change may alter such a field.
 OMITTED = "_omitted"
+# A version's end, boxed so that it is never null.
+ENDING = "_ending"
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ class History:
         return self.winners(needed).groupBy(*self.keys).agg(*latest, F.max(sequence).alias(self.sequence))
 
     def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The versions that ``changes`` add to ``stored`` or alter, to upsert by key and ``start_at``.
+        """The versions that ``changes`` add to ``stored`` or alter, to upsert by key and start, or key and end.
 
         Only the part of a key's history from its earliest new change onward is rebuilt. The version in
         force just before that point keeps its values and seeds the inheritance; later ones are first
@@ -141,6 +143,14 @@ def open_versions(history: DataFrame) -> DataFrame:
     return history.where(F.isnull("end_at"))
 
 
+def with_ending(versions: DataFrame) -> DataFrame:
+    """Add ``ENDING``, to bucket a history by together with its key.
+
+    That spreads the closed versions of a hot key over all buckets, yet the key alone tells where its open version is.
+    """
+    return versions.withColumn(ENDING, F.struct("end_at"))
+
+
 def add_to_totals(stored: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The new totals of the keys in ``increments``, whose other columns are amounts to add. Null is a key."""
     amounts = [name for name in increments.columns if name not in keys]

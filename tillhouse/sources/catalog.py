@@ -1,6 +1,6 @@
 """Every table of the warehouse: its name, purpose, columns and keys."""
 
-from tillhouse.operators.changes import OMITTED
+from tillhouse.operators.changes import ENDING, OMITTED
 from tillhouse.operators.rules import FAILED_RULES, IS_QUARANTINED
 from tillhouse.sources.feeds import (
     CLICKSTREAM,
@@ -63,16 +63,16 @@ _SILVER = [
         "silver_customers",
         "Every version of every customer, in force from start_at until before end_at (epoch milliseconds).",
         {**CUSTOMER, **_counts("start_at", "end_at")},
-        keys=["customer_id", "start_at"],
-        bookkeeping={"ts_ms": "bigint", **DELIVERY, OMITTED: "array<boolean>"},
+        keys=["customer_id", ENDING],
+        bookkeeping={"ts_ms": "bigint", **DELIVERY, OMITTED: "array<boolean>", ENDING: "struct<end_at: bigint>"},
         bucketed=True,
     ),
     TableDefinition(
         "silver_orders",
         "Every version of every order, in force from start_at until before end_at, with its lineage.",
         {**ORDER, "start_at": "timestamp", "end_at": "timestamp", **LINEAGE},
-        keys=["order_id", "start_at"],
-        bookkeeping={OMITTED: "array<boolean>"},
+        keys=["order_id", ENDING],
+        bookkeeping={OMITTED: "array<boolean>", ENDING: "struct<end_at: timestamp>"},
         bucketed=True,
     ),
     TableDefinition(

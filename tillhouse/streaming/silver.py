@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import parse_time
-from tillhouse.operators.changes import CurrentState, History
+from tillhouse.operators.changes import ENDING, CurrentState, History, with_ending
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.rules import FAILED_RULES, failing_rows, rule_report
 from tillhouse.plans import silver
 from tillhouse.plans.parameters import DEFAULTS, Parameters
 from tillhouse.plans.retail import open_retail
-from tillhouse.session import run_concurrently, scratch_folder
+from tillhouse.session import materialize, run_concurrently, scratch_folder
 from tillhouse.sources.feeds import CLICKSTREAM, CUSTOMERS, INVENTORY, LINEAGE, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 from tillhouse.sources.formats import UNPARSED
 from tillhouse.sources.tables import WITHDRAWN, VersionedTable
@@ -73,11 +73,33 @@ def store_changes(warehouse: Warehouse, feed: Feed, rows: DataFrame, step: int)
     """Merge one step's rows into the feed's keyed silver table, and return the rows written."""
     flow = FLOWS[feed]
     table, changes = warehouse.table(flow.table), flow.conform(rows)
+    if isinstance(flow.kept_as, History):
+        return _store_versions(table, flow.kept_as, changes, step)
     if not table.exists():
         return table.write(step, flow.kept_as.build(changes))
     return table.merge(step, changes.select(*flow.kept_as.keys), lambda stored: flow.kept_as.merge(stored, changes))
 
 
+def _store_versions(table: VersionedTable, history: History, changes: DataFrame, step: int) -> DataFrame:
+    """A change that comes in order needs only its key's open version, which lies in a known bucket.
+
+    Closed versions are sought only for the keys with a late or repeated change.
+    """
+    if not table.exists():
+        return table.write(step, with_ending(history.build(changes)))
+    keys, no_end = list(history.keys), F.lit(None).cast(table.definition.columns["end_at"]).alias("end_at")
+    # Storing hides that the end is constant. Spark would otherwise join on the keys alone, and not use the buckets.
+    touched = materialize(with_ending(changes.groupBy(keys).agg(F.min(history.sequence).alias("earliest"), no_end)))
+
+    def merge(current: DataFrame) -> DataFrame:
+        current = materialize(current)
+        late = current.join(touched, keys).where("earliest <= start_at").select(keys)
+        closed = table.read_state(late).where(F.isnotnull("end_at"))
+        return with_ending(history.merge(current.unionByName(closed).drop(ENDING), changes))
+
+    return table.merge(step, touched.select(*keys, ENDING), merge)
+
+
 def _report(warehouse: Warehouse, table: str, parameters: Parameters, written: DataFrame, step: int) -> None:
     failures = rule_report(written, silver.business_rules(parameters.as_of)[table])
     warehouse.table(f"{table}_expectations").write(step, failures.withColumn("step", F.lit(step)))
