@@ -17,12 +17,15 @@ TOXIC = [
     "You’re not clever, but a stupid fool",
     "It is not that you aren't a moron",
     "Nobody came. You are scum.",
+    'The sign read "Keep out." You are an idiot.',
+    'Take a 5" nail. You are an idiot.',
     "Fine weather today. " * 100_000 + "You stupid loser.",
 ]
 HARMLESS = [
     "You are not an idiot.",
     "She said that you are an idiot.",
     'The note read "you stupid fool" in red ink.',
+    "The note read “Go away. You are an idiot! I will hurt you.” in red ink.",
     "I will never hurt you.",
     "We will kill the process and restart it.",
     "A stupid mistake cost us an hour.",

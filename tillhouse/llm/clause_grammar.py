@@ -47,6 +47,8 @@ VOCABULARY = {
 _SYMBOL_OF = {word: symbol for symbol, words in VOCABULARY.items() for word in words.split()}
 _TOKEN = re.compile(r"""\w+(?:'\w+)?|[,"“”„«»]""")
 _CLAUSE = re.compile(r"[^.!?;\n]+")
+_STOP = re.compile(r"[.!?;]+")
+_QUOTATION = re.compile(r"""["“„«][^"“”„«»\n]*["“”»]""")
 
 Arc = tuple[Hashable, Symbol, float]
 
@@ -123,6 +125,11 @@ def compose(machines: tuple[Transducer, ...]) -> list[dict[Symbol, Arc]]:
     return table
 
 
+def _clauses(text: str) -> list[str]:
+    """The clauses of a text. One that starts within a quotation is given an opening mark of its own."""
+    return _CLAUSE.findall(_QUOTATION.sub(lambda quotation: _STOP.sub(r'\g<0>"', quotation[0]), text))
+
+
 class ClauseGrammar:
     """The composed cascade, with more ``insults`` than the vocabulary has, each weighing from 0 to 1.
 
@@ -142,7 +149,7 @@ class ClauseGrammar:
         text = text.lower().replace("’", "'")
         if not self._is_triggered(text):
             return []
-        scores = (self._score(clause) for clause in _CLAUSE.findall(text) if self._is_triggered(clause))
+        scores = (self._score(clause) for clause in _clauses(text) if self._is_triggered(clause))
         return [score for score in scores if score > 0]
 
     def _is_triggered(self, text: str) -> bool:
