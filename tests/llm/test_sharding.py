@@ -41,6 +41,15 @@ def test_a_third_of_the_rows_with_one_text_is_balanced_and_moved_once(spark, tmp
     assert len(files) > 1 and slots == list(range(sum(row.shard == 3 for row in found)))
 
 
+def test_a_third_of_the_rows_with_one_text_and_no_id_is_balanced_too(spark):
+    rows = [(None, "the same" * 4) if at % 3 == 0 else (at, f"{at:032}") for at in range(9_000)]
+    sharded = assign_shards(frame(spark, rows), 12, tolerance=0.002)
+    found = sharded.collect()
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
+    assert_gapless(found)
+    assert all(abs(count - 750) <= 3 for count in Counter(row.shard for row in found).values())
+
+
 def test_the_assignment_does_not_depend_on_partitioning(spark):
     docs = frame(spark, [(at, "word " * (at % 50)) for at in range(500)])
     assert_same(assign_shards(docs, 5), assign_shards(docs.repartition(7), 5))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import free_name, supply_executors
-from tillhouse.session import short_lived_table
+from tillhouse.session import materialize, short_lived_table
 
 ROW_OVERHEAD_BYTES = 16
 # Together these bound what is broadcast and collected in each pass. They limit the effort and never the rows.
@@ -32,8 +32,9 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, range_
     place, or else as near as whole rows allow. A shard is sorted as ranges of about ``range_bytes``, one per task,
     so few shards do not mean few tasks.
 
-    Rows with the same id and text take consecutive slots of one shard. With few rows some shards stay empty, and
-    no rows give no rows.
+    Rows with the same id and text take consecutive slots, unless a boundary falls among them. Then all rows with
+    that text are stored once more and ordered by a hash of their place there, so that they too can be cut. With few
+    rows some shards stay empty, and no rows give no rows.
     """
     if not 0 < shards <= MAX_RANGES:
         raise ValueError(f"shards must be from 1 to {MAX_RANGES}")
@@ -41,14 +42,21 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, range_
     supply_executors(spark)
     key, part, offset = (free_name(docs, name) for name in ("key", "range", "offset"))
     size = F.zeroifnull(F.octet_length("text")).cast("bigint") + ROW_OVERHEAD_BYTES
-    docs = docs.withColumns({key: _sort_key(), "size": size})
+    docs = docs.withColumns({key: _sort_key(F.col("doc_id")), "size": size})
 
-    with short_lived_table(docs.select(F.col(key).alias("key"), "size")) as sizes:
-        total = sizes.agg(F.sum("size")).first()[0] or 0
-        per_shard = min(max(math.ceil(total / shards / range_bytes), 1), MAX_RANGES // shards)
-        splitters, rows_below = _find_splitters(sizes, total, shards * per_shard, tolerance)
+    def search(keyed: DataFrame) -> tuple[np.ndarray, ...]:
+        with short_lived_table(keyed.select(F.col(key).alias("key"), "size")) as sizes:
+            total = sizes.agg(F.sum("size")).first()[0] or 0
+            ranges = shards * min(max(math.ceil(total / shards / range_bytes), 1), MAX_RANGES // shards)
+            return _find_splitters(sizes, total, ranges, tolerance)
+
+    splitters, rows_below, crowded = search(docs)
+    if len(crowded):
+        docs = _tell_apart(docs, key, crowded)
+        splitters, rows_below, _ = search(docs)
 
     first_rows = np.concatenate([[0], rows_below])
+    per_shard = len(first_rows) // shards
     first_slots = first_rows - np.repeat(first_rows[::per_shard], per_shard)
     located = _locate(spark, F.col(key), splitters, first_slots)
     docs = docs.withColumns({part: located["bin"], offset: located["value"]})
@@ -62,9 +70,16 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _sort_key() -> Column:
+def _sort_key(identity: Column) -> Column:
     of_text = F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), _ID_BITS + 2), _ID_BITS)
-    return of_text + F.pmod(F.xxhash64("doc_id"), F.lit(1 << _ID_BITS))
+    return of_text + F.pmod(F.xxhash64(identity), F.lit(1 << _ID_BITS))
+
+
+def _tell_apart(docs: DataFrame, key: str, crowded: np.ndarray) -> DataFrame:
+    """Key the rows of the ``crowded`` keys' texts by a row number, which is stored so that retries cannot alter it."""
+    is_crowded = F.shiftright(key, _ID_BITS).isin(np.unique(crowded >> _ID_BITS).tolist())
+    numbered = docs.where(is_crowded).withColumn(key, _sort_key(F.monotonically_increasing_id()))
+    return docs.where(~is_crowded).union(materialize(numbered))
 
 
 def _locate(spark: SparkSession, key: Column, boundaries: np.ndarray, values: np.ndarray) -> Column:
@@ -100,8 +115,11 @@ def _histogram(sizes: DataFrame, probes: np.ndarray) -> _Histogram:
     return _Histogram(edges, np.insert(rows.cumsum(), 0, 0), np.insert(size.cumsum(), 0, 0), least, greatest)
 
 
-def _find_splitters(sizes: DataFrame, total: int, ranges: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that cut ``sizes`` into ``ranges`` of equal bytes, and the exact number of rows below each."""
+def _find_splitters(sizes: DataFrame, total: int, ranges: int, tolerance: float) -> tuple[np.ndarray, ...]:
+    """The keys that cut ``sizes`` into ``ranges`` of equal bytes, the exact rows below each, and the crowded keys.
+
+    A key is crowded if several rows have it and a cut should go between them.
+    """
     targets = np.arange(1, ranges) * (total / ranges)
     fan_out = min(_PROBES_PER_SPLITTER, MAX_PROBES // ranges)
     probes = _between(np.array([0]), np.array([_KEY_END]), ranges * fan_out)
@@ -112,7 +130,8 @@ def _find_splitters(sizes: DataFrame, total: int, ranges: int, tolerance: float)
         missed = np.abs(counts.bytes_below[nearest] - targets) > tolerance * total / ranges
         unsettled = np.unique(bins[missed & (counts.least[bins] < counts.greatest[bins])])
         if not len(unsettled):
-            return counts.edges[nearest], counts.rows_below[nearest]
+            crowded = bins[missed & (np.diff(counts.rows_below)[bins] > 1)]
+            return counts.edges[nearest], counts.rows_below[nearest], counts.least[crowded]
         finer = _between(counts.least[unsettled], counts.greatest[unsettled], fan_out)
         probes = np.concatenate([counts.edges[bins], counts.edges[bins + 1], finer])
 
