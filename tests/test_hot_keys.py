@@ -14,6 +14,7 @@ from tillhouse.session import settings
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.sources.staging import Staging, with_origin
 from tillhouse.streaming.events import keep_unique_events
+from tillhouse.streaming.live import LIVE_JOBS
 from tillhouse.streaming.silver import FLOWS, maintain, store_changes
 
 ROWS = 18_000
@@ -171,6 +172,40 @@ def test_buckets_alone_merge_timely_changes_into_a_history(spark, warehouse, hot
     assert sum(activity.shuffled_rows_per_task()) < 3_000
 
 
+def sightings_and_counts(folder, numbers):
+    """Purchases with their order rows, a third of them for one order, and one stock count for each."""
+    orders = [{**order(number), "order_id": key("o", number, 2 * ROWS)} for number in numbers]
+    purchases = [
+        {**event(number), "customer_id": f"c{number}", "event_type": "purchase", "order_id": row["order_id"]}
+        for number, row in zip(numbers, orders)
+    ]
+    counts = [{"snapshot_id": f"s{number}", "product_id": f"p{number}", "quantity_available": 1} for number in numbers]
+    return stage(folder, parts=8, orders=orders, clickstream=purchases, inventory=counts)
+
+
+@pytest.mark.parametrize(
+    ("table", "name"),
+    [
+        ("live_customer_visits", "stream_customer_visits"),
+        ("live_confirmed_purchases", "stream_purchase_order_match"),
+        ("live_stock_alerts", "stream_stock_alerts"),
+    ],
+)
+def test_buckets_alone_keep_a_live_job_from_shuffling_its_state(spark, warehouse, tmp_path, monkeypatch, table, name):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    LIVE_JOBS[table](warehouse, open_retail(spark, sightings_and_counts(tmp_path / "in", range(ROWS))))
+    folder = sightings_and_counts(tmp_path / "in", [number for number in range(ROWS - 150, ROWS + 150) if number % 3])
+    activity = Activity(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 24}):
+        result = LIVE_JOBS[table](warehouse, open_retail(spark, folder)).toArrow()
+    assert sum(activity.shuffled_rows_per_task()) < 4_000
+    assert_same(result, run_sql(folder, SQL[name]))
+
+
+def test_the_sightings_of_a_hot_order_are_spread_over_buckets(spark, tmp_path):
+    check_spread(spark, "stream_purchase_order_match", sightings_and_counts(tmp_path, range(ROWS)))
+
+
 def test_a_hot_key_is_merged_into_stored_history_by_many_tasks(spark, warehouse, hot_keys):
     changes = with_origin(Staging(spark, hot_keys).read(CUSTOMERS))
     is_late = F.hash("ts_ms") % 4 == 0

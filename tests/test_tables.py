@@ -38,6 +38,21 @@ def test_upserts_replace_add_and_withdraw_keys(spark, table):
     assert_same(table.read_state(before_step=1), [("a", 1), ("b", 1), (None, 1)])
 
 
+def test_buckets_on_a_part_of_the_key_replace_only_rows_with_the_whole_key(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), replace(PRICES, keys=["id", "price"], bucket_by=["id"]))
+    table.write(0, prices(spark, ("a", 1), ("a", 2), ("a", 3), ("b", 2)))
+    table.write(1, prices(spark, ("a", 2), ("a", 3), ("a", 4)).withColumn(WITHDRAWN, F.col("price") == 2))
+    assert_same(table.read(), [("a", 1), ("a", 3), ("a", 4), ("b", 2)])
+
+
+def test_appends_are_folded_into_the_buckets_with_their_repeats(spark, tmp_path):
+    log = VersionedTable(spark, str(tmp_path), replace(PRICES, keys=(), bucket_by=["id"]))
+    for step in range(MIN_UPSERTS_TO_FOLD + 1):
+        assert_same(log.write(step, prices(spark, ("a", 1), ("b", step))), [("a", 1), ("b", step)])
+    assert log.versions()[-1].buckets
+    assert_same(log.read_state(prices(spark, ("a", 0)).select("id")), [("a", 1)] * (MIN_UPSERTS_TO_FOLD + 1))
+
+
 def test_a_replayed_step_appends_nothing(spark, tmp_path):
     log = VersionedTable(spark, str(tmp_path), replace(PRICES, keys=()))
     for step in (0, 1, 1):

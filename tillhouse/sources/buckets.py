@@ -44,6 +44,17 @@ def read_bucketed(spark: SparkSession, folder: str, columns: Columns, keys: Sequ
         return spark.table(name)
 
 
+def same_key(left: str, right: str, keys: Sequence[str], bucket_by: Sequence[str]) -> str:
+    """SQL that joins two tables on ``keys`` without moving one that is bucketed by some of them.
+
+    Spark uses buckets only if they cover every equality of a join, so the other keys are compared as ranges.
+    """
+    if not bucket_by:
+        return " AND ".join(f"{left}.{key} <=> {right}.{key}" for key in keys)
+    ranges = [f"{left}.{key} BETWEEN {right}.{key} AND {right}.{key}" for key in keys if key not in bucket_by]
+    return " AND ".join([f"{left}.{key} = {right}.{key}" for key in bucket_by] + ranges)
+
+
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     name = f"tillhouse_{uuid.uuid4().hex}"

@@ -65,7 +65,7 @@ _SILVER = [
         {**CUSTOMER, **_counts("start_at", "end_at")},
         keys=["customer_id", ENDING],
         bookkeeping={"ts_ms": "bigint", **DELIVERY, OMITTED: "array<boolean>", ENDING: "struct<end_at: bigint>"},
-        bucketed=True,
+        bucket_by=["customer_id", ENDING],
     ),
     TableDefinition(
         "silver_orders",
@@ -73,14 +73,14 @@ _SILVER = [
         {**ORDER, "start_at": "timestamp", "end_at": "timestamp", **LINEAGE},
         keys=["order_id", ENDING],
         bookkeeping={OMITTED: "array<boolean>", ENDING: "struct<end_at: timestamp>"},
-        bucketed=True,
+        bucket_by=["order_id", ENDING],
     ),
     TableDefinition(
         "silver_order_items_all",
         "The current row of every order line, before the check of its total.",
         {**ORDER_ITEMS.columns, **LINEAGE},
         keys=["order_item_id"],
-        bucketed=True,
+        bucket_by=["order_item_id"],
     ),
     TableDefinition(
         "silver_products",
@@ -88,7 +88,7 @@ _SILVER = [
         PRODUCTS.columns,
         keys=["product_id"],
         enforce_keys=True,
-        bucketed=True,
+        bucket_by=["product_id"],
         bookkeeping=DELIVERY,
     ),
     SinkDefinition("silver_inventory", "Every valid stock count, with a real date.", SNAPSHOT, "silver_inventory"),
@@ -108,7 +108,7 @@ _CHECKED_LINES = [
         ORDER_ITEMS.columns,
         keys=["order_item_id"],
         enforce_keys=True,
-        bucketed=True,
+        bucket_by=["order_item_id"],
     ),
     TableDefinition(
         "silver_order_items_quarantined",
@@ -241,7 +241,7 @@ _LIVE = [
         "The first copy of every storefront event.",
         {**EVENT, **DELIVERY},
         keys=["event_id"],
-        bucketed=True,
+        bucket_by=["event_id"],
     ),
     TableDefinition(
         "live_customer_visits",
@@ -253,12 +253,14 @@ _LIVE = [
             **_counts("event_count", "purchase_count"),
         },
         keys=["customer_id", "started_at"],
-        bucketed=True,
+        bucket_by=["customer_id"],
     ),
     TableDefinition(
         "live_order_sightings",
         "Every distinct purchase event, and order row (without event_id), kept for partners that come later.",
         {"order_id": "string", "seen_at": "timestamp", "event_id": "string"},
+        bookkeeping={"_hour": "bigint"},
+        bucket_by=["order_id", "_hour"],
     ),
     TableDefinition(
         "live_confirmed_purchases",
@@ -280,19 +282,21 @@ _LIVE = [
             **_counts("quantity_available", "batch_no"),
         },
         bookkeeping={"_step": "bigint"},
+        bucket_by=["product_id"],
     ),
     TableDefinition(
         "live_stock_alerts",
         "Every delivery after which a product ran low or recovered.",
         {"product_id": "string", **DELIVERY, "state": "string", "current_stock": "bigint"},
         keys=["product_id", "batch_no"],
+        bucket_by=["product_id"],
     ),
     TableDefinition(
         "live_order_items",
         "The order lines that live_product_sales currently stands on.",
         {**ORDER_ITEMS.columns, **DELIVERY},
         keys=["order_item_id"],
-        bucketed=True,
+        bucket_by=["order_item_id"],
     ),
     TableDefinition(
         "live_product_sales",
@@ -300,7 +304,7 @@ _LIVE = [
         {"product_id": "string", **_counts("line_count", "units_sold"), "revenue_usd": "double"},
         keys=["product_id"],
         bookkeeping={"_fixed_revenue": "decimal(37,12)", "_outsized_revenue": "double"},
-        bucketed=True,
+        bucket_by=["product_id"],
     ),
 ]
 

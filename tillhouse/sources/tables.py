@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.files import Files, escape_glob
 from tillhouse.operators.joins import narrow_to_keys
 from tillhouse.operators.keys import require_primary_key
-from tillhouse.sources.buckets import bucket_count, declare_bucketed, read_bucketed, write_bucketed
+from tillhouse.sources.buckets import bucket_count, declare_bucketed, read_bucketed, same_key, write_bucketed
 from tillhouse.sources.feeds import Columns, ddl
 
 _log = logging.getLogger(__name__)
@@ -42,8 +42,8 @@ class TableDefinition:
     """A table written by batch jobs or micro-batches.
 
     With ``keys``, a new row replaces its key's old one. ``bookkeeping`` columns are stored for the sake of
-    later merges and hidden from readers. A table that grows with the business is ``bucketed`` by its keys, which
-    must then never be null, so that neither merging nor reading shuffles it.
+    later merges and hidden from readers. A table that grows with the business names in ``bucket_by`` the columns
+    that merges look rows up by, so that neither merging nor reading shuffles it. These and its keys are never null.
     """
 
     name: str
@@ -52,7 +52,7 @@ class TableDefinition:
     keys: Sequence[str] = ()
     enforce_keys: bool = False
     bookkeeping: Columns = field(default_factory=dict)
-    bucketed: bool = False
+    bucket_by: Sequence[str] = ()
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -123,13 +123,13 @@ class VersionedTable:
     def read_state(self, touched: DataFrame | None = None, before_step: int | None = None) -> DataFrame:
         """The table with its bookkeeping columns, as it is or as it was before a step.
 
-        ``touched`` holds the values of some key columns that the caller needs. Most other rows are then dropped
-        before any shuffle: by a join with the buckets if these are all the keys, or else by a Bloom filter.
+        ``touched`` holds the values of some columns that the caller needs. Most other rows are then dropped
+        before any shuffle: by a join if the table is bucketed by these columns, or else by a Bloom filter.
         """
         live = _live([v for v in self.versions() if before_step is None or v.step < before_step])
         if not live:
             return self.spark.sql(no_rows(self.definition.stored_columns))
-        keys = list(self.definition.keys)
+        keys = list(self.definition.bucket_by)
 
         def needed(scan: DataFrame) -> DataFrame:
             if touched is not None and live[0].buckets and touched.columns == keys:
@@ -160,8 +160,7 @@ class VersionedTable:
         listed, keys = ", ".join(map("`{}`".format, columns)), self.definition.keys
         kept, added = "{whole} AS whole", "{parts}"
         if keys and part_count:
-            equals = "=" if self.definition.bucketed else "<=>"
-            kept += " ANTI JOIN {parts} AS part ON " + " AND ".join(f"whole.{key} {equals} part.{key}" for key in keys)
+            kept += " ANTI JOIN {parts} AS part ON " + same_key("whole", "part", keys, self.definition.bucket_by)
         if keys and part_count > 1:
             newest = f"SELECT max_by(struct({listed}, {WITHDRAWN}), _serial) AS newest FROM {added}"
             added = f"(SELECT newest.* FROM ({newest} GROUP BY {', '.join(keys)}))"
@@ -204,14 +203,14 @@ class VersionedTable:
 
     def _is_due_for_folding(self, versions: list[Version]) -> bool:
         whole, *parts = [version.folder for version in _live(versions)]
-        if not self.definition.keys or len(parts) < MIN_UPSERTS_TO_FOLD:
+        if not (self.definition.keys or self.definition.bucket_by) or len(parts) < MIN_UPSERTS_TO_FOLD:
             return False
         is_heavy = sum(map(self._files.size, parts)) >= MIN_SHARE_TO_FOLD * self._files.size(whole)
         return is_heavy or len(parts) > MAX_UNFOLDED_UPSERTS
 
     def _commit(self, rows: DataFrame, step: int, is_whole: bool) -> Version:
         serial = max((version.serial for version in self.versions()), default=-1) + 1
-        buckets = bucket_count(self.spark) if is_whole and self.definition.bucketed else 0
+        buckets = bucket_count(self.spark) if is_whole and self.definition.bucket_by else 0
         name = f"{serial:0{_SERIAL_DIGITS}d}_{'whole' if is_whole else 'part'}_{step}_{buckets}_{uuid.uuid4().hex[:12]}"
         version = Version(serial, step, is_whole, buckets, f"{self.folder}/{name}")
 
@@ -219,7 +218,7 @@ class VersionedTable:
         rows = rows.where(_IS_PRESENT) if is_whole else rows.withColumn("_serial", F.lit(serial))
         rows = rows.selectExpr(*casts(self._columns_of(version)))
         if buckets:
-            write_bucketed(rows, version.folder, self.definition.keys, buckets)
+            write_bucketed(rows, version.folder, self.definition.bucket_by, buckets)
         else:
             rows.write.parquet(version.folder)
 
@@ -235,7 +234,7 @@ class VersionedTable:
         return self.definition.stored_columns | ({} if version.is_whole else _UPSERT_COLUMNS)
 
     def _layout(self, version: Version) -> tuple[str, Columns, Sequence[str], int]:
-        return version.folder, self._columns_of(version), self.definition.keys, version.buckets
+        return version.folder, self._columns_of(version), self.definition.bucket_by, version.buckets
 
     def _scan(self, first: Version, *others: Version) -> DataFrame:
         if first.buckets:

@@ -7,9 +7,10 @@ than in the executors' state stores.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import period_number
 from tillhouse.operators.changes import CurrentState
 from tillhouse.operators.intervals import band_join, to_spells, with_session_start
 from tillhouse.operators.joins import lookup, union_all
@@ -85,16 +86,26 @@ def _confirmations(with_purchases: DataFrame, with_orders: DataFrame, within: ti
     return pairs.withColumn("delay_micros", F.unix_micros("purchased_at") - F.unix_micros("ordered_at"))
 
 
+def _hour_seen(shift: timedelta = timedelta(0)) -> Column:
+    return period_number(F.col("seen_at") + F.lit(shift), 3600)
+
+
 def confirm_purchases(warehouse: Warehouse, data: RetailData, within: timedelta = CONFIRMATION_WINDOW) -> DataFrame:
-    """Bring ``live_confirmed_purchases`` up to date. A pair is appended once, when its later side arrives."""
+    """Bring ``live_confirmed_purchases`` up to date. A pair is appended once, when its later side arrives.
+
+    Both sides wait in buckets by order and hour, which spreads a busy order. New rows visit only the hours in reach.
+    """
     sightings, confirmed = warehouse.table("live_order_sightings"), warehouse.table("live_confirmed_purchases")
 
     def match(rows: DataFrame, step: int) -> None:
+        rows = rows.withColumn("_hour", _hour_seen())
+
         def unseen(seen: DataFrame) -> DataFrame:
             return lookup(rows.distinct(), seen, rows.columns, "left_anti", match_nulls=True)
 
-        new = sightings.merge(step, rows, unseen)
-        old = sightings.read_state(new.select("order_id"), before_step=step)
+        new = sightings.merge(step, rows.select("order_id", "_hour"), unseen)
+        in_reach = F.explode(F.sequence(_hour_seen(-within), _hour_seen(within))).alias("_hour")
+        old = sightings.read_state(new.select("order_id", in_reach), before_step=step)
         pairs = [_confirmations(new, new.unionByName(old), within), _confirmations(old, new, within)]
         confirmed.write(step, union_all(pairs))
 
