@@ -52,6 +52,15 @@ def test_recall_reaches_its_target_at_the_limit_and_every_match_is_true():
     assert len(true) < len(planted) and len(found) >= 0.99 * len(true)
 
 
+def test_a_very_long_item_is_found_whole_wherever_its_edits_lie():
+    rng = random.Random(18)
+    item = prose(rng, 10_000)
+    texts = [edited(rng, item, 2_000), ["?x"] * 2_000 + item[2_000:], item[2_001:], item[:5_000]]
+    texts = [prose(rng, 50) + text for text in texts[:2]] + texts[2:]
+    found = ItemIndex(pa.array([" ".join(item)]), 0.2, 8, 0.99, seed=0).search(pa.array(map(" ".join, texts)))
+    assert found == [{0: edits_by_table(item, texts[0])}, {0: 2_000}, {}, {}]
+
+
 def test_blocks_formatting_and_odd_rows(spark):
     rng = random.Random(15)
     first, second = prose(rng, 20), prose(rng, 30)

@@ -19,6 +19,8 @@ STEPS_PER_WORD = 2
 KEYS_PER_WALK = 16
 STEPS_PER_KEY = 4
 MAX_WALKS = 256
+# A walk costs every window its length, so longer items are embedded in pieces of at most this many words.
+PIECE_WORDS = 128
 
 _BAND_RATIO = 1.5
 _TRIALS = 500
@@ -119,34 +121,43 @@ class ItemIndex:
     """The LSH tables of a bounded block of items.
 
     Walks are added to each band until it finds ``recall`` of trial passages that have all the edits allowed.
+    A passage within the allowed share of a long item's words is also within that share of one of its pieces. So
+    every piece is indexed, and the whole item is verified wherever one of them collides.
     """
 
     def __init__(self, texts: pa.Array, max_edit_share: float, min_words: int, recall: float, seed: int):
         self._items = plain_words(texts)
         self.lengths = self._items.counts
-        self._allowed = (self.lengths * max_edit_share + 1e-9).astype(np.int64)
+        self._max_edit_share = max_edit_share
+        self._allowed = self._allowed_in(self.lengths)
+        self._pieces, self._item_of = _in_pieces(self._items)
         triples, whole = self._items.ngrams(3)
         self._triples = _Bitmap(triples.hashes[whole])
         random = np.random.default_rng(seed)
-        usable = np.flatnonzero(self.lengths >= max(min_words, 1))
-        bands = (np.log(self.lengths[usable]) / np.log(_BAND_RATIO)).astype(np.int64)
+        usable = np.flatnonzero(self.lengths[self._item_of] >= max(min_words, 1))
+        bands = (np.log(self._pieces.counts[usable]) / np.log(_BAND_RATIO)).astype(np.int64)
         self._bands = [self._fit_band(usable[bands == band], recall, random) for band in np.unique(bands)]
 
+    def _allowed_in(self, lengths: np.ndarray) -> np.ndarray:
+        return (lengths * self._max_edit_share + 1e-9).astype(np.int64)
+
     def _known_before(self, words: Runs) -> np.ndarray:
         return offsets_of(self._triples.may_have(words.ngrams(3)[0].hashes))
 
     def _fit_band(self, members: np.ndarray, recall: float, random: np.random.Generator) -> _Band:
-        lengths, allowed = self.lengths[members], self._allowed[members]
+        lengths = self._pieces.counts[members]
+        allowed = self._allowed_in(lengths)
         band = _Band(int((lengths + allowed).max()), int((lengths - 2 - 3 * allowed).min()))
-        sought = random.choice(members, _TRIALS)
-        passages = [_edited(self._items[item], self._allowed[item], random) for item in sought]
+        drawn = random.choice(len(members), _TRIALS)
+        sought = members[drawn]
+        passages = [_edited(self._pieces[piece], edits, random) for piece, edits in zip(sought, allowed[drawn])]
         trials = Runs(np.concatenate(passages), offsets_of([len(passage) for passage in passages]))
         owners, starts = trials.owners, band.possible_starts(self._known_before(trials))
         missed = np.ones(_TRIALS, np.bool_)
         while missed.mean() > (1 - recall) / 2:
             if len(band.walks) == MAX_WALKS:
                 raise ValueError(f"{MAX_WALKS} walks do not reach a recall of {recall}; allow fewer edits")
-            band.walks.append(_Walk(self._items, members, STEPS_PER_WORD * int(lengths.min()), random))
+            band.walks.append(_Walk(self._pieces, members, STEPS_PER_WORD * int(lengths.min()), random))
             items, found = np.divmod(band.walks[-1].collisions(trials.hashes, starts[missed[owners[starts]]]), 1 << 32)
             missed[owners[found][sought[owners[found]] == items]] = False
         return band
@@ -162,7 +173,8 @@ class ItemIndex:
             for first in range(0, len(starts), at_once):
                 found = [walk.collisions(words.hashes, starts[first : first + at_once]) for walk in band.walks]
                 collisions.append(np.unique(np.concatenate(found)))
-        return self._verify(words, *np.divmod(np.sort(np.concatenate(collisions)), 1 << 32))
+        pieces, starts = np.divmod(np.concatenate(collisions), 1 << 32)
+        return self._verify(words, *np.divmod(np.sort(self._item_of[pieces] << 32 | starts), 1 << 32))
 
     def _verify(self, words: Runs, items: np.ndarray, starts: np.ndarray) -> list[dict[int, int]]:
         """Measure the exact distance once around each cluster of windows that collided with an item."""
@@ -183,6 +195,14 @@ class ItemIndex:
         return matches
 
 
+def _in_pieces(items: Runs) -> tuple[Runs, np.ndarray]:
+    """The items cut into even pieces of at most ``PIECE_WORDS``, and the item of each piece."""
+    counts = np.maximum(-(-items.counts // PIECE_WORDS), 1)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    starts = items.offsets[owners] + places_within(counts) * items.counts[owners] // counts[owners]
+    return Runs(items.hashes, np.append(starts, len(items.hashes))), owners
+
+
 def _edited(item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
     """The item with words replaced, added or left out at random, between two stretches of unrelated words."""
     words = item.tolist()
