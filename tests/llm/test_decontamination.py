@@ -9,7 +9,7 @@ import pyarrow as pa
 from tests.llm.support import ODD_TEXTS, frame, prose, stored, table
 from tests.support import assert_same, sample_folder
 from tillhouse.llm.decontamination import flag_contamination
-from tillhouse.llm.edit_search import ItemIndex, least_edits
+from tillhouse.llm.edit_search import ItemIndex, closest_passage
 from tillhouse.llm.queries import benchmark_contamination
 from tillhouse.session import SHARED_FOLDER_SETTING
 
@@ -35,7 +35,10 @@ def test_the_bit_vector_distance_is_exact():
     rng = random.Random(13)
     for _ in range(500):
         item, text = rng.choices(range(3), k=rng.randint(1, 80)), rng.choices(range(3), k=rng.randint(1, 120))
-        assert least_edits(item, text) == edits_by_table(item, text)
+        edits, start, end = closest_passage(item, text)
+        assert edits == edits_by_table(item, text) == edits_by_table(item, text[start:end])
+        for less in (text[: end - 1], text[start + 1 : end]) if start < end else ():
+            assert edits_by_table(item, less) > edits
 
 
 def test_recall_reaches_its_target_at_the_limit_and_every_match_is_true():
@@ -45,7 +48,7 @@ def test_recall_reaches_its_target_at_the_limit_and_every_match_is_true():
     texts = [prose(rng, rng.randint(0, 40)) + edited(rng, items[at], edits) + prose(rng, 9) for at, edits in planted]
     index = ItemIndex(pa.array(map(" ".join, items)), 0.2, 8, 0.99, seed=0)
     results = index.search(pa.array(map(" ".join, texts)))
-    found = {(doc, item): edits for doc, matches in enumerate(results) for item, edits in matches.items()}
+    found = {(doc, item): match.edits for doc, matches in enumerate(results) for item, match in matches.items()}
     distances = {(doc, item): edits_by_table(items[item], texts[doc]) for doc, (item, _) in enumerate(planted)}
     true = {pair: edits for pair, edits in distances.items() if edits <= len(items[pair[1]]) // 5}
     assert found.items() <= true.items()
@@ -58,7 +61,16 @@ def test_a_very_long_item_is_found_whole_wherever_its_edits_lie():
     texts = [edited(rng, item, 2_000), ["?x"] * 2_000 + item[2_000:], item[2_001:], item[:5_000]]
     texts = [prose(rng, 50) + text for text in texts[:2]] + texts[2:]
     found = ItemIndex(pa.array([" ".join(item)]), 0.2, 8, 0.99, seed=0).search(pa.array(map(" ".join, texts)))
-    assert found == [{0: edits_by_table(item, texts[0])}, {0: 2_000}, {}, {}]
+    edits = [[match.edits for match in matches.values()] for matches in found]
+    assert edits == [[edits_by_table(item, texts[0])], [2_000], [], []]
+
+
+def test_passages_are_located_in_the_original_text_also_in_scripts_without_spaces():
+    items = ["Wie groß ist die Fläche der Ägäis in km, wenn İzmir fehlt", "小明有12个苹果，给了小红三个，还剩几个？"]
+    passages = ["WIE GROß ist die\nFläche des Ägäis in km – wenn İzmir fehlt", "小明有12个橘子,给了小红三个。还剩几个"]
+    texts = ["", *(f"🙂 “é 前文{passage}后文” {passage}" for passage in passages)]
+    found = ItemIndex(pa.array(items), 0.2, 8, 0.99, seed=0).search(pa.array(texts))
+    assert found == [{}, {0: (1, 7, 7 + len(passages[0]))}, {1: (2, 7, 7 + len(passages[1]))}]
 
 
 def test_blocks_formatting_and_odd_rows(spark):
@@ -75,6 +87,8 @@ def test_blocks_formatting_and_odd_rows(spark):
     flagged = flag_contamination(frame(spark, [*docs, docs[0], *enumerate(ODD_TEXTS)]), benchmark, block_bytes=200)
     assert flagged.count() == len(docs) + 1 + len(ODD_TEXTS)
     matches = flagged.where("contaminated").selectExpr("doc_id", "inline(matches)")
+    assert_same(matches.where("doc_id = 100").select("start", "end"), [(1, len(docs[0][1]) - 1)] * 2)
+    matches = matches.drop("start", "end")
     assert_same(matches, [(100, 1, 20, 0), (100, 1, 20, 0), (101, 1, 20, 0), (101, 2, 30, 1), (101, None, 30, 1)])
 
 

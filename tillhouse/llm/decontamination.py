@@ -13,7 +13,7 @@ from tillhouse.llm.edit_search import ItemIndex
 from tillhouse.operators.joins import union_all
 from tillhouse.session import materialize
 
-_MATCHES = "array<struct<item_id long, item_words int, edits int>>"
+_MATCHES = "array<struct<item_id long, item_words int, edits int, start long, end long>>"
 
 
 def flag_contamination(
@@ -28,9 +28,11 @@ def flag_contamination(
     """Add ``matches``, the items of ``benchmark`` (``item_id``, ``text``) that a text holds, and ``contaminated``.
 
     A text holds an item if replacing, adding or leaving out at most ``max_edit_share`` of the item's words turns it
-    into a passage of the text. Case, punctuation and spacing do not count. Every match is verified, and lists the
-    exact least number of ``edits``. About ``recall`` of the passages at the very limit are found, and more of the
-    closer ones. Items with fewer than ``min_words`` words would occur by chance and match nothing.
+    into a passage of the text. Case, punctuation and spacing do not count, and each Chinese or Japanese character is
+    a word. Every match is verified. It lists the exact least number of ``edits``, and the ``start`` and exclusive
+    ``end``, in code points, of the first passage that needs no more. About ``recall`` of the passages at the very
+    limit are found, and more of the closer ones. Items may have any length, but those with fewer than ``min_words``
+    words would occur by chance and match nothing.
 
     The benchmark is indexed and broadcast in blocks of about ``block_bytes`` of text, with one pass over the corpus
     for each block, so no task holds two indexes. All passes but the last store only their matches, which one join
@@ -68,4 +70,4 @@ def _add_matches(docs: DataFrame, others: DataFrame) -> DataFrame:
 
 def _search(shared: Broadcast, texts: pa.Array) -> list[list[tuple]]:
     index, ids = shared.value
-    return [[(ids[item], index.lengths[item], edits) for item, edits in found.items()] for found in index.search(texts)]
+    return [[(ids[item], index.lengths[item], *found[item]) for item in found] for found in index.search(texts)]

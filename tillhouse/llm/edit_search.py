@@ -8,6 +8,8 @@ their outputs are close in Hamming distance, and a few sampled steps make a loca
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,30 +27,68 @@ PIECE_WORDS = 128
 _BAND_RATIO = 1.5
 _TRIALS = 500
 _WORD_BYTES = byte_class(byte for byte in range(256) if byte >= 0x80 or chr(byte).isalnum())
-_OTHER_PUNCTUATION = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{3003}]"
+_OTHER_PUNCTUATION = "[\x80-\xbf -⁯　-〃〈-〟！-／：-＠]"
+# The first of the three UTF-8 bytes of kana and Han characters, which are written without spaces.
+_STARTS_IDEOGRAPH = byte_class(range(0xE3, 0xEA))
+_CONTINUES_CHARACTER = byte_class(range(0x80, 0xC0))
 
 
-def plain_words(texts: pa.Array) -> Runs:
-    """The words of texts, whatever their case, punctuation and spacing."""
-    return Bytes(pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " "))).words(_WORD_BYTES)
+class Passage(NamedTuple):
+    """The ``edits`` that turn an item into the part of a text from ``start`` to before ``end``."""
 
+    edits: int
+    start: int
+    end: int
 
-def least_edits(item: Sequence[int], text: Sequence[int]) -> int:
-    """The edit distance from ``item`` to the nearest passage of ``text``, by Myers's bit-vector method (1999)."""
+
+class PlainTexts:
+    """The ``words`` of texts, whatever their case, punctuation and spacing. A kana or Han character is a word."""
+
+    def __init__(self, texts: pa.Array):
+        self._bytes = Bytes(pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " ")))
+        self._starts, self._ends = self._bytes.spans(_WORD_BYTES)
+        ideographs = np.flatnonzero(self._bytes.mask(_STARTS_IDEOGRAPH))
+        if len(ideographs):
+            in_word, edges = self._bytes.mask(_WORD_BYTES), np.union1d(ideographs, ideographs + 3)
+            cuts = edges[in_word[edges - 1] & in_word[edges]]
+            self._starts, self._ends = np.sort(np.append(self._starts, cuts)), np.sort(np.append(self._ends, cuts))
+        self.words = self._bytes.hashed(self._starts, self._ends)
+
+    @cached_property
+    def _continuations(self) -> np.ndarray:
+        return np.flatnonzero(self._bytes.mask(_CONTINUES_CHARACTER))
+
+    def in_code_points(self, text: int, passage: Passage) -> Passage:
+        """A passage that is counted in the words of the batch, counted in the code points of its original text."""
+        places = np.array([self._bytes.offsets[text], self._starts[passage.start], self._ends[passage.end - 1]])
+        origin, start, end = (places - np.searchsorted(self._continuations, places)).tolist()
+        return Passage(passage.edits, start - origin, end - origin)
+
+
+def closest_passage(item: Sequence[int], text: Sequence[int]) -> Passage:
+    """The passage of ``text`` with the least edit distance from ``item``: the first to end, and then the shortest."""
+    edits, end = _least_edits(item, text)
+    _, length = _least_edits(item[::-1], text[max(end - len(item) - edits, 0) : end][::-1])
+    return Passage(edits, end - length, end)
+
+
+def _least_edits(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
+    """The distance to the nearest passage and where that ends, by Myers's bit-vector method (1999)."""
     places: dict[int, int] = {}
     for place, word in enumerate(item):
         places[word] = places.get(word, 0) | 1 << place
     every, last = (1 << len(item)) - 1, len(item) - 1
     rises, falls = every, 0
-    distance = least = len(item)
-    for word in text:
+    distance, best = len(item), (len(item), 0)
+    for end, word in enumerate(text, 1):
         equal = places.get(word, 0)
         level = (((equal & rises) + rises) ^ rises) | equal | falls
         grows, shrinks = falls | ~(level | rises), rises & level
         distance += (grows >> last & 1) - (shrinks >> last & 1)
-        least = min(least, distance)
+        if distance < best[0]:
+            best = distance, end
         rises, falls = (shrinks << 1 | ~(level | grows << 1)) & every, grows << 1 & level & every
-    return least
+    return best
 
 
 class _Bitmap:
@@ -126,7 +166,7 @@ class ItemIndex:
     """
 
     def __init__(self, texts: pa.Array, max_edit_share: float, min_words: int, recall: float, seed: int):
-        self._items = plain_words(texts)
+        self._items = PlainTexts(texts).words
         self.lengths = self._items.counts
         self._max_edit_share = max_edit_share
         self._allowed = self._allowed_in(self.lengths)
@@ -162,9 +202,10 @@ class ItemIndex:
             missed[owners[found][sought[owners[found]] == items]] = False
         return band
 
-    def search(self, texts: pa.Array) -> list[dict[int, int]]:
-        """For each text, the items that it has a passage of, with the least number of edits that any needs."""
-        words = plain_words(texts)
+    def search(self, texts: pa.Array) -> list[dict[int, Passage]]:
+        """For each text, the items that it has a passage of, each with the closest one in code points."""
+        plain = PlainTexts(texts)
+        words = plain.words
         known_before = self._known_before(words)
         collisions = [np.empty(0, np.int64)]
         for band in self._bands:
@@ -174,24 +215,31 @@ class ItemIndex:
                 found = [walk.collisions(words.hashes, starts[first : first + at_once]) for walk in band.walks]
                 collisions.append(np.unique(np.concatenate(found)))
         pieces, starts = np.divmod(np.concatenate(collisions), 1 << 32)
-        return self._verify(words, *np.divmod(np.sort(self._item_of[pieces] << 32 | starts), 1 << 32))
+        matches = self._verify(words, *np.divmod(np.sort(self._item_of[pieces] << 32 | starts), 1 << 32))
+        return [
+            {item: plain.in_code_points(text, passage) for item, passage in passages.items()}
+            for text, passages in enumerate(matches)
+        ]
 
-    def _verify(self, words: Runs, items: np.ndarray, starts: np.ndarray) -> list[dict[int, int]]:
+    def _verify(self, words: Runs, items: np.ndarray, starts: np.ndarray) -> list[dict[int, Passage]]:
         """Measure the exact distance once around each cluster of windows that collided with an item."""
         owners = np.searchsorted(words.offsets, starts, "right") - 1
         reach = (self.lengths + self._allowed)[items]
         apart = (np.diff(items) != 0) | (np.diff(owners) != 0) | (np.diff(starts) > 3 * reach[1:])
-        matches: list[dict[int, int]] = [{} for _ in words.counts]
+        matches: list[dict[int, Passage]] = [{} for _ in words.counts]
         for cluster in np.split(np.arange(len(items)), np.flatnonzero(apart) + 1) if len(items) else ():
             first, last = cluster[0], cluster[-1]
             item, owner = int(items[first]), owners[first]
             start = max(starts[first] - reach[first], words.offsets[owner])
             end = min(starts[last] + 2 * reach[first], words.offsets[owner + 1])
             sought, passage = self._items[item].tolist(), words.hashes[start:end].tolist()
-            limit = matches[owner].get(item, self._allowed[item])
+            limit = matches[owner][item].edits - 1 if item in matches[owner] else self._allowed[item]
             # Every word that the passage lacks needs an edit, which settles most chance collisions cheaply.
-            if len(set(sought).difference(passage)) <= limit and (edits := least_edits(sought, passage)) <= limit:
-                matches[owner][item] = edits
+            if len(set(sought).difference(passage)) > limit:
+                continue
+            closest = closest_passage(sought, passage)
+            if closest.edits <= limit:
+                matches[owner][item] = Passage(closest.edits, start + closest.start, start + closest.end)
         return matches
 
 
