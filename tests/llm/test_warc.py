@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 from tests.llm.support import ODD_TEXTS, by_sql, corpus, table
 from tests.support import assert_same
 from tillhouse.llm.queries import warc_round_trip
-from tillhouse.llm.warc import read_warc, write_warc
+from tillhouse.llm.warc import read_warc, resolve_revisits, write_warc
 
 
 def record(block: bytes) -> bytes:
@@ -35,6 +35,16 @@ def test_files_are_plain_gzip_and_small_payloads_are_stored_again(spark, tmp_pat
     assert_same(read, [*small, (3, "revisit", ""), (4, "response", "large enough")])
 
 
+def test_resolved_revisits_give_back_every_page_whole(spark, tmp_path):
+    pages = [(at, "u", html) for at, html in enumerate([*ODD_TEXTS, *ODD_TEXTS, "lost"])]
+    pages += [pages[3], pages[-2]]
+    write_warc(spark.createDataFrame(table("pages", [*pages, (99, "u", "lost")])), str(tmp_path))
+    records = read_warc(spark, str(tmp_path)).where("string(payload) != 'lost'")
+    resolved = resolve_revisits(records.selectExpr("*", "'mine' AS original", "'mine' AS `values`"))
+    read = resolved.selectExpr("int(headers['page-id'])", "string(payload)", "original", "`values`")
+    assert_same(read, [(at, None if html == "lost" else html or "", "mine", "mine") for at, _, html in pages])
+
+
 @pytest.mark.parametrize("split_bytes", [9_973, 65_536, 1 << 26])
 def test_every_record_is_read_once_although_payloads_imitate_members(spark, tmp_path, split_bytes):
     rng = random.Random(8)

@@ -15,9 +15,8 @@ from tillhouse.llm.mixing import DomainClassifier, mix_domains
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.tokens import count_tokens
 from tillhouse.llm.toxicity import ToxicityModel
-from tillhouse.llm.warc import read_warc, write_warc
-from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize, scratch_folder
+from tillhouse.llm.warc import read_warc, resolve_revisits, write_warc
+from tillhouse.session import scratch_folder
 
 VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -59,17 +58,16 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, storing equal payloads once, and report what reading the archives back gives."""
     folder = f"{scratch_folder(spark)}/archives"
     write_warc(read_table(spark, data_dir, "pages"), folder)
-    header = F.col("headers")
+    page_id = F.col("headers")["page-id"].cast("bigint")
     records = read_warc(spark, folder).select(
-        header["page-id"].cast("bigint").alias("page_id"),
+        page_id.alias("page_id"),
+        page_id.alias("response"),
         F.length("payload").cast("bigint").alias("payload_bytes"),
         "payload_digest",
         "record_type",
-        F.coalesce(header["warc-refers-to"], header["warc-record-id"]).alias("holder"),
+        F.map_filter("headers", lambda name, _: name.isin("warc-record-id", "warc-refers-to")).alias("headers"),
     )
-    records = materialize(records)
-    responses = records.where("record_type = 'response'").drop("record_type").withColumnRenamed("page_id", "response")
-    resolved = lookup(records.select("page_id", "record_type", "holder"), responses.distinct(), ["holder"])
+    resolved = resolve_revisits(records, ["response", "payload_bytes", "payload_digest"])
     refers_to = F.when(F.col("record_type") == "revisit", F.col("response")).alias("refers_to")
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
 

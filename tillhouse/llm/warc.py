@@ -8,7 +8,7 @@ import hashlib
 import math
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.files import Files, escape_glob
-from tillhouse.llm.corpus import supply_executors
-from tillhouse.operators.joins import lookup
+from tillhouse.llm.corpus import free_name, supply_executors
+from tillhouse.operators.joins import lookup, with_keys_of
 from tillhouse.session import materialize
 
 RECORDS = pa.schema(
@@ -95,6 +95,25 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 64 << 20) ->
     return ranges.repartition(math.ceil(total / step)).mapInArrow(_read_ranges, from_arrow_schema(RECORDS))
 
 
+def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload", "payload_digest")) -> DataFrame:
+    """Give each revisit among ``records`` from ``read_warc`` the ``inherited`` columns of the record it refers to.
+
+    Only ``record_type`` and the ``headers`` with the record's id and reference are needed besides. The records are
+    stored once, so leave out whatever else is large. Every row is returned once. A revisit whose original is not among
+    the records inherits nulls, and of several originals with one id the greatest counts. No rows give no rows.
+    """
+    records = materialize(records)
+    original, values = free_name(records, "original"), free_name(records, "values")
+    is_revisit, header = F.col("record_type").eqNullSafe("revisit"), F.col("headers")
+    revisits = records.where(is_revisit).withColumn(original, header["warc-refers-to"])
+    whole = records.where(~is_revisit)
+
+    offered = whole.select(header["warc-record-id"].alias(original), F.struct(*inherited).alias(values))
+    wanted = with_keys_of(offered, revisits, [original]).groupBy(original).agg(F.max(values).alias(values))
+    resolved = lookup(revisits, wanted, [original]).withColumns({name: F.col(values)[name] for name in inherited})
+    return whole.union(resolved.drop(original, values))
+
+
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's counterpart of a qualified Hadoop path, in which nothing is escaped."""
     scheme, _, rest = uri.partition(":")
