@@ -1,16 +1,19 @@
 """Soft-membership mixing, on two invented languages and texts that blend them."""
 
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.event_log import Activity
 from tests.llm.support import ODD_TEXTS, frame, prose, stored, words_of
-from tests.support import sample_folder
+from tests.support import assert_same, sample_folder
 from tillhouse.llm import mixing
 from tillhouse.llm.mixing import DomainClassifier, draw_copies, mix_domains
 from tillhouse.llm.queries import LANGUAGE_WEIGHTS, domain_mix
+from tillhouse.session import SHARED_FOLDER_SETTING
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +54,16 @@ def test_unreachable_targets_give_the_least_squares_optimum_within_the_bounds(sp
     assert np.allclose((tokens * (rates - best)) @ posterior / tokens.sum(), 0, atol=0.01)
 
 
+def test_the_same_copies_are_drawn_without_storing_any_text(spark, blend):
+    shared, weights = Path(spark.conf.get(SHARED_FOLDER_SETTING)), {"north": 1, "south": 1}
+    before = set(shared.rglob("*.parquet"))
+    narrow = mix_domains(*blend, weights, keep_text=False)
+    written = set(shared.rglob("*.parquet")) - before
+    assert written and not any("text" in pq.read_schema(file).names for file in written)
+    columns = ["doc_id", "rate", "copies"]
+    assert_same(narrow.select(columns), mix_domains(*blend, weights).select(columns))
+
+
 def test_a_fit_that_cannot_settle_is_an_error(spark, blend, monkeypatch):
     with pytest.raises(ValueError, match="max_rate"):
         mix_domains(*blend, {"north": 1, "south": 0}, max_rate=0)

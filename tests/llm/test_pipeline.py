@@ -96,7 +96,7 @@ def mixed(docs):
     }.items(),
 )
 def test_other_columns_are_carried_along_whatever_their_names(spark, result_column, operator):
-    names = "key _key Range offset fields document starts lines buckets scores odds copy row label a.b c`d".split()
+    names = "key _key Range offset fields document starts lines buckets scores odds copy draw row label a.b c`d".split()
     docs = frame(spark, [(1, "some words"), (2, None)])
     docs = docs.withColumns({name: F.create_map(F.lit(1), F.lit(name)) for name in names})
     rows = operator(docs.withColumn(result_column or "other", F.lit("stale"))).collect()

@@ -81,6 +81,7 @@ def mix_domains(
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
     seed: int = 0,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add to the classifier's columns each row's sampling ``rate`` and the whole number of ``copies`` drawn from it.
 
@@ -91,16 +92,21 @@ def mix_domains(
 
     Copies are the rate rounded up or down by a hash of ``seed``, id and text, so reruns and repeated rows agree. Null
     and empty texts have no tokens, and take the rate of a text about which nothing is known. No rows give no rows.
+
+    The classified rows are stored, so that each text is classified once. Without ``keep_text`` they lack ``text``, and
+    no copy of the corpus is made.
     """
     if set(weights) != set(classifier.domains) or min(weights.values()) < 0 or not any(weights.values()):
         raise ValueError("give each domain of the classifier a weight of at least 0, and one of them more")
     if not (0 <= token_share < math.inf and 0 < max_rate and 0 < tolerance):
         raise ValueError("token_share must be finite and at least 0, and max_rate and tolerance above 0")
-    classified = materialize(classifier.classify(docs))
+    draw = free_name(docs, "draw")
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
+    classified = classifier.classify(docs).withColumn(draw, uniform)
+    classified = materialize(classified if keep_text else classified.drop("text"))
     shares = np.array([weights[domain] for domain in classifier.domains]) / sum(weights.values())
     rated = classified.withColumn("rate", _fit_rates(classified, shares, token_share, max_rate, tolerance))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
-    return rated.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
+    return rated.withColumn("copies", F.floor(F.col("rate") + F.col(draw)).cast("int")).drop(draw)
 
 
 def draw_copies(mixed: DataFrame) -> DataFrame:

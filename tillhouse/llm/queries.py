@@ -49,7 +49,7 @@ def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the sampling rate and copies that bring the languages to their target shares of tokens."""
     docs = read_table(spark, data_dir, "documents")
     classifier = language_classifier(docs, read_table(spark, data_dir, "labels"))
-    mixed = mix_domains(docs.select("doc_id", "source", "text"), classifier, LANGUAGE_WEIGHTS)
+    mixed = mix_domains(docs.select("doc_id", "source", "text"), classifier, LANGUAGE_WEIGHTS, keep_text=False)
     shares = [F.col("posterior")[place].alias(f"p_{domain}") for place, domain in enumerate(classifier.domains)]
     return mixed.select("doc_id", "source", "n_tokens", *shares, "rate", "copies")
 
