@@ -5,9 +5,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.support import ODD_TEXTS, frame, prose, stored, table
 from tests.support import assert_same, sample_folder
+from tillhouse.llm import edit_search
 from tillhouse.llm.decontamination import flag_contamination
 from tillhouse.llm.edit_search import ItemIndex, closest_passage
 from tillhouse.llm.queries import benchmark_contamination
@@ -55,6 +57,19 @@ def test_recall_reaches_its_target_at_the_limit_and_every_match_is_true():
     assert len(true) < len(planted) and len(found) >= 0.99 * len(true)
 
 
+@pytest.mark.parametrize("share", [0.1, 0.2, 0.4])
+def test_the_screen_keeps_the_start_of_every_match(monkeypatch, share):
+    monkeypatch.setattr(edit_search, "_MARGIN", 0)
+    rng = random.Random(19)
+    items = [prose(rng, rng.randint(1, 40)) for _ in range(100)]
+    leads = [rng.choice([0, 0, 5]) for _ in range(3000)]
+    passages = [edited(rng, item, int(share * len(item))) for item in rng.choices(items, k=len(leads))]
+    texts = [prose(rng, lead) + passage + prose(rng, rng.choice([0, 5])) for lead, passage in zip(leads, passages)]
+    known, words = (edit_search.PlainTexts(pa.array(map(" ".join, lists))).words for lists in (items, texts))
+    band = edit_search._Band(known, known.counts, (share * known.counts).astype(np.int64))
+    assert np.isin(words.offsets[:-1] + leads, band.possible_starts(edit_search._ngrams(words))).all()
+
+
 def test_a_very_long_item_is_found_whole_wherever_its_edits_lie():
     rng = random.Random(18)
     item = prose(rng, 10_000)

@@ -7,7 +7,6 @@ their outputs are close in Hamming distance, and a few sampled steps make a loca
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
@@ -26,12 +25,18 @@ PIECE_WORDS = 128
 
 _BAND_RATIO = 1.5
 _TRIALS = 500
+# Walks from the words around a passage's start are further chances to fall into step with its item.
+_MARGIN = 2
 _WORD_BYTES = byte_class(byte for byte in range(256) if byte >= 0x80 or chr(byte).isalnum())
-_OTHER_PUNCTUATION = "[\x80-\xbf -⁯　-〃〈-〟！-／：-＠]"
+_OTHER_PUNCTUATION = (
+    r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{3003}\x{3008}-\x{301f}\x{ff01}-\x{ff0f}\x{ff1a}-\x{ff20}]"
+)
 # The first of the three UTF-8 bytes of kana and Han characters, which are written without spaces.
 _STARTS_IDEOGRAPH = byte_class(range(0xE3, 0xEA))
 _CONTINUES_CHARACTER = byte_class(range(0x80, 0xC0))
 
+_NGrams = dict[int, tuple[Runs, np.ndarray]]
+
 
 class Passage(NamedTuple):
     """The ``edits`` that turn an item into the part of a text from ``start`` to before ``end``."""
@@ -92,10 +97,10 @@ def _least_edits(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
 
 
 class _Bitmap:
-    """A set of hashes that answers fast, and wrongly says yes about once in a hundred."""
+    """A set of hashes that answers fast, and wrongly says yes about once in fifty."""
 
     def __init__(self, hashes: np.ndarray):
-        self._mask = (1 << (64 * len(hashes)).bit_length()) - 1
+        self._mask = (1 << (32 * len(hashes)).bit_length()) - 1
         present = np.zeros(self._mask + 1, np.bool_)
         present[hashes.view(np.int64) & self._mask] = True
         self._bits = np.packbits(present, bitorder="little")
@@ -140,21 +145,53 @@ class _Walk:
         return items << 32 | np.repeat(starts[likely % max(len(starts), 1)], counts)
 
 
-@dataclass
 class _Band:
     """Items of similar length, which share windows and walks."""
 
-    reach: int
-    intact_triples: int
-    walks: list[_Walk] = field(default_factory=list)
+    def __init__(self, items: Runs, lengths: np.ndarray, allowed: np.ndarray):
+        self.reach = int((lengths + allowed).max())
+        self.walks: list[_Walk] = []
+        self._shortest = {edits: int(lengths[allowed == edits].min()) for edits in np.unique(allowed).tolist()}
+        self._intact_triples = int((lengths - 2 - 3 * allowed).min())
+        self._known = {n: _Bitmap(grams.hashes[whole]) for n, (grams, whole) in _ngrams(items).items()}
 
-    def possible_starts(self, known_before: np.ndarray) -> np.ndarray:
-        """An edit spoils at most three word triples, so a match leaves a known number of its item's triples intact.
+    def possible_starts(self, ngrams: _NGrams) -> np.ndarray:
+        """The windows at and around which a match can start. The others need not be embedded.
 
-        Windows with fewer triples that any item has provably match nothing, and need not be embedded.
+        An edit spoils at most three word triples, so a match leaves a known number of its item's triples intact.
+        And n-grams that no item has need an edit each, unless they overlap. Neither test can lose a match.
         """
-        ends = np.concatenate([known_before, np.full(self.reach, known_before[-1])])[self.reach : -1]
-        return np.flatnonzero(ends - known_before[:-1] >= self.intact_triples)
+        known_before = offsets_of(self._known[3].may_have(ngrams[3][0].hashes))
+        total = len(known_before) - 1
+        in_window = np.concatenate([known_before, np.full(self.reach, known_before[-1])])[self.reach : -1]
+        starts = np.flatnonzero(in_window - known_before[:-1] >= self._intact_triples)
+
+        # From each place, the end of the first n-gram that no item has.
+        next_edit = np.full(total + 2, total + 1)
+        covered = _widened(starts, 0, self.reach, total)
+        for n in sorted(ngrams, reverse=True):
+            unknown = covered[~self._known[n].may_have(ngrams[n][0].hashes[covered])]
+            next_edit[unknown] = np.minimum(unknown + n, total + 1)
+        next_edit = np.minimum.accumulate(next_edit[::-1])[::-1]
+
+        possible, too_far = np.zeros(len(starts), np.bool_), starts
+        for edits in range(max(self._shortest) + 1):
+            too_far = next_edit[too_far]
+            if length := self._shortest.get(edits):
+                intact = known_before[np.maximum(too_far - 3, starts)] - known_before[starts]
+                possible |= (too_far - starts > length - edits) & (intact >= length - 2 - 3 * edits)
+        return _widened(starts[possible], _MARGIN, _MARGIN, total)
+
+
+def _ngrams(words: Runs) -> _NGrams:
+    return {n: words.ngrams(n) for n in (2, 3, 4)}
+
+
+def _widened(places: np.ndarray, before: int, after: int, total: int) -> np.ndarray:
+    """Once each, the places below ``total`` that lie so far before or after one of these ascending ones."""
+    ends = np.minimum(places + after + 1, total)
+    starts = np.maximum(places - before, np.insert(ends, 0, 0)[:-1])
+    return np.repeat(starts, ends - starts) + places_within(ends - starts)
 
 
 class ItemIndex:
@@ -171,8 +208,6 @@ class ItemIndex:
         self._max_edit_share = max_edit_share
         self._allowed = self._allowed_in(self.lengths)
         self._pieces, self._item_of = _in_pieces(self._items)
-        triples, whole = self._items.ngrams(3)
-        self._triples = _Bitmap(triples.hashes[whole])
         random = np.random.default_rng(seed)
         usable = np.flatnonzero(self.lengths[self._item_of] >= max(min_words, 1))
         bands = (np.log(self._pieces.counts[usable]) / np.log(_BAND_RATIO)).astype(np.int64)
@@ -181,18 +216,15 @@ class ItemIndex:
     def _allowed_in(self, lengths: np.ndarray) -> np.ndarray:
         return (lengths * self._max_edit_share + 1e-9).astype(np.int64)
 
-    def _known_before(self, words: Runs) -> np.ndarray:
-        return offsets_of(self._triples.may_have(words.ngrams(3)[0].hashes))
-
     def _fit_band(self, members: np.ndarray, recall: float, random: np.random.Generator) -> _Band:
         lengths = self._pieces.counts[members]
         allowed = self._allowed_in(lengths)
-        band = _Band(int((lengths + allowed).max()), int((lengths - 2 - 3 * allowed).min()))
+        band = _Band(self._pieces.where(np.isin(self._pieces.owners, members)), lengths, allowed)
         drawn = random.choice(len(members), _TRIALS)
         sought = members[drawn]
         passages = [_edited(self._pieces[piece], edits, random) for piece, edits in zip(sought, allowed[drawn])]
         trials = Runs(np.concatenate(passages), offsets_of([len(passage) for passage in passages]))
-        owners, starts = trials.owners, band.possible_starts(self._known_before(trials))
+        owners, starts = trials.owners, band.possible_starts(_ngrams(trials))
         missed = np.ones(_TRIALS, np.bool_)
         while missed.mean() > (1 - recall) / 2:
             if len(band.walks) == MAX_WALKS:
@@ -206,34 +238,34 @@ class ItemIndex:
         """For each text, the items that it has a passage of, each with the closest one in code points."""
         plain = PlainTexts(texts)
         words = plain.words
-        known_before = self._known_before(words)
+        ngrams = _ngrams(words)
         collisions = [np.empty(0, np.int64)]
         for band in self._bands:
-            starts = band.possible_starts(known_before)
+            starts = band.possible_starts(ngrams)
             at_once = (1 << 19) // band.reach + 1
             for first in range(0, len(starts), at_once):
                 found = [walk.collisions(words.hashes, starts[first : first + at_once]) for walk in band.walks]
                 collisions.append(np.unique(np.concatenate(found)))
         pieces, starts = np.divmod(np.concatenate(collisions), 1 << 32)
-        matches = self._verify(words, *np.divmod(np.sort(self._item_of[pieces] << 32 | starts), 1 << 32))
+        matches = self._verify(words, self._item_of[pieces] << 32 | starts)
         return [
             {item: plain.in_code_points(text, passage) for item, passage in passages.items()}
             for text, passages in enumerate(matches)
         ]
 
-    def _verify(self, words: Runs, items: np.ndarray, starts: np.ndarray) -> list[dict[int, Passage]]:
+    def _verify(self, words: Runs, collisions: np.ndarray) -> list[dict[int, Passage]]:
         """Measure the exact distance once around each cluster of windows that collided with an item."""
+        items, starts = np.divmod(np.sort(collisions), 1 << 32)
         owners = np.searchsorted(words.offsets, starts, "right") - 1
         reach = (self.lengths + self._allowed)[items]
-        apart = (np.diff(items) != 0) | (np.diff(owners) != 0) | (np.diff(starts) > 3 * reach[1:])
+        opens = np.ones(len(items), np.bool_)
+        opens[1:] = (np.diff(items) != 0) | (np.diff(owners) != 0) | (np.diff(starts) > 3 * reach[1:])
+        firsts = np.maximum(starts - reach, words.offsets[owners])[opens]
+        ends = np.minimum(starts + 2 * reach, words.offsets[owners + 1])[np.roll(opens, -1)]
         matches: list[dict[int, Passage]] = [{} for _ in words.counts]
-        for cluster in np.split(np.arange(len(items)), np.flatnonzero(apart) + 1) if len(items) else ():
-            first, last = cluster[0], cluster[-1]
-            item, owner = int(items[first]), owners[first]
-            start = max(starts[first] - reach[first], words.offsets[owner])
-            end = min(starts[last] + 2 * reach[first], words.offsets[owner + 1])
-            sought, passage = self._items[item].tolist(), words.hashes[start:end].tolist()
+        for item, owner, start, end in np.column_stack([items[opens], owners[opens], firsts, ends]).tolist():
             limit = matches[owner][item].edits - 1 if item in matches[owner] else self._allowed[item]
+            sought, passage = self._items[item].tolist(), words.hashes[start:end].tolist()
             # Every word that the passage lacks needs an edit, which settles most chance collisions cheaply.
             if len(set(sought).difference(passage)) > limit:
                 continue
