@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tillhouse.queries import sql_definitions
@@ -31,6 +32,12 @@ def run_sql(folder: str, statement: str, rows: str = "true") -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def codecs_under(folder: str | Path) -> set[str]:
+    """How the Parquet files anywhere under a folder are compressed."""
+    footers = [pq.read_metadata(path) for path in Path(folder).rglob("*.parquet")]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -1,5 +1,6 @@
 """After a change of gates or an erasure, the warehouse equals a fresh load and later deliveries go on."""
 
+import gzip
 import re
 from collections import Counter
 from pathlib import Path
@@ -49,6 +50,8 @@ def stop_before(monkeypatch, owner, step, job):
 
 def files_naming(warehouse, text):
     def content(path):
+        if path.suffix == ".gz":
+            return gzip.decompress(path.read_bytes()).decode()
         return str(pq.ParquetFile(path).read().to_pylist()) if path.suffix == ".parquet" else path.read_text()
 
     files = [path for path in Path(warehouse.folder).rglob("[!.]*") if path.is_file()]

@@ -19,6 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _DEFAULTS = {
     # Without this, Spark leaves a hot join key in one task whenever splitting it would cost another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Compressed rows take some ten times their size in memory. With larger splits, the tasks that sort them spill.
+    "spark.sql.files.maxPartitionBytes": "32m",
     # Without this, Spark sorts all ingested rows merely to tell the valid from the quarantined ones.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }

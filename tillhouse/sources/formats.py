@@ -11,6 +11,8 @@ from tillhouse.sources.feeds import Columns, ddl
 # The original text of a record that could not be read in full, kept for investigation; otherwise null.
 UNPARSED = "_unparsed"
 
+# How tables are stored. Ids and times fill most of them, and Spark's default, Snappy, hardly shortens those.
+PARQUET_WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.writer.version": "v2"}
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',

@@ -27,6 +27,15 @@ MAX_RECORDS_PER_FILE = 1_000_000
 FIRST_REPLAY = 10**15
 
 _EXPORT = "tillhouse-export-"
+# A gzip file is read by one task, whose work MAX_RECORDS_PER_FILE bounds.
+_EXPORT_OPTIONS = {"compression": "gzip", "zlib.compress.level": "FIVE", "zlib.compress.strategy": "FILTERED"}
+# gzip sees only the last hundred lines or so. Rows that share this column repeat other ids too, so they go together.
+_EXPORT_ORDER = {
+    "customers": "after.customer_id",
+    "orders": "customer_id",
+    "inventory": "product_id",
+    "clickstream": "session_id",
+}
 _FILE_COUNTS = {"batch_no": "bigint", "source": "string", "records": "bigint", "_source_file": "string"}
 # Spark's CSV reader passes over such lines.
 _ONLY_CONTROL_CHARACTERS = r"^[\x00-\x20]*$"
@@ -95,7 +104,7 @@ class LandingZone:
         return self._feed_folders[feed.name]
 
     def deliver(self, feed: Feed, rows: DataFrame, replay: int | None = None) -> None:
-        """Write ``rows`` as files in the feed's format, one folder per ``batch_no``.
+        """Write ``rows`` as gzipped files in the feed's format, one folder per ``batch_no``.
 
         Only what earlier calls have not landed is written, repeats counted. So a repeated call adds nothing, and
         a delivery that has grown or was interrupted is completed. Rows of old deliveries can be sent again on
@@ -104,11 +113,13 @@ class LandingZone:
         subfolder = "" if replay is None else f"/replay={replay}"
         rows = self._not_restated(feed, rows.select(*feed.columns, "batch_no"))
         pending = self._not_landed(feed, rows, self.folder_of(feed) + subfolder)
+        if feed.name in _EXPORT_ORDER:
+            pending = pending.sortWithinPartitions(F.xxhash64(_EXPORT_ORDER[feed.name]))
         options = {}
         if feed.format == "csv":
             pending, options = for_export(pending, feed.columns), CSV_WRITE_OPTIONS
         writer = pending.withColumn("feed", F.lit(feed.name)).write.partitionBy("feed", "batch_no")
-        writer = writer.format(feed.format).options(**options, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+        writer = writer.format(feed.format).options(**options, **_EXPORT_OPTIONS, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
         self._land(writer, subfolder, f"/{_EXPORT}{uuid.uuid4().hex}")
 
     def _not_landed(self, feed: Feed, rows: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.files import Files
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.feeds import Columns, ddl
+from tillhouse.sources.formats import PARQUET_WRITE_OPTIONS
 from tillhouse.sources.staging import stream_reader
 from tillhouse.sources.tables import MARKER, casts, files_at, no_rows
 
@@ -76,7 +77,7 @@ class SinkTable:
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends the declared columns of ``stream``."""
         writer = stream.selectExpr(*casts(self._stored_columns)).writeStream.format("parquet")
-        return writer.partitionBy(*self.definition.partition_by).option("path", self.folder)
+        return writer.partitionBy(*self.definition.partition_by).options(**PARQUET_WRITE_OPTIONS, path=self.folder)
 
     def _places(self) -> dict[str, str]:
         """The folders that hold the table, each with the condition for its partitions that count."""
@@ -115,7 +116,8 @@ class DailyLog(SinkTable):
     def add_compaction(self, rows: DataFrame, last_append: int, verify: Callable[[DataFrame], None]) -> None:
         """Store the ``uncompacted`` rows up to ``last_append`` anew, switching over unless ``verify`` raises."""
         folder = f"{self._compacted}/compaction={last_append}_{uuid.uuid4().hex[:12]}"
-        rows.select(*self.definition.columns).write.parquet(folder, partitionBy=self.day)
+        writer = rows.select(*self.definition.columns).write.options(**PARQUET_WRITE_OPTIONS)
+        writer.parquet(folder, partitionBy=self.day)
         verify(self._scan(folder, "true"))
         Files(self.spark).create(f"{folder}/{MARKER}", self.definition.description)
 
