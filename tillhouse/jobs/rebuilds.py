@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import runs
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup, narrow_to_keys, split_by_keys, union_all
 from tillhouse.operators.keys import row_digest
 from tillhouse.operators.rules import Rules
 from tillhouse.plans import star
@@ -162,11 +162,15 @@ def deleted_customers(envelopes: DataFrame) -> DataFrame:
 
 
 def without_customers(rows: DataFrame, feed: Feed, ids: DataFrame) -> DataFrame:
-    """A feed's rows as they would be had these customers never been known: orders and events lose only the link."""
+    """A feed's rows as they would be had these customers never been known: orders and events lose only the link.
+
+    Only rows that may name one of the customers are shuffled.
+    """
 
     def marked(rows: DataFrame, column: str, mark: str) -> DataFrame:
         listed = ids.select(F.col("customer_id").alias("_id"), F.lit(True).alias(mark))
-        return lookup(rows.withColumn("_id", F.col(column)), listed, ["_id"]).drop("_id")
+        suspects, others = split_by_keys(rows.withColumn("_id", F.col(column)), listed.select("_id"))
+        return union_all([lookup(suspects, listed, ["_id"]), others]).drop("_id")
 
     if feed is CUSTOMERS:
         both = marked(marked(rows, "before.customer_id", "_was"), "after.customer_id", "_is")
@@ -219,7 +223,8 @@ def _verify_erased(warehouse: Warehouse, ids: DataFrame) -> None:
         for name in TABLES
         if (columns := id_columns(name)) and not name.endswith(("_valid", "_quarantined"))
     )
-    if found := held.distinct().join(ids.where(F.col("customer_id") != ERASED), "customer_id", "left_semi").first():
+    suspects = narrow_to_keys(held, ids).distinct()
+    if found := suspects.join(ids.where(F.col("customer_id") != ERASED), "customer_id", "left_semi").first():
         raise ErasureError(f"{found.table_name} still holds an erased id")
 
 

@@ -38,13 +38,22 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The keys are folded into a Bloom filter of at most ``FILTER_WORDS`` rows, which is safe to broadcast
     however many keys there are. More keys merely let more other rows through. Null matches null.
     """
+    return _filter_by_keys(rows, keys, "left_semi")
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``narrow_to_keys`` keeps, and the rest, which match no key. Neither part is shuffled."""
+    return narrow_to_keys(rows, keys), _filter_by_keys(rows, keys, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     word = F.pmod(F.xxhash64(*keys.columns), F.lit(FILTER_WORDS))
     places = [F.shiftright(F.hash(*keys.columns), offset).bitwiseAND(63) for offset in (0, 6, 12)]
     first, second, third = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), may_match, "left_semi")
+    return rows.join(F.broadcast(words), may_match, how)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
