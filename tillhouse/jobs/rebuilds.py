@@ -118,16 +118,28 @@ def _announce(warehouse: Warehouse, names: Sequence[str]) -> None:
 
 
 def compare_tables(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table name, its rows before and after and how many of them only one side holds, each repeat counting."""
+    """Per table name, its rows before and after and how many of them only one side holds, each repeat counting.
+
+    A first pass counts every table and sums its rows' digests. Only tables whose sums differ are shuffled.
+    """
     digests = union_all(
-        rows.select(F.lit(name).alias("table_name"), *row_digest(rows), F.lit(1).alias(side))
-        for side, tables in (("before", before), ("after", after))
+        rows.select(F.lit(name).alias("table_name"), F.lit(sign).alias("sign"), *row_digest(rows))
+        for sign, tables in ((-1, before), (1, after))
         for name, rows in tables.items()
     )
-    copies = digests.groupBy(digests.columns[:-2]).agg(*[F.count(side).alias(side) for side in ("before", "after")])
-    counts = "before AS rows_before", "after AS rows_after"
-    changes = "greatest(after - before, 0) AS added_rows", "greatest(before - after, 0) AS removed_rows"
-    return runs.sum_per_table(copies.selectExpr("table_name", *counts, *changes), list(after))
+    sign, parts = F.col("sign"), digests.columns[2:]
+    balances = [F.sum(sign), *[F.sum(F.col(part).cast("decimal(20,0)") * sign) for part in parts]]
+    sizes = materialize(
+        digests.groupBy("table_name").agg(
+            F.count_if(sign < 0).alias("rows_before"),
+            F.count_if(sign > 0).alias("rows_after"),
+            F.greatest(*[balance != 0 for balance in balances]).alias("differs"),
+        )
+    )
+    changed = digests.where(F.col("table_name").isin([row.table_name for row in sizes.collect() if row.differs]))
+    gains = changed.groupBy("table_name", *parts).agg(F.sum(sign).alias("gain"))
+    changes = gains.selectExpr("table_name", "greatest(gain, 0) AS added_rows", "greatest(-gain, 0) AS removed_rows")
+    return runs.sum_per_table(union_all([sizes.drop("differs"), changes]), list(after))
 
 
 def rule_change_backfill(
