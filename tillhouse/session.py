@@ -21,8 +21,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Compressed rows take some ten times their size in memory. With larger splits, the tasks that sort them spill.
     "spark.sql.files.maxPartitionBytes": "32m",
-    # Without this, Spark sorts all ingested rows merely to tell the valid from the quarantined ones.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Without this, Spark sorts all ingested rows merely to tell valid from quarantined, or one day from another.
+    "spark.sql.maxConcurrentOutputFileWriters": "128",
 }
 
 _STARTUP_SETTINGS = {

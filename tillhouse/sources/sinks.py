@@ -17,6 +17,10 @@ from tillhouse.sources.tables import MARKER, casts, files_at, no_rows
 
 # The partition column that tells a log's micro-batches apart. It grows from each to the next.
 APPEND_NO = "append_no"
+# A smaller backlog is cheap to gather by day, and would otherwise be cut into tiny files.
+LARGE_BACKLOG_BYTES = 16 << 20
+# A task that has a file open for each of many days buffers pages of this size for every one of them.
+_DAILY_PAGE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,6 +83,10 @@ class SinkTable:
         writer = stream.selectExpr(*casts(self._stored_columns)).writeStream.format("parquet")
         return writer.partitionBy(*self.definition.partition_by).options(**PARQUET_WRITE_OPTIONS, path=self.folder)
 
+    def backlog_writer(self, stream: DataFrame, size: int) -> DataStreamWriter:
+        """A writer for the table's first load, whose source holds ``size`` bytes."""
+        return self.writer(stream)
+
     def _places(self) -> dict[str, str]:
         """The folders that hold the table, each with the condition for its partitions that count."""
         return {self.folder: "true"}
@@ -108,6 +116,13 @@ class DailyLog(SinkTable):
         append_no = F.unix_millis(F.now()) if append_no is None else append_no
         return super().writer(stream.hint("rebalance", self.day).withColumn(APPEND_NO, append_no))
 
+    def backlog_writer(self, stream: DataFrame, size: int) -> DataStreamWriter:
+        """A large backlog is not shuffled. Each task writes a file per day that it meets, for compaction to gather."""
+        if size < LARGE_BACKLOG_BYTES:
+            return self.writer(stream)
+        writer = super().writer(stream.withColumn(APPEND_NO, F.unix_millis(F.now())))
+        return writer.option("parquet.page.size", _DAILY_PAGE_BYTES)
+
     def uncompacted(self) -> DataFrame:
         """The rows appended since the last compaction, with ``APPEND_NO``, ``_file`` and their ``_row`` in it."""
         place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}

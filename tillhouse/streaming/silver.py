@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.files import Files
 from tillhouse.functions.times import parse_time
 from tillhouse.operators.changes import ENDING, CurrentState, History, with_ending
 from tillhouse.operators.joins import union_all
@@ -126,15 +127,19 @@ def maintain(
     warehouse: Warehouse, feed: Feed, parameters: Parameters = DEFAULTS, rows: DataFrame | None = None
 ) -> None:
     """Bring a feed's silver tables up to date with its valid bronze table, or with another stream of ``rows``."""
-    if rows is None:
-        rows = warehouse.table(f"bronze_{feed.name}_valid").stream()
-    flow = FLOWS[feed]
+    flow, backlog = FLOWS[feed], 0
     table, progress = warehouse.table(flow.table), warehouse.progress_folder(flow.table)
+    if rows is None:
+        source = warehouse.table(f"bronze_{feed.name}_valid")
+        rows = source.stream()
+        if source.exists() and not (flow.kept_as or table.exists()):
+            backlog = Files(warehouse.spark).size(source.folder)
     if flow.kept_as:
         # Spark does not prune the columns of a micro-batch.
         for_each_step(rows.drop(UNPARSED, FAILED_RULES), progress, partial(apply_step, warehouse, feed, parameters))
     else:
-        catch_up(table.writer(flow.conform(rows)), progress)
+        rows = flow.conform(rows)
+        catch_up(table.backlog_writer(rows, backlog) if backlog else table.writer(rows), progress)
         conditions = " ".join(silver.business_rules(parameters.as_of)[flow.table].values())
         checked = table.stream().select(*[name for name in table.definition.columns if name in conditions])
         report = partial(_report, warehouse, flow.table, parameters)
