@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.files import Files
 from tillhouse.sources.feeds import Columns, ddl
+from tillhouse.sources.formats import PARQUET_WRITE_OPTIONS
 
 BUCKETS_SETTING = "spark.tillhouse.buckets"
 
@@ -23,7 +24,7 @@ def bucket_count(spark: SparkSession) -> int:
 
 def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> None:
     """Write ``rows`` to a new folder, in one file per bucket."""
-    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).options(**PARQUET_WRITE_OPTIONS)
     with _passing_table(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=Files(rows.sparkSession).qualified(folder))
 

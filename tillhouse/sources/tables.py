@@ -17,6 +17,7 @@ from tillhouse.operators.joins import narrow_to_keys
 from tillhouse.operators.keys import require_primary_key
 from tillhouse.sources.buckets import bucket_count, declare_bucketed, read_bucketed, same_key, write_bucketed
 from tillhouse.sources.feeds import Columns, ddl
+from tillhouse.sources.formats import PARQUET_WRITE_OPTIONS
 
 _log = logging.getLogger(__name__)
 
@@ -202,10 +203,11 @@ class VersionedTable:
         return rows if written.is_whole else rows.where(_IS_PRESENT).drop(*_UPSERT_COLUMNS)
 
     def _is_due_for_folding(self, versions: list[Version]) -> bool:
-        whole, *parts = [version.folder for version in _live(versions)]
+        whole, *parts = _live(versions)
         if not (self.definition.keys or self.definition.bucket_by) or len(parts) < MIN_UPSERTS_TO_FOLD:
             return False
-        is_heavy = sum(map(self._files.size, parts)) >= MIN_SHARE_TO_FOLD * self._files.size(whole)
+        # Bytes would mislead: a small write is mostly footer, and a large one compresses far better.
+        is_heavy = self._scan(*parts).count() >= MIN_SHARE_TO_FOLD * self._scan(whole).count()
         return is_heavy or len(parts) > MAX_UNFOLDED_UPSERTS
 
     def _commit(self, rows: DataFrame, step: int, is_whole: bool) -> Version:
@@ -220,7 +222,7 @@ class VersionedTable:
         if buckets:
             write_bucketed(rows, version.folder, self.definition.bucket_by, buckets)
         else:
-            rows.write.parquet(version.folder)
+            rows.write.options(**PARQUET_WRITE_OPTIONS).parquet(version.folder)
 
         if self.definition.enforce_keys:
             require_primary_key(self._scan(version), self.definition.keys)
