@@ -45,6 +45,11 @@ class Activity:
         metrics = [event["Task Metrics"] for event in self._events("TaskEnd") if "Task Metrics" in event]
         return [task["Shuffle Read Metrics"]["Total Records Read"] for task in metrics]
 
+    def shuffled_bytes(self) -> int:
+        """The size of all rows that went into a shuffle, before compression."""
+        stages = [event["Stage Info"] for event in self._events("StageCompleted")]
+        return sum(int(one["Value"]) for stage in stages for one in stage["Accumulables"] if one["Name"] == "data size")
+
     def files_read(self) -> int:
         """How many files the scans were left with after pruning."""
         metrics = [metric for node in self._planned() for metric in node["metrics"]]

@@ -1,9 +1,10 @@
 """Keeping the silver tables current: each micro-batch of valid rows is merged into what is stored."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tillhouse.plans import silver
 from tillhouse.plans.parameters import DEFAULTS, Parameters
 from tillhouse.plans.retail import open_retail
 from tillhouse.session import materialize, run_concurrently, scratch_folder
+from tillhouse.sources.buckets import bucket_count
 from tillhouse.sources.feeds import CLICKSTREAM, CUSTOMERS, INVENTORY, LINEAGE, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 from tillhouse.sources.formats import UNPARSED
 from tillhouse.sources.tables import WITHDRAWN, VersionedTable
@@ -73,21 +75,39 @@ FLOWS = {
 def store_changes(warehouse: Warehouse, feed: Feed, rows: DataFrame, step: int) -> DataFrame:
     """Merge one step's rows into the feed's keyed silver table, and return the rows written."""
     flow = FLOWS[feed]
-    table, changes = warehouse.table(flow.table), flow.conform(rows)
+    table = warehouse.table(flow.table)
+    changes = flow.conform(rows).drop(*(LINEAGE.keys() - table.definition.stored_columns.keys()))
+    if not table.exists():
+        return table.write(step, _first_rows(flow.kept_as, changes, table.definition.bucket_by))
     if isinstance(flow.kept_as, History):
         return _store_versions(table, flow.kept_as, changes, step)
-    if not table.exists():
-        return table.write(step, flow.kept_as.build(changes))
     return table.merge(step, changes.select(*flow.kept_as.keys), lambda stored: flow.kept_as.merge(stored, changes))
 
 
+def _first_rows(kept_as: CurrentState | History, changes: DataFrame, bucket_by: Sequence[str]) -> DataFrame:
+    """A keyed table's rows after its first step, which brings the whole backlog.
+
+    The path of a row's file is longer than all its other fields together, so a number stands in for it until the row
+    has reached its bucket. There are no more paths than Spark's file source lists on the driver.
+    """
+
+    def build(changes: DataFrame) -> DataFrame:
+        return with_ending(kept_as.build(changes)) if isinstance(kept_as, History) else kept_as.build(changes)
+
+    if "_source_file" not in changes.columns:
+        return build(changes)
+    spark, paths = changes.sparkSession, changes.select("_source_file").distinct().toArrow().sort_by("_source_file")
+    files = F.broadcast(spark.createDataFrame(paths.append_column("_file_no", pa.array(range(len(paths)), "int32"))))
+    columns = ["_file_no" if name == "_source_file" else name for name in changes.columns]
+    built = build(changes.join(files, "_source_file", "left").select(columns))
+    return built.repartition(bucket_count(spark), *bucket_by).join(files, "_file_no", "left")
+
+
 def _store_versions(table: VersionedTable, history: History, changes: DataFrame, step: int) -> DataFrame:
     """A change that comes in order needs only its key's open version, which lies in a known bucket.
 
     Closed versions are sought only for the keys with a late or repeated change.
     """
-    if not table.exists():
-        return table.write(step, with_ending(history.build(changes)))
     keys, no_end = list(history.keys), F.lit(None).cast(table.definition.columns["end_at"]).alias("end_at")
     # Storing hides that the end is constant. Spark would otherwise join on the keys alone, and not use the buckets.
     touched = materialize(with_ending(changes.groupBy(keys).agg(F.min(history.sequence).alias("earliest"), no_end)))
