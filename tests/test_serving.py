@@ -1,8 +1,11 @@
 """Names in the catalog and the history of quality, over successive runs."""
 
-from tests.support import SQL, assert_same, rows_of, run_sql
-from tillhouse.jobs.serving import quality_history_run, record_quality, warehouse_catalog_run
+from tests.support import SQL, assert_same, codecs_under, rows_of, run_sql
+from tillhouse.jobs.serving import quality_history_run, receive, record_quality, warehouse_catalog_run
+from tillhouse.sources.feeds import INVENTORY
+from tillhouse.sources.staging import Staging
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming import silver
 
 
 def test_each_environment_shows_its_own_current_rows_by_name(spark, awkward):
@@ -28,3 +31,10 @@ def test_every_run_adds_its_rule_results_once(spark, awkward, tmp_path):
     assert_same(quality_history_run(spark, awkward, root=str(tmp_path), environment="watched"), expected)
     record_quality(Warehouse(spark, str(tmp_path), "watched"), 3)
     assert_same(spark.table("watched.quality_history"), expected)
+
+
+def test_a_consumer_stores_what_it_receives_compressed(spark, warehouse, awkward, tmp_path):
+    silver.maintain(warehouse, INVENTORY, rows=Staging(spark, awkward).stream(INVENTORY))
+    received = receive(warehouse, "silver_inventory", str(tmp_path / "consumer"), run_no=1)
+    assert_same(received.drop("run_no"), warehouse.read("silver_inventory"))
+    assert codecs_under(tmp_path / "consumer") == {"ZSTD"}

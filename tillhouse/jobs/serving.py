@@ -13,6 +13,7 @@ from tillhouse.plans.retail import open_retail
 from tillhouse.plans.silver import business_rules
 from tillhouse.session import run_concurrently, scratch_folder
 from tillhouse.sources.feeds import CLICKSTREAM, FEEDS, INVENTORY, Feed
+from tillhouse.sources.formats import PARQUET_WRITE_OPTIONS
 from tillhouse.sources.warehouse import ScratchWarehouse, Warehouse, destination
 from tillhouse.streaming import bronze, silver
 from tillhouse.streaming.runner import catch_up
@@ -84,7 +85,8 @@ def warehouse_catalog_run(
 def receive(warehouse: Warehouse, name: str, folder: str, run_no: int) -> DataFrame:
     """Copy what is new in an append-only table to a consumer's own ``folder``, and return all that it has received."""
     rows = warehouse.table(name).stream().withColumn("run_no", F.lit(run_no))
-    catch_up(rows.writeStream.format("parquet").option("path", f"{folder}/received"), f"{folder}/progress")
+    writer = rows.writeStream.format("parquet").options(**PARQUET_WRITE_OPTIONS, path=f"{folder}/received")
+    catch_up(writer, f"{folder}/progress")
     return warehouse.spark.read.schema(rows.schema).parquet(f"{folder}/received")
 
 
