@@ -9,12 +9,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.event_log import Activity
 from tests.staged import stage
 from tests.support import SQL, assert_same, rows_of, run_sql, sample_folder
 from tillhouse.models.anomalies import unusual_sessions
 from tillhouse.models.forecast import demand_forecast, extend_series
 from tillhouse.models.propensity import purchase_propensity
-from tillhouse.models.recommendations import product_recommendations
+from tillhouse.models.recommendations import product_recommendations, recommend
 from tillhouse.models.retention import repeat_purchase_model
 from tillhouse.models.segments import customer_segments
 from tillhouse.session import settings
@@ -246,3 +247,12 @@ def test_planted_robots_are_flagged_and_shoppers_are_not(spark, tmp_path):
 )
 def test_no_data_gives_no_rows(spark, empty, model):
     assert_same(model(spark, empty), [])
+
+
+def test_the_learning_steps_do_not_shuffle_customer_ids(spark):
+    ids = "lpad(id % 200, 10000, 'c') AS customer_id", "string(id % 97) AS product_id"
+    activity = Activity(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        lists = recommend(spark.range(1_000).selectExpr(*ids), 3).toArrow()
+    assert Counter(lists["customer_id"].to_pylist()) == {str(number).rjust(10_000, "c"): 3 for number in range(200)}
+    assert 0 < activity.shuffled_bytes() < 6 * 1_000 * 10_000

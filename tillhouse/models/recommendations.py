@@ -30,7 +30,13 @@ _LEAST_LIFT = 0.3
 _UNITS = 1_000_000
 
 
-def assign_tastes(purchases: DataFrame) -> DataFrame:
+def _numbered(pairs: DataFrame, column: str, number: str) -> DataFrame:
+    """Each id in ``column`` with its count of pairs, ``bought``, and a ``number`` that is cheaper to shuffle."""
+    counts = pairs.dropna(subset=column).groupBy(column).agg(F.count("*").alias("bought"))
+    return materialize(counts.withColumn(number, F.monotonically_increasing_id()))
+
+
+def assign_tastes(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Each buyer's main ``taste`` and the number of products that they have ``bought``.
 
     Buyers start in a taste picked by hash. In every step each of them spreads a vote over the tastes, each product
@@ -38,36 +44,41 @@ def assign_tastes(purchases: DataFrame) -> DataFrame:
     voted for. Both sets of weights are DataFrames, and every step covers every purchase.
     """
     start = [F.expr(f"double(pmod(xxhash64(customer_id), {TASTES}) = {taste})") for taste in range(TASTES)]
-    buyers = purchases.groupBy("customer_id").agg(F.count("*").alias("bought"), F.array(*start).alias("odds"))
+    buyers = customers.select("buyer", "bought", F.array(*start).alias("odds"))
     for _ in range(_LEARNING_STEPS):
         buyers = _lean(purchases, materialize(_votes(buyers)))
-    return buyers.selectExpr("customer_id", "bought", "int(array_position(odds, array_max(odds))) - 1 AS taste")
+    return buyers.selectExpr("buyer", "bought", "int(array_position(odds, array_max(odds))) - 1 AS taste")
 
 
 def _votes(buyers: DataFrame) -> DataFrame:
     """Each buyer's ``vote``, which is the smaller the more they buy: a trade account says little about a product."""
     scaled = buyers.withColumn("scale", F.expr(f"{_UNITS} / sqrt(bought) / aggregate(odds, 0D, (a, b) -> a + b)"))
-    return scaled.selectExpr("customer_id", "transform(odds, part -> bigint(part * scale)) AS vote")
+    return scaled.selectExpr("buyer", "transform(odds, part -> bigint(part * scale)) AS vote")
 
 
 def _lean(purchases: DataFrame, votes: DataFrame) -> DataFrame:
-    """Each buyer's new ``odds`` of the tastes."""
+    """Each buyer's new ``odds`` of the tastes.
+
+    A purchase meets its product's tally before its buyer's vote. So it is shuffled with only one set of weights, and
+    its evidence is summed where the buyer's other purchases already are.
+    """
     summed = F.array(*[F.sum(F.col("vote")[taste]) for taste in range(TASTES)])
     overall = [total + 1 for total in votes.agg(summed).first()[0]]
-    cast = lookup(purchases, votes, ["customer_id"], "inner")
-    tallied = lookup(cast, cast.groupBy("product_id").agg(summed.alias("tally")), ["product_id"], "inner")
+    cast = lookup(purchases, votes, ["buyer"], "inner")
+    tallies = cast.groupBy("product").agg(summed.alias("tally"))
+    tallied = lookup(lookup(purchases, tallies, ["product"], "inner"), votes, ["buyer"], "inner")
 
     others = [f"(tally[{taste}] - vote[{taste}])" for taste in range(TASTES)]
     tallied = tallied.withColumn("voters", F.expr(" + ".join(others)) + _UNITS)
     lifts = [f"({theirs} * {sum(overall) / total}D + {_UNITS}) / voters" for theirs, total in zip(others, overall)]
     evidence = [f"sum(bigint({_UNITS} * ln({lift} + {_LEAST_LIFT}))) / {_UNITS} / sqrt(count(*))" for lift in lifts]
-    weighed = tallied.groupBy("customer_id").agg(
+    weighed = tallied.groupBy("buyer").agg(
         F.count("*").alias("bought"), F.array(*map(F.expr, evidence)).alias("evidence")
     )
     return weighed.withColumn("odds", F.expr("transform(evidence, part -> exp(part - array_max(evidence)))"))
 
 
-def rank_catalog(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
+def rank_catalog(purchases: DataFrame, buyers: DataFrame, products: DataFrame) -> DataFrame:
     """Per taste, every product's ``rank`` from 0 and ``score``: the smoothed share of members who bought it."""
     members = dict(buyers.groupBy("taste").count().collect())
     everyone = sum(members.values())
@@ -76,29 +87,34 @@ def rank_catalog(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
         buying = F.count_if(F.col("taste") == taste) + _PRIOR_MEMBERS * F.count("*") / everyone
         return F.struct(F.lit(taste).alias("taste"), (buying / (members[taste] + _PRIOR_MEMBERS)).alias("score"))
 
-    by_product = lookup(purchases, buyers, ["customer_id"]).groupBy("product_id")
-    likings = by_product.agg(F.array(*map(liking, members)).alias("likings"))
-    scores = materialize(likings.select("product_id", F.inline("likings"))).withColumn("worse", -F.col("score"))
+    by_product = lookup(purchases, buyers, ["buyer"]).groupBy("product")
+    likings = by_product.agg(F.array(*map(liking, members)).alias("likings")).join(products, "product", "left")
+    scores = materialize(likings.select("product", "product_id", F.inline("likings")))
+    scores = scores.withColumn("worse", -F.col("score"))
     ranked = Timeline.fit(scores, ["taste"], ["worse", "product_id"]).scan(scores, total_before={"rank": F.lit(1)})
     return ranked.drop("worse")
 
 
 def recommend(sold_lines: DataFrame, count: int) -> DataFrame:
     """Each buyer's ``count`` best products among those that someone else has bought and they have not."""
-    purchases = materialize(sold_lines.select("customer_id", "product_id").distinct())
-    if purchases.isEmpty():
-        return purchases.select("customer_id", F.lit(1).alias("position"), "product_id", F.lit(0.0).alias("score"))
-    buyers = materialize(assign_tastes(purchases))
+    pairs = materialize(sold_lines.select("customer_id", "product_id").distinct())
+    if pairs.isEmpty():
+        return pairs.select("customer_id", F.lit(1).alias("position"), "product_id", F.lit(0.0).alias("score"))
+    customers, products = _numbered(pairs, "customer_id", "buyer"), _numbered(pairs, "product_id", "product")
+    numbered = lookup(lookup(pairs, products.drop("bought"), ["product_id"]), customers, ["customer_id"])
+    purchases = materialize(numbered.select("buyer", "product"))
+    buyers = materialize(assign_tastes(purchases, customers))
 
     # Whoever owns n products finds enough new ones in the first n + count ranks. They are listed in
     # stretches, so that no row or task grows with a buyer.
     last = F.col("bought") + count - 1
     stretches = buyers.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, last))
-    wanted = stretches.repartition("customer_id", "first").withColumn("rank", F.explode(ranks))
-    offered = lookup(wanted, rank_catalog(purchases, buyers), ["taste", "rank"], "inner")
-    unowned = offered.join(purchases, ["customer_id", "product_id"], "left_anti")
-    best = top_per_key(unowned, ["customer_id"], ["rank"], count)
+    wanted = stretches.repartition("buyer", "first").withColumn("rank", F.explode(ranks))
+    reached = rank_catalog(purchases, buyers, products).where(F.col("rank") <= buyers.agg(F.max(last)).first()[0])
+    offered = lookup(wanted, reached, ["taste", "rank"], "inner")
+    unowned = offered.join(purchases, ["buyer", "product"], "left_anti")
+    best = top_per_key(unowned, ["buyer"], ["rank"], count).join(customers, "buyer")
     return best.select("customer_id", "position", "product_id", "score")
 
 
