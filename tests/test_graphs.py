@@ -12,6 +12,7 @@ from tests.staged import stage
 from tests.support import SQL, assert_same, run_sql
 from tillhouse.analytics.referrers import count_journey_steps, referrer_removal_effect
 from tillhouse.analytics.storefront import product_browse_rank
+from tillhouse.operators import graphs
 from tillhouse.operators.graphs import connected_components, page_rank
 from tillhouse.operators.itemsets import Baskets
 from tillhouse.operators.markov import removal_effects
@@ -61,6 +62,23 @@ def test_page_rank_with_dead_ends_closed_loops_and_lone_nodes(spark):
     assert dict(scores.collect()) == solve_page_rank(["a", "b", "c", "d", "end", "lone"], weights)
 
 
+def test_a_closed_loop_does_not_hold_up_page_rank(spark, monkeypatch):
+    draw = random.Random(8)
+    weights = Counter(tuple(draw.sample(range(60), 2)) for _ in range(600))
+    weights.update([(60, 61), (61, 60), (0, 60)])
+    steps, spread = [], graphs._spread
+
+    def counted(*arguments):
+        steps.append(arguments)
+        return spread(*arguments)
+
+    monkeypatch.setattr(graphs, "_spread", counted)
+    links = [(*link, weight) for link, weight in weights.items()]
+    scores = page_rank(spark.createDataFrame(links, "source int, target int, weight bigint"))
+    assert dict(scores.collect()) == solve_page_rank(range(62), weights)
+    assert len(steps) <= 40
+
+
 def solve_removal_effects(folder):
     """Solve the chain once as it is and once without each referrer."""
     start, won, lost = object(), object(), object()

@@ -2,13 +2,17 @@
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import materialize
 
-_STEPS_PER_WRITE = 8
+_STEPS_PER_WRITE = 4
+_BLENDED_RESULTS = 4
+# Blending is not sure to help on every graph. After this many writes only plain steps follow, which always converge.
+_BLENDING_WRITES = 25
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,28 +60,60 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
 
     A link with a null end merely declares its other end as a node. Nodes without outgoing links spread
     their score evenly. Movement shrinks by ``damping`` with every step, and iteration ends when all that
-    is left of it comes to less than ``tolerance`` of each score.
+    is left of it comes to less than ``tolerance`` of each score. Closed loops and tight clusters settle
+    slowest, so every few steps the iteration goes on from the blend of its last results that moves least.
     """
     links = materialize(links)
     nodes = materialize(_number_nodes(links))
     shares = materialize(_link_shares(links, nodes))
     # Any start leads to the same scores, but the inflow is already close to them.
-    scores = nodes.selectExpr("id", "outflow IS NULL AS dead_end", "1D + zeroifnull(inflow) AS score", "0D AS old")
-    while True:
-        state = scores.agg(
-            F.count("*").alias("nodes"),
-            F.sum("score").alias("total"),
-            F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)).alias("stranded"),
-            F.max(F.abs(1 - F.col("old") / F.col("score"))).alias("movement"),
-        ).first()
+    start = "array(struct(1D + zeroifnull(inflow) AS score, 0D AS old)) AS recent"
+    results = nodes.selectExpr("id", "outflow IS NULL AS dead_end", start)
+    for writes in itertools.count():
+        state = _state_of(results, min(writes, _BLENDED_RESULTS) if 0 < writes <= _BLENDING_WRITES else 1, damping)
         if not state.nodes or state.movement * damping / (1 - damping) <= tolerance:
-            return nodes.join(scores, "id").select("node", (F.col("score") / (state.total or 1)).alias("score"))
+            score = F.col("recent")[0]["score"] / (state.total or 1)
+            return nodes.join(results, "id").select("node", score.alias("score"))
 
+        weights = _blend_weights(state)
+        blend = sum(F.col("recent")[at]["score"] * weight for at, weight in enumerate(weights))
+        scores = results.select("id", blend.alias("score"))
         # The even share is held fixed for a few steps, so that they run as one query. The fixed point is the same.
-        even_share = ((1 - damping) * state.total + damping * state.stranded) / state.nodes
+        even_share = float(np.dot(weights, state.even_shares))
         for _ in range(_STEPS_PER_WRITE):
             scores = _spread(shares, scores.select("id", "score"), damping, even_share)
-        scores = materialize(scores)
+        recent = F.slice(F.array_prepend("recent", F.struct("score", "old")), 1, _BLENDED_RESULTS).alias("recent")
+        results = materialize(scores.join(results.drop("dead_end"), "id").select("id", "dead_end", recent))
+
+
+def _state_of(results: DataFrame, count: int, damping: float) -> Row:
+    """The sums over all nodes that steer the iteration, for the first ``count`` of their ``recent`` results.
+
+    The newest result comes first. Each holds a ``score`` and the ``old`` one of the step before.
+    """
+    recent = [F.col("recent")[at] for at in range(count)]
+    moves = [F.try_divide(result["score"] - result["old"], recent[0]["score"]) for result in recent]
+    spread_evenly = F.when(F.col("dead_end"), 1.0).otherwise(1 - damping)
+    return results.agg(
+        F.count("*").alias("nodes"),
+        F.sum(recent[0]["score"]).alias("total"),
+        F.max(F.abs(moves[0])).alias("movement"),
+        F.array(*[F.avg(result["score"] * spread_evenly) for result in recent]).alias("even_shares"),
+        F.array(*[F.array(*[F.sum(one * other) for other in moves]) for one in moves]).alias("move_products"),
+    ).first()
+
+
+def _blend_weights(state: Row) -> list[float]:
+    """The weights, summing to 1, under which the results' last moves cancel best (reduced rank extrapolation).
+
+    Steps are linear, so a blend leads to the same fixed point. One that moves less merely by shrinking is refused.
+    """
+    products, shares = np.array(state.move_products), np.array(state.even_shares)
+    # The moves differ by orders of magnitude, so the equations are scaled before they are solved.
+    sizes = np.sqrt(products.diagonal())
+    weights = np.linalg.solve(products / np.outer(sizes, sizes) + 1e-10 * np.eye(len(sizes)), 1 / sizes) / sizes
+    weights /= weights.sum()
+    return weights.tolist() if weights @ shares > shares[0] / 2 else [1.0]
 
 
 def _number_nodes(links: DataFrame) -> DataFrame:
@@ -101,9 +137,9 @@ def _link_shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _spread(shares: DataFrame, scores: DataFrame, damping: float, even_share: float) -> DataFrame:
-    """One step: every node's new ``score`` and its ``old`` one."""
+    """One step: every node's new ``score`` and its ``old`` one. Hashing the scores spares sorting the links."""
     return (
-        lookup(shares, scores, ["id"], "inner", match_nulls=True)
+        lookup(shares, scores.hint("shuffle_hash"), ["id"], "inner", match_nulls=True)
         .groupBy(F.col("to").alias("id"))
         .agg(
             F.max("dead_end").alias("dead_end"),
